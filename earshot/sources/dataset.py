@@ -1,0 +1,152 @@
+"""A folder of input tables, and the views of it that many jobs start from."""
+
+import re
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earshot import schemas
+from earshot.lookups.services import RecordedCatalog, RecordedFeatures, RecordedTags, Service
+from earshot.operators import plays
+from earshot.operators.enrichment import Caches, by_track, enrich_tracks, tagged_tracks
+from earshot.operators.genres import with_final_genre
+from earshot.operators.joins import splittable_join
+from earshot.sources.files import matches_any_file
+from earshot.sources.store import empty_table
+from earshot.vocabulary import Vocabulary
+
+TABLES = {
+    "play_history": schemas.HISTORY,
+    "export_files": schemas.EXPORT_FILES,
+    "catalog_cache": schemas.CATALOG_CACHE,
+    "feature_cache": schemas.FEATURE_CACHE,
+    "tag_cache": schemas.TAG_CACHE,
+    "catalog_replies": schemas.CATALOG_REPLIES,
+    "feature_replies": schemas.FEATURE_REPLIES,
+    "tag_replies": schemas.TAG_REPLIES,
+    "genre_keywords": {"keyword": "string"},
+    "blocked_tags": {"tag_name": "string"},
+    "genre_buckets": {"genre": "string", "genre_bucket": "string"},
+}
+
+
+class Dataset:
+    """The tables of :data:`TABLES`, each at ``<folder>/<name>.parquet``. All views are lazy."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def table(self, name: str) -> DataFrame:
+        """An input table, with its declared schema."""
+        return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(self._path(name))
+
+    def optional_table(self, name: str) -> DataFrame | None:
+        return self.table(name) if matches_any_file(self.spark, self._path(name)) else None
+
+    def stream(self, name: str, bytes_per_batch: int = 1 << 38) -> DataFrame:
+        """An input table as a stream of its files."""
+        # The file source takes a folder or a pattern, and a pattern also matches a single file.
+        pattern = re.sub(r"(.)\Z", r"[\1]", self._path(name))
+        reader = self.spark.readStream.schema(schemas.ddl(TABLES[name]))
+        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+
+    def _cache(self, name: str) -> DataFrame:
+        table = self.optional_table(name)
+        return empty_table(self.spark, TABLES[name]) if table is None else table
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return self.table("play_history")
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return self._cache("catalog_cache")
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return self._cache("feature_cache")
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        return self._cache("tag_cache")
+
+    @property
+    def caches(self) -> Caches:
+        """The three caches. A missing one is empty."""
+        return Caches(self.catalog, self.features, self.tags)
+
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        """The folder's word lists. A missing one takes its default."""
+        names = ("genre_keywords", "blocked_tags", "genre_buckets")
+        return Vocabulary.from_tables(*map(self.optional_table, names))
+
+    def recorded_service(self, lookup_name: str) -> Service:
+        """A stand-in for a service that answers from the folder's log of its replies."""
+        service, log = {
+            "catalog": (RecordedCatalog, "catalog_replies"),
+            "features": (RecordedFeatures, "feature_replies"),
+            "tags": (RecordedTags, "tag_replies"),
+        }[lookup_name]
+        return service(self.table(log))
+
+    @property
+    def recorded_services(self) -> dict[str, Service]:
+        return {name: self.recorded_service(name) for name in Caches._fields}
+
+    @cached_property
+    def plays(self) -> DataFrame:
+        return plays.music_plays(self.history)
+
+    @cached_property
+    def unique_tracks(self) -> DataFrame:
+        return plays.unique_tracks(self.history)
+
+    @property
+    def played_tracks(self) -> DataFrame:
+        """The unique tracks that have at least one play."""
+        return plays.track_list(self.history).where("played")
+
+    @property
+    def enriched_tracks(self) -> DataFrame:
+        """The unique tracks, enriched from the caches alone."""
+        return enrich_tracks(self.unique_tracks, self.caches)
+
+    @property
+    def tagged_tracks(self) -> DataFrame:
+        """Each played track's artist and tag lists."""
+        return tagged_tracks(self.played_tracks, self.catalog, self.tags)
+
+    @property
+    def track_genres(self) -> DataFrame:
+        """Each played track's ``artist_id``, ``genre`` and ``genre_source``."""
+        resolved = with_final_genre(self.tagged_tracks, self.vocabulary)
+        return resolved.select("track_id", "artist_id", "genre", "genre_source")
+
+    @property
+    def track_artists(self) -> DataFrame:
+        """The first credited artist of every catalog track that has one."""
+        return by_track(self.catalog, "artist_id").where(F.col("artist_id").isNotNull())
+
+    def artist_tally(self, *keys: Column | str) -> DataFrame:
+        """Plays added up per key and track, with ``artist_id``. Plays without one are left out."""
+        per_track = plays.tally(self.plays, *keys, "track_id")
+        return splittable_join(per_track, self.track_artists, "track_id")
+
+    def genre_tally(self, *keys: Column | str) -> DataFrame:
+        """Plays added up per key and track, with the columns of :attr:`track_genres`."""
+        per_track = plays.tally(self.plays, *keys, "track_id")
+        return splittable_join(per_track, self.track_genres, "track_id")
+
+    @property
+    def catalogued_totals(self) -> DataFrame:
+        """Each played track's totals and first play, with its catalog attributes if it has any."""
+        attributes = by_track(self.catalog, *schemas.CATALOG_ATTRIBUTES)
+        marked = attributes.withColumn("in_catalog", F.lit(True))
+        joined = plays.track_totals(self.plays).join(marked, "track_id", "left")
+        return joined.withColumn("in_catalog", F.col("in_catalog").isNotNull())
