@@ -53,6 +53,7 @@ def listening_phases(plays: DataFrame, by: Sequence[str] = PER_LISTENER) -> Data
         tally(plays, *by, month_no.alias("month"))
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct("month", "play_count"))).alias("series"))
+        .where(F.size("series") > 0)
     )
     find_bounds = F.pandas_udf(_bounds_per_series, "array<int>")
     start, end = F.element_at("bounds", F.col("phase_no")), F.get("bounds", F.col("phase_no"))

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from earshot.analytics import PER_LISTENER
 from earshot.operators.genres import UNKNOWN_GENRE, genre_bucket
 from earshot.operators.joins import splittable_join
-from earshot.operators.plays import calendar_year, play_date, tally
+from earshot.operators.plays import MEASURES, calendar_year, play_date, tally
 from earshot.vocabulary import Vocabulary
 
 CUBE_LABELS = ("year_label", "bucket_label", "offline_label")
-_MEASURES = ("play_count", "ms_played", "skips")
 
 
 def daily_streaks(plays: DataFrame, by: Sequence[str] = PER_LISTENER) -> DataFrame:
@@ -85,7 +84,7 @@ def dashboard_cube(plays: DataFrame, track_genres: DataFrame, vocabulary: Vocabu
         per_track, track_genres.select("track_id", bucket.alias("bucket_label")), "track_id"
     )
     members = ("track_id", "listener_id")
-    sums = [F.sum(name).alias(name) for name in _MEASURES]
+    sums = [F.sum(name).alias(name) for name in MEASURES]
     subsets = [list(kept) for size in range(4) for kept in combinations(CUBE_LABELS, size)]
     per_member = (
         labelled.groupingSets([[*CUBE_LABELS, each] for each in members], *CUBE_LABELS, *members)
@@ -95,7 +94,7 @@ def dashboard_cube(plays: DataFrame, track_genres: DataFrame, vocabulary: Vocabu
     )
     of_track = F.col("track_id").isNotNull()
     return per_member.groupBy(*CUBE_LABELS).agg(
-        *[F.sum(F.when(of_track, F.col(name))).alias(name) for name in _MEASURES],
+        *[F.sum(F.when(of_track, F.col(name))).alias(name) for name in MEASURES],
         F.count("track_id").alias("tracks"),
         F.count("listener_id").alias("listeners"),
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
+# The separators of yyyy-MM-ddTHH:mm:ss by their place, and the offsets that may follow it.
+_SEPARATORS = {5: "-", 8: "-", 11: "T", 14: ":", 17: ":"}
 _OFFSET = r"\A[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00)\z"
 
 
@@ -16,22 +18,22 @@ def parse_instant(column: str) -> Column:
     """Read ``yyyy-MM-ddTHH:mm:ss`` plus ``Z`` or an offset as UTC. Any other text gives null.
 
     Spark's cast checks the digits and the calendar but accepts many layouts. Pinning the
-    separators and the last digit leaves only this one, at a fraction of a pattern's cost.
+    separators and the last digit leaves only this one. Every play passes through here, so they
+    are compared as bytes, which costs a fraction of matching a pattern.
     """
-    separators = F.concat(*[F.substring(column, place, 1) for place in (5, 8, 11, 14, 17)])
-    well_formed = (
-        (separators == "--T::")
-        & F.substring(column, 19, 1).between("0", "9")
-        & (F.col(column) >= "0001")
-    )
-    local = F.substring(column, 1, 19).try_cast("timestamp_ntz")
-    zone = F.substr(column, F.lit(20))
-    return F.when(
-        well_formed,
-        F.when(zone == "Z", local).when(
-            zone.rlike(_OFFSET), local - zone.try_cast("interval hour to minute")
-        ),
-    )
+
+    def byte(place: int) -> str:
+        return f"string(substr(binary({column}), {place}, 1))"
+
+    separated = " AND ".join(f"{byte(place)} = '{mark}'" for place, mark in _SEPARATORS.items())
+    local = f"try_cast(string(substr(binary({column}), 1, 19)) AS timestamp_ntz)"
+    zone = f"string(substr(binary({column}), 20))"
+    return F.expr(f"""
+        CASE WHEN {separated} AND {byte(19)} BETWEEN '0' AND '9' AND {column} >= '0001' THEN
+            CASE WHEN {zone} = 'Z' THEN {local}
+                 WHEN {zone} RLIKE r'{_OFFSET}'
+                 THEN {local} - try_cast({zone} AS INTERVAL HOUR TO MINUTE) END
+        END""")
 
 
 def epoch_seconds(instant: Column) -> Column:

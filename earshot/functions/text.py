@@ -33,8 +33,8 @@ def name_key(artist_name: Column | str, track_name: Column | str) -> Column:
 
 
 def or_empty(items: Column | str) -> Column:
-    """A list of strings, with null turned into the empty list."""
-    return F.coalesce(items, F.array().cast("array<string>"))
+    """A list, with null turned into the empty list."""
+    return F.coalesce(items, F.expr("array()"))
 
 
 def leading_year(date_text: Column | str) -> Column:

@@ -53,8 +53,8 @@ def _step(weights: DataFrame, routes: DataFrame) -> DataFrame:
     """Each artist gets a weight of 1 from jumps, plus their share of what others pass on."""
     passed = splittable_join(routes, weights.selectExpr("artist_id as source", "weight"), "source")
     return passed.groupBy("artist_id").agg(
-        (1 + F.sum(F.col("weight") * F.col("share"))).alias("weight"),
-        F.max(F.when(F.col("share") == 0, F.col("weight"))).alias("weight_before"),
+        F.expr("1 + sum(weight * share) AS weight"),
+        F.expr("max(weight) FILTER (WHERE source = artist_id) AS weight_before"),
     )
 
 

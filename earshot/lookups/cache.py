@@ -35,11 +35,11 @@ class LookupCache:
         snapshot = self._store.snapshot()
         schema = self.lookup.cache_schema
         use_seed = self._seed is not None and _ENTRIES not in snapshot.table_names
-        settled = (self._seed if use_seed else snapshot.read(_ENTRIES, schema)).select(*schema)
+        settled = (self._seed if use_seed else snapshot.read(_ENTRIES, schema)).selectExpr(*schema)
         if not snapshot.saves(_RESULTS):
             return settled
         answers = self._results(snapshot).where(F.col("outcome").isin(*self.lookup.cached_outcomes))
-        fresh = last_per_key(answers.select(*schema, SAVE), ["lookup_key"], [SAVE]).drop(SAVE)
+        fresh = last_per_key(answers.selectExpr(*schema, SAVE), ["lookup_key"], [SAVE]).drop(SAVE)
         return settled.join(answers, "lookup_key", "left_anti").unionByName(fresh)
 
     def results(self) -> DataFrame:

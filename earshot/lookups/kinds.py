@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot import schemas
-from earshot.functions.numbers import whole_quotient
 from earshot.functions.text import name_key, or_empty
 from earshot.lookups import policies
 from earshot.lookups.payloads import feature_answers, strongest_tags, with_catalog_entry
 from earshot.lookups.services import Service
 from earshot.operators.joins import splittable_join
-from earshot.operators.ordering import first_per_key, number_within_shards, top_per_group
+from earshot.operators.ordering import first_per_key, in_batches, top_per_group
+
+_KEYS_PER_SHARD = 200_000
 
 
 class Lookup(ABC):
@@ -38,8 +39,8 @@ class Lookup(ABC):
         return F.lit(False)
 
     @abstractmethod
-    def resolve(self, pending: DataFrame, service: Service) -> DataFrame:
-        """Ask for the pending keys. One row each: the cache's columns, outcome and attempts."""
+    def resolve(self, pending: DataFrame, size: int, service: Service) -> DataFrame:
+        """Ask for about ``size`` keys. One row each: the cache's columns, outcome and attempts."""
 
     def _final_replies(self, replies: DataFrame, key: Sequence[str], is_final: Column) -> DataFrame:
         """Per key, the ``attempts`` made and the reply that ended them, all null if none did."""
@@ -70,7 +71,7 @@ class CatalogLookup(Lookup):
     cache_schema = schemas.CATALOG_CACHE
     reply_schema = schemas.CATALOG_REPLIES
 
-    def resolve(self, pending: DataFrame, service: Service) -> DataFrame:
+    def resolve(self, pending: DataFrame, size: int, service: Service) -> DataFrame:
         replies = service.ask(pending).select(*self.reply_schema).distinct()
         final = self._final_replies(replies, ["lookup_key"], self._has_final_status())
         settled = with_catalog_entry(pending.join(final, "lookup_key", "left"))
@@ -89,15 +90,15 @@ class FeatureLookup(Lookup):
     def is_null_entry(self) -> Column:
         return F.col("features").isNull()
 
-    def requests(self, pending: DataFrame) -> DataFrame:
-        """The keys in batches. Their order is free, so each shard is cut on its own."""
-        numbered = number_within_shards(pending, "lookup_key")
-        batch = whole_quotient(F.col("place") - 1, self.policy.batch_size)
-        batches = numbered.groupBy("shard", batch).agg(F.collect_list("lookup_key").alias("ids"))
-        return batches.select(F.sort_array("ids").alias("requested_ids"))
+    def requests(self, pending: DataFrame, size: int) -> DataFrame:
+        """About ``size`` keys in batches, nearly all of them full, since calls are rationed."""
+        shards = size // _KEYS_PER_SHARD + 1
+        batched = in_batches(pending, "lookup_key", self.policy.batch_size, shards)
+        ids = F.sort_array(F.collect_list("lookup_key")).alias("requested_ids")
+        return batched.groupBy("shard", "batch").agg(ids).select("requested_ids")
 
-    def resolve(self, pending: DataFrame, service: Service) -> DataFrame:
-        answers = feature_answers(service.ask(self.requests(pending))).where("requested")
+    def resolve(self, pending: DataFrame, size: int, service: Service) -> DataFrame:
+        answers = feature_answers(service.ask(self.requests(pending, size))).where("requested")
         keyed = answers.withColumnRenamed("track_id", "lookup_key")
         final = self._final_replies(keyed, ["lookup_key"], self._has_final_status())
         settled = pending.join(final, "lookup_key", "left")
@@ -121,7 +122,7 @@ class TagLookup(Lookup):
         named = keyed.where(F.col("lookup_key").isNotNull())
         return first_per_key(named, ["lookup_key"], schemas.INPUT_ORDER).drop(*schemas.INPUT_ORDER)
 
-    def resolve(self, pending: DataFrame, service: Service) -> DataFrame:
+    def resolve(self, pending: DataFrame, size: int, service: Service) -> DataFrame:
         # Every key makes two calls; the one for the artist's tags has no track name.
         calls = pending.withColumn("track_name", F.explode(F.array("track_name", F.lit(None))))
         call = F.array(F.lower("artist_name"), F.lower("track_name")).alias("call")

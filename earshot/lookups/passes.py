@@ -72,7 +72,8 @@ def run_pass(
             run = cache.last_run() + 1
             for save in range(saves)[:max_saves]:
                 instalment = pending.where(F.pmod(F.xxhash64("lookup_key"), F.lit(saves)) == save)
-                outcomes.update(cache.save_results(lookup.resolve(instalment, service), run))
+                results = lookup.resolve(instalment, backlog // saves, service)
+                outcomes.update(cache.save_results(results, run))
                 logger.info("Saved %s instalment %d of %d.", lookup.name, save + 1, saves)
     report = PassReport(lookup.name, **counts, **outcomes)
     logger.info("%s", report)

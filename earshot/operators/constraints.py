@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.documents import constant
@@ -73,21 +73,20 @@ STAR_RULES = (
 )
 
 
-def _sighting(rule_no: int, rule: Rule, in_parent: bool) -> Column:
-    value = F.col(rule.column_name)
-    matters = value.isNull() if rule.rule_name == "not_null" else value.isNotNull()
-    return F.struct(
-        F.when(matters, rule_no).alias("rule_no"),
-        value.cast("string").alias("value"),
-        F.lit(in_parent).alias("in_parent"),
-    )
+def _sighting(rule_no: int, rule: Rule, in_parent: bool) -> str:
+    """A rule's number if it has to look at this row, the value, and which side it comes from."""
+    column = f"`{rule.column_name}`"
+    if rule.rule_name == "not_null":
+        return f"if({column} IS NULL, {rule_no}, null), string(null), false"
+    return f"if({column} IS NULL, null, {rule_no}), string({column}), {in_parent}"
 
 
 def _sightings(name: str, table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The values of one table that some rule has to look at."""
     seen = [_sighting(no, rule, False) for no, rule in enumerate(rules) if rule.table_name == name]
     seen += [_sighting(no, rule, True) for no, rule in enumerate(rules) if rule.parent == name]
-    return table.select(F.inline(F.array(*seen))).where(F.col("rule_no").isNotNull())
+    stacked = f"stack({len(seen)}, {', '.join(seen)}) AS (rule_no, value, in_parent)"
+    return table.selectExpr(stacked).where("rule_no IS NOT NULL")
 
 
 def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:

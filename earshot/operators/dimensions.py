@@ -5,8 +5,6 @@ Dimensions are built from *played tracks*: one row per track with its attributes
 artist or album, the one played first wins.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,28 +82,28 @@ def dim_genre(
     names = genres.select(F.col("genre").alias("genre_name")).distinct()
     start = 1
     if existing is not None:
-        names = absent_rows(names, existing, ["genre_name"])
+        names = absent_rows(names, existing, "genre_name")
         start = next_id(existing, "genre_id")
     numbered = number_rows(names, ["genre_name"], "genre_id", start=start, scratch=scratch)
     return numbered.select(F.col("genre_id").cast("int"), "genre_name")
 
 
 def genre_bridge(genres: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
-    """Pairs of ``key`` and ``genre_id``, from rows that name their ``genre``."""
-    named = genres.select(key, F.col("genre").alias("genre_name"))
+    """Pairs of a non-null ``key`` and ``genre_id``, from rows that name their ``genre``."""
+    named = genres.selectExpr(key, "genre AS genre_name").dropna()
     return splittable_join(named, dimension, "genre_name").select(key, "genre_id")
 
 
-def fact_plays(staging: DataFrame, track_bridge: DataFrame) -> DataFrame:
-    """One fact row per staging row, with the keys of its day and its track's genre."""
-    joined = salted_join(staging, track_bridge, "track_id", spread_by=["staging_id"])
-    keyed = joined.withColumns({"listen_id": F.col("staging_id"), "date_key": date_key("played_at")})
-    return keyed.select(*FACT_PLAYS)
+def fact_plays(staging: DataFrame, bridge: DataFrame, hot_tracks: list | None = None) -> DataFrame:
+    """One fact row per staging row, with the keys of its day and of its track's genre."""
+    joined = salted_join(staging, bridge, "track_id", spread_by=["staging_id"], hot=hot_tracks)
+    dated = joined.withColumn("date_key", date_key("played_at"))
+    return dated.withColumnRenamed("staging_id", "listen_id").selectExpr(*FACT_PLAYS)
 
 
-def absent_rows(incoming: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, one per key, whose key the table lacks: what may be appended to it."""
-    return incoming.join(existing.select(*key), list(key), "left_anti").select(incoming.columns)
+def absent_rows(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """The incoming rows whose key the table lacks: what may be appended to it."""
+    return incoming.join(existing.select(key), key, "left_anti").selectExpr(*incoming.columns)
 
 
 def next_id(table: DataFrame, column: str) -> int:

@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earshot.functions.text import name_key, or_empty
 from earshot.operators.joins import splittable_join
@@ -20,7 +19,7 @@ class Caches(NamedTuple):
 
 def by_track(cache: DataFrame, *columns: str) -> DataFrame:
     """Some columns of the catalog or feature cache, keyed by ``track_id``."""
-    return cache.select(F.col("lookup_key").alias("track_id"), *columns)
+    return cache.selectExpr("lookup_key AS track_id", *columns)
 
 
 def _with_tags(tracks: DataFrame, tag_cache: DataFrame) -> DataFrame:

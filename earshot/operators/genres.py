@@ -52,7 +52,7 @@ def genre_bucket(genre: Column | str, vocabulary: Vocabulary) -> Column:
     return F.coalesce(mapped_bucket(genre, vocabulary), genre)
 
 
-def _by_preference(genre: Column) -> Column:
+def _best_first(genre: Column) -> Column:
     """Sorts genres best first: the shortest name is the most general, then code-point order."""
     return F.struct(F.length(genre).alias("length"), genre.alias("genre"))
 
@@ -88,7 +88,7 @@ def artist_primary_genre(tracks: DataFrame, vocabulary: Vocabulary) -> DataFrame
         _artist_candidates(tracks, vocabulary)
         .groupBy("artist_id")
         .agg(
-            F.min(_by_preference(F.col("genre")))["genre"].alias("genre"),
+            F.min(_best_first(F.col("genre")))["genre"].alias("genre"),
             F.count("*").alias("candidates"),
         )
     )
@@ -96,7 +96,7 @@ def artist_primary_genre(tracks: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
 def own_genre(tags: Column | str, vocabulary: Vocabulary) -> Column:
     """The best genre in one list of tags, or null."""
-    return F.array_min(F.transform(genres_in(tags, vocabulary), _by_preference))["genre"]
+    return F.array_min(F.transform(genres_in(tags, vocabulary), _best_first))["genre"]
 
 
 def with_final_genre(

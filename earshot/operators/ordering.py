@@ -7,25 +7,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.documents import constant
-from earshot.session import shuffle_partitions
+from earshot.functions.numbers import whole_quotient
 from earshot.sources.scratch import Scratch
 
 # monotonically_increasing_id() holds a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
+def _extreme_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str
+) -> DataFrame:
+    fields = [*order, *[name for name in rows.columns if name not in (*key, *order)]]
+    chosen = rows.groupBy(*key).agg(F.expr(f"{extreme}(struct({', '.join(fields)})) AS chosen"))
+    return chosen.selectExpr(*[name if name in key else f"chosen.{name}" for name in rows.columns])
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole first row of each key, nulls included. Each task reduces before the shuffle."""
-    rest = [name for name in rows.columns if name not in (*key, *order)]
-    first = F.min(F.struct(*order, *rest)).alias("first")
-    return rows.groupBy(*key).agg(first).select(*key, "first.*").select(rows.columns)
+    return _extreme_per_key(rows, key, order, "min")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole last row of each key. A null in ``order`` comes before every value."""
-    rest = [name for name in rows.columns if name not in (*key, *order)]
-    last = F.max(F.struct(*order, *rest)).alias("last")
-    return rows.groupBy(*key).agg(last).select(*key, "last.*").select(rows.columns)
+    return _extreme_per_key(rows, key, order, "max")
 
 
 def top_per_group(
@@ -64,8 +68,11 @@ def number_rows(
     return stored.withColumn(name, F.get(constant(list(firsts), "array<bigint>"), range_no) + place)
 
 
-def number_within_shards(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows with a unique key evenly to a ``shard`` each, where they get a ``place`` from 1."""
-    shards = shuffle_partitions(rows.sparkSession)
+def in_batches(rows: DataFrame, key: str, batch_size: int, shards: int) -> DataFrame:
+    """Add ``shard`` and ``batch``, which together name batches of rows with a unique key.
+
+    Where the order is free, each shard can be cut on its own; only its last batch may be short.
+    """
     dealt = rows.withColumn("shard", F.pmod(F.hash(key), F.lit(shards)))
-    return dealt.withColumn("place", F.row_number().over(Window.partitionBy("shard").orderBy(key)))
+    place = F.row_number().over(Window.partitionBy("shard").orderBy(key)) - 1
+    return dealt.withColumn("batch", whole_quotient(place, batch_size))

@@ -13,7 +13,11 @@ from earshot.schemas import HISTORY, INPUT_ORDER, PLAY_DETAILS
 SKIP_REASON = "fwdbtn"
 FINISH_REASON = "trackdone"
 
-UNIQUE_TRACK_COLUMNS = ("track_uri", "track_name", "artist_name", "album_name", *INPUT_ORDER)
+MEASURES = {
+    "play_count": "count(*)",
+    "ms_played": "sum(coalesce(ms_played, 0))",
+    "skips": f"count_if(reason_end = '{SKIP_REASON}')",
+}
 
 # Up to this many first rows, Spark keeps the leaders of each task instead of sorting everything.
 _SMALL_LIMIT = 1000
@@ -55,13 +59,14 @@ def undated_records(history: DataFrame) -> DataFrame:
 
 def track_list(history: DataFrame) -> DataFrame:
     """:func:`unique_tracks`, plus ``played``: whether any record of the track is a valid play."""
-    first = F.min(F.struct(*INPUT_ORDER, "track_uri", "track_name", "artist_name", "album_name"))
+    described = ("track_uri", "track_name", "artist_name", "album_name")
+    first = F.min(F.struct(*INPUT_ORDER, *described)).alias("first")
     return (
         music_records(history)
-        .withColumn("played", parse_instant("ts").isNotNull())
+        .withColumn("played", F.isnotnull(parse_instant("ts")))
         .groupBy("track_id")
-        .agg(first.alias("first"), F.bool_or("played").alias("played"))
-        .select("track_id", *[f"first.{name}" for name in UNIQUE_TRACK_COLUMNS], "played")
+        .agg(first, F.bool_or("played").alias("played"))
+        .selectExpr("track_id", *[f"first.{name}" for name in (*described, *INPUT_ORDER)], "played")
     )
 
 
@@ -100,7 +105,7 @@ def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
     attributes is what keeps a hit song from flooding one task.
     """
     if "play_count" in rows.columns:
-        measures = [F.sum(name).alias(name) for name in ("play_count", "ms_played", "skips")]
+        measures = [F.expr(f"sum({name}) AS {name}") for name in MEASURES]
     else:
         measures = play_measures()
     return rows.groupBy(*keys).agg(*measures)
@@ -108,11 +113,7 @@ def tally(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def play_measures() -> list[Column]:
     """The aggregates of :func:`tally` over single plays."""
-    return [
-        F.count("*").alias("play_count"),
-        F.sum(F.coalesce("ms_played", F.lit(0))).alias("ms_played"),
-        F.count_if(is_skip()).alias("skips"),
-    ]
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in MEASURES.items()]
 
 
 def track_totals(plays: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators.audits import unmatched_report
+from earshot.operators.joins import hot_keys
 from earshot.operators.ordering import number_rows
-from earshot.operators.plays import music_plays, undated_records
+from earshot.operators.plays import music_plays, music_records, undated_records
 from earshot.operators.staging import conform, require_unique, stage_plays
 from earshot.session import concurrently
 from earshot.sources.enriched_files import read_enriched_csv
@@ -83,17 +84,20 @@ def append_staging(
         return draft.append(QUARANTINED_FILES, fresh)["rows_written"]
 
     with Scratch(spark) as scratch:
-        tracks, plays, unreadable_files, undated, _ = concurrently(
+        tracks, plays, hot_tracks, unreadable_files, undated, _ = concurrently(
             spark,
             [
                 checked_tracks,
                 numbered_plays,
+                lambda: hot_keys(music_records(history), "track_id"),
                 quarantine_files,
                 lambda: draft.append(QUARANTINED_RECORDS, undated_records(history))["rows_written"],
                 lambda: draft.append(LOADED_FILES, history.select("file_id").distinct()),
             ],
         )
-        staged, matches = measured(stage_plays(plays, tracks), missed=F.count_if(~F.col("matched")))
+        staged, matches = measured(
+            stage_plays(plays, tracks, hot_tracks), missed=F.count_if(~F.col("matched"))
+        )
         written = draft.append(STAGING, staged.drop("matched"))["rows_written"]
         unmatched = {}
         if matches.get["missed"]:

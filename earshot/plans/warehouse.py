@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.operators import dimensions
 from earshot.operators.constraints import STAR_RULES, enforce
 from earshot.operators.genres import artist_primary_genre, with_final_genre
-from earshot.operators.joins import splittable_join
+from earshot.operators.joins import hot_keys, splittable_join
 from earshot.operators.ordering import first_per_key
 from earshot.plans.staging import STAGING, clear_tables
 from earshot.schemas import STAR_SCHEMA
@@ -23,16 +23,19 @@ FACT = "fact_plays"
 # The fact table is partitioned by this extra column; a filter on it skips whole years.
 FACT_PARTITION = "play_year"
 
+_BRIDGES = {"track_id": "bridge_track_genre", "artist_id": "bridge_artist_genre"}
+
 
 def star_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The eight tables in load order, with their declared columns. Missing ones are empty."""
-    return {name: snapshot.read(name, schema).select(*schema) for name, schema in STAR_SCHEMA.items()}
+    tables = {name: snapshot.read(name, schema) for name, schema in STAR_SCHEMA.items()}
+    return tables | {FACT: tables[FACT].drop(FACT_PARTITION)}
 
 
 def insert_if_absent(draft: Draft, table: str, rows: DataFrame, key: str) -> int:
     """Append the rows, one per key, whose key is new; never update. Returns how many were."""
     existing = draft.read(table, dict(rows.dtypes))
-    return draft.append(table, dimensions.absent_rows(rows, existing, [key]))["rows_written"]
+    return draft.append(table, dimensions.absent_rows(rows, existing, key))["rows_written"]
 
 
 def build_warehouse(
@@ -54,79 +57,68 @@ def extend_star(draft: Draft, staged: DataFrame, vocabulary: Vocabulary) -> None
     fact table only the new rows are checked, as the older ones passed and lose no parent.
     """
     spark = draft.spark
-    before = star_tables(draft)
-
-    def add_days() -> None:
-        days = staged.select(F.to_date("played_at").alias("full_date"))
-        span = days.union(before["dim_date"].select("full_date"))
-        insert_if_absent(draft, "dim_date", dimensions.dim_date(span, "full_date"), "date_key")
-
-    def add_tracks_and_plays() -> None:
-        versions = scratch.keep(dimensions.track_versions(staged))
-        tracks = first_per_key(versions, ["track_id"], ["first_play"])
-        insert = partial(insert_if_absent, draft)
+    insert = partial(insert_if_absent, draft)
+    with Scratch(spark) as scratch:
+        versions, hot_tracks, _ = concurrently(
+            spark,
+            [
+                lambda: scratch.keep(dimensions.track_versions(staged)),
+                lambda: hot_keys(staged, "track_id"),
+                lambda: _add_days(draft, staged),
+            ],
+        )
         concurrently(
             spark,
             [
-                lambda: _add_genres_and_plays(
-                    draft, staged, scratch.keep(_new_genres(versions, before, vocabulary)), scratch
-                ),
+                lambda: _add_genres(draft, versions, vocabulary, scratch),
                 lambda: insert("dim_artist", dimensions.dim_artist(versions), "artist_id"),
                 lambda: insert("dim_album", dimensions.dim_album(versions), "album_id"),
-                lambda: insert("dim_track", dimensions.dim_track(tracks), "track_id"),
+                lambda: insert("dim_track", dimensions.dim_track(_first_played(versions)), "track_id"),
             ],
         )
-
-    with Scratch(spark) as scratch:
-        concurrently(spark, [add_tracks_and_plays, add_days])
+    fact = dimensions.fact_plays(staged, _table(draft, "bridge_track_genre"), hot_tracks)
+    draft.append(FACT, fact.withColumn(FACT_PARTITION, F.year("played_at")), [FACT_PARTITION])
     enforce(star_tables(draft) | {FACT: draft.added(FACT)}, STAR_RULES)
 
 
-def _new_genres(
-    versions: DataFrame, before: dict[str, DataFrame], vocabulary: Vocabulary
-) -> DataFrame:
+def _table(draft: Draft, name: str) -> DataFrame:
+    return draft.read(name, STAR_SCHEMA[name])
+
+
+def _first_played(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, ["track_id"], ["first_play"])
+
+
+def _add_days(draft: Draft, staged: DataFrame) -> None:
+    """Extend the calendar to the new plays, leaving no gap between old and new days."""
+    days = staged.select(F.to_date("played_at").alias("full_date"))
+    span = days.union(_table(draft, "dim_date").select("full_date"))
+    insert_if_absent(draft, "dim_date", dimensions.dim_date(span, "full_date"), "date_key")
+
+
+def _new_genres(draft: Draft, versions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ``genre`` of each track or artist that has none yet; the other id is null."""
+    track_bridge, artist_bridge = (_table(draft, name) for name in _BRIDGES.values())
     tagged = versions.select("track_id", "first_play", "artist_id", "track_tags")
-    new_tracks = first_per_key(
-        dimensions.absent_rows(tagged, before["bridge_track_genre"], ["track_id"]),
-        ["track_id"],
-        ["first_play"],
-    )
-    settled = splittable_join(before["bridge_artist_genre"], before["dim_genre"], "genre_id")
-    new_artists = dimensions.absent_rows(
-        artist_primary_genre(versions, vocabulary).select("artist_id", "genre"),
-        before["bridge_artist_genre"],
-        ["artist_id"],
-    )
+    new_tracks = _first_played(dimensions.absent_rows(tagged, track_bridge, "track_id"))
+    candidates = artist_primary_genre(versions, vocabulary).select("artist_id", "genre")
+    new_artists = dimensions.absent_rows(candidates, artist_bridge, "artist_id")
+    settled = splittable_join(artist_bridge, _table(draft, "dim_genre"), "genre_id")
     artists = new_artists.union(settled.select("artist_id", "genre_name"))
     track_genres = with_final_genre(new_tracks, vocabulary, artists).select("track_id", "genre")
     return track_genres.unionByName(new_artists, allowMissingColumns=True)
 
 
-def _add_genres_and_plays(
-    draft: Draft, staged: DataFrame, genres: DataFrame, scratch: Scratch
-) -> None:
+def _add_genres(draft: Draft, versions: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> None:
+    """Extend the genre dimension and both bridges."""
+    genres = scratch.keep(_new_genres(draft, versions, vocabulary))
     known = draft.read("dim_genre") if draft.saves("dim_genre") else None
-    draft.append("dim_genre", dimensions.dim_genre(genres, known, scratch))
-    numbered = draft.read("dim_genre")
-    track_pairs, artist_pairs = (
-        dimensions.genre_bridge(genres.where(F.col(key).isNotNull()), key, numbered)
-        for key in ("track_id", "artist_id")
-    )
-    all_track_pairs = draft.read("bridge_track_genre", dict(track_pairs.dtypes)).union(track_pairs)
-
-    def add_plays() -> None:
-        fact = dimensions.fact_plays(staged, all_track_pairs)
-        draft.append(FACT, fact.withColumn(FACT_PARTITION, F.year("played_at")), [FACT_PARTITION])
-
-    concurrently(
-        draft.spark,
-        [
-            add_plays,
-            partial(draft.append, "bridge_track_genre", track_pairs),
-            partial(draft.append, "bridge_artist_genre", artist_pairs),
-        ],
-    )
+    new_names = dimensions.dim_genre(genres, known, scratch)
+    all_names = _table(draft, "dim_genre").union(new_names)
+    additions = {"dim_genre": new_names} | {
+        bridge: dimensions.genre_bridge(genres, key, all_names) for key, bridge in _BRIDGES.items()
+    }
+    concurrently(draft.spark, [partial(draft.append, *addition) for addition in additions.items()])
 
 
 def copy_to_database(warehouse: TableStore, database: Database) -> DataFrame:
