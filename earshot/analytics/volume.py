@@ -60,20 +60,24 @@ def weekday_hour_pivot(
 
 
 def daily_plays(plays: DataFrame, by: Sequence[str] = PER_LISTENER) -> DataFrame:
-    """Plays per day, as ``track_count``, with every silent day between the first and last as 0."""
+    """Plays per day that has any. ``track_count`` counts plays, not distinct tracks."""
+    return tally(plays, *by, play_date()).selectExpr(*by, "play_date", "play_count AS track_count")
+
+
+def fill_daily_gaps(days: DataFrame, by: Sequence[str] = PER_LISTENER) -> DataFrame:
+    """Add each silent day between the first and the last of :func:`daily_plays`, with 0 plays."""
     day = F.col("active_day")
     next_active_day = F.lead(day).over(Window.partitionBy(*by).orderBy(day))
     return (
-        tally(plays, *by, play_date().alias("active_day"))
+        days.withColumnRenamed("play_date", "active_day")
         .withColumn("last_silent_day", F.coalesce(F.date_sub(next_active_day, 1), day))
         .withColumn("play_date", F.explode(F.sequence(day, "last_silent_day")))
-        .withColumn("track_count", F.when(day == F.col("play_date"), F.col("play_count")).otherwise(0))
-        .select(*by, "play_date", "track_count")
+        .selectExpr(*by, "play_date", "if(play_date = active_day, track_count, 0) AS track_count")
     )
 
 
 def rolling_daily_plays(plays: DataFrame, by: Sequence[str] = PER_LISTENER) -> DataFrame:
-    """:func:`daily_plays` with the mean over 30 days. Early days average those that exist.
+    """Plays on every day, with their mean over 30 days. Early days average those that exist.
 
     A window here holds one row per calendar day, however much its listener plays.
     """
@@ -81,7 +85,7 @@ def rolling_daily_plays(plays: DataFrame, by: Sequence[str] = PER_LISTENER) -> D
     so_far = F.sum("track_count").over(days.rowsBetween(Window.unboundedPreceding, 0))
     in_window = F.col("so_far") - F.lag("so_far", ROLLING_DAYS, 0).over(days)
     length = F.least(F.row_number().over(days), F.lit(ROLLING_DAYS))
-    counted = daily_plays(plays, by).withColumn("so_far", so_far)
+    counted = fill_daily_gaps(daily_plays(plays, by), by).withColumn("so_far", so_far)
     return counted.withColumn("rolling_30d", in_window / length).drop("so_far")
 
 

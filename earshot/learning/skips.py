@@ -12,8 +12,9 @@ from earshot.learning.effects import EffectsModel
 from earshot.operators.joins import hot_keys, salted_join
 from earshot.operators.plays import is_skip, tally
 from earshot.schemas import INPUT_ORDER
+from earshot.session import concurrently
 from earshot.sources.scratch import Scratch
-from earshot.sources.store import TableStore
+from earshot.sources.store import Draft, TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -21,11 +22,12 @@ SCORED_PLAYS = "scored_plays"
 
 # The levels of the model, each with the weight of its prior; a play weighs a quarter at most.
 _SHRINKAGE = {"situation": 2.0, "listener_id": 3.0, "track_id": 6.0}
+_SITUATION = ("reason_start", "shuffled", "offline")
 _PROBABILITY_BINS = 2000
 
 
 def _with_situation(plays: DataFrame) -> DataFrame:
-    return plays.withColumn("situation", F.to_json(F.struct("reason_start", "shuffled", "offline")))
+    return plays.withColumn("situation", F.to_json(F.struct(*_SITUATION)))
 
 
 def _probability(log_odds: Column) -> Column:
@@ -67,23 +69,31 @@ def _quality(scored: DataFrame) -> dict:
     }
 
 
+def _learn(plays: DataFrame, draft: Draft, scratch: Scratch) -> EffectsModel:
+    groups, seen = scratch.keep_measured(
+        tally(_with_situation(plays), *_SHRINKAGE).drop("ms_played"),
+        odds=(F.sum("skips") + 1) / (F.sum(F.col("play_count") - F.col("skips")) + 1),
+    )
+    base = {"log_odds": math.log(seen["odds"] or 1)}
+    return EffectsModel.fit(groups, base, {"log_odds": _logistic_loss}, _SHRINKAGE, draft)
+
+
 def predict_skips(plays: DataFrame, cutoff: date, store: TableStore) -> DataFrame:
     """Learn a logistic model from plays before ``cutoff``, and score those from that day on.
 
     The model, the scored plays and their quality are published together.
     """
-    learned = F.to_date("played_at") < F.lit(cutoff)
+    is_earlier = F.to_date("played_at") < F.lit(cutoff)
+    later = plays.where(~is_earlier).select(
+        *INPUT_ORDER, "listener_id", "track_id", *_SITUATION, is_skip().alias("was_skipped")
+    )
     with Scratch(store.spark) as scratch, store.change() as draft:
-        groups, seen = scratch.keep_measured(
-            tally(_with_situation(plays.where(learned)), *_SHRINKAGE).drop("ms_played"),
-            odds=(F.sum("skips") + 1) / (F.sum(F.col("play_count") - F.col("skips")) + 1),
-        )
-        base = {"log_odds": math.log(seen["odds"] or 1)}
-        model = EffectsModel.fit(groups, base, {"log_odds": _logistic_loss}, _SHRINKAGE, draft)
-        scored = score_plays(plays.where(~learned), model)
-        draft.replace(
-            SCORED_PLAYS, scored.select(*INPUT_ORDER, is_skip().alias("was_skipped"), "skip_probability")
+        model, tested = concurrently(
+            store.spark,
+            [lambda: _learn(plays.where(is_earlier), draft, scratch), lambda: scratch.keep(later)],
         )
+        scored = score_plays(tested, model)
+        draft.replace(SCORED_PLAYS, scored.select(*INPUT_ORDER, "was_skipped", "skip_probability"))
         draft.notes["quality"] = _quality(draft.read(SCORED_PLAYS))
     logger.info("Skip prediction: %s", draft.notes["quality"])
     return draft.read(SCORED_PLAYS)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import parse_whole_json
+from earshot.functions.documents import computed_once, parse_whole_json
 from earshot.functions.text import last_segment, or_empty
 from earshot.lookups.policies import OK
 from earshot.schemas import CATALOG_ENTRY, FEATURES, struct_of
@@ -87,13 +87,14 @@ def feature_answers(replies: DataFrame) -> DataFrame:
         F.transform(or_empty("items"), lambda item: mention(nothing, item)),
     )
     reply = ("reply_id", "http_status", "readable")
-    track_id = F.coalesce("mention.requested_id", last_segment("item.href", "/"))
+    linked_id = F.nullif(last_segment("item.href", "/"), F.lit(""))
     return (
         replies.withColumn("items", feature_items())
         .withColumn("readable", F.col("items").isNotNull())
         .select(*reply, F.posexplode(mentions).alias("place", "mention"))
         .withColumn("item", F.from_json("mention.item", struct_of({"href": "string"} | FEATURES)))
-        .withColumn("track_id", F.explode(F.array_remove(F.array_compact(F.array(track_id)), "")))
+        .withColumn("track_id", computed_once(F.coalesce("mention.requested_id", linked_id)))
+        .where(F.col("track_id").isNotNull())
         .groupBy(*reply, "track_id")
         .agg(
             F.bool_or(F.col("mention.requested_id").isNotNull()).alias("requested"),

@@ -125,3 +125,10 @@ def with_final_genre(
         F.coalesce("own", "inherited", F.lit(UNKNOWN_GENRE)).alias("genre"),
         source.alias("genre_source"),
     )
+
+
+def chosen_genres(tracks: DataFrame, artist_genres: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``genre`` of each track and of each given artist in one table; the other id is null."""
+    of_tracks = with_final_genre(tracks, vocabulary, artist_genres).select("track_id", "genre")
+    of_artists = artist_genres.select("artist_id", "genre")
+    return of_tracks.unionByName(of_artists, allowMissingColumns=True)

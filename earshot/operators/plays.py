@@ -1,12 +1,12 @@
 """From raw export records to music plays and the tracks they name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import parse_instant
 from earshot.functions.documents import computed_once
 from earshot.functions.text import last_segment
-from earshot.operators.ordering import number_rows, top_per_group
+from earshot.operators.ordering import number_rows
 from earshot.schemas import HISTORY, INPUT_ORDER, PLAY_DETAILS
 
 # Values of reason_end: the forward button, and playing to the end.
@@ -80,7 +80,8 @@ def first_tracks(tracks: DataFrame, limit: int | None) -> DataFrame:
     if limit is not None and limit < 0:
         raise ValueError(f"The track limit must not be negative, but is {limit}.")
     if limit and limit <= _SMALL_LIMIT:
-        return top_per_group(tracks, (), INPUT_ORDER, limit, "seen_order")
+        first = tracks.orderBy(*INPUT_ORDER).limit(limit)
+        return first.withColumn("seen_order", F.row_number().over(Window.orderBy(*INPUT_ORDER)))
     numbered = number_rows(tracks, INPUT_ORDER, "seen_order")
     return numbered.where(F.col("seen_order") <= limit) if limit else numbered
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import dimensions
 from earshot.operators.constraints import STAR_RULES, enforce
-from earshot.operators.genres import artist_primary_genre, with_final_genre
+from earshot.operators.genres import artist_primary_genre, chosen_genres
 from earshot.operators.joins import hot_keys, splittable_join
 from earshot.operators.ordering import first_per_key
 from earshot.plans.staging import STAGING, clear_tables
@@ -23,8 +23,6 @@ FACT = "fact_plays"
 # The fact table is partitioned by this extra column; a filter on it skips whole years.
 FACT_PARTITION = "play_year"
 
-_BRIDGES = {"track_id": "bridge_track_genre", "artist_id": "bridge_artist_genre"}
-
 
 def star_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The eight tables in load order, with their declared columns. Missing ones are empty."""
@@ -32,6 +30,13 @@ def star_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
     return tables | {FACT: tables[FACT].drop(FACT_PARTITION)}
 
 
+def star_join(snapshot: Snapshot) -> DataFrame:
+    """Every stored play with the columns of its day and its ``genre``, ready for the analyses."""
+    genres = snapshot.read("dim_genre").withColumnRenamed("genre_name", "genre")
+    dated = splittable_join(snapshot.read(FACT), snapshot.read("dim_date"), "date_key")
+    return splittable_join(dated, genres, "genre_id")
+
+
 def insert_if_absent(draft: Draft, table: str, rows: DataFrame, key: str) -> int:
     """Append the rows, one per key, whose key is new; never update. Returns how many were."""
     existing = draft.read(table, dict(rows.dtypes))
@@ -96,29 +101,38 @@ def _add_days(draft: Draft, staged: DataFrame) -> None:
     insert_if_absent(draft, "dim_date", dimensions.dim_date(span, "full_date"), "date_key")
 
 
-def _new_genres(draft: Draft, versions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The ``genre`` of each track or artist that has none yet; the other id is null."""
-    track_bridge, artist_bridge = (_table(draft, name) for name in _BRIDGES.values())
-    tagged = versions.select("track_id", "first_play", "artist_id", "track_tags")
-    new_tracks = _first_played(dimensions.absent_rows(tagged, track_bridge, "track_id"))
-    candidates = artist_primary_genre(versions, vocabulary).select("artist_id", "genre")
-    new_artists = dimensions.absent_rows(candidates, artist_bridge, "artist_id")
-    settled = splittable_join(artist_bridge, _table(draft, "dim_genre"), "genre_id")
-    artists = new_artists.union(settled.select("artist_id", "genre_name"))
-    track_genres = with_final_genre(new_tracks, vocabulary, artists).select("track_id", "genre")
-    return track_genres.unionByName(new_artists, allowMissingColumns=True)
+def _chosen_genres(draft: Draft, versions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The genres of the staged tracks and their artists. An artist keeps one that is stored."""
+    bridge, names = _table(draft, "bridge_artist_genre"), _table(draft, "dim_genre")
+    artists = (
+        artist_primary_genre(versions, vocabulary)
+        .join(splittable_join(bridge, names, "genre_id"), "artist_id", "full")
+        .selectExpr("artist_id", "coalesce(genre_name, genre) AS genre")
+    )
+    tracks = _first_played(versions.select("track_id", "first_play", "artist_id", "track_tags"))
+    new_tracks = dimensions.absent_rows(tracks, _table(draft, "bridge_track_genre"), "track_id")
+    return chosen_genres(new_tracks, artists, vocabulary)
 
 
-def _add_genres(draft: Draft, versions: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> None:
+def _add_genres(draft: Draft, versions: DataFrame, words: Vocabulary, scratch: Scratch) -> None:
     """Extend the genre dimension and both bridges."""
-    genres = scratch.keep(_new_genres(draft, versions, vocabulary))
+    genres = scratch.keep(_chosen_genres(draft, versions, words))
     known = draft.read("dim_genre") if draft.saves("dim_genre") else None
     new_names = dimensions.dim_genre(genres, known, scratch)
-    all_names = _table(draft, "dim_genre").union(new_names)
-    additions = {"dim_genre": new_names} | {
-        bridge: dimensions.genre_bridge(genres, key, all_names) for key, bridge in _BRIDGES.items()
-    }
-    concurrently(draft.spark, [partial(draft.append, *addition) for addition in additions.items()])
+    names = _table(draft, "dim_genre").union(new_names)
+
+    def extend_bridge(kind: str) -> None:
+        pairs = dimensions.genre_bridge(genres, f"{kind}_id", names)
+        insert_if_absent(draft, f"bridge_{kind}_genre", pairs, f"{kind}_id")
+
+    concurrently(
+        draft.spark,
+        [
+            partial(draft.append, "dim_genre", new_names),
+            partial(extend_bridge, "track"),
+            partial(extend_bridge, "artist"),
+        ],
+    )
 
 
 def copy_to_database(warehouse: TableStore, database: Database) -> DataFrame:

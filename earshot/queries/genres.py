@@ -1,6 +1,7 @@
 """From tags to genres, and the upkeep of the lists behind them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.lookups.kinds import TAGS
 from earshot.operators import curation, genres
@@ -24,6 +25,13 @@ def track_final_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).track_genres
 
 
+def bucket_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre that some track has, with its broad bucket and its number of tracks."""
+    data = Dataset(spark, data_dir)
+    counts = data.track_genres.groupBy("genre").agg(F.count("*").alias("tracks"))
+    return counts.withColumn("genre_bucket", genres.genre_bucket("genre", data.vocabulary))
+
+
 def tag_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every cached tag fares against the keyword and blocked lists."""
     data = Dataset(spark, data_dir)

@@ -1,9 +1,10 @@
 """Descriptive analyses, computed straight from the history and the caches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.analytics import artists, engagement, genres, phases, sessions, sketches, summaries, volume
-from earshot.functions.dates import month_start
+from earshot.functions.dates import month_start, weekday_name
 from earshot.operators.dimensions import dim_artist
 from earshot.operators.enrichment import by_track
 from earshot.operators.plays import calendar_year
@@ -24,11 +25,25 @@ def monthly_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.monthly_listening(Dataset(spark, data_dir).plays)
 
 
+def minutes_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole minutes per listener and instant, with its hour and weekday: the heatmap's detail."""
+    instants = volume.minutes_by_instant(Dataset(spark, data_dir).plays)
+    return instants.withColumns(
+        {"play_hour": F.hour("played_at"), "weekday_name": weekday_name(F.dayofweek("played_at"))}
+    )
+
+
 def weekday_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's heatmap of minutes by weekday and hour."""
     return volume.weekday_hour_pivot(Dataset(spark, data_dir).plays)
 
 
+def daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per day over all listeners, silent days included."""
+    days = volume.daily_plays(Dataset(spark, data_dir).plays, by=())
+    return volume.fill_daily_gaps(days, by=())
+
+
 def rolling_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's plays per day, silent days included, with their 30-day mean."""
     return volume.rolling_daily_plays(Dataset(spark, data_dir).plays)

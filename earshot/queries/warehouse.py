@@ -10,7 +10,7 @@ from earshot.lookups.payloads import flatten_track_payloads
 from earshot.operators import dimensions
 from earshot.operators.constraints import STAR_RULES, count_violations
 from earshot.operators.enrichment import describe_tracks
-from earshot.operators.genres import UNKNOWN_GENRE, artist_primary_genre
+from earshot.operators.genres import UNKNOWN_GENRE, artist_primary_genre, chosen_genres
 from earshot.operators.joins import splittable_join
 from earshot.operators.plays import undated_records
 from earshot.plans import loads, report, staging, warehouse
@@ -18,7 +18,7 @@ from earshot.plans.enrichment import Enricher
 from earshot.schemas import FACT_PLAYS
 from earshot.sources.database import Database
 from earshot.sources.dataset import Dataset
-from earshot.sources.scratch import Scratch
+from earshot.sources.scratch import Scratch, materialize
 from earshot.sources.store import TableStore
 
 GENRES_BY_DECADE = """
@@ -149,11 +149,29 @@ def dim_track(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_track(describe_tracks(tracks, data.catalog, data.features))
 
 
+def _chosen_genres(data: Dataset) -> DataFrame:
+    of_artists = artist_primary_genre(data.tagged_tracks, data.vocabulary)
+    return chosen_genres(data.tagged_tracks, of_artists, data.vocabulary)
+
+
+def _bridge(data: Dataset, key: str) -> DataFrame:
+    chosen = materialize(_chosen_genres(data))
+    return dimensions.genre_bridge(chosen, key, dimensions.dim_genre(chosen))
+
+
 def dim_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres chosen for some track or artist, numbered by name."""
-    data = Dataset(spark, data_dir)
-    of_artists = artist_primary_genre(data.tagged_tracks, data.vocabulary)
-    return dimensions.dim_genre(data.track_genres.select("genre").union(of_artists.select("genre")))
+    return dimensions.dim_genre(_chosen_genres(Dataset(spark, data_dir)))
+
+
+def bridge_track_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every played track with the id of its genre."""
+    return _bridge(Dataset(spark, data_dir), "track_id")
+
+
+def bridge_artist_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every artist who has a valid tag, with the id of their genre."""
+    return _bridge(Dataset(spark, data_dir), "artist_id")
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:

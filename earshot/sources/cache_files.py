@@ -46,12 +46,12 @@ def read_cache_files(
     tag_path: str,
     members: Mapping[str, str] | None = None,
 ) -> Caches:
-    """The three caches as typed tables."""
+    """The three caches as typed tables. A null catalog entry is a miss, which is never cached."""
     catalog = read_cache_entries(spark, catalog_path, CATALOG_ENTRY, members)
     features = read_cache_entries(spark, feature_path, FEATURES, members)
     tags = read_cache_entries(spark, tag_path, TAG_ENTRY, members)
     return Caches(
-        catalog.select("lookup_key", "entry.*"),
+        catalog.where("entry IS NOT NULL").select("lookup_key", "entry.*"),
         features.withColumnRenamed("entry", "features"),
         tags.select("lookup_key", "entry.*"),
     )

@@ -117,7 +117,7 @@ class Dataset:
         """The unique tracks, enriched from the caches alone."""
         return enrich_tracks(self.unique_tracks, self.caches)
 
-    @property
+    @cached_property
     def tagged_tracks(self) -> DataFrame:
         """Each played track's artist and tag lists."""
         return tagged_tracks(self.played_tracks, self.catalog, self.tags)

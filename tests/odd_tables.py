@@ -98,7 +98,7 @@ def _catalog_reply(pick: random.Random) -> dict:
 
 
 def _feature_reply(pick: random.Random) -> dict:
-    asked = pick.choices([*TRACKS, None], k=4)
+    asked = pick.choices([*TRACKS, None], k=4) + pick.choice([[], [], [""]])
     hrefs = [f"https://listen.example/track/{track}" for track in pick.choices(asked + TRACKS[:1], k=4)]
     items = [{"href": href, **_features(pick, [None, 1.5])} for href in [*hrefs, "t3", "t4/", "", None]]
     items = pick.sample([*items, None, {}], 8)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot import schemas
+from earshot.analytics.engagement import skip_rates
+from earshot.analytics.genres import genre_share
 from earshot.lookups.cache import open_caches
 from earshot.operators import constraints, dimensions
 from earshot.operators.enrichment import Caches
@@ -178,6 +180,12 @@ def test_a_warehouse_of_awkward_data_meets_every_rule(spark, odd_dir):
     assert violations == [0] * len(constraints.STAR_RULES)
 
 
+def test_the_analyses_run_on_the_stored_star(first_build):
+    stored = warehouse.star_join(first_build.snapshot())
+    assert rows(genre_share(stored)) == [(1, 2024, "indie rock", 2, 100)]
+    assert rows(skip_rates(stored, "weekday_name")) == [("Monday", 1, 0, 0), ("Wednesday", 2, 0, 0)]
+
+
 def test_charts_read_in_display_order(spark, first_build, store):
     report.write_report(first_build, store, listener_id=1)
     heatmap = report.read_chart(store, "heatmap").collect()
