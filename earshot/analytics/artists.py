@@ -58,7 +58,7 @@ def yearly_discovery(plays: DataFrame, by: Sequence[str] = PER_LISTENER) -> Data
 
 
 def monthly_discovery(plays: DataFrame, by: Sequence[str] = PER_LISTENER) -> DataFrame:
-    """Per ``period``, the first day of a month: how many artists were new, and their share of plays."""
+    """Per ``period``, a month's first day: how many artists were new, and their share of plays."""
     new, total = _plays_of_new_artists(), F.sum("play_count")
     return (
         _with_first_heard(plays, "period", by)
@@ -76,7 +76,7 @@ def monthly_discovery(plays: DataFrame, by: Sequence[str] = PER_LISTENER) -> Dat
 def top_artists_by_time(
     plays: DataFrame, names: DataFrame, by: Sequence[str] = PER_LISTENER, count: int = 10
 ) -> DataFrame:
-    """The artists heard longest, named from the artist dimension. Skipping doesn't make a favourite."""
+    """The artists heard longest, named from the artist dimension."""
     order = [F.desc("ms_played"), "artist_id"]
     ranked = top_per_group(_per_artist(plays, *by), by, order, count, "artist_rank")
     return splittable_join(ranked, names, "artist_id", "left").select(

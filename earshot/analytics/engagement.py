@@ -60,7 +60,9 @@ def track_engagement(
     )
 
 
-def mood_by_year(plays: DataFrame, tracks: DataFrame, by: Sequence[str] = PER_LISTENER) -> DataFrame:
+def mood_by_year(
+    plays: DataFrame, tracks: DataFrame, by: Sequence[str] = PER_LISTENER
+) -> DataFrame:
     """Mean valence and energy over each year's plays, and the change from the year just before.
 
     The features of ``tracks`` are taken at the warehouse's precision, which keeps the sums exact.
@@ -71,7 +73,8 @@ def mood_by_year(plays: DataFrame, tracks: DataFrame, by: Sequence[str] = PER_LI
 
     def mean(feature: str) -> Column:
         measured_plays = F.sum(F.when(F.col(feature).isNotNull(), count))
-        return (F.sum(F.col(feature) * count).cast("double") / measured_plays).alias(f"mean_{feature}")
+        total = F.sum(F.col(feature) * count).cast("double")
+        return (total / measured_plays).alias(f"mean_{feature}")
 
     def change(feature: str) -> Column:
         this_year = F.col(f"mean_{feature}")

@@ -80,8 +80,8 @@ def genre_shift(
     """
     count, year, none = F.col("play_count"), F.col("calendar_year"), F.lit(0).cast("bigint")
 
-    def side(compared_in: Column, now: Column, before: Column) -> Column:
-        return F.struct(compared_in.alias("calendar_year"), now.alias("now"), before.alias("before"))
+    def side(in_year: Column, now: Column, before: Column) -> Column:
+        return F.struct(in_year.alias("calendar_year"), now.alias("now"), before.alias("before"))
 
     # Every count takes part in two comparisons: its own year's and the next one's.
     sides = F.inline(F.array(side(year, count, none), side(year + 1, none, count)))

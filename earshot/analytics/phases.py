@@ -26,16 +26,16 @@ def best_bounds(months: np.ndarray, counts: np.ndarray) -> list[int]:
         return list(range(start, end + 1))
     cuts = np.union1d(months, months + 1)[1:-1]
     before = np.cumsum(counts)[np.searchsorted(months, cuts) - 1]
-    first, second = np.triu_indices(len(cuts), 1)
-    totals = np.stack([before[first], before[second] - before[first], counts.sum() - before[second]])
-    lengths = np.stack([cuts[first] - start, cuts[second] - cuts[first], end - cuts[second]])
+    pairs = np.array(np.triu_indices(len(cuts), 1))
+    totals = np.diff(before[pairs], axis=0, prepend=0, append=counts.sum())
+    lengths = np.diff(cuts[pairs], axis=0, prepend=start, append=end)
     fit = (totals.astype(float) ** 2 / lengths).sum(axis=0)
 
     def exact_fit(pair: int) -> Fraction:
         return sum(Fraction(int(t) ** 2, int(n)) for t, n in zip(totals[:, pair], lengths[:, pair]))
 
     best = max(np.flatnonzero(fit >= fit.max() * (1 - 1e-12)), key=exact_fit)
-    return [start, int(cuts[first[best]]), int(cuts[second[best]]), end]
+    return [start, *cuts[pairs[:, best]].tolist(), end]
 
 
 def _bounds_per_series(months: pd.Series, counts: pd.Series) -> pd.Series:

@@ -23,7 +23,7 @@ def monthly_reach_sketches(plays: DataFrame, track_artists: DataFrame) -> DataFr
     credited = salted_join(plays, track_artists, "track_id", spread_by=INPUT_ORDER)
     # The sketch ignores empty text, which is a valid id, so it is given hashes.
     sketches = [
-        F.hll_sketch_agg(F.when(F.col(key).isNotNull(), F.xxhash64(key)), _REGISTER_BITS).alias(name)
+        F.hll_sketch_agg(F.when(F.isnotnull(key), F.xxhash64(key)), _REGISTER_BITS).alias(name)
         for name, key in _REACH.items()
     ]
     months = credited.groupBy(month_start("played_at").alias("period"))
@@ -31,8 +31,9 @@ def monthly_reach_sketches(plays: DataFrame, track_artists: DataFrame) -> DataFr
 
 
 def listening_reach(sketches: DataFrame) -> DataFrame:
-    """Distinct listeners, tracks and artists per month, per year and overall, from sketches alone."""
-    labels = F.array(F.date_format("period", "yyyy-MM"), F.date_format("period", "yyyy"), F.lit("all"))
+    """Distinct listeners, tracks and artists per month, year and overall, from sketches alone."""
+    month, year = (F.date_format("period", layout) for layout in ("yyyy-MM", "yyyy"))
+    labels = F.array(month, year, F.lit("all"))
     return (
         sketches.withColumn("period_label", F.explode(labels))
         .groupBy("period_label")
@@ -66,7 +67,7 @@ def heavy_tracks(plays: DataFrame, error: float = 0.001) -> DataFrame:
     As a share of the year's plays, no estimate is off by more than ``error``. Every track with
     twice that share is reported, and none with less than it.
     """
-    # The sketch errs by less than 3 / capacity of the total, so by under a third of what is allowed.
+    # The sketch errs by less than 3 / capacity of the total: a third of what is allowed.
     capacity = round(10 / error)
     partial = plays.groupBy(
         calendar_year(), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

@@ -36,13 +36,15 @@ def year_summary(
 ) -> DataFrame:
     """Each year's volume, variety, longest streak, artist heard longest and most played genre."""
     year = [*by, "calendar_year"]
-    per_track = splittable_join(tally(plays, *by, calendar_year(), "track_id"), track_genres, "track_id")
-    subtotals = per_track.groupingSets(
-        [[*year, "artist_id"], [*year, "genre"]], *year, "artist_id", "genre"
-    ).agg(
-        F.sum("play_count").alias("play_count"),
-        F.sum("ms_played").alias("ms_played"),
-        F.count("*").alias("tracks"),
+    per_track = tally(plays, *by, calendar_year(), "track_id")
+    subtotals = (
+        splittable_join(per_track, track_genres, "track_id")
+        .groupingSets([[*year, "artist_id"], [*year, "genre"]], *year, "artist_id", "genre")
+        .agg(
+            F.sum("play_count").alias("play_count"),
+            F.sum("ms_played").alias("ms_played"),
+            F.count("*").alias("tracks"),
+        )
     )
 
     def total(measure: str) -> Column:

@@ -44,6 +44,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder to publish to"},
     "--cache-files": {"nargs": 3, "required": True, "metavar": ("CATALOG", "FEATURES", "TAGS")},
     "--url": {"required": True, "help": "JDBC URL of the database"},
+    "--property": {**_PAIRS, "metavar": "NAME=VALUE", "help": "a property of the JDBC connection"},
     "--bind": {**_PAIRS, "metavar": "NAME=VALUE", "help": "the value of a :name marker"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -137,7 +138,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def copy(spark: SparkSession, args: Namespace) -> None:
     """Replace the star schema in a relational database."""
-    warehouse.copy_to_database(TableStore(spark, args.warehouse), Database(spark, args.url)).show()
+    database = Database(spark, args.url, dict(args.property))
+    warehouse.copy_to_database(TableStore(spark, args.warehouse), database).show()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -155,7 +157,7 @@ _COMMANDS = {
     load: ("--exports", "--member", *_LOOKING_UP, "--warehouse", "--word-lists"),
     charts: ("--warehouse", "--word-lists", "--listener", "--output"),
     sql: ("statement", "--bind", "--warehouse", "--save", "--show"),
-    copy: ("--warehouse", "--url"),
+    copy: ("--warehouse", "--url", "--property"),
     query: ("name", "--data", "--save", "--show"),
 }
 

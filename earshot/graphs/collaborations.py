@@ -1,6 +1,6 @@
 """Artists who share track credits: their scenes, and the spreading of genres among them."""
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from earshot.operators.genres import UNKNOWN_GENRE
 from earshot.operators.joins import splittable_join
 from earshot.operators.ordering import last_per_key
 from earshot.session import concurrently
-from earshot.sources.scratch import Scratch
+from earshot.sources.scratch import Scratch, materialize
 
 
 class Circles(NamedTuple):
@@ -28,7 +28,7 @@ class Circles(NamedTuple):
 
 
 def _line_ups(catalog: DataFrame) -> DataFrame:
-    """One row per distinct set of credited artists and member: ``circle``, ``size``, ``artist_id``."""
+    """Each distinct set of credited artists as a ``circle`` with a ``size``, a row per artist."""
     credited = F.sort_array(F.array_distinct(F.array_compact("all_artist_ids"))).alias("credited")
     return (
         catalog.select(credited)
@@ -56,14 +56,14 @@ def _circles(line_ups: DataFrame) -> Circles:
 
 def collaboration_groups(catalog: DataFrame) -> DataFrame:
     """Each credited artist's number of collaborators, and the connected scene they belong to."""
-    line_ups = Scratch(catalog.sparkSession).keep(_line_ups(catalog))
-    artists = _circles(line_ups).knows.groupBy("artist_id").agg(
-        (F.sum("size") - 1).alias("collaborators")
-    )
+    line_ups = materialize(_line_ups(catalog))
+    artists = line_ups.select("artist_id").distinct()
+    collaborators = (F.sum("size") - 1).alias("collaborators")
+    counts = _circles(line_ups).knows.groupBy("artist_id").agg(collaborators)
     memberships = line_ups.where("size > 1").select("artist_id", F.col("circle").alias("link"))
-    groups = connected_groups(line_ups.select("artist_id").distinct(), memberships, "artist_id", "group_id")
+    groups = connected_groups(artists, memberships, "artist_id", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return splittable_join(artists.join(groups, "artist_id"), sizes, "group_id").select(
+    return splittable_join(counts.join(groups, "artist_id"), sizes, "group_id").select(
         "artist_id", "collaborators", "group_id", "group_size"
     )
 
@@ -75,9 +75,9 @@ def _next_wave(wave: DataFrame, recent: DataFrame, circles: Circles) -> DataFram
     or new. ``recent`` holds the first two.
     """
     voters = wave.select(F.col("artist_id").alias("member"), "genre")
-    per_circle = splittable_join(circles.members, voters, "member").groupBy("circle", "genre").count()
+    ballots = splittable_join(circles.members, voters, "member")
     return (
-        splittable_join(circles.knows, per_circle, "circle")
+        splittable_join(circles.knows, ballots.groupBy("circle", "genre").count(), "circle")
         .groupBy("artist_id", "genre")
         .agg(F.sum("count").alias("votes"))
         .groupBy("artist_id")
@@ -87,7 +87,7 @@ def _next_wave(wave: DataFrame, recent: DataFrame, circles: Circles) -> DataFram
 
 
 def spread_genres(catalog: DataFrame, artist_genres: DataFrame) -> DataFrame:
-    """Give credited artists without a genre that of most collaborators, in waves until none is left.
+    """Give credited artists without a genre that of most of their collaborators, wave by wave.
 
     ``round_no`` is the wave that reached the artist: 0 for a genre of their own, and null, with an
     unknown genre, if none did. A genre once given never changes.
@@ -98,7 +98,7 @@ def spread_genres(catalog: DataFrame, artist_genres: DataFrame) -> DataFrame:
     artists = line_ups.select("artist_id").distinct()
     seeds = artist_genres.select("artist_id", "genre").join(artists, "artist_id", "left_semi")
     wave, *stored = concurrently(
-        spark, [lambda rows=rows: scratch.keep(rows) for rows in (seeds, *_circles(line_ups))]
+        spark, [partial(scratch.keep, rows) for rows in (seeds, *_circles(line_ups))]
     )
     waves, recent = [], wave
     for wave_no in count():

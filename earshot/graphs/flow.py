@@ -34,9 +34,10 @@ def artist_moves(
     # A block's last play is repeated in the next block, as the predecessor of its first.
     own_block, next_block = (F.shiftright(F.col("place") + ahead, _BLOCK_BITS) for ahead in (0, 1))
     previous = F.lag(F.struct("listener_id", "played_at", "artist_id"))
+    pause = F.col("played_at") - F.col("previous.played_at")
     is_move = (
         (F.col("previous.listener_id") == F.col("listener_id"))
-        & (F.col("played_at") - F.col("previous.played_at") <= F.make_dt_interval(mins=F.lit(GAP_MINUTES)))
+        & (pause <= F.make_dt_interval(mins=F.lit(GAP_MINUTES)))
         & (F.col("previous.artist_id") != F.col("artist_id"))
     )
     sources = F.array_compact(F.array("artist_id", F.when(is_move, F.col("previous.artist_id"))))
@@ -59,10 +60,11 @@ def _step(weights: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _settled_weights(
-    routes: DataFrame, artists: DataFrame, damping: float, tolerance: float
+    routes: DataFrame, damping: float, tolerance: float
 ) -> tuple[DataFrame, float]:
-    """Iterate until every artist's share is within the relative tolerance. Also returns the total."""
-    weights, previous = artists.select("artist_id", F.lit(1 / (1 - damping)).alias("weight")), None
+    """Weights whose shares are all within the relative tolerance, and their total."""
+    artists = routes.where("source = artist_id").select("artist_id")
+    weights, previous = artists.withColumn("weight", F.lit(1 / (1 - damping))), None
     while True:
         for _ in range(_STEPS_PER_SAVE):
             weights = _step(weights, routes)
@@ -100,13 +102,14 @@ def flow_rank(
         moves = scratch.keep(artist_moves(plays, track_artists, ordered_plays))
     leaving = moves.groupBy("source").agg(F.sum("moves").alias("moves_out"))
     arriving = moves.groupBy("artist_id").agg(F.sum("moves").alias("moves_in"))
-    share = damping * F.col("moves") / F.greatest("moves_out", F.lit(1))
+    share = (damping * F.col("moves") / F.greatest("moves_out", F.lit(1))).alias("share")
     routes = scratch.keep(
-        splittable_join(moves, leaving, "source").select("source", "artist_id", share.alias("share"))
+        splittable_join(moves, leaving, "source").select("source", "artist_id", share)
     )
-    weights, total = _settled_weights(routes, routes.where("share = 0"), damping, tolerance)
+    weights, total = _settled_weights(routes, damping, tolerance)
+    score = (F.col("weight") / F.lit(total)).alias("score")
     return (
         arriving.join(leaving.withColumnRenamed("source", "artist_id"), "artist_id")
         .join(weights, "artist_id")
-        .select("artist_id", "moves_in", "moves_out", (F.col("weight") / F.lit(total)).alias("score"))
+        .select("artist_id", "moves_in", "moves_out", score)
     )

@@ -11,7 +11,6 @@ from earshot.functions.documents import constant
 from earshot.learning.audio import split_name
 from earshot.operators.genres import UNKNOWN_GENRE, mapped_bucket
 from earshot.schemas import RATIO_FEATURES
-from earshot.session import concurrently
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import Snapshot, TableStore
 from earshot.vocabulary import Vocabulary
@@ -30,13 +29,15 @@ def _predict(points: DataFrame, model: NaiveBayesModel | None, buckets: list[str
     if model is None:
         return points.withColumn("predicted_bucket", F.lit(None).cast("string"))
     bucket = F.get(constant(buckets, "array<string>"), F.col("prediction").cast("int"))
-    return model.transform(_with_vector(points)).select(*points.columns, bucket.alias("predicted_bucket"))
+    classified = model.transform(_with_vector(points))
+    return classified.select(*points.columns, bucket.alias("predicted_bucket"))
 
 
 def predict_buckets(points: DataFrame, stored: Snapshot) -> DataFrame:
     """Add ``predicted_bucket`` to new tracks, using what :func:`learn_buckets` published."""
     buckets = stored.notes["buckets"]
-    return _predict(points, NaiveBayesModel.load(stored.location(_MODEL)) if buckets else None, buckets)
+    model = NaiveBayesModel.load(stored.location(_MODEL)) if buckets else None
+    return _predict(points, model, buckets)
 
 
 def learn_buckets(
@@ -47,10 +48,9 @@ def learn_buckets(
     Gaussian naive Bayes learns in one pass over the train tracks, from audio features alone.
     """
     known = F.when(F.col("genre") != UNKNOWN_GENRE, mapped_bucket("genre", vocabulary))
-    labelled = (
-        points.join(track_genres.select("track_id", known.alias("known_bucket")), "track_id")
-        .withColumn("split_name", split_name(F.col("known_bucket").isNotNull(), "unlabelled"))
-    )
+    labels = track_genres.select("track_id", known.alias("known_bucket"))
+    split = split_name(F.isnotnull("known_bucket"), "unlabelled")
+    labelled = points.join(labels, "track_id").withColumn("split_name", split)
     is_train, is_test = (F.col("split_name") == name for name in ("train", "test"))
     with Scratch(store.spark) as scratch, store.change() as draft:
         tracks, seen = scratch.keep_measured(
@@ -63,16 +63,13 @@ def learn_buckets(
         predicted = _predict(tracks, model, buckets).select(
             "track_id", "split_name", "known_bucket", "predicted_bucket"
         )
-        right = F.when(is_test, (F.col("predicted_bucket") == F.col("known_bucket")).cast("int"))
-        draft.notes["buckets"] = buckets
-        draft.notes["quality"], _ = concurrently(
-            store.spark,
-            [
-                lambda: draft.replace(
-                    PREDICTIONS, predicted, test_tracks=F.count_if(is_test), test_accuracy=F.avg(right)
-                ),
-                lambda: model and model.save(draft.new_location(_MODEL)),
-            ],
+        is_right = (F.col("predicted_bucket") == F.col("known_bucket")).cast("int")
+        accuracy = F.avg(F.when(is_test, is_right))
+        quality = draft.replace(
+            PREDICTIONS, predicted, test_tracks=F.count_if(is_test), test_accuracy=accuracy
         )
+        if model:
+            model.save(draft.new_location(_MODEL))
+        draft.notes.update(buckets=buckets, quality=quality)
     logger.info("Buckets from audio: %s", draft.notes["quality"])
     return draft.read(PREDICTIONS)

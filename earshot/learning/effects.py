@@ -21,7 +21,7 @@ Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
 @dataclass
 class EffectsModel:
-    """A ``base`` value per score, and per level a table of each category's effects on the scores."""
+    """A ``base`` value per score, and per level a table of what each category adds to it."""
 
     base: Mapping[str, float]
     effects: dict[str, DataFrame] = field(default_factory=dict)
@@ -41,7 +41,8 @@ class EffectsModel:
             steps = []
             for score, loss in losses.items():
                 residual, weight = loss(F.col(score))
-                steps.append((F.sum(residual) / (F.sum(weight) + prior_weight)).alias(f"on_{score}"))
+                step = F.sum(residual) / (F.sum(weight) + prior_weight)
+                steps.append(step.alias(f"on_{score}"))
             known = model.score(rows).where(F.col(level).isNotNull())
             draft.replace(f"effects_of_{level}", known.groupBy(level).agg(*steps))
             model.effects[level] = draft.read(f"effects_of_{level}")
@@ -51,7 +52,8 @@ class EffectsModel:
     @classmethod
     def load(cls, stored: Snapshot) -> "EffectsModel":
         about = stored.notes["model"]
-        return cls(about["base"], {level: stored.read(f"effects_of_{level}") for level in about["levels"]})
+        effects = {level: stored.read(f"effects_of_{level}") for level in about["levels"]}
+        return cls(about["base"], effects)
 
     def score(self, rows: DataFrame, join: Join = splittable_join) -> DataFrame:
         """Add a column per score. A null or unseen category has no effect."""

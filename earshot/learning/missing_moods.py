@@ -40,8 +40,9 @@ def estimate_moods(
     """
     features = [f"features.{name}" for name in _TARGETS.values()]
     is_measured = F.col("energy").between(0, 1) & F.col("valence").between(0, 1)
+    bucket = genre_bucket("genre", vocabulary).alias("genre_bucket")
     described = (
-        track_genres.select("track_id", "artist_id", genre_bucket("genre", vocabulary).alias("genre_bucket"))
+        track_genres.select("track_id", "artist_id", bucket)
         .join(by_track(catalog, "album_id"), "track_id", "left")
         .join(by_track(feature_cache, *features), "track_id", "left")
         .withColumn("split_name", split_name(is_measured, "missing"))

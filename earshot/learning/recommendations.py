@@ -30,7 +30,8 @@ def _popular_unheard(tastes: DataFrame, count: int, scratch: Scratch) -> DataFra
     looked at stay in proportion to the input.
     """
     audiences = tastes.groupBy("artist_id").count()
-    chart = number_rows(audiences, [F.desc("count"), "artist_id"], "place", start=0, scratch=scratch)
+    most_heard = [F.desc("count"), "artist_id"]
+    chart = number_rows(audiences, most_heard, "place", start=0, scratch=scratch)
     first = F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_ROW))).alias("first")
     places = F.sequence("first", F.least("last", F.col("first") + _RANKS_PER_ROW - 1))
     wanted = (
@@ -46,7 +47,7 @@ def _popular_unheard(tastes: DataFrame, count: int, scratch: Scratch) -> DataFra
 
 
 def _akin_unheard(tastes: DataFrame, related: DataFrame) -> DataFrame:
-    """Each heard artist votes for its neighbours, by the share of its audience that has them too."""
+    """Each heard artist votes for a neighbour with the share of its audience they have."""
     vote = F.log1p("play_count") * F.col("shared_listeners") / F.col("audience")
     # Decimal votes add up to the same score in any order.
     score = F.sum(vote.cast("decimal(8,6)")).cast("double").alias("score")
@@ -55,6 +56,22 @@ def _akin_unheard(tastes: DataFrame, related: DataFrame) -> DataFrame:
     return scored.join(tastes, _PAIR, "left_anti")
 
 
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    scored = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    order = [F.desc("score"), "artist_id"]
+    best = top_per_group(scored, ["listener_id"], order, count, "suggestion_rank")
+    return best.select("listener_id", "suggestion_rank", "artist_id", "score")
+
+
+def _hits(suggestions: DataFrame, popular: DataFrame, later: DataFrame) -> dict[str, int]:
+    tried = suggestions.unionByName(popular, allowMissingColumns=True)
+    hits = tried.join(later, _PAIR, "left_semi").agg(
+        F.count("suggestion_rank").alias("hits"),
+        F.count_if(F.isnull("suggestion_rank")).alias("popularity_hits"),
+    )
+    return hits.first().asDict()
+
+
 def recommend_artists(
     plays: DataFrame, track_artists: DataFrame, cutoff: date, store: TableStore, count: int = 10
 ) -> DataFrame:
@@ -63,29 +80,21 @@ def recommend_artists(
     Later plays serve as a test. The store's notes say how many suggestions were then played, and
     how many would have been by popularity alone.
     """
-    spark = plays.sparkSession
     learned = (F.to_date("played_at") < F.lit(cutoff)).alias("learned")
-    per_track = splittable_join(tally(plays, "listener_id", learned, "track_id"), track_artists, "track_id")
-    with Scratch(spark) as scratch, store.change() as draft:
-        heard = scratch.keep(tally(per_track, *_PAIR, "learned").drop("ms_played", "skips"))
+    per_track = tally(plays, "listener_id", learned, "track_id")
+    per_artist = tally(splittable_join(per_track, track_artists, "track_id"), *_PAIR, "learned")
+    with Scratch(store.spark) as scratch, store.change() as draft:
+        heard = scratch.keep(per_artist.drop("ms_played", "skips"))
         tastes = heard.where("learned")
         related, popular = concurrently(
-            spark,
+            store.spark,
             [
                 lambda: related_artists(tastes, _NEIGHBOURS),
                 lambda: scratch.keep(_popular_unheard(tastes, count, scratch)),
             ],
         )
-        candidates = _akin_unheard(tastes, related).unionByName(popular)
-        scored = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
-        best = top_per_group(scored, ["listener_id"], [F.desc("score"), "artist_id"], count, "suggestion_rank")
-        draft.replace(SUGGESTIONS, best.select("listener_id", "suggestion_rank", "artist_id", "score"))
+        draft.replace(SUGGESTIONS, _best(_akin_unheard(tastes, related).union(popular), count))
         suggestions = draft.read(SUGGESTIONS)
-        tried = suggestions.unionByName(popular, allowMissingColumns=True)
-        hits = tried.join(heard.where("not learned"), _PAIR, "left_semi").agg(
-            F.count("suggestion_rank").alias("hits"),
-            F.count_if(F.isnull("suggestion_rank")).alias("popularity_hits"),
-        )
-        draft.notes["quality"] = hits.first().asDict()
+        draft.notes["quality"] = _hits(suggestions, popular, heard.where("not learned"))
     logger.info("Artist suggestions: %s", draft.notes["quality"])
     return suggestions

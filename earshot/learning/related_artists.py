@@ -11,7 +11,7 @@ them inside one task. Only the winners are shuffled on. Two things keep that bou
 * A *popular artist* is split into shards, each of which ranks a different share of the others.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.documents import constant
@@ -23,30 +23,52 @@ from earshot.sources.scratch import Scratch
 _MAX_BROAD_LISTENERS = 63
 
 
-def _packed_lists(heard: DataFrame, breadth: DataFrame, list_size: int) -> DataFrame:
-    """Each listener's artists, in pieces of about ``list_size``."""
+def _with_listener_bits(pairs: DataFrame, breadths: DataFrame, list_size: int) -> DataFrame:
+    """Add ``bit``: a different power of two for each broad listener, and 0 for everybody else."""
+    long_lists = breadths.where(F.col("breadth") > list_size)
+    broadest = long_lists.orderBy(F.desc("breadth"), "listener_id").take(_MAX_BROAD_LISTENERS)
+    listeners = constant([row.listener_id for row in broadest], "array<bigint>")
+    bits = constant([0] + [1 << place for place in range(len(broadest))], "array<bigint>")
+    place = F.array_position(listeners, F.col("listener_id")).cast("int")
+    return pairs.withColumn("bit", F.get(bits, place))
+
+
+def _numbered_artists(pairs: DataFrame, min_shared: int, scratch: Scratch) -> DataFrame:
+    """The artists with enough listeners: ``audience``, ``bits``, and a ``no`` in order of id."""
+    audiences = pairs.groupBy("artist_id").agg(
+        F.count("*").alias("audience"), F.sum("bit").alias("bits")
+    )
+    large_enough = audiences.where(F.col("audience") >= min_shared)
+    return number_rows(large_enough, ["artist_id"], "no", scratch=scratch)
+
+
+def _listed(heard: DataFrame, artists: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """What goes into the lists: all of an ordinary listener's artists, a broad one's stand-ins."""
+    reachable = artists.where(F.bit_count("bits") >= min_shared)
+    stand_ins = top_per_group(reachable, ["bits"], ["audience", "no"], count + 1, "rank")
+    of_broad = heard.where("bit != 0").join(stand_ins, "artist_id", "left_semi")
+    return heard.where("bit = 0").unionByName(of_broad)
+
+
+def _packed(listed: DataFrame, breadths: DataFrame, list_size: int) -> DataFrame:
+    """Each listener's list as ``others``, in pieces of about ``list_size`` at most."""
     piece = F.pmod(F.xxhash64("artist.no"), F.ceil(F.col("breadth") / list_size))
-    pieces = splittable_join(heard, breadth, "listener_id").groupBy("listener_id", piece)
+    pieces = splittable_join(listed, breadths, "listener_id").groupBy("listener_id", piece)
     return pieces.agg(F.collect_list("artist").alias("others")).select("listener_id", "others")
 
 
 def _overlaps(visits: DataFrame, shard_size: int) -> DataFrame:
     """Per artist and other artist in the lists that they visit, the number of shared listeners."""
     shards = F.ceil(F.col("artist.audience") / shard_size)
-
-    def shard_of(other: Column) -> Column:
-        return other["no"] % shards
-
-    whole = shards == 1
-    own_shards = F.when(whole, F.array(F.lit(0))).otherwise(F.array_distinct(F.transform("others", shard_of)))
-    in_shard = F.filter("others", lambda other: shard_of(other) == F.col("shard"))
+    is_popular = shards > 1
+    shards_met = F.array_distinct(F.transform("others", lambda other: other["no"] % shards))
+    in_shard = F.filter("others", lambda other: other["no"] % shards == F.col("shard"))
     through_broad = F.bit_count(F.col("bits").bitwiseAND(F.col("other.bits")))
     return (
-        visits.withColumn("shard", F.explode(own_shards))
-        .withColumn("others", F.when(whole, F.col("others")).otherwise(in_shard))
+        visits.withColumn("shard", F.explode_outer(F.when(is_popular, shards_met)))
+        .withColumn("others", F.when(is_popular, in_shard).otherwise(F.col("others")))
         .select("artist.*", "shard", "others", (F.col("bit") == 0).alias("ordinary"))
         .repartition(shuffle_partitions(visits.sparkSession), "no", "shard")
-        .sortWithinPartitions("no", "shard")
         .withColumn("other", F.explode("others"))
         .where(F.col("other.no") != F.col("no"))
         .groupBy("no", "shard", F.col("other.no").alias("related_no"))
@@ -67,42 +89,28 @@ def related_artists(
 ) -> DataFrame:
     """Each artist's ``count`` most similar others that share at least ``min_shared`` listeners.
 
-    ``plays`` needs ``listener_id`` and ``artist_id``. ``similarity`` is the Jaccard index of the two
-    audiences, and ``audience`` the size of the first. ``list_size`` and ``shard_size`` say when a
-    listener counts as broad and an artist as popular; they never change the result.
+    ``plays`` needs ``listener_id`` and ``artist_id``. ``similarity`` is the Jaccard index of the
+    two audiences, and ``audience`` the size of the first. ``list_size`` and ``shard_size`` say when
+    a listener counts as broad and an artist as popular; they never change the result.
     """
     scratch = Scratch(plays.sparkSession)
     pairs = scratch.keep(plays.select("listener_id", "artist_id").dropna().distinct())
-    breadth = pairs.groupBy("listener_id").agg(F.count("*").alias("breadth"))
-    broadest = breadth.where(F.col("breadth") > list_size).orderBy(F.desc("breadth"), "listener_id")
-    broad = [row.listener_id for row in broadest.take(_MAX_BROAD_LISTENERS)]
-    bits = constant([0] + [1 << place for place in range(len(broad))], "array<bigint>")
-    place = F.array_position(constant(broad, "array<bigint>"), F.col("listener_id"))
-    pairs = pairs.withColumn("bit", F.get(bits, place.cast("int")))
-
-    audiences = pairs.groupBy("artist_id").agg(F.count("*").alias("audience"), F.sum("bit").alias("bits"))
-    artists = number_rows(
-        audiences.where(F.col("audience") >= min_shared), ["artist_id"], "no", scratch=scratch
-    )
-    packed = artists.select("artist_id", F.struct("no", "audience", "bits").alias("artist"))
-    heard = splittable_join(pairs, packed, "artist_id")
-    stand_ins = top_per_group(
-        artists.where(F.bit_count("bits") >= min_shared), ["bits"], ["audience", "no"], count + 1, "rank"
-    )
-    listed = heard.where("bit = 0").unionByName(
-        heard.where("bit != 0").join(stand_ins, "artist_id", "left_semi")
-    )
-    visits = splittable_join(heard, _packed_lists(listed, breadth, list_size), "listener_id")
+    breadths = pairs.groupBy("listener_id").agg(F.count("*").alias("breadth"))
+    pairs = _with_listener_bits(pairs, breadths, list_size)
+    artists = _numbered_artists(pairs, min_shared, scratch)
+    profiles = artists.select("artist_id", F.struct("no", "audience", "bits").alias("artist"))
+    heard = splittable_join(pairs, profiles, "artist_id")
+    lists = _packed(_listed(heard, artists, count, min_shared), breadths, list_size)
 
     shared = F.col("shared_listeners")
     similar = (
-        _overlaps(visits, shard_size)
+        _overlaps(splittable_join(heard, lists, "listener_id"), shard_size)
         .where(shared >= min_shared)
         .withColumn("similarity", shared / (F.col("both_audiences") - shared))
     )
     order = [F.desc("similarity"), "related_no"]
     best = top_per_group(similar, ["no"], order, count, "related_rank")
-    names = artists.selectExpr("no as related_no", "artist_id as related_id")
+    names = artists.selectExpr("no AS related_no", "artist_id AS related_id")
     return splittable_join(best.join(artists, "no"), names, "related_no").select(
         "artist_id", "related_rank", "related_id", "shared_listeners", "similarity", "audience"
     )

@@ -23,6 +23,7 @@ from earshot.sources.scratch import Scratch
 _DIMENSIONS = len(RATIO_FEATURES)
 _WORD_BITS = 9
 _WORD_VALUES = 1 << _WORD_BITS
+_FOUND = "track_id string, found array<struct<distance double, neighbour_id string>>"
 
 
 def _curve_position(word: int) -> Column:
@@ -57,61 +58,68 @@ def _nearest_in_block(count: int, block: pa.Table) -> pa.Table:
     return pa.table({"track_id": ids, "found": pa.ListArray.from_arrays(offsets, found)})
 
 
-def _search_curves(points: DataFrame, size: int, count: int, curves: int, block_size: int) -> DataFrame:
+def _blocks(points: DataFrame, size: int, curves: int, block_size: int) -> DataFrame:
+    """Each of the ``size`` points once per ``curve``, with the ``block`` that it falls in there."""
     shifts = np.random.default_rng(0).random((curves, _DIMENSIONS)).tolist()
-    on_curves = points.select(
-        "*", F.posexplode(constant(shifts, "array<array<double>>")).alias("curve", "shift")
-    ).select(*points.columns, "curve", _curve_position(0).alias("coarse"), _curve_position(1).alias("fine"))
-    order = ["curve", "coarse", "fine", *RATIO_FEATURES, "track_id"]
+    each_curve = F.posexplode(constant(shifts, "array<array<double>>")).alias("curve", "shift")
+    positions = {"coarse": _curve_position(0), "fine": _curve_position(1)}
+    on_curves = points.select("*", each_curve).withColumns(positions).drop("shift")
+    order = ["curve", *positions, *RATIO_FEATURES, "track_id"]
     # A curve's last block takes in the remainder, so no block is too small to fill a list.
     last_block = max(size // block_size - 1, 0)
     block = F.least(whole_quotient(F.col("place") % max(size, 1), block_size), F.lit(last_block))
+    placed = number_rows(on_curves, order, "place", start=0)
+    return placed.select(*points.columns, "curve", block.alias("block"))
 
-    def search(rows: pa.Table) -> pa.Table:
-        return _nearest_in_block(count, rows)
+
+def _search(blocks: DataFrame, count: int) -> DataFrame:
+    """Each track's nearest others over all of its blocks."""
+
+    def search_block(block: pa.Table) -> pa.Table:
+        return _nearest_in_block(count, block)
 
     best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, count)
     return (
-        number_rows(on_curves, order, "place", start=0)
-        .select(*points.columns, "curve", block.alias("block"))
-        .repartition(shuffle_partitions(points.sparkSession), "curve", "block")
+        blocks.repartition(shuffle_partitions(blocks.sparkSession), "curve", "block")
         .groupBy("curve", "block")
-        .applyInArrow(search, "track_id string, found array<struct<distance double, neighbour_id string>>")
+        .applyInArrow(search_block, _FOUND)
         .groupBy("track_id")
         .agg(best.alias("found"))
     )
 
 
+def _surplus_twins(points: DataFrame, searched: DataFrame, count: int) -> DataFrame:
+    """The tracks left out of the search, each with the first tracks that equal it."""
+    twins = F.sort_array(F.collect_list("track_id")).alias("twins")
+    crowds = searched.groupBy(*RATIO_FEATURES).agg(twins).where(F.size("twins") > count)
+    found = F.transform(
+        F.slice("twins", 1, count),
+        lambda twin: F.struct(F.lit(0.0).alias("distance"), twin.alias("neighbour_id")),
+    )
+    return (
+        splittable_join(points, crowds, RATIO_FEATURES)
+        .where(F.col("track_id") > F.array_max("twins"))
+        .select("track_id", found.alias("found"))
+    )
+
+
 def similar_tracks(
     points: DataFrame, count: int = 10, curves: int = 7, block_size: int = 1024
 ) -> DataFrame:
     """The ``count`` nearest tracks of each of the :func:`~earshot.learning.audio.audio_points`.
 
-    Distances are true Euclidean ones. The defaults find about 97% of the true neighbours among a
-    million evenly spread points, and more among clustered ones; more ``curves`` find more.
-
-    Of tracks with identical features only the first ``count + 1`` take part in the search. The
-    others' neighbours are simply the first ``count`` of those.
+    Distances are true Euclidean ones. The defaults find over 95% of the true neighbours even among
+    evenly spread points, which are the hardest case; more ``curves`` find more. Of tracks with
+    identical features, only the first ``count + 1`` need to take part in the search.
     """
-    searched, seen = Scratch(points.sparkSession).keep_measured(
-        top_per_group(points, RATIO_FEATURES, ["track_id"], count + 1, "twin_no").drop("twin_no"),
-        size=F.count("*"),
-    )
-    found = _search_curves(searched, seen["size"], count, curves, max(block_size, count + 1))
-    crowds = searched.groupBy(*RATIO_FEATURES).agg(F.sort_array(F.collect_list("track_id")).alias("twins"))
-    first_twins = F.transform(
-        F.slice("twins", 1, count),
-        lambda twin: F.struct(F.lit(0.0).alias("distance"), twin.alias("neighbour_id")),
-    )
-    others = (
-        splittable_join(points, crowds.where(F.size("twins") > count), RATIO_FEATURES)
-        .where(F.col("track_id") > F.array_max("twins"))
-        .select("track_id", first_twins)
-    )
+    leaders = top_per_group(points, RATIO_FEATURES, ["track_id"], count + 1, "twin").drop("twin")
+    searched, seen = Scratch(points.sparkSession).keep_measured(leaders, size=F.count("*"))
+    blocks = _blocks(searched, seen["size"], curves, max(block_size, count + 1))
     return (
-        found.union(others)
+        _search(blocks, count)
+        .union(_surplus_twins(points, searched, count))
         .select("track_id", F.posexplode("found").alias("place", "near"))
-        .selectExpr("track_id", "place + 1 as neighbour_rank", "near.neighbour_id", "near.distance")
+        .selectExpr("track_id", "place + 1 AS neighbour_rank", "near.neighbour_id", "near.distance")
     )
 
 

@@ -46,7 +46,8 @@ def score_plays(
     described = _with_situation(plays)
 
     def join(rows: DataFrame, effects: DataFrame, level: str, how: str) -> DataFrame:
-        return salted_join(rows, effects, level, how, spread_by=play_key, hot=hot_keys(described, level))
+        hot = hot_keys(described, level)
+        return salted_join(rows, effects, level, how, spread_by=play_key, hot=hot)
 
     scored = model.score(described, join)
     return scored.select(*plays.columns, _probability(F.col("log_odds")).alias("skip_probability"))

@@ -47,7 +47,8 @@ def pending_keys(tracks: DataFrame, caches: Caches) -> DataFrame:
 def cache_stats(tracks: DataFrame, caches: Caches) -> DataFrame:
     """One row per service: how full its cache is and how many requests an ordinary run needs."""
     needed, is_null = F.col("needed"), F.col("is_null")
-    batch_sizes = constant({each.name: each.policy.batch_size for each in LOOKUPS}, "map<string,int>")
+    sizes = {lookup.name: lookup.policy.batch_size for lookup in LOOKUPS}
+    batch_sizes = constant(sizes, "map<string,int>")
     # A key that is neither needed nor cached keeps an idle service in the result.
     idle = tracks.sparkSession.range(1).select(F.explode(F.map_keys(batch_sizes)).alias("service"))
     return (

@@ -32,10 +32,12 @@ def send_request(request: Request) -> tuple[int, str]:
 
 def fill_template(template: str, request: Mapping) -> str:
     """The URL for a request. Values are escaped, and lists are joined by commas."""
-    lists = {name: value if isinstance(value, list) else [value] for name, value in request.items()}
-    return template.format_map(
-        {name: ",".join(quote(item or "", safe="") for item in items) for name, items in lists.items()}
-    )
+
+    def escaped(value: str | list[str] | None) -> str:
+        items = value if isinstance(value, list) else [value or ""]
+        return ",".join(quote(item, safe="") for item in items)
+
+    return template.format_map({name: escaped(value) for name, value in request.items()})
 
 
 @dataclass

@@ -79,7 +79,7 @@ class CatalogLookup(Lookup):
 
 
 class FeatureLookup(Lookup):
-    """Audio features, many tracks per request. A track that a good reply omits is cached as null."""
+    """Audio features, in batches. A track that a good reply omits is cached as null."""
 
     name = "features"
     policy = policies.FEATURE_POLICY

@@ -1,6 +1,7 @@
 """Calling a real service from many tasks within one shared rate limit."""
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -34,15 +35,17 @@ class LiveService:
 
     def __init__(self, lookup: Lookup, call: Call, policy: Policy | None = None):
         self._call = call
-        self._policy = policy or lookup.policy
         self._log_schema = lookup.reply_schema
-        self.keys_per_save = self._policy.keys_per_save
+        self.policy = policy or lookup.policy
+
+    def instalments(self, keys: int) -> int:
+        return math.ceil(keys / self.policy.keys_per_save)
 
     def ask(self, requests: DataFrame) -> DataFrame:
         """The replies, stored before they are returned so that no later action calls again."""
         schema = StructType.fromDDL(ddl(self._log_schema))
-        work = partial(_log_replies, self._call, self._policy, to_arrow_schema(schema))
-        return materialize(requests.repartition(self._policy.workers).mapInArrow(work, schema))
+        work = partial(_log_replies, self._call, self.policy, to_arrow_schema(schema))
+        return materialize(requests.repartition(self.policy.workers).mapInArrow(work, schema))
 
 
 class Caller:

@@ -1,7 +1,6 @@
 """One resumable pass: ask a service for what its cache lacks, saving as the work proceeds."""
 
 import logging
-import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -45,10 +44,10 @@ def run_pass(
 ) -> PassReport:
     """Look up the keys of the unique ``tracks`` that the cache lacks; without a service, none.
 
-    The pending keys are worked off in at least ``min_saves`` instalments of about
-    ``service.keys_per_save``, each published before the next begins. A stop therefore loses one
-    instalment at most. ``max_saves`` stops early on purpose, for instance to stay within a daily
-    quota. ``retry_nulls`` also asks for keys that are cached as null.
+    The pending keys are worked off in instalments, at least ``min_saves``, each published before
+    the next begins. A stop therefore loses one instalment at most. ``max_saves`` stops early on
+    purpose, for instance to stay within a daily quota. ``retry_nulls`` also asks for keys that are
+    cached as null.
     """
     lookup = cache.lookup
     if service is not None:
@@ -68,7 +67,7 @@ def run_pass(
         counts = observation.get
         backlog = counts["needed"] - counts["cached"]
         if service is not None and backlog:
-            saves = max(min_saves, math.ceil(backlog / service.keys_per_save))
+            saves = max(min_saves, service.instalments(backlog))
             run = cache.last_run() + 1
             for save in range(saves)[:max_saves]:
                 instalment = pending.where(F.pmod(F.xxhash64("lookup_key"), F.lit(saves)) == save)

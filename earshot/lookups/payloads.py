@@ -115,7 +115,9 @@ def strongest_tags() -> Column:
 
     def ranked(tag: Column, place: Column) -> Column:
         weight = F.when(tag["weight"].rlike(r"\A[0-9]{1,9}\z"), tag["weight"].cast("int"))
-        return F.struct(weight.alias("weight"), (-place).alias("earliness"), tag["name"].alias("name"))
+        return F.struct(
+            weight.alias("weight"), (-place).alias("earliness"), tag["name"].alias("name")
+        )
 
     heavy = F.filter(
         F.transform("tags", ranked),

@@ -1,5 +1,6 @@
 """What a lookup service is, and services that answer from recorded replies."""
 
+import math
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import splittable_join
 
+_KEYS_PER_REPLAY = 250_000
+_MAX_REPLAYS = 8
+
 
 class Service(Protocol):
     """Anything that turns a table of requests into a log of replies.
@@ -21,20 +25,23 @@ class Service(Protocol):
     ==========  ===========================  ====================
 
     The log has one row per attempt: a rising ``reply_id``, the request's columns and the reply's.
-    ``keys_per_save`` is how many keys a pass may ask for before it saves what it has.
     """
 
-    keys_per_save: int
+    def ask(self, requests: DataFrame) -> DataFrame:
+        """The log of replies to the requests."""
 
-    def ask(self, requests: DataFrame) -> DataFrame: ...
+    def instalments(self, keys: int) -> int:
+        """In how many pieces a pass should ask for this many keys, saving after each."""
 
 
 @dataclass(frozen=True)
 class _Recorded:
-    """Replaying is a join, so little is lost by a stop and saves can be large."""
+    """Replaying is a join that reads the whole log, so it pays to save only a few times."""
 
     log: DataFrame
-    keys_per_save: int = 50_000_000
+
+    def instalments(self, keys: int) -> int:
+        return min(math.ceil(keys / _KEYS_PER_REPLAY), _MAX_REPLAYS)
 
 
 class RecordedCatalog(_Recorded):
@@ -52,7 +59,7 @@ class RecordedFeatures(_Recorded):
         relevant = splittable_join(
             self.log.select("reply_id", each_id), requests.select(each_id), "track_id", "left_semi"
         )
-        return self.log.join(relevant, "reply_id", "left_semi")
+        return splittable_join(self.log, relevant.select("reply_id").distinct(), "reply_id")
 
 
 class RecordedTags(_Recorded):

@@ -71,12 +71,12 @@ def track_list(history: DataFrame) -> DataFrame:
 
 
 def unique_tracks(history: DataFrame) -> DataFrame:
-    """Each track once, as its first record in input order describes it, whatever that one's time."""
+    """Each track once, as its first record in input order describes it, dated or not."""
     return track_list(history).drop("played")
 
 
 def first_tracks(tracks: DataFrame, limit: int | None) -> DataFrame:
-    """The first ``limit`` tracks in input order, numbered by ``seen_order``; 0 or None keeps all."""
+    """The first ``limit`` tracks in input order, with their ``seen_order``; 0 or None: all."""
     if limit is not None and limit < 0:
         raise ValueError(f"The track limit must not be negative, but is {limit}.")
     if limit and limit <= _SMALL_LIMIT:

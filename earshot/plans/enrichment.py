@@ -80,8 +80,8 @@ def run_enrichment(
         reports = enricher.update_caches(tracks)
         draft.replace(ENRICHED_TRACKS, enrich_tracks(tracks, enricher.entries()))
         enriched = draft.read(ENRICHED_TRACKS)
-        copies = [partial(FILE_WRITERS[name], enriched, draft.new_location(name)) for name in formats]
-        concurrently(spark, copies)
+        places = {FILE_WRITERS[name]: draft.new_location(name) for name in formats}
+        concurrently(spark, [partial(write, enriched, path) for write, path in places.items()])
         draft.notes["passes"] = [vars(report) for report in reports]
     return reports
 

@@ -10,9 +10,10 @@ from earshot.operators.enrichment import enrich_tracks
 from earshot.operators.joins import salted_join, splittable_join
 from earshot.operators.plays import unique_tracks
 from earshot.plans.enrichment import ENRICHED_TRACKS, Enricher
-from earshot.plans.staging import LOAD_TABLES, LOADED_FILES, STAGING, append_staging, clear_tables
+from earshot.plans.staging import LOAD_TABLES, STAGING, append_staging, clear_tables, unloaded_files
 from earshot.plans.warehouse import FACT, extend_star
 from earshot.schemas import FACT_PLAYS, STAR_SCHEMA
+from earshot.session import concurrently
 from earshot.sources.exports import unpack_exports
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import Draft, TableStore
@@ -60,12 +61,17 @@ def load_new_exports(
     ``new_album``. A stopped load changes nothing, and loading the same files again adds nothing.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.change() as draft:
-        loaded = draft.read(LOADED_FILES, LOAD_TABLES[LOADED_FILES])
-        exports = unpack_exports(files.join(loaded, "file_id", "left_anti"), scratch, members)
-        enriched = _enriched(exports.history, enricher, scratch)
-        first_id = next_id(draft.read(FACT, FACT_PLAYS), "listen_id")
-        if first_id != next_id(draft.read(STAGING, LOAD_TABLES[STAGING]), "staging_id"):
+        exports, first_id, first_listen_id = concurrently(
+            warehouse.spark,
+            [
+                lambda: unpack_exports(unloaded_files(files, draft), scratch, members),
+                lambda: next_id(draft.read(STAGING, LOAD_TABLES[STAGING]), "staging_id"),
+                lambda: next_id(draft.read(FACT, FACT_PLAYS), "listen_id"),
+            ],
+        )
+        if first_id != first_listen_id:
             raise ValueError("Staging and the fact table disagree. Build the warehouse first.")
+        enriched = _enriched(exports.history, enricher, scratch)
         append_staging(draft, exports.history, enriched, exports.unreadable, first_id)
         extend_star(draft, draft.added(STAGING), vocabulary)
     return _flag_new_keys(draft)

@@ -55,7 +55,9 @@ def chart_points(
         "genre_id",
     )
     hours = F.transform(
-        F.array(*volume.HOUR_COLUMNS), lambda minutes, hour: F.struct(hour_label(hour), hour, minutes)
+        F.array(*volume.HOUR_COLUMNS), lambda minutes, hour: F.struct(
+            hour_label(hour), hour, minutes
+        )
     )
     charts = [
         _points(

@@ -13,11 +13,12 @@ from earshot.operators.joins import hot_keys
 from earshot.operators.ordering import number_rows
 from earshot.operators.plays import music_plays, music_records, undated_records
 from earshot.operators.staging import conform, require_unique, stage_plays
+from earshot.schemas import INPUT_ORDER
 from earshot.session import concurrently
 from earshot.sources.enriched_files import read_enriched_csv
 from earshot.sources.exports import read_export_files, unpack_exports
 from earshot.sources.scratch import Scratch, measured
-from earshot.sources.store import Draft, TableStore
+from earshot.sources.store import Draft, Snapshot, TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -57,6 +58,35 @@ def reset_warehouse(warehouse: TableStore) -> None:
         clear_tables(draft, LOAD_TABLES | schemas.STAR_SCHEMA)
 
 
+def unloaded_files(files: DataFrame, warehouse: Snapshot) -> DataFrame:
+    """The export files whose ``file_id`` no earlier load has taken in."""
+    loaded = warehouse.read(LOADED_FILES, LOAD_TABLES[LOADED_FILES])
+    return files.join(loaded, "file_id", "left_anti")
+
+
+def account_for_files(draft: Draft, history: DataFrame, unreadable: DataFrame | None) -> dict:
+    """Note the history's files as loaded, and quarantine what gives no plays. Returns how much."""
+
+    def note_loaded() -> None:
+        draft.append(LOADED_FILES, history.select("file_id").distinct())
+        draft.compact(LOADED_FILES)
+
+    def quarantine_records() -> int:
+        return draft.append(QUARANTINED_RECORDS, undated_records(history))["rows_written"]
+
+    def quarantine_files() -> int:
+        if unreadable is None:
+            return 0
+        draft.compact(QUARANTINED_FILES)
+        known = draft.read(QUARANTINED_FILES, LOAD_TABLES[QUARANTINED_FILES])
+        return draft.append(QUARANTINED_FILES, unreadable.subtract(known))["rows_written"]
+
+    _, records, files = concurrently(
+        draft.spark, [note_loaded, quarantine_records, quarantine_files]
+    )
+    return {"undated_records": records, "unreadable_files": files}
+
+
 def append_staging(
     draft: Draft,
     history: DataFrame,
@@ -65,7 +95,6 @@ def append_staging(
     first_id: int = 1,
 ) -> StagingReport:
     """Stage the history's plays as part of a larger change, numbering them from ``first_id``."""
-    spark = draft.spark
     history = conform(history, schemas.HISTORY)
 
     def checked_tracks() -> DataFrame:
@@ -75,24 +104,16 @@ def append_staging(
 
     def numbered_plays() -> DataFrame:
         plays = music_plays(history).drop("track_name")
-        return number_rows(plays, schemas.INPUT_ORDER, "staging_id", start=first_id, scratch=scratch)
-
-    def quarantine_files() -> int:
-        if unreadable is None:
-            return 0
-        fresh = unreadable.subtract(draft.read(QUARANTINED_FILES, LOAD_TABLES[QUARANTINED_FILES]))
-        return draft.append(QUARANTINED_FILES, fresh)["rows_written"]
+        return number_rows(plays, INPUT_ORDER, "staging_id", start=first_id, scratch=scratch)
 
-    with Scratch(spark) as scratch:
-        tracks, plays, hot_tracks, unreadable_files, undated, _ = concurrently(
-            spark,
+    with Scratch(draft.spark) as scratch:
+        tracks, plays, hot_tracks, set_aside = concurrently(
+            draft.spark,
             [
                 checked_tracks,
                 numbered_plays,
                 lambda: hot_keys(music_records(history), "track_id"),
-                quarantine_files,
-                lambda: draft.append(QUARANTINED_RECORDS, undated_records(history))["rows_written"],
-                lambda: draft.append(LOADED_FILES, history.select("file_id").distinct()),
+                lambda: account_for_files(draft, history, unreadable),
             ],
         )
         staged, matches = measured(
@@ -102,7 +123,7 @@ def append_staging(
         unmatched = {}
         if matches.get["missed"]:
             unmatched = unmatched_report(plays, tracks).drop("total_plays").first().asDict()
-    report = StagingReport(written, undated, unreadable_files, **unmatched)
+    report = StagingReport(written, **set_aside, **unmatched)
     draft.notes["last_load"] = vars(report)
     logger.info("%s", report)
     return report

@@ -72,13 +72,14 @@ def extend_star(draft: Draft, staged: DataFrame, vocabulary: Vocabulary) -> None
                 lambda: _add_days(draft, staged),
             ],
         )
+        tracks = _first_played(versions)
         concurrently(
             spark,
             [
                 lambda: _add_genres(draft, versions, vocabulary, scratch),
                 lambda: insert("dim_artist", dimensions.dim_artist(versions), "artist_id"),
                 lambda: insert("dim_album", dimensions.dim_album(versions), "album_id"),
-                lambda: insert("dim_track", dimensions.dim_track(_first_played(versions)), "track_id"),
+                lambda: insert("dim_track", dimensions.dim_track(tracks), "track_id"),
             ],
         )
     fact = dimensions.fact_plays(staged, _table(draft, "bridge_track_genre"), hot_tracks)
@@ -140,7 +141,8 @@ def copy_to_database(warehouse: TableStore, database: Database) -> DataFrame:
     database.replace_tables(star_tables(warehouse.snapshot()))
     listened = {FACT: 'COALESCE(SUM("ms_played"), 0)'}
     counts = [
-        f"SELECT CAST('{name}' AS VARCHAR(64)) AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+        f"SELECT CAST('{name}' AS VARCHAR(64)) AS table_name, "
+        "CAST(COUNT(*) AS BIGINT) AS row_count, "
         f"CAST({listened.get(name, 'NULL')} AS BIGINT) AS ms_played FROM {name}"
         for name in STAR_SCHEMA
     ]

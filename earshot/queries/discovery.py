@@ -76,7 +76,8 @@ def estimate_missing_mood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each recent play was to be skipped, as learned from the years before."""
-    return skips.predict_skips(Dataset(spark, data_dir).plays, TEST_FROM, TableStore.temporary(spark))
+    plays = Dataset(spark, data_dir).plays
+    return skips.predict_skips(plays, TEST_FROM, TableStore.temporary(spark))
 
 
 def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,13 +82,13 @@ def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_lookup_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the tracks that the catalog cache lacks, and give each one's outcome and entry."""
     results = _after_pass(Dataset(spark, data_dir), CATALOG).results()
-    return results.select(F.col("lookup_key").alias("track_id"), "outcome", "attempts", *CATALOG_ENTRY)
+    return results.selectExpr("lookup_key AS track_id", "outcome", "attempts", *CATALOG_ENTRY)
 
 
 def feature_lookup_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the tracks that the feature cache lacks, and give each one's outcome and features."""
     results = _after_pass(Dataset(spark, data_dir), FEATURES).results()
-    return results.select(F.col("lookup_key").alias("track_id"), "outcome", "attempts", "features.*")
+    return results.selectExpr("lookup_key AS track_id", "outcome", "attempts", "features.*")
 
 
 def tag_lookup_pass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,8 @@ def merge_lookup_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_from_caches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every track with what the caches already know about it, making no lookups."""
-    return TableStore.temporary(spark).save(ENRICHED_TRACKS, Dataset(spark, data_dir).enriched_tracks)
+    enriched = Dataset(spark, data_dir).enriched_tracks
+    return TableStore.temporary(spark).save(ENRICHED_TRACKS, enriched)
 
 
 def run_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

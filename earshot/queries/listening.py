@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.analytics import artists, engagement, genres, phases, sessions, sketches, summaries, volume
+from earshot.analytics import (
+    artists,
+    engagement,
+    genres,
+    phases,
+    sessions,
+    sketches,
+    summaries,
+    volume,
+)
 from earshot.functions.dates import month_start, weekday_name
 from earshot.operators.dimensions import dim_artist
 from earshot.operators.enrichment import by_track

@@ -92,7 +92,8 @@ def load_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, add the export files that it lacks, and give the new fact rows."""
     data = Dataset(spark, data_dir)
     enricher = Enricher(open_caches(spark, Scratch(spark) / "caches", data.caches))
-    added = loads.load_new_exports(data.table("export_files"), enricher, _built(data), data.vocabulary)
+    files = data.table("export_files")
+    added = loads.load_new_exports(files, enricher, _built(data), data.vocabulary)
     return added.select(
         *("listen_id", "listener_id", "date_key", "track_id", "artist_id", "album_id"),
         *("played_at", "ms_played", "new_track", "new_artist", "new_album"),

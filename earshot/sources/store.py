@@ -24,6 +24,8 @@ from earshot.sources.scratch import Scratch, measured
 
 SAVE = "save"
 
+_MAX_SAVES = 24
+
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, with the given columns."""
@@ -89,21 +91,34 @@ class Draft(Snapshot):
         self._made[save] = self._root.claim(save)
         return save
 
-    def _write(self, name, rows, kept, partition_by, figures) -> dict:
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        kept: list[str],
+        partition_by: Sequence[str],
+        figures: dict[str, Column],
+    ) -> dict:
         save = self._new_folder(name)
         observed, observation = measured(rows, rows_written=F.count("*"), **figures)
         observed.write.partitionBy(*partition_by).mode("append").parquet(self._root / save)
         seen = observation.get
-        saves = [*kept, save] if seen["rows_written"] else kept
-        self._tables[name] = {"schema": dict(rows.dtypes), "saves": saves}
+        if seen["rows_written"]:
+            kept = [*kept, save]
+        else:
+            self._made.pop(save).remove()
+        self._tables[name] = {"schema": dict(rows.dtypes), "saves": kept}
         return seen
 
     def append(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column
     ) -> dict:
         """Add rows to a table, by column name. Returns ``rows_written`` and the named figures."""
-        if self.saves(name) and dict(rows.dtypes) != self._tables[name]["schema"]:
-            raise ValueError(f"The rows do not have the columns and types of {name}.")
+        if self.saves(name):
+            schema = self._tables[name]["schema"]
+            if dict(rows.dtypes) != schema:
+                raise ValueError(f"The rows do not have the columns and types of {name}.")
+            rows = rows.selectExpr(*schema)
         return self._write(name, rows, self.saves(name), partition_by, figures)
 
     def replace(
@@ -112,6 +127,15 @@ class Draft(Snapshot):
         """Make the rows a table's whole content. Returns figures as :meth:`append` does."""
         return self._write(name, rows, [], partition_by, figures)
 
+    def is_fragmented(self, name: str) -> bool:
+        """Whether a table lies in so many folders that rewriting it would pay."""
+        return len(self.saves(name)) > _MAX_SAVES
+
+    def compact(self, name: str) -> None:
+        """Rewrite an unpartitioned table as one folder, if it is fragmented."""
+        if self.is_fragmented(name):
+            self.replace(name, self.read(name))
+
     def clear(self, name: str, schema: Schema) -> None:
         """Make a table empty, with the given columns."""
         self._tables[name] = {"schema": dict(schema), "saves": []}

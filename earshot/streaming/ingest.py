@@ -17,8 +17,8 @@ from earshot.operators.audits import PLAY_IDENTITY
 from earshot.operators.enrichment import by_track
 from earshot.operators.joins import salted_join
 from earshot.operators.ordering import last_per_key
-from earshot.operators.plays import music_plays, music_records, undated_records
-from earshot.plans.staging import LOAD_TABLES, LOADED_FILES, QUARANTINED_FILES, QUARANTINED_RECORDS
+from earshot.operators.plays import music_plays, music_records
+from earshot.plans.staging import account_for_files, unloaded_files
 from earshot.plans.warehouse import insert_if_absent
 from earshot.session import concurrently
 from earshot.sources.exports import unpack_exports
@@ -55,18 +55,17 @@ def ingest_exports(
     described = by_track(catalog, *_FROM_CATALOG)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        loaded = draft.read(LOADED_FILES, LOAD_TABLES[LOADED_FILES])
         with Scratch(draft.spark) as scratch:
-            history, unreadable = unpack_exports(batch.join(loaded, "file_id", "left_anti"), scratch)
+            history, unreadable = unpack_exports(unloaded_files(batch, draft), scratch)
             plays = music_plays(history).drop("track_name")
             plays = salted_join(plays, described, "track_id", spread_by=schemas.INPUT_ORDER)
-            additions = {
-                PLAYS: plays.select(*INGESTED_PLAY),
-                LOADED_FILES: history.select("file_id").distinct(),
-                QUARANTINED_RECORDS: undated_records(history),
-                QUARANTINED_FILES: unreadable,
-            }
-            concurrently(draft.spark, [partial(draft.append, *each) for each in additions.items()])
+            concurrently(
+                draft.spark,
+                [
+                    partial(draft.append, PLAYS, plays.select(*INGESTED_PLAY)),
+                    partial(account_for_files, draft, history, unreadable),
+                ],
+            )
 
     return start_stream(files, store, apply, every)
 
@@ -108,6 +107,7 @@ def queue_pending_tracks(
             tracks = tracks.join(by_track(cache).withColumn(flag, F.lit(False)), "track_id", "left")
         pending = tracks.fillna(True).where("needs_catalog or needs_features")
         insert_if_absent(draft, QUEUE, pending, "track_id")
+        draft.compact(QUEUE)
 
     return start_stream(history, store, apply, every)
 

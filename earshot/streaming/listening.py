@@ -63,7 +63,7 @@ def follow_daily_listening(
     """Keep :data:`DAILY_LISTENING`: each listener's plays, time and skips per day.
 
     This is the largest of the totals, so they live in Spark's state store and a batch never reads
-    the table. Unless the session chooses otherwise, that is RocksDB, which is not bound by the heap.
+    the table. Unless the session chooses otherwise, that is RocksDB, which spills to disk.
     """
     settings = history.sparkSession.conf
     chosen = settings.get(_STATE_STORE, None)
@@ -101,7 +101,9 @@ def follow_genre_windows(
     return start_stream(history, store, apply, every)
 
 
-def follow_sessions(history: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def follow_sessions(
+    history: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep :data:`SESSIONS`. A late play can lengthen a session or join two.
 
     Stored sessions are merged as whole spans with the batch's plays, so no old play is read again.
@@ -148,6 +150,7 @@ def follow_artist_discovery(
             )
         )
         credited = splittable_join(per_track, track_artists, "track_id")
-        HEARD_ARTISTS.merge(draft, credited.withColumnRenamed("track_id", "first_track_id"), combine)
+        heard = credited.withColumnRenamed("track_id", "first_track_id")
+        HEARD_ARTISTS.merge(draft, heard, combine)
 
     return start_stream(history, store, apply, every)

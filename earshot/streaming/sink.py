@@ -13,7 +13,6 @@ from earshot.sources.scratch import Scratch
 from earshot.sources.store import SAVE, Draft, Snapshot, TableStore
 
 _LAST_BATCH = "last_batch"
-_SAVES_BEFORE_COMPACTING = 24
 
 
 def start_stream(
@@ -74,10 +73,12 @@ class KeyedTable:
         if removed is not None:
             changes = changes.union(removed.select(*self.schema, F.lit(True)))
         draft.append(self.name, changes)
-        if len(draft.saves(self.name)) > _SAVES_BEFORE_COMPACTING:
+        if draft.is_fragmented(self.name):
             draft.replace(self.name, self.read(draft).withColumn("removed", F.lit(False)))
 
-    def merge(self, draft: Draft, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, draft: Draft, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Upsert what ``combine``, which leaves one row per key, makes of new and stored rows."""
         if not draft.saves(self.name):
             self.upsert(draft, combine(rows))

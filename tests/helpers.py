@@ -61,7 +61,9 @@ def at(text: str) -> datetime:
 def _sorted(records) -> list[tuple]:
     def order(value):
         plain = isinstance(value, (int, str))
-        return (value is None, value if plain else 0, "" if isinstance(value, float) else repr(value))
+        return (
+            value is None, value if plain else 0, "" if isinstance(value, float) else repr(value)
+        )
 
     return sorted(records, key=lambda values: [order(value) for value in values])
 

@@ -38,7 +38,9 @@ def _record(pick: random.Random) -> dict:
         "master_metadata_track_name": pick.choice(NAMES),
         "master_metadata_album_artist_name": pick.choice(["Ann", "ANN", " Ann", "Bö", "Bö", None]),
         "master_metadata_album_album_name": pick.choice(NAMES),
-        "track_uri": pick.choice([f"music:track:{track}"] * 12 + [track, f"a:b:c:{track}", "", None]),
+        "track_uri": pick.choice(
+            [f"music:track:{track}"] * 12 + [track, f"a:b:c:{track}", "", None]
+        ),
         "reason_start": pick.choice(["clickrow", "fwdbtn", None]),
         "reason_end": pick.choice(["trackdone", "fwdbtn", "FWDBTN", "", None]),
         **{flag: pick.choice([True, False, None]) for flag in ("shuffle", "skipped", "offline")},
@@ -58,16 +60,24 @@ def _catalog_entry(pick: random.Random, track: str) -> dict:
         "all_artist_names": pick.choices(NAMES, k=len(credited)),
         "album_id": pick.choice(["b1", "b2", "b3", "b4", "b5", "b6", None]),
         "album_name": pick.choice(NAMES),
-        "album_release_date": pick.choice(["1999", "2004-05", "0000", "n/a", "", "87", "-199", None]),
+        "album_release_date": pick.choice(
+            ["1999", "2004-05", "0000", "n/a", "", "87", "-199", None]
+        ),
     }
 
 
 def _features(pick: random.Random, odd: list) -> dict:
     ratios = {
-        name: pick.choice(odd) if pick.random() < 0.04 else pick.choice([0, 1, 0.00015, pick.random()])
+        name: pick.choice(odd) if pick.random() < 0.04 else pick.choice(
+            [0, 1, 0.00015, pick.random()]
+        )
         for name in RATIO_FEATURES
     }
-    return ratios | {"tempo": pick.choice([128.015, 9999.995, 0, *odd]), "loudness": -1.005, "key": -1}
+    return ratios | {
+        "tempo": pick.choice([128.015, 9999.995, 0, *odd]),
+        "loudness": -1.005,
+        "key": -1,
+    }
 
 
 def _spoiled(pick: random.Random, document) -> str | None:
@@ -99,8 +109,12 @@ def _catalog_reply(pick: random.Random) -> dict:
 
 def _feature_reply(pick: random.Random) -> dict:
     asked = pick.choices([*TRACKS, None], k=4) + pick.choice([[], [], [""]])
-    hrefs = [f"https://listen.example/track/{track}" for track in pick.choices(asked + TRACKS[:1], k=4)]
-    items = [{"href": href, **_features(pick, [None, 1.5])} for href in [*hrefs, "t3", "t4/", "", None]]
+    hrefs = [
+        f"https://listen.example/track/{track}" for track in pick.choices(asked + TRACKS[:1], k=4)
+    ]
+    items = [
+        {"href": href, **_features(pick, [None, 1.5])} for href in [*hrefs, "t3", "t4/", "", None]
+    ]
     items = pick.sample([*items, None, {}], 8)
     status = pick.choice([200, 200, 200, 404, None, 429, 500, 503])
     body = _spoiled(pick, pick.choice([items, {"content": items}]))
@@ -138,7 +152,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
                 "listener_id": file_id % 3,
                 "file_name": "plays.json",
                 "file_text": _spoiled(
-                    pick, [_record(pick) for _ in range(8)] + [_record(pick) | {"track_uri": "fresh"}]
+                    pick, [_record(pick) for _ in range(8)] + [
+                        _record(pick) | {"track_uri": "fresh"}
+                    ]
                 ),
             }
             for file_id in range(6, 22)
@@ -161,12 +177,19 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "feature_replies": _log(pick, [_feature_reply(pick) for _ in range(30)]),
         "tag_replies": _log(pick, [_tag_reply(pick) for _ in range(140)]),
         "genre_keywords": [
-            {"keyword": word} for word in ("rock", "pop", "hip hop", "hip-hop", "jazz", "rap", "&b (")
+            {"keyword": word} for word in (
+                "rock", "pop", "hip hop", "hip-hop", "jazz", "rap", "&b ("
+            )
         ],
         "blocked_tags": [{"tag_name": "PopCorn"}, {"tag_name": "seen live"}],
         "genre_buckets": [
             {"genre": genre, "genre_bucket": bucket}
-            for genre, bucket in {"rock": "Rock", "pop": "Pop", "hip hop": "Rap", "jazz": "Rock"}.items()
+            for genre, bucket in {
+                "rock": "Rock",
+                "pop": "Pop",
+                "hip hop": "Rap",
+                "jazz": "Rock",
+            }.items()
         ],
     }
 

@@ -19,7 +19,9 @@ def plays_at(*times: str, **members):
 def yearly(column: str, counts: dict[int, dict]):
     """One row per play, from the number of plays per year and value."""
     single = [(year, v) for year, each in counts.items() for v, n in each.items() for _ in range(n)]
-    return table(f"calendar_year int, {column} string, ms_played bigint, reason_end string", *single)
+    return table(
+        f"calendar_year int, {column} string, ms_played bigint, reason_end string", *single
+    )
 
 
 def test_monthly_minutes_are_exact_and_unknown_lengths_still_count_as_plays(spark):
@@ -82,8 +84,13 @@ def test_only_a_pause_of_more_than_the_gap_ends_a_session(spark):
 
 
 def test_session_lengths_fall_in_bins_from_zero(spark):
-    lengths = table("ms_played bigint, play_count bigint", (-400_000, 1), (299_999, 2), (300_000, 4))
-    assert rows(sessions.session_length_distribution(lengths)) == [(0, 2, 3, 2 / 3), (5, 1, 4, 1 / 3)]
+    lengths = table(
+        "ms_played bigint, play_count bigint", (-400_000, 1), (299_999, 2), (300_000, 4)
+    )
+    assert rows(sessions.session_length_distribution(lengths)) == [
+        (0, 2, 3, 2 / 3),
+        (5, 1, 4, 1 / 3),
+    ]
 
 
 def test_a_streak_ends_with_its_year(spark):

@@ -41,7 +41,11 @@ def test_one_listeners_files_are_numbered_in_the_order_given(spark, tmp_path):
     paths = [str(tmp_path / "z.json"), str(tmp_path / "a*.json")]
     files = read_export_files(spark, paths, listener_id=5)
     found = unpack_exports(files, Scratch(spark), members={"track_uri": "service_uri"}).history
-    assert rows(found, "file_id", "listener_id", "track_uri") == [(0, 5, "z"), (1, 5, "a 1"), (2, 5, "a 2")]
+    assert rows(found, "file_id", "listener_id", "track_uri") == [
+        (0, 5, "z"),
+        (1, 5, "a 1"),
+        (2, 5, "a 2"),
+    ]
 
 
 def test_a_listed_file_that_is_missing_stops_the_run(spark, tmp_path):
@@ -58,25 +62,58 @@ def through_csv(spark, tmp_path, *tracks: dict):
 
 def test_no_name_is_damaged_by_csv(spark, tmp_path):
     pick = random.Random(0)
-    letters = ['"', '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "|", "'", "a", "é", "🎵", "\0"]
+    letters = [
+        '"',
+        '"',
+        ",",
+        "\\",
+        "\n",
+        "\r",
+        "\r\n",
+        " ",
+        "\t",
+        "#",
+        "|",
+        "'",
+        "a",
+        "é",
+        "🎵",
+        "\0",
+    ]
     names = ["NA", "NaN", "None", "null", "\\N", '""', "سهرة"]
     names += ["".join(pick.choices(letters, k=pick.randint(1, 6))) for _ in range(3000)]
     tracks = [
-        {"track_id": name, "duration_ms": n, "album_type": name, "tempo": pick.random(), **EMPTY_LISTS}
+        {
+            "track_id": name,
+            "duration_ms": n,
+            "album_type": name,
+            "tempo": pick.random(),
+            **EMPTY_LISTS,
+        }
         for n, name in enumerate([*names, "long " * 5000])
     ]
-    assert rows(through_csv(spark, tmp_path, *tracks)) == rows(table(schemas.ENRICHED_TRACK, *tracks))
+    assert rows(through_csv(spark, tmp_path, *tracks)) == rows(
+        table(schemas.ENRICHED_TRACK, *tracks)
+    )
 
 
 def test_what_csv_cannot_hold(spark, tmp_path):
     track = {"track_id": "t", "track_name": "", "energy": math.nan, "tempo": -math.inf}
-    lists = {"all_artist_names": ["a|b", None], "track_tags": [" a\xa0", "", "b"], "artist_tags": [""]}
+    lists = {
+        "all_artist_names": ["a|b", None],
+        "track_tags": [" a\xa0", "", "b"],
+        "artist_tags": [""],
+    }
     back = through_csv(spark, tmp_path, track | lists)
-    assert rows(back, *track, *lists) == [("t", None, None, -math.inf, ["a", "b"], ["a", "", "b"], [])]
+    assert rows(back, *track, *lists) == [
+        ("t", None, None, -math.inf, ["a", "b"], ["a", "", "b"], [])
+    ]
 
 
 def test_no_tracks_write_no_csv(spark, tmp_path):
-    assert not enriched_files.write_enriched_csv(table(schemas.ENRICHED_TRACK), str(tmp_path / "csv"))
+    assert not enriched_files.write_enriched_csv(
+        table(schemas.ENRICHED_TRACK), str(tmp_path / "csv")
+    )
     assert not list(tmp_path.iterdir())
 
 

@@ -14,8 +14,8 @@ from tests.helpers import at, table
 
 def evaluate(expression, kind: str, inputs: list) -> list:
     """The expression's value for each input, which it sees as the column x."""
-    answers = table(f"place int, x {kind}", *enumerate(inputs)).select("place", expression).collect()
-    return [value for _, value in sorted(answers)]
+    answers = table(f"place int, x {kind}", *enumerate(inputs)).select("place", expression)
+    return [value for _, value in sorted(answers.collect())]
 
 
 def strictly_parsed(text: str) -> datetime | None:
@@ -76,7 +76,17 @@ def test_hour_labels(spark):
         (
             "array<struct<a int>>",
             ["[]", ' [{"a": 1}]\n', '[{"a": "wrong type"}]'],
-            ['{"a": 1}', '[{"a": 1}', '[{"a": 1}] x', "[], []", "[]]", "[1]", "[{'a': 1}]", "", None],
+            [
+                '{"a": 1}',
+                '[{"a": 1}',
+                '[{"a": 1}] x',
+                "[], []",
+                "[]]",
+                "[1]",
+                "[{'a': 1}]",
+                "",
+                None,
+            ],
         ),
         ("struct<a int>", ["{}", '{"a": 1}'], ["[]", "{}{}", "{}, {}", '{"a": NaN}', "null"]),
     ],

@@ -4,6 +4,7 @@ import pytest
 
 from earshot import vocabulary
 from earshot.operators import curation, genres
+from earshot.schemas import TAG_ENTRY, ddl
 from earshot.vocabulary import Vocabulary
 from tests.helpers import rows, table, values
 
@@ -11,8 +12,7 @@ DEFAULTS = Vocabulary()
 
 
 def tagged(*tracks: tuple):
-    columns = "track_id string, artist_id string, track_tags array<string>, artist_tags array<string>"
-    return table(columns, *tracks)
+    return table(f"track_id string, artist_id string, {ddl(TAG_ENTRY)}", *tracks)
 
 
 def test_the_default_lists_are_complete():
@@ -60,9 +60,15 @@ def test_a_track_takes_its_shortest_genre_then_its_artists_then_unknown(spark):
 
 
 def test_an_unlisted_genre_is_its_own_bucket(spark):
-    expected = {"rap": "Trap", "folk\t": "Nordic Folk", "death metal": "Black Metal", "ska ": "ska "}
+    expected = {
+        "rap": "Trap",
+        "folk\t": "Nordic Folk",
+        "death metal": "Black Metal",
+        "ska ": "ska ",
+    }
     named = table("genre string", *[(genre,) for genre in expected])
-    assert dict(rows(named.withColumn("bucket", genres.genre_bucket("genre", DEFAULTS)))) == expected
+    answer = dict(rows(named.withColumn("bucket", genres.genre_bucket("genre", DEFAULTS))))
+    assert answer == expected
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -70,7 +76,9 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         above, costs = costs, [row]
         for column, match in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != match)))
+            costs.append(
+                min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != match))
+            )
     return costs[-1]
 
 

@@ -61,7 +61,8 @@ def catalog_of(line_ups: list[list]):
 
 
 def test_scenes_and_collaborator_counts(spark, line_ups):
-    assert rows(collaborations.collaboration_groups(catalog_of(line_ups))) == scenes_by_search(line_ups)
+    answer = rows(collaborations.collaboration_groups(catalog_of(line_ups)))
+    assert answer == scenes_by_search(line_ups)
 
 
 def test_each_collaborator_votes_once_however_often_they_meet(spark, line_ups):
@@ -75,13 +76,16 @@ def test_each_collaborator_votes_once_however_often_they_meet(spark, line_ups):
 def test_genres_spread_from_the_tagged_artists(spark, sample_dir):
     credits = [row[0] for row in run_sql(sample_dir, "SELECT all_artist_ids FROM catalog_cache")[1]]
     seeds = {row[0]: row[1] for row in run_sql(sample_dir, stated_sql("artist_primary_genre"))[1]}
-    assert rows(discovery.spread_artist_genres(spark, sample_dir)) == genres_by_voting(credits, seeds)
+    answer = rows(discovery.spread_artist_genres(spark, sample_dir))
+    assert answer == genres_by_voting(credits, seeds)
 
 
 def test_long_chains_are_connected_whatever_the_order_of_their_ids(spark):
     chains = [list(range(300)), random.Random(0).sample(range(1000, 1300), 300)]
     links = [pair for chain in chains for pair in pairwise(chain)]
-    memberships = table("node int, link int", *[(n, no) for no, pair in enumerate(links) for n in pair])
+    memberships = table(
+        "node int, link int", *[(n, no) for no, pair in enumerate(links) for n in pair]
+    )
     nodes = table("node int", *[(node,) for chain in chains for node in chain], (5000,))
     groups = connected_groups(nodes, memberships, "node", "lowest").groupBy("lowest").count()
     assert rows(groups) == [(0, 300), (1000, 300), (5000, 1)]
@@ -112,10 +116,13 @@ def test_flow_rank_is_within_a_thousandth(spark, request, monkeypatch, tables):
     monkeypatch.setattr(flow, "_BLOCK_BITS", 3)
     folder = request.getfixturevalue(tables)
     statement = """-- uses: catalog_plays
-        SELECT list((listener_id, played_at, artist_id) ORDER BY listener_id, played_at, file_id, file_pos)
+        SELECT list((listener_id, played_at, artist_id)
+                    ORDER BY listener_id, played_at, file_id, file_pos)
         FROM catalog_plays"""
     ((ordered_plays,),) = run_sql(folder, with_used_results(statement))[1]
-    assert_same_flow(rows(discovery.artist_flow_rank(spark, folder)), flow_by_algebra(ordered_plays))
+    assert_same_flow(
+        rows(discovery.artist_flow_rank(spark, folder)), flow_by_algebra(ordered_plays)
+    )
 
 
 def test_flow_rank_with_a_dead_end_a_loner_and_a_closed_loop(spark):

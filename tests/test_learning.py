@@ -41,14 +41,20 @@ def points_table(points):
 
 def test_similar_tracks_among_spread_out_crowded_and_identical_points(spark):
     pick = np.random.default_rng(1)
-    points = np.vstack([pick.random((5000, 7)), 0.3 + pick.random((3000, 7)) / 500, np.ones((4000, 7))])
+    points = np.vstack(
+        [pick.random((5000, 7)), 0.3 + pick.random((3000, 7)) / 500, np.ones((4000, 7))]
+    )
     found = np.array(rows(similar_tracks(points_table(points))), float).reshape(len(points), 10, 4)
     tracks, ranks, neighbours, distances = found.transpose(2, 0, 1)
 
     assert (tracks == np.arange(len(points))[:, None]).all() and (ranks == np.arange(1, 11)).all()
     assert all(len({*near} - {track}) == 10 for track, near in enumerate(neighbours))
-    assert all([*zip(far, near)] == sorted(zip(far, near)) for far, near in zip(distances, neighbours))
-    assert np.allclose(distances, np.linalg.norm(points[neighbours.astype(int)] - points[:, None], axis=2))
+    assert all(
+        [*zip(far, near)] == sorted(zip(far, near)) for far, near in zip(distances, neighbours)
+    )
+    assert np.allclose(
+        distances, np.linalg.norm(points[neighbours.astype(int)] - points[:, None], axis=2)
+    )
     for group in (range(0, 5000, 10), range(5000, 8000, 10), range(8000, 12000, 100)):
         tenth = np.array([np.sort(np.linalg.norm(points - points[n], axis=1))[10] for n in group])
         assert (distances[group] <= tenth[:, None] + 1e-12).mean() >= 0.95
@@ -102,7 +108,8 @@ def test_moods_are_settled_tight_and_repeatable(spark, data, store):
 @pytest.mark.parametrize("distinct, expected", [(0, 0), (1, 1), (3, 3), (9, 8)])
 def test_there_are_fewer_moods_only_if_there_are_fewer_points(store, distinct, expected):
     points = [[0.1**n] * 7 for n in range(distinct) for _ in range(200 if n == 0 else 1)]
-    assert set(values(moods.learn_moods(points_table(points), store), "mood_id")) == {*range(expected)}
+    answer = set(values(moods.learn_moods(points_table(points), store), "mood_id"))
+    assert answer == {*range(expected)}
 
 
 def test_buckets_are_learned_from_train_tracks_alone(spark, data, track_genres, store):
@@ -129,17 +136,26 @@ def test_without_train_tracks_no_bucket_is_predicted(data, store):
 
 def test_mood_estimates_beat_the_mean_without_seeing_test_values(data, track_genres, store):
     def estimates(features) -> list[tuple]:
-        return rows(missing_moods.estimate_moods(track_genres, data.catalog, features, data.vocabulary, store))
+        return rows(
+            missing_moods.estimate_moods(
+                track_genres, data.catalog, features, data.vocabulary, store
+            )
+        )
 
     found = estimates(data.features)
     guesses = np.array([row[2:] for row in found])
     assert len(found) == track_genres.count() and ((guesses >= 0) & (guesses <= 1)).all()
 
-    cached = {key: pair for key, *pair in rows(data.features, "lookup_key", "features.energy", "features.valence")}
+    cached = {
+        key: pair
+        for key, *pair in rows(data.features, "lookup_key", "features.energy", "features.valence")
+    }
     split = np.array([row[1] for row in found])
     truth = np.array([cached.get(row[0], [None, None]) for row in found], float)
     error = np.sqrt(((guesses - truth)[split == "test"] ** 2).mean(axis=0))
-    plain = np.sqrt(((truth[split == "train"].mean(axis=0) - truth[split == "test"]) ** 2).mean(axis=0))
+    plain = np.sqrt(
+        ((truth[split == "train"].mean(axis=0) - truth[split == "test"]) ** 2).mean(axis=0)
+    )
     assert (error <= 0.7 * plain).all()
     assert store.snapshot().notes["quality"]["energy_rmse"] == pytest.approx(error[0])
 
@@ -155,9 +171,12 @@ def test_skips_are_predicted_from_what_is_known_at_the_start(data, store):
     assert roc_area >= 0.72 and abs(chance.mean() - skipped.mean()) <= 0.03
     assert store.snapshot().notes["quality"]["roc_area"] == pytest.approx(roc_area, abs=0.002)
 
-    unfinished = data.plays.where(F.col("played_at") >= str(CUTOFF)).drop("reason_end", "skipped", "ms_played")
+    unfinished = data.plays.where(F.col("played_at") >= str(CUTOFF)).drop(
+        "reason_end", "skipped", "ms_played"
+    )
     rescored = skips.score_plays(unfinished, EffectsModel.load(store.snapshot()))
-    assert [row[2] for row in rows(rescored, "file_id", "file_pos", "skip_probability")] == [*chance]
+    answer = [row[2] for row in rows(rescored, "file_id", "file_pos", "skip_probability")]
+    assert answer == [*chance]
 
     ending = F.when(F.col("played_at") < str(CUTOFF), F.col("reason_end")).otherwise("fwdbtn")
     again = rows(skips.predict_skips(data.plays.withColumn("reason_end", ending), CUTOFF, store))
@@ -165,7 +184,9 @@ def test_skips_are_predicted_from_what_is_known_at_the_start(data, store):
 
 
 def test_with_nothing_to_learn_from_a_skip_is_a_toss_up(store):
-    assert rows(skips.predict_skips(plays(record()), date(2020, 1, 1), store)) == [(1, 0, False, 0.5)]
+    assert rows(skips.predict_skips(plays(record()), date(2020, 1, 1), store)) == [
+        (1, 0, False, 0.5)
+    ]
 
 
 def check_suggestions(folder: str, found: list[tuple]) -> tuple[int, int]:
@@ -178,7 +199,9 @@ def check_suggestions(folder: str, found: list[tuple]) -> tuple[int, int]:
         (before if learned else later)[listener].add(artist)
     for listener, rank, artist, score in found:
         suggested[listener].append((-score, artist))
-        assert rank == len(suggested[listener]) and suggested[listener] == sorted(suggested[listener])
+        assert rank == len(suggested[listener]) and suggested[listener] == sorted(
+            suggested[listener]
+        )
     assert suggested.keys() <= before.keys()
 
     audiences = Counter(artist for artists in before.values() for artist in artists)
@@ -207,7 +230,8 @@ def test_later_plays_never_influence_suggestions(spark, odd_dir):
     odd = Dataset(spark, odd_dir)
     earlier = odd.plays.where(F.col("played_at") < str(CUTOFF))
     store = TableStore.temporary(spark)
-    assert rows(recommendations.recommend_artists(earlier, odd.track_artists, CUTOFF, store)) == found
+    answer = rows(recommendations.recommend_artists(earlier, odd.track_artists, CUTOFF, store))
+    assert answer == found
 
 
 @pytest.mark.parametrize(

@@ -99,7 +99,9 @@ def test_tag_answers_and_errors_are_told_apart():
         weight_member="count",
         send=lambda request: (200, json.dumps(answers[request.full_url])),
     )
-    of_artist, of_track = (endpoint({"artist_name": "Ann", "track_name": t}) for t in (None, "Song"))
+    of_artist, of_track = (
+        endpoint({"artist_name": "Ann", "track_name": t}) for t in (None, "Song")
+    )
     assert of_artist == {"error_text": None, "tags": [{"name": "Rock", "weight": "80"}]}
     assert of_track == {"error_text": "Track not found"}
 
@@ -147,4 +149,5 @@ def test_a_settings_file_takes_values_from_the_environment(tmp_path, monkeypatch
     with pytest.raises(KeyError, match="CATALOG_ROOT"):
         read_services(settings)
     monkeypatch.setenv("CATALOG_ROOT", "https://catalog.invalid")
-    assert {name: s.keys_per_save for name, s in read_services(settings).items()} == {"catalog": 7}
+    services = read_services(settings)
+    assert {name: service.instalments(15) for name, service in services.items()} == {"catalog": 3}

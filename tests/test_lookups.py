@@ -33,10 +33,13 @@ class Watched:
     """A service that notes what it is asked, and can break down at one of the instalments."""
 
     service: Service
-    keys_per_save: int = 1000
+    pieces: int = 1
     breaks_at: int | None = None
     asked: list = field(default_factory=list)
 
+    def instalments(self, keys: int) -> int:
+        return self.pieces
+
     def ask(self, requests):
         if len(self.asked) == self.breaks_at:
             raise ConnectionError("stopped")
@@ -56,7 +59,10 @@ def test_the_strongest_tags_keep_their_order_on_ties(spark):
         {"reply_id": 1, "track_name": "Song", "tags": tags},
         {"reply_id": 2, "tags": tags},
     )
-    assert rows(payloads.top_tags(replies)) == [(1, "track", [*"ecdfb"]), (2, "artist", [*"ecdfbg"])]
+    assert rows(payloads.top_tags(replies)) == [
+        (1, "track", [*"ecdfb"]),
+        (2, "artist", [*"ecdfbg"]),
+    ]
 
 
 def test_feature_items_are_known_by_their_link_and_the_last_one_wins(spark):
@@ -104,7 +110,7 @@ def test_a_broken_pass_resumes_without_asking_twice(spark, tmp_path):
     ids = [f"t{n}" for n in range(30)]
     seed = table(schemas.CATALOG_CACHE, {"lookup_key": "t0", "track_name": "Old"})
     log = table(schemas.CATALOG_REPLIES, *[catalog_reply(n, key) for n, key in enumerate(ids)])
-    first = Watched(RecordedCatalog(log), keys_per_save=10, breaks_at=2)
+    first = Watched(RecordedCatalog(log), pieces=3, breaks_at=2)
     with pytest.raises(ConnectionError):
         run_pass(tracks_of(*ids), LookupCache(spark, tmp_path, CATALOG, seed), first)
 
@@ -115,13 +121,19 @@ def test_a_broken_pass_resumes_without_asking_twice(spark, tmp_path):
     assert rows(cache.entries(), "lookup_key", "track_name") == expected
 
     cache.compact()
-    assert rows(LookupCache(spark, tmp_path, CATALOG).entries(), "lookup_key", "track_name") == expected
+    answer = rows(LookupCache(spark, tmp_path, CATALOG).entries(), "lookup_key", "track_name")
+    assert answer == expected
 
 
 def test_a_stopped_and_resumed_run_ends_like_an_unbroken_one(spark, odd_dir):
     resumed = rows(enrichment.resume_enrichment(spark, odd_dir))
     unbroken = [
-        (service, key, outcome, outcome == "found" or (service, outcome) == ("features", "not_found"))
+        (
+            service,
+            key,
+            outcome,
+            outcome == "found" or (service, outcome) == ("features", "not_found"),
+        )
         for service, query in (("catalog", "catalog"), ("features", "feature"), ("tags", "tag"))
         for key, outcome, *_ in run_sql(odd_dir, stated_sql(f"{query}_lookup_pass"))[1]
     ]
@@ -162,16 +174,24 @@ def test_a_trial_run_with_skipped_passes_publishes_all_three_forms(spark, tmp_pa
     enricher = Enricher(open_caches(spark, tmp_path / "caches"), {"catalog": RecordedCatalog(log)})
     reports = run_enrichment(history(*map(record, "bac")), enricher, store, limit=2)
 
-    assert [(r.service, r.found, r.not_asked) for r in reports[:2]] == [("catalog", 1, 0), ("features", 0, 2)]
+    assert [(r.service, r.found, r.not_asked) for r in reports[:2]] == [
+        ("catalog", 1, 0),
+        ("features", 0, 2),
+    ]
     published = store.snapshot()
     enriched = published.read(ENRICHED_TRACKS)
-    assert rows(enriched, "track_id", "track_name", "track_tags") == [("a", None, []), ("b", "Été", [])]
+    assert rows(enriched, "track_id", "track_name", "track_tags") == [
+        ("a", None, []),
+        ("b", "Été", []),
+    ]
     assert rows(read_enriched_json(spark, published.location("json"))) == rows(enriched)
     assert rows(read_enriched_csv(spark, published.location("csv"))) == rows(enriched)
 
 
 def test_missing_caches_count_as_empty(spark, tmp_path):
-    folder = write_tables(tmp_path, play_history=numbered(record(master_metadata_track_name="Song")))
+    folder = write_tables(
+        tmp_path, play_history=numbered(record(master_metadata_track_name="Song"))
+    )
     enriched = enrichment.enrich_from_caches(spark, folder)
     assert rows(enriched, "track_id", "track_name", "all_artist_names") == [("t1", None, [])]
     stats = enrichment.cache_stats(spark, folder)

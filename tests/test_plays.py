@@ -36,7 +36,8 @@ def test_a_track_is_named_by_its_first_record_even_without_a_time(tracks):
 
 @pytest.mark.parametrize("limit, kept", [(1, 1), (50, 2), (5000, 2), (0, 2), (None, 2)])
 def test_a_trial_takes_the_first_tracks(tracks, limit, kept):
-    assert rows(first_tracks(tracks, limit), "seen_order", "track_id") == [(1, "t2"), (2, "t1")][:kept]
+    answer = rows(first_tracks(tracks, limit), "seen_order", "track_id")
+    assert answer == [(1, "t2"), (2, "t1")][:kept]
 
 
 def test_a_negative_limit_is_refused(tracks):

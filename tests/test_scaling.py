@@ -59,11 +59,15 @@ def test_spark_can_split_a_join_to_an_aggregate(spark):
     plays = session.range(0, ROWS, 1, 4).selectExpr("id", "if(id % 4 > 0, 0, id % 500) AS key")
     sizes = plays.groupBy("key").count()
     assert "skew=true" not in final_plan(plays.join(sizes, "key").selectExpr("sum(id + count)"))
-    assert "skew=true" in final_plan(splittable_join(plays, sizes, "key").selectExpr("sum(id + count)"))
+    assert "skew=true" in final_plan(
+        splittable_join(plays, sizes, "key").selectExpr("sum(id + count)")
+    )
 
 
 def test_numbering_is_gapless_across_ranges_even_inside_one_huge_file(at_scale, spark):
-    records = spark.range(ROWS).selectExpr("id", "greatest(id DIV 100, 200) AS file", "id * 2 AS pos")
+    records = spark.range(ROWS).selectExpr(
+        "id", "greatest(id DIV 100, 200) AS file", "id * 2 AS pos"
+    )
     numbered = number_rows(records.repartition(5), ["file", "pos"], "no", start=10)
     assert len(numbered.inputFiles()) == 8
     assert numbered.where("no = id + 10").count() == ROWS

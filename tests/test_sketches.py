@@ -39,11 +39,15 @@ def test_quantiles_are_real_values_near_their_rank(spark, folder):
                    WHERE ms_played IS NOT NULL GROUP BY genre"""
     lengths = dict(exact(folder, statement))
     found = rows(listening.approx_play_length_quantiles(spark, folder))
-    assert {row[0]: row[1] for row in found} == {genre: len(each) for genre, each in lengths.items()}
+    assert {row[0]: row[1] for row in found} == {
+        genre: len(each) for genre, each in lengths.items()
+    }
     for genre, count, *estimates in found:
         assert estimates == sorted(estimates)
         for share, value in zip(sketches.QUANTILES.values(), estimates):
-            first, last = bisect_left(lengths[genre], value) + 1, bisect_right(lengths[genre], value)
+            first, last = bisect_left(lengths[genre], value) + 1, bisect_right(
+                lengths[genre], value
+            )
             slack = 0.005 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 

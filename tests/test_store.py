@@ -53,7 +53,7 @@ def test_appending_goes_by_column_name_and_checks_types(store):
     store.save("pairs", table("a int, b string", (1, "x")))
     with store.change() as draft:
         seen = draft.append("pairs", table("b string, a int", ("y", 2)), highest=F.max("a"))
-        draft.append("pairs", table("a int, b string"))
+        draft.append("pairs", table("b string, a int"))
         with pytest.raises(ValueError, match="columns and types"):
             draft.append("pairs", table("a string, b string", ("3", "z")))
     assert seen == {"rows_written": 1, "highest": 2}
@@ -62,6 +62,17 @@ def test_appending_goes_by_column_name_and_checks_types(store):
     assert len(store.snapshot().saves("pairs")) == 2
 
 
+def test_only_a_fragmented_table_is_compacted(store, monkeypatch):
+    monkeypatch.setattr("earshot.sources.store._MAX_SAVES", 2)
+    folders = []
+    for n in range(3):
+        with store.change() as draft:
+            draft.append("one", numbers(n))
+            draft.compact("one")
+        folders.append(len(draft.saves("one")))
+    assert (folders, values(store.read("one"), "n")) == ([1, 2, 1], [0, 1, 2])
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.change() as draft:
         draft.replace("one", numbers(1))
@@ -85,7 +96,7 @@ def test_sql_parameters_are_values_and_an_empty_result_is_fine(store):
 def test_working_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
     with Scratch(spark) as scratch:
         kept = Path(urlsplit(scratch.keep(numbers(1)).inputFiles()[0]).path)
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
         assert kept.is_relative_to(urlsplit(shared).path)
     assert not kept.exists()
 

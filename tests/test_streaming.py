@@ -37,7 +37,9 @@ JOBS = {
     ),
     "stream_artist_discovery": (
         "play_history",
-        lambda stream, data, store: listening.follow_artist_discovery(stream, data.track_artists, store),
+        lambda stream, data, store: listening.follow_artist_discovery(
+            stream, data.track_artists, store
+        ),
         listening.HEARD_ARTISTS.read,
     ),
     "stream_distinct_plays": (
@@ -47,7 +49,9 @@ JOBS = {
     ),
     "stream_pending_tracks": (
         "play_history",
-        lambda stream, data, store: ingest.queue_pending_tracks(stream, data.catalog, data.features, store),
+        lambda stream, data, store: ingest.queue_pending_tracks(
+            stream, data.catalog, data.features, store
+        ),
         lambda stored: stored.read(ingest.QUEUE),
     ),
     "stream_export_ingest": (
@@ -80,7 +84,9 @@ def forget_last_commit(store) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_replay_end_at_the_batch_result(spark, odd_dir, tmp_path, store, name):
+def test_shuffled_batches_and_a_replay_end_at_the_batch_result(
+    spark, odd_dir, tmp_path, store, name
+):
     source, start, read = JOBS[name]
     whole = pq.read_table(f"{odd_dir}/{source}.parquet")
     order = random.Random(0).sample(range(len(whole)), len(whole))
@@ -93,7 +99,9 @@ def test_shuffled_batches_and_a_replay_end_at_the_batch_result(spark, odd_dir, t
     def deliver_and_catch_up(*parts: int) -> None:
         for part in parts:
             pq.write_table(pieces[part], arrivals / f"{part}.parquet")
-        reader = spark.readStream.schema(schemas.ddl(TABLES[source])).option("maxFilesPerTrigger", 1)
+        reader = spark.readStream.schema(schemas.ddl(TABLES[source])).option(
+            "maxFilesPerTrigger", 1
+        )
         start(reader.parquet(str(arrivals)), Dataset(spark, odd_dir), store).awaitTermination()
 
     deliver_and_catch_up(0, 1)
@@ -112,7 +120,9 @@ def test_a_batch_that_fails_halfway_is_applied_once_after_the_restart(spark, odd
     stream = data.stream("play_history")
     with pytest.raises(StreamingQueryException, match="lost"):
         sink.start_stream(stream, store, failing).awaitTermination()
-    sink.start_stream(stream, store, lambda batch, draft: draft.append("records", batch)).awaitTermination()
+    sink.start_stream(
+        stream, store, lambda batch, draft: draft.append("records", batch)
+    ).awaitTermination()
     assert store.read("records").count() == data.history.count()
 
 
@@ -130,11 +140,13 @@ def test_a_landing_folder_is_watched_and_a_bad_file_does_not_stop_it(spark, tmp_
 
 
 def test_upserts_and_removals_survive_compaction(store, monkeypatch):
-    monkeypatch.setattr(sink, "_SAVES_BEFORE_COMPACTING", 2)
+    monkeypatch.setattr("earshot.sources.store._MAX_SAVES", 2)
     totals = sink.KeyedTable("totals", ["key"], {"key": "string", "n": "int"})
     changes = [([("a", 1), ("b", 1), ("c", 1)], []), ([("a", 0)], [("b", 1)]), ([("d", 4)], [])]
     for upserts, removed in changes:
         with store.change() as draft:
-            totals.upsert(draft, *[table("key string, n int", *part) for part in (upserts, removed)])
+            totals.upsert(
+                draft, *[table("key string, n int", *part) for part in (upserts, removed)]
+            )
     assert len(store.snapshot().saves("totals")) == 1
     assert rows(totals.read(store.snapshot())) == [("a", 0), ("c", 1), ("d", 4)]

@@ -3,6 +3,7 @@ import logging
 import math
 import shutil
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,12 @@ from tests.helpers import history, plays, record, rows, table, values
 
 
 def export(file_id: int, *records: dict) -> dict:
-    return {"file_id": file_id, "listener_id": 1, "file_name": "f", "file_text": json.dumps(records)}
+    return {
+        "file_id": file_id,
+        "listener_id": 1,
+        "file_name": "f",
+        "file_text": json.dumps(records),
+    }
 
 
 def song(track: str, ts: str | None) -> dict:
@@ -108,7 +114,11 @@ def test_staging_keeps_unmatched_plays_and_fails_whole_on_a_repeated_track(store
 
 def test_a_rebuild_publishes_declared_tables_and_quarantines_the_rest(first_build):
     published = first_build.snapshot()
-    assert set(published.table_names) == {*schemas.STAR_SCHEMA, *staging.LOAD_TABLES, "enriched_tracks"}
+    assert set(published.table_names) == {
+        *schemas.STAR_SCHEMA,
+        *staging.LOAD_TABLES,
+        "enriched_tracks",
+    }
     for name, stored in warehouse.star_tables(published).items():
         assert stored.dtypes == list(schemas.STAR_SCHEMA[name].items())
     assert values(published.read("dim_date"), "date_key") == [20240101, 20240102, 20240103]
@@ -150,6 +160,25 @@ def test_a_load_only_adds_and_a_second_one_adds_nothing(built, enricher):
     assert values(built.read(staging.QUARANTINED_FILES), "file_id") == [3]
 
 
+def test_inserting_never_updates_and_a_second_time_inserts_nothing(store):
+    store.save("names", table("id int, name string", (1, "Unknown")))
+    incoming = table("id int, name string", (1, "Ann"), (2, "Bob"))
+    with store.change() as draft:
+        inserted = [warehouse.insert_if_absent(draft, "names", incoming, "id") for _ in range(2)]
+    assert (inserted, rows(store.read("names"))) == ([1, 0], [(1, "Unknown"), (2, "Bob")])
+
+
+def test_a_stopped_load_changes_nothing(built, enricher, monkeypatch):
+    def stop(*arguments):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(warehouse, "enforce", stop)
+    before = sorted(Path(built.root.path).rglob("*"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.load_new_exports(table(schemas.EXPORT_FILES, LATER_FILE), enricher, built)
+    assert sorted(Path(built.root.path).rglob("*")) == before
+
+
 def test_a_reset_leaves_empty_typed_tables(built):
     staging.reset_warehouse(built)
     assert not any(contents(built).values())
