@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.schemas import RATIO_FEATURES
@@ -13,7 +13,8 @@ from earshot.sources.store import TableStore
 Centres = Sequence[Sequence[float]]
 
 # The clusters count as settled once no more than this share of the tracks would change.
-_SETTLED_SHARE = 0.01
+_SETTLED_SHARE = 0.015
+_TRACKS_PER_TASK = 1_000_000
 
 
 def _squared_distances(centres: Centres) -> Column:
@@ -29,22 +30,11 @@ def _nearest(centres: Centres) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _clusters(points: DataFrame, centres: Centres, earlier: Centres) -> list[Row]:
-    """One row per non-empty cluster: its size, its mean, and how many points moved in.
-
-    The means come from sums of decimals, so they do not depend on the order of the rows.
-    """
+def _cluster_means(points: DataFrame, centres: Centres) -> dict[int, list[float]]:
+    """The mean of each non-empty cluster. Sums of decimals make it independent of row order."""
     sums = [F.sum(F.col(name).cast("decimal(18,15)")).cast("double") for name in RATIO_FEATURES]
-    rows = (
-        points.withColumns({"mood_id": _nearest(centres), "earlier_id": _nearest(earlier)})
-        .groupBy("mood_id")
-        .agg(
-            F.count("*").alias("size"),
-            F.array(*[total / F.count("*") for total in sums]).alias("mean"),
-            F.count_if(F.col("mood_id") != F.col("earlier_id")).alias("moved"),
-        )
-    )
-    return sorted(rows.collect())
+    mean = F.array(*[total / F.count("*") for total in sums])
+    return dict(sorted(points.groupBy(_nearest(centres)).agg(mean).collect()))
 
 
 def _farthest_point(points: DataFrame, centres: Centres) -> list[float] | None:
@@ -54,21 +44,40 @@ def _farthest_point(points: DataFrame, centres: Centres) -> list[float] | None:
     return farthest.point if farthest.gap > 1e-24 else None
 
 
+def _fill(points: DataFrame, centres: Centres, moods: int) -> tuple[Centres, Centres]:
+    """Centres of non-empty clusters, ``moods`` of them if the points allow, and their means.
+
+    A missing cluster is started at the farthest point.
+    """
+    while True:
+        means = _cluster_means(points, centres)
+        centres = [centres[mood] for mood in means]
+        start = _farthest_point(points, centres) if len(centres) < moods else None
+        if start is None:
+            return centres, list(means.values())
+        centres.append(start)
+
+
 def _settle(points: DataFrame, centres: Centres, moods: int) -> tuple[Centres, Centres]:
-    """Centres that split the points into ``moods`` settled clusters, and the clusters' means.
+    """As :func:`_fill`, but carrying on until nearly every point is nearest to its own mean.
 
-    MLlib may leave a cluster empty or stop early. An empty one restarts at the farthest point.
+    MLlib promises neither: it may leave a cluster empty, or stop early.
     """
-    earlier, full = centres, False
     while True:
-        clusters = _clusters(points, centres, earlier)
-        moved, size = (sum(cluster[name] for cluster in clusters) for name in ("moved", "size"))
-        if full and moved <= _SETTLED_SHARE * size:
-            return earlier, centres
-        in_use = [centres[cluster.mood_id] for cluster in clusters]
-        restart = _farthest_point(points, in_use) if len(clusters) < moods else None
-        full = restart is None
-        earlier, centres = in_use, [c.mean for c in clusters] if full else [*in_use, restart]
+        centres, means = _fill(points, centres, moods)
+        would_move = (_nearest(centres) != _nearest(means)).cast("int")
+        if points.agg(F.avg(would_move)).first()[0] <= _SETTLED_SHARE:
+            return centres, means
+        centres = means
+
+
+def _fit(points: DataFrame, size: int, moods: int) -> Centres:
+    """Seeding depends on the layout of the rows, so that is made to depend on the data alone."""
+    laid_out = points.repartition(size // _TRACKS_PER_TASK + 4, "track_id")
+    vector = array_to_vector(F.array(*RATIO_FEATURES)).alias("features")
+    vectors = laid_out.sortWithinPartitions("track_id").select(vector)
+    model = KMeans(k=moods, seed=0, tol=0.01).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def assign_moods(points: DataFrame, centres: Centres) -> DataFrame:
@@ -86,11 +95,8 @@ def learn_moods(points: DataFrame, store: TableStore, moods: int = 8) -> DataFra
 
     The clusters' means are published as the store's note ``centres``, for :func:`assign_moods`.
     """
-    splitting, centres = [], []
-    if not points.isEmpty():
-        vectors = points.select(array_to_vector(F.array(*RATIO_FEATURES)).alias("features"))
-        model = KMeans(k=moods, seed=0, tol=0.003).fit(vectors)
-        splitting, centres = _settle(points, [c.tolist() for c in model.clusterCenters()], moods)
+    size = points.count()
+    splitting, centres = _settle(points, _fit(points, size, moods), moods) if size else ([], [])
     with store.change() as draft:
         draft.notes["centres"] = centres
     return _describe(points, splitting, centres)

@@ -1,4 +1,8 @@
-"""Suggesting unheard artists: item-based collaborative filtering, topped up by popularity."""
+"""Suggesting unheard artists: item-based collaborative filtering with a popularity prior.
+
+A listener is only ever scored against the neighbours of artists they know and the top of the chart,
+never against the whole catalog.
+"""
 
 import logging
 from datetime import date
@@ -19,47 +23,60 @@ logger = logging.getLogger(__name__)
 SUGGESTIONS = "suggestions"
 
 _PAIR = ["listener_id", "artist_id"]
-_NEIGHBOURS = 15
-_RANKS_PER_ROW = 10_000
+_NEIGHBOURS = 20
+_PLACES_PER_ROW = 10_000
+
+# Small audiences overlap by chance. So a few shared listeners are discounted, and every audience is
+# padded. Where that leaves little evidence, popularity decides.
+_CHANCE_LISTENERS = 2
+_PADDING_LISTENERS = 10
+_POPULARITY_WEIGHT = 0.1
 
 
-def _popular_unheard(tastes: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """Each listener's ``count`` unheard artists with most listeners, scored below 0 by chart place.
+def _popular_unheard(
+    tastes: DataFrame, listeners: DataFrame, count: int, scratch: Scratch
+) -> DataFrame:
+    """Each listener's ``count`` unheard artists with the largest ``audience``.
 
     Someone who knows n artists needs at most the first n + count places of the chart, so the rows
     looked at stay in proportion to the input.
     """
-    audiences = tastes.groupBy("artist_id").count()
-    most_heard = [F.desc("count"), "artist_id"]
-    chart = number_rows(audiences, most_heard, "place", start=0, scratch=scratch)
-    first = F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_ROW))).alias("first")
-    places = F.sequence("first", F.least("last", F.col("first") + _RANKS_PER_ROW - 1))
+    audiences = tastes.groupBy("artist_id").agg(F.count("*").alias("audience"))
+    most_heard = [F.desc("audience"), "artist_id"]
+    chart = number_rows(audiences, most_heard, "place", scratch=scratch)
+    last = F.col("artists") + count
+    places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))
     wanted = (
-        tastes.groupBy("listener_id")
-        .agg((F.count("*") + count - 1).alias("last"))
-        .select("*", first)
+        listeners.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
         .repartition("listener_id", "first")
         .select("listener_id", F.explode(places).alias("place"))
     )
     unheard = splittable_join(wanted, chart, "place").join(tastes, _PAIR, "left_anti")
     leading = top_per_group(unheard, ["listener_id"], ["place"], count, "rank")
-    return leading.select(*_PAIR, (-1.0 - F.col("place")).alias("score"))
-
-
-def _akin_unheard(tastes: DataFrame, related: DataFrame) -> DataFrame:
-    """Each heard artist votes for a neighbour with the share of its audience they have."""
-    vote = F.log1p("play_count") * F.col("shared_listeners") / F.col("audience")
-    # Decimal votes add up to the same score in any order.
-    score = F.sum(vote.cast("decimal(8,6)")).cast("double").alias("score")
-    votes = splittable_join(tastes, related, "artist_id")
-    scored = votes.groupBy("listener_id", F.col("related_id").alias("artist_id")).agg(score)
-    return scored.join(tastes, _PAIR, "left_anti")
+    return leading.select(*_PAIR, "audience")
+
+
+def _votes(tastes: DataFrame, listeners: DataFrame, related: DataFrame) -> DataFrame:
+    """Each heard artist votes for a neighbour with the share of its audience that they have."""
+    fondness = F.col("weight").cast("double") / F.col("total_weight")
+    shared = F.col("shared_listeners") - _CHANCE_LISTENERS
+    vote = fondness * shared / (F.col("audience") + _PADDING_LISTENERS)
+    voters = splittable_join(tastes, listeners, "listener_id")
+    return splittable_join(voters, related, "artist_id").select(
+        "listener_id",
+        F.col("related_id").alias("artist_id"),
+        F.col("related_audience").alias("audience"),
+        # Decimal votes add up to the same score in any order.
+        vote.cast("decimal(8,8)").alias("vote"),
+    )
 
 
-def _best(candidates: DataFrame, count: int) -> DataFrame:
-    scored = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+def _best(candidates: DataFrame, tastes: DataFrame, everybody: int, count: int) -> DataFrame:
+    support = F.coalesce(F.sum("vote").cast("double"), F.lit(0.0))
+    score = support + _POPULARITY_WEIGHT * F.max("audience") / max(everybody, 1)
+    unheard = candidates.groupBy(*_PAIR).agg(score.alias("score")).join(tastes, _PAIR, "left_anti")
     order = [F.desc("score"), "artist_id"]
-    best = top_per_group(scored, ["listener_id"], order, count, "suggestion_rank")
+    best = top_per_group(unheard, ["listener_id"], order, count, "suggestion_rank")
     return best.select("listener_id", "suggestion_rank", "artist_id", "score")
 
 
@@ -83,17 +100,24 @@ def recommend_artists(
     learned = (F.to_date("played_at") < F.lit(cutoff)).alias("learned")
     per_track = tally(plays, "listener_id", learned, "track_id")
     per_artist = tally(splittable_join(per_track, track_artists, "track_id"), *_PAIR, "learned")
+    weight = F.log1p("play_count").cast("decimal(8,6)").alias("weight")
     with Scratch(store.spark) as scratch, store.change() as draft:
-        heard = scratch.keep(per_artist.drop("ms_played", "skips"))
+        heard = scratch.keep(per_artist.select(*_PAIR, "learned", weight))
         tastes = heard.where("learned")
-        related, popular = concurrently(
+        listeners = tastes.groupBy("listener_id").agg(
+            F.count("*").alias("artists"), F.sum("weight").alias("total_weight")
+        )
+        related, popular, everybody = concurrently(
             store.spark,
             [
                 lambda: related_artists(tastes, _NEIGHBOURS),
-                lambda: scratch.keep(_popular_unheard(tastes, count, scratch)),
+                lambda: scratch.keep(_popular_unheard(tastes, listeners, count, scratch)),
+                listeners.count,
             ],
         )
-        draft.replace(SUGGESTIONS, _best(_akin_unheard(tastes, related).union(popular), count))
+        votes = _votes(tastes, listeners, related)
+        candidates = votes.unionByName(popular, allowMissingColumns=True)
+        draft.replace(SUGGESTIONS, _best(candidates, tastes, everybody, count))
         suggestions = draft.read(SUGGESTIONS)
         draft.notes["quality"] = _hits(suggestions, popular, heard.where("not learned"))
     logger.info("Artist suggestions: %s", draft.notes["quality"])

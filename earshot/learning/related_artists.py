@@ -20,6 +20,8 @@ from earshot.operators.ordering import number_rows, top_per_group
 from earshot.session import shuffle_partitions
 from earshot.sources.scratch import Scratch
 
+AUDIENCES = ("audience", "related_audience")
+
 _MAX_BROAD_LISTENERS = 63
 
 
@@ -90,8 +92,8 @@ def related_artists(
     """Each artist's ``count`` most similar others that share at least ``min_shared`` listeners.
 
     ``plays`` needs ``listener_id`` and ``artist_id``. ``similarity`` is the Jaccard index of the
-    two audiences, and ``audience`` the size of the first. ``list_size`` and ``shard_size`` say when
-    a listener counts as broad and an artist as popular; they never change the result.
+    two audiences, whose sizes are given too. ``list_size`` and ``shard_size`` say when a listener
+    counts as broad and an artist as popular; they never change the result.
     """
     scratch = Scratch(plays.sparkSession)
     pairs = scratch.keep(plays.select("listener_id", "artist_id").dropna().distinct())
@@ -110,7 +112,9 @@ def related_artists(
     )
     order = [F.desc("similarity"), "related_no"]
     best = top_per_group(similar, ["no"], order, count, "related_rank")
-    names = artists.selectExpr("no AS related_no", "artist_id AS related_id")
-    return splittable_join(best.join(artists, "no"), names, "related_no").select(
-        "artist_id", "related_rank", "related_id", "shared_listeners", "similarity", "audience"
+    others = artists.selectExpr(
+        "no AS related_no", "artist_id AS related_id", "audience AS related_audience"
+    )
+    return splittable_join(best.join(artists, "no"), others, "related_no").select(
+        "artist_id", "related_rank", "related_id", "shared_listeners", "similarity", *AUDIENCES
     )

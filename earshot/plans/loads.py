@@ -11,7 +11,7 @@ from earshot.operators.joins import salted_join, splittable_join
 from earshot.operators.plays import unique_tracks
 from earshot.plans.enrichment import ENRICHED_TRACKS, Enricher
 from earshot.plans.staging import LOAD_TABLES, STAGING, append_staging, clear_tables, unloaded_files
-from earshot.plans.warehouse import FACT, extend_star
+from earshot.plans.warehouse import FACT, extend_star, insert_if_absent
 from earshot.schemas import FACT_PLAYS, STAR_SCHEMA
 from earshot.session import concurrently
 from earshot.sources.exports import unpack_exports
@@ -60,9 +60,22 @@ def load_new_exports(
     Returns the new fact rows, flagged where they brought a ``new_track``, ``new_artist`` or
     ``new_album``. A stopped load changes nothing, and loading the same files again adds nothing.
     """
-    with Scratch(warehouse.spark) as scratch, warehouse.change() as draft:
+    with warehouse.change() as draft:
+        append_exports(files, draft, enricher, vocabulary, members)
+    return _flag_new_keys(draft)
+
+
+def append_exports(
+    files: DataFrame,
+    draft: Draft,
+    enricher: Enricher,
+    vocabulary: Vocabulary,
+    members: Mapping[str, str] | None = None,
+) -> None:
+    """The work of :func:`load_new_exports`, as part of a change that the caller publishes."""
+    with Scratch(draft.spark) as scratch:
         exports, first_id, first_listen_id = concurrently(
-            warehouse.spark,
+            draft.spark,
             [
                 lambda: unpack_exports(unloaded_files(files, draft), scratch, members),
                 lambda: next_id(draft.read(STAGING, LOAD_TABLES[STAGING]), "staging_id"),
@@ -72,9 +85,11 @@ def load_new_exports(
         if first_id != first_listen_id:
             raise ValueError("Staging and the fact table disagree. Build the warehouse first.")
         enriched = _enriched(exports.history, enricher, scratch)
+        if ENRICHED_TRACKS in draft.table_names:
+            enriched = scratch.keep(enriched)
+            insert_if_absent(draft, ENRICHED_TRACKS, enriched, "track_id")
         append_staging(draft, exports.history, enriched, exports.unreadable, first_id)
-        extend_star(draft, draft.added(STAGING), vocabulary)
-    return _flag_new_keys(draft)
+    extend_star(draft, draft.added(STAGING), vocabulary)
 
 
 def _flag_new_keys(load: Draft) -> DataFrame:

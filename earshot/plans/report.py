@@ -1,5 +1,6 @@
 """The report job: the data behind a dashboard's six charts, from the stored warehouse."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,27 +18,54 @@ CHART_POINTS = "chart_points"
 CHARTS = ("monthly", "heatmap", "top_genres", "entropy", "discovery", "daily")
 
 
-def _points(rows: DataFrame, chart: str, label: Column, order: Column, series: Column) -> DataFrame:
-    """``series`` lists each row's points as structs of a name, a place and an amount."""
-    typed = series.cast("array<struct<series string, series_order int, amount double>>")
+def _point(series: Column, place: Column, amount: Column) -> Column:
+    return F.struct(
+        series.alias("series"), place.alias("series_order"), amount.cast("double").alias("amount")
+    )
+
+
+def _columns(*names: str) -> Column:
+    """One point per named column of a row."""
+    return F.array(*[_point(F.lit(name), F.lit(n), F.col(name)) for n, name in enumerate(names)])
+
+
+def _chart(name: str, rows: DataFrame, label: Column, order: Column, points: Column) -> DataFrame:
+    """The ``points`` of each row, at the row's ``label`` and ``order`` along the x axis."""
     return rows.select(
-        F.lit(chart).alias("chart"),
+        F.lit(name).alias("chart"),
         label.cast("string").alias("x_label"),
         order.alias("x_order"),
-        F.inline(typed),
+        F.inline(points),
     )
 
 
-def _column_series(*columns: str) -> Column:
-    points = [
-        F.named_struct(
-            *(F.lit("name"), F.lit(name)),
-            *(F.lit("place"), F.lit(place)),
-            *(F.lit("amount"), F.col(name).cast("double")),
-        )
-        for place, name in enumerate(columns)
-    ]
-    return F.array(*points)
+def _volume_charts(plays: DataFrame) -> Iterator[DataFrame]:
+    months = volume.monthly_listening(plays, by=())
+    totals = _columns("play_count", "minutes_listened")
+    yield _chart("monthly", months, F.date_format("period", "yyyy-MM"), date_key("period"), totals)
+
+    grid = volume.weekday_hour_pivot(plays, by=())
+    cells = F.array(*volume.HOUR_COLUMNS)
+    hours = F.transform(cells, lambda minutes, hour: _point(hour_label(hour), hour, minutes))
+    yield _chart("heatmap", grid, F.col("weekday_name"), F.col("weekday_order"), hours)
+
+    days = volume.rolling_daily_plays(plays, by=())
+    counts = _columns("track_count", "rolling_30d")
+    yield _chart("daily", days, F.col("play_date"), date_key("play_date"), counts)
+
+
+def _taste_charts(plays: DataFrame, dim_genre: DataFrame, words: Vocabulary) -> Iterator[DataFrame]:
+    year = F.col("calendar_year")
+    dated = plays.withColumnRenamed(FACT_PARTITION, "calendar_year")
+    names = dim_genre.withColumnRenamed("genre_name", "genre")
+    mix = splittable_join(tally(dated, "calendar_year", "genre_id"), names, "genre_id")
+
+    share = F.array(_point(F.col("genre_bucket"), -F.col("bucket_rank"), F.col("pct")))
+    yield _chart("top_genres", genres.top_buckets(mix, words, by=()), year, year, share)
+    yield _chart("entropy", genres.genre_entropy(mix, by=()), year, year, _columns("genre_entropy"))
+
+    shares = _columns("new_artist_share", "repeat_artist_share")
+    yield _chart("discovery", artists.yearly_discovery(dated, by=()), year, year, shares)
 
 
 def chart_points(
@@ -47,63 +75,8 @@ def chart_points(
     plays = warehouse.read(FACT)
     if listener_id is not None:
         plays = plays.where(F.col("listener_id") == listener_id)
-    year = F.col("calendar_year")
-    dated = plays.withColumnRenamed(FACT_PARTITION, "calendar_year")
-    genre_years = splittable_join(
-        tally(dated, "calendar_year", "genre_id"),
-        warehouse.read("dim_genre").withColumnRenamed("genre_name", "genre"),
-        "genre_id",
-    )
-    hours = F.transform(
-        F.array(*volume.HOUR_COLUMNS), lambda minutes, hour: F.struct(
-            hour_label(hour), hour, minutes
-        )
-    )
-    charts = [
-        _points(
-            volume.monthly_listening(plays, by=()),
-            "monthly",
-            F.date_format("period", "yyyy-MM"),
-            date_key("period"),
-            _column_series("play_count", "minutes_listened"),
-        ),
-        _points(
-            volume.weekday_hour_pivot(plays, by=()),
-            "heatmap",
-            F.col("weekday_name"),
-            F.col("weekday_order"),
-            hours,
-        ),
-        _points(
-            genres.top_buckets(genre_years, vocabulary, by=()),
-            "top_genres",
-            year,
-            year,
-            F.array(F.struct("genre_bucket", -F.col("bucket_rank"), "pct")),
-        ),
-        _points(
-            genres.genre_entropy(genre_years, by=()),
-            "entropy",
-            year,
-            year,
-            _column_series("genre_entropy"),
-        ),
-        _points(
-            artists.yearly_discovery(dated, by=()),
-            "discovery",
-            year,
-            year,
-            _column_series("new_artist_share", "repeat_artist_share"),
-        ),
-        _points(
-            volume.rolling_daily_plays(plays, by=()),
-            "daily",
-            F.col("play_date"),
-            date_key("play_date"),
-            _column_series("track_count", "rolling_30d"),
-        ),
-    ]
-    return reduce(DataFrame.union, charts)
+    of_taste = _taste_charts(plays, warehouse.read("dim_genre"), vocabulary)
+    return reduce(DataFrame.union, [*_volume_charts(plays), *of_taste])
 
 
 def write_report(

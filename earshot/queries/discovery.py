@@ -25,7 +25,7 @@ def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten artists whose audience overlaps most with each artist's."""
     heard = Dataset(spark, data_dir).artist_tally("listener_id")
-    return audiences.related_artists(heard).drop("audience")
+    return audiences.related_artists(heard).drop(*audiences.AUDIENCES)
 
 
 def track_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

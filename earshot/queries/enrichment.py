@@ -22,10 +22,14 @@ from earshot.sources.store import TableStore, empty_table
 TRIAL_TRACKS = 50
 
 
+def cached_enricher(data: Dataset) -> Enricher:
+    """Temporary caches that start from the folder's, with every lookup skipped."""
+    return Enricher(open_caches(data.spark, Scratch(data.spark) / "caches", data.caches))
+
+
 def replaying_enricher(data: Dataset) -> Enricher:
-    """Temporary caches that start from the folder's, filled from its recorded replies."""
-    caches = open_caches(data.spark, Scratch(data.spark) / "caches", data.caches)
-    return Enricher(caches, data.recorded_services)
+    """The same caches, filled from the folder's recorded replies."""
+    return replace(cached_enricher(data), services=data.recorded_services)
 
 
 def _after_pass(data: Dataset, lookup: Lookup, retry_nulls: bool = False) -> LookupCache:

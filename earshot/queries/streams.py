@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.analytics.volume import monthly_listening
+from earshot.plans.staging import reset_warehouse
+from earshot.plans.warehouse import star_join
+from earshot.queries.enrichment import cached_enricher
 from earshot.sources.dataset import Dataset
 from earshot.sources.scratch import materialize
 from earshot.sources.store import TableStore
@@ -15,6 +19,15 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(ingest.PLAYS, ingest.INGESTED_PLAY)
 
 
+def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load arriving export files into a star schema, and give its listening per month."""
+    data, warehouse = Dataset(spark, data_dir), TableStore.temporary(spark)
+    reset_warehouse(warehouse)
+    files, enricher = data.stream("export_files"), cached_enricher(data)
+    ingest.keep_warehouse_loaded(files, enricher, warehouse, data.vocabulary).awaitTermination()
+    return monthly_listening(star_join(warehouse.snapshot()))
+
+
 def stream_distinct_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving plays without the copies that overlapping exports bring."""
     data, store = Dataset(spark, data_dir), TableStore.temporary(spark)

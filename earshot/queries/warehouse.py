@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.lookups.cache import open_caches
 from earshot.lookups.payloads import flatten_track_payloads
 from earshot.operators import dimensions
 from earshot.operators.constraints import STAR_RULES, count_violations
@@ -14,11 +13,11 @@ from earshot.operators.genres import UNKNOWN_GENRE, artist_primary_genre, chosen
 from earshot.operators.joins import splittable_join
 from earshot.operators.plays import undated_records
 from earshot.plans import loads, report, staging, warehouse
-from earshot.plans.enrichment import Enricher
+from earshot.queries.enrichment import cached_enricher
 from earshot.schemas import FACT_PLAYS
 from earshot.sources.database import Database
 from earshot.sources.dataset import Dataset
-from earshot.sources.scratch import Scratch, materialize
+from earshot.sources.scratch import materialize
 from earshot.sources.store import TableStore
 
 GENRES_BY_DECADE = """
@@ -91,9 +90,8 @@ def warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, add the export files that it lacks, and give the new fact rows."""
     data = Dataset(spark, data_dir)
-    enricher = Enricher(open_caches(spark, Scratch(spark) / "caches", data.caches))
     files = data.table("export_files")
-    added = loads.load_new_exports(files, enricher, _built(data), data.vocabulary)
+    added = loads.load_new_exports(files, cached_enricher(data), _built(data), data.vocabulary)
     return added.select(
         *("listen_id", "listener_id", "date_key", "track_id", "artist_id", "album_id"),
         *("played_at", "ms_played", "new_track", "new_artist", "new_album"),

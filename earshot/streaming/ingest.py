@@ -18,6 +18,8 @@ from earshot.operators.enrichment import by_track
 from earshot.operators.joins import salted_join
 from earshot.operators.ordering import last_per_key
 from earshot.operators.plays import music_plays, music_records
+from earshot.plans.enrichment import Enricher
+from earshot.plans.loads import append_exports
 from earshot.plans.staging import account_for_files, unloaded_files
 from earshot.plans.warehouse import insert_if_absent
 from earshot.session import concurrently
@@ -25,6 +27,7 @@ from earshot.sources.exports import unpack_exports
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import Draft, TableStore
 from earshot.streaming.sink import KeyedTable, start_stream
+from earshot.vocabulary import Vocabulary
 
 _FROM_CATALOG = ("track_name", "artist_id", "album_id")
 
@@ -70,6 +73,18 @@ def ingest_exports(
     return start_stream(files, store, apply, every)
 
 
+def keep_warehouse_loaded(
+    files: DataFrame,
+    enricher: Enricher,
+    warehouse: TableStore,
+    vocabulary: Vocabulary = Vocabulary(),
+    every: str | None = None,
+) -> StreamingQuery:
+    """Extend the whole star schema by each batch of arriving export files, as one checked load."""
+    load = partial(append_exports, enricher=enricher, vocabulary=vocabulary)
+    return start_stream(files, warehouse, load, every)
+
+
 def keep_distinct_plays(
     history: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:

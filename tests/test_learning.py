@@ -81,7 +81,8 @@ def test_related_artists_are_exact_however_the_work_is_split(spark, list_size, s
             if other != artist and len(own & theirs) >= 3
         ]
         for rank, (closeness, other, shared) in enumerate(sorted(candidates)[:10], 1):
-            expected.append((artist, rank, other, shared, -closeness, len(own)))
+            sizes = len(own), len(audiences[other])
+            expected.append((artist, rank, other, shared, -closeness, *sizes))
 
     pairs = [(listener, artist) for listener in heard for artist in [*heard[listener], None]]
     played = table("listener_id bigint, artist_id string", *pairs, *pairs[:50])

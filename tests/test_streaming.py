@@ -2,6 +2,8 @@
 
 import json
 import random
+from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,70 +11,76 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from earshot import schemas
+from earshot.analytics.volume import monthly_listening
+from earshot.plans.warehouse import star_join
 from earshot.queries import stated_sql
+from earshot.queries.enrichment import cached_enricher
 from earshot.sources.dataset import TABLES, Dataset
 from earshot.sources.exports import watch_export_files
 from earshot.sources.scratch import materialize
 from earshot.streaming import ingest, listening, sink
 from tests.helpers import assert_matches_sql, record, rows, table, values
 
-# Per stated result: the input table, how to start the job, and how to read what it stored.
+
+@dataclass(frozen=True)
+class Job:
+    """How to start a streaming job and read what it stored. ``needs`` gives its other inputs."""
+
+    start: Callable
+    read: Callable
+    needs: Callable = lambda data: []
+    source: str = "play_history"
+    ignores_repeats: bool = False
+
+
 JOBS = {
-    "stream_daily_listening": (
-        "play_history",
-        lambda stream, data, store: listening.follow_daily_listening(stream, store),
-        listening.DAILY_LISTENING.read,
-    ),
-    "stream_listening_sessions": (
-        "play_history",
-        lambda stream, data, store: listening.follow_sessions(stream, store),
-        listening.SESSIONS.read,
-    ),
-    "stream_rolling_genre_plays": (
-        "play_history",
-        lambda stream, data, store: listening.follow_genre_windows(
-            stream, materialize(data.track_genres), store
-        ),
+    "stream_daily_listening": Job(listening.follow_daily_listening, listening.DAILY_LISTENING.read),
+    "stream_listening_sessions": Job(listening.follow_sessions, listening.SESSIONS.read),
+    "stream_rolling_genre_plays": Job(
+        listening.follow_genre_windows,
         listening.GENRE_WINDOWS.read,
+        needs=lambda data: [materialize(data.track_genres)],
     ),
-    "stream_artist_discovery": (
-        "play_history",
-        lambda stream, data, store: listening.follow_artist_discovery(
-            stream, data.track_artists, store
-        ),
+    "stream_artist_discovery": Job(
+        listening.follow_artist_discovery,
         listening.HEARD_ARTISTS.read,
+        needs=lambda data: [data.track_artists],
     ),
-    "stream_distinct_plays": (
-        "play_history",
-        lambda stream, data, store: ingest.keep_distinct_plays(stream, store),
+    "stream_distinct_plays": Job(
+        ingest.keep_distinct_plays,
         lambda stored: stored.read(ingest.PLAYS).drop("play_year"),
+        ignores_repeats=True,
     ),
-    "stream_pending_tracks": (
-        "play_history",
-        lambda stream, data, store: ingest.queue_pending_tracks(
-            stream, data.catalog, data.features, store
-        ),
+    "stream_pending_tracks": Job(
+        ingest.queue_pending_tracks,
         lambda stored: stored.read(ingest.QUEUE),
+        needs=lambda data: [data.catalog, data.features],
+        ignores_repeats=True,
     ),
-    "stream_export_ingest": (
-        "export_files",
-        lambda stream, data, store: ingest.ingest_exports(stream, data.catalog, store),
+    "stream_export_ingest": Job(
+        ingest.ingest_exports,
         lambda stored: stored.read(ingest.PLAYS),
+        needs=lambda data: [data.catalog],
+        source="export_files",
+        ignores_repeats=True,
+    ),
+    "stream_warehouse_load": Job(
+        ingest.keep_warehouse_loaded,
+        lambda stored: monthly_listening(star_join(stored)),
+        needs=lambda data: [cached_enricher(data)],
+        source="export_files",
+        ignores_repeats=True,
     ),
-    "stream_feature_cache": (
-        "feature_replies",
-        lambda stream, data, store: ingest.fold_feature_replies(stream, data.features, store),
+    "stream_feature_cache": Job(
+        ingest.fold_feature_replies,
         lambda stored: ingest.FEATURE_ENTRIES.read(stored).selectExpr(
             "lookup_key", "reply_id", "features IS NOT NULL AS has_features", "features.*"
         ),
+        needs=lambda data: [data.features],
+        source="feature_replies",
+        ignores_repeats=True,
     ),
 }
-IGNORE_REPEATS = (
-    "stream_distinct_plays",
-    "stream_pending_tracks",
-    "stream_export_ingest",
-    "stream_feature_cache",
-)
 
 
 def forget_last_commit(store) -> None:
@@ -87,11 +95,11 @@ def forget_last_commit(store) -> None:
 def test_shuffled_batches_and_a_replay_end_at_the_batch_result(
     spark, odd_dir, tmp_path, store, name
 ):
-    source, start, read = JOBS[name]
-    whole = pq.read_table(f"{odd_dir}/{source}.parquet")
+    job = JOBS[name]
+    whole = pq.read_table(f"{odd_dir}/{job.source}.parquet")
     order = random.Random(0).sample(range(len(whole)), len(whole))
     pieces = [whole.take(order[part::3]) for part in range(3)]
-    if name in IGNORE_REPEATS:
+    if job.ignores_repeats:
         pieces[2] = whole
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
@@ -99,16 +107,15 @@ def test_shuffled_batches_and_a_replay_end_at_the_batch_result(
     def deliver_and_catch_up(*parts: int) -> None:
         for part in parts:
             pq.write_table(pieces[part], arrivals / f"{part}.parquet")
-        reader = spark.readStream.schema(schemas.ddl(TABLES[source])).option(
-            "maxFilesPerTrigger", 1
-        )
-        start(reader.parquet(str(arrivals)), Dataset(spark, odd_dir), store).awaitTermination()
+        reader = spark.readStream.schema(schemas.ddl(TABLES[job.source]))
+        stream = reader.option("maxFilesPerTrigger", 1).parquet(str(arrivals))
+        job.start(stream, *job.needs(Dataset(spark, odd_dir)), store).awaitTermination()
 
     deliver_and_catch_up(0, 1)
     forget_last_commit(store)
     deliver_and_catch_up(2)
-    assert store.snapshot().notes == {"last_batch": 2}
-    assert_matches_sql(read(store.snapshot()), odd_dir, stated_sql(name))
+    assert store.snapshot().notes["last_batch"] == 2
+    assert_matches_sql(job.read(store.snapshot()), odd_dir, stated_sql(name))
 
 
 def test_a_batch_that_fails_halfway_is_applied_once_after_the_restart(spark, odd_dir, store):

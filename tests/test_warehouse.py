@@ -154,6 +154,7 @@ def test_a_load_only_adds_and_a_second_one_adds_nothing(built, enricher):
     assert [day[0] for day in after["dim_date"]][:3] == [20231230, 20231231, 20240101]
     assert genres_of(built, "artist") == {"ann": "techno", "bob": "jazz"}
     assert genres_of(built, "track")["t2"] == "techno"
+    assert values(built.read("enriched_tracks"), "track_id") == ["local", "t1", "t2", "t3"]
 
     assert loads.load_new_exports(files, enricher, built).isEmpty()
     assert contents(built) == after
@@ -243,3 +244,16 @@ def test_a_failed_database_load_leaves_the_tables_in_use(spark):
     assert rows(database.read_table("one")) == [(1, "é" * 40_000, "a|b"), (2, None, None)]
     own_tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
     assert rows(own_tables) == [("ONE",)]
+
+
+def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(spark):
+    class Stuttering(Database):
+        repeats = [2, 1]
+
+        def append(self, name, new_rows):
+            for _ in range(self.repeats.pop(0)):
+                super().append(name, new_rows)
+
+    database = Stuttering.in_process(spark)
+    database.replace_tables({"one": table("id int", (1,))})
+    assert rows(database.read_table("one")) == [(1,)]
