@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.dataset import Dataset
 from earshot.lookups.cache import open_caches
 from earshot.lookups.settings import read_services
 from earshot.operators.enrichment import Caches
@@ -14,7 +15,6 @@ from earshot.queries.listing import all_queries
 from earshot.session import get_session
 from earshot.sources.cache_files import read_cache_files
 from earshot.sources.database import Database
-from earshot.sources.dataset import Dataset
 from earshot.sources.exports import read_export_files, unpack_exports
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import TableStore
@@ -38,7 +38,6 @@ _OPTIONS = {
     "--retry-nulls": {"action": "store_true", "help": "ask again for features cached as null"},
     "--limit": {"type": int, "help": "enrich only the first tracks, for a trial"},
     "--csv": {"required": True, "help": "the enriched tracks as CSV"},
-    "--crlf": {"action": "store_true", "help": "the CSV's lines end in CR LF"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--word-lists": {"help": "folder of word-list tables that replace the defaults"},
     "--output": {"required": True, "help": "folder to publish to"},
@@ -106,7 +105,6 @@ def stage(spark: SparkSession, args: Namespace) -> None:
         TableStore(spark, args.warehouse),
         listener_id=args.listener,
         members=dict(args.member),
-        csv_line_end=None if args.crlf else "\n",
     )
 
 
@@ -151,7 +149,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     import_caches: ("--cache-files", "--member", "--caches"),
     enrich: (*_READING, *_LOOKING_UP, "--limit", "--output"),
-    stage: (*_READING, "--csv", "--crlf", "--warehouse"),
+    stage: (*_READING, "--csv", "--warehouse"),
     transform: ("--warehouse", "--word-lists"),
     rebuild: (*_READING, *_LOOKING_UP, "--warehouse", "--word-lists"),
     load: ("--exports", "--member", *_LOOKING_UP, "--warehouse", "--word-lists"),

@@ -1,7 +1,4 @@
-"""Strict parsing of JSON text, and Python values as constants of a plan."""
-
-import json
-from typing import Any
+"""Strict parsing of JSON text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,17 +14,3 @@ def parse_whole_json(text: Column | str, kind: str, allow_nan: bool = False) ->
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", options)
     whole = F.filter(F.array(pair), lambda both: (F.size(both) == 2) & F.get(both, 1).isNull())
     return F.get(F.get(whole, 0), 0)
-
-
-def constant(value: Any, kind: str) -> Column:
-    """A list or mapping as a single literal of the given SQL type."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
-def computed_once(value: Column) -> Column:
-    """Select a costly expression so that later filters use its result.
-
-    Catalyst otherwise copies the expression into every filter that it pushes toward the scan.
-    Filters on other columns are still pushed down.
-    """
-    return F.explode(F.array(value))

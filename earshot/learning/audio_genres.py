@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import constant
+from earshot.functions.planning import constant
 from earshot.learning.audio import split_name
 from earshot.operators.genres import UNKNOWN_GENRE, mapped_bucket
 from earshot.schemas import RATIO_FEATURES

@@ -14,7 +14,7 @@ them inside one task. Only the winners are shuffled on. Two things keep that bou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import constant
+from earshot.functions.planning import constant
 from earshot.operators.joins import splittable_join
 from earshot.operators.ordering import number_rows, top_per_group
 from earshot.session import shuffle_partitions

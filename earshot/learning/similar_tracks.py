@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import constant
 from earshot.functions.numbers import whole_quotient
+from earshot.functions.planning import constant
 from earshot.operators.joins import splittable_join
 from earshot.operators.ordering import number_rows, top_per_group
 from earshot.schemas import RATIO_FEATURES

@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import constant
 from earshot.functions.numbers import whole_quotient
+from earshot.functions.planning import constant
 from earshot.functions.text import name_key
 from earshot.lookups.kinds import CATALOG, FEATURES, LOOKUPS, TAGS
 from earshot.operators.enrichment import Caches, by_track

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import computed_once, parse_whole_json
+from earshot.functions.json_text import parse_whole_json
+from earshot.functions.planning import computed_once
 from earshot.functions.text import last_segment, or_empty
 from earshot.lookups.policies import OK
 from earshot.schemas import CATALOG_ENTRY, FEATURES, struct_of

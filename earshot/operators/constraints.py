@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import constant
+from earshot.functions.planning import constant
 
 
 class ConstraintError(ValueError):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import constant
+from earshot.functions.planning import constant
 from earshot.functions.text import NAME_KEY_SEPARATOR, or_empty
 from earshot.operators.genres import mapped_bucket, tag_verdict
 from earshot.operators.joins import splittable_join

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import constant
+from earshot.functions.planning import constant
 from earshot.functions.text import or_empty, strip_white_space
 from earshot.operators.joins import splittable_join
 from earshot.vocabulary import Vocabulary

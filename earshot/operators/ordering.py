@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import constant
 from earshot.functions.numbers import whole_quotient
+from earshot.functions.planning import constant
 from earshot.sources.scratch import Scratch
 
 # monotonically_increasing_id() holds a row's place in its partition in this many low bits.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import parse_instant
-from earshot.functions.documents import computed_once
+from earshot.functions.planning import computed_once
 from earshot.functions.text import last_segment
 from earshot.operators.ordering import number_rows
 from earshot.schemas import HISTORY, INPUT_ORDER, PLAY_DETAILS

@@ -1,4 +1,4 @@
-"""The report job: the data behind a dashboard's six charts, from the stored warehouse."""
+"""Reports from the stored warehouse, above all the data behind a dashboard's six charts."""
 
 from collections.abc import Iterator
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.analytics import artists, genres, volume
-from earshot.functions.dates import date_key, hour_label
+from earshot.functions.dates import date_key, hour_label, month_start
 from earshot.operators.joins import splittable_join
 from earshot.operators.plays import tally
 from earshot.plans.warehouse import FACT, FACT_PARTITION
@@ -96,3 +96,22 @@ def read_chart(output: TableStore, chart: str) -> DataFrame:
         raise ValueError(f"Unknown chart {chart!r}; choose from {', '.join(CHARTS)}.")
     points = output.read(CHART_POINTS).where(F.col("chart") == chart)
     return points.orderBy("x_order", "series_order").select("x_label", "series", "amount")
+
+
+def genres_by_month(warehouse: Snapshot) -> DataFrame:
+    """Per month and genre: plays, time, and how many tracks, artists and listeners took part."""
+    period = month_start("played_at").alias("period")
+    months = (
+        warehouse.read(FACT)
+        .groupBy(period, "genre_id")
+        .agg(
+            F.count("*").alias("play_count"),
+            F.sum(F.coalesce("ms_played", F.lit(0))).alias("ms_played"),
+            F.count_distinct("track_id").alias("tracks"),
+            F.count_distinct("artist_id").alias("artists"),
+            F.count_distinct("listener_id").alias("listeners"),
+        )
+    )
+    return splittable_join(months, warehouse.read("dim_genre"), "genre_id").select(
+        "period", "genre_name", "play_count", "ms_played", "tracks", "artists", "listeners"
+    )

@@ -147,12 +147,11 @@ def stage_from_files(
     *,
     listener_id: int | None = None,
     members: Mapping[str, str] | None = None,
-    csv_line_end: str | None = "\n",
 ) -> StagingReport:
     """Reset the whole warehouse, and fill staging from JSON exports and the enriched CSV."""
     spark = warehouse.spark
     files = read_export_files(spark, export_paths, listener_id)
-    enriched = read_enriched_csv(spark, csv_path, csv_line_end)
+    enriched = read_enriched_csv(spark, csv_path)
     with Scratch(spark) as scratch, warehouse.change() as draft:
         exports = unpack_exports(files, scratch, members)
         clear_tables(draft, LOAD_TABLES | schemas.STAR_SCHEMA)

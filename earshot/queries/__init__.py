@@ -1,46 +1,9 @@
 """Ready-made queries and jobs over a folder of input tables.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame; see
-:class:`earshot.sources.dataset.Dataset` for the folder's layout. The folder is only read. Jobs
+:class:`earshot.dataset.Dataset` for the folder's layout. The folder is only read. Jobs
 write to a temporary store, so call :mod:`earshot.plans` or :mod:`earshot.streaming` directly to
 keep their output.
 
-The ``sql`` folder states most results a second time, in plain DuckDB SQL. The tests hold the
-queries to it.
+The tests hold the queries to the SQL of :mod:`earshot.queries.stated`.
 """
-
-from importlib.resources import files
-
-_SQL = files(__name__) / "sql"
-_USES = "-- uses: "
-
-
-def stated_results() -> list[str]:
-    """The names of all results that are stated in SQL."""
-    return sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir())
-
-
-def stated_sql(name: str) -> str:
-    """A complete statement for a result, given views named after the input tables."""
-    return with_used_results(f"{_USES}{name}\nSELECT * FROM {name}")
-
-
-def with_used_results(statement: str) -> str:
-    """Put the results that a statement's first line lists before it, as common table expressions.
-
-    An entry ``one as other`` makes the result ``one`` stand in wherever ``other`` is used.
-    """
-    steps: dict[str, str] = {}
-
-    def add_used_by(text: str) -> None:
-        heading = text.lstrip().partition("\n")[0]
-        for entry in heading.removeprefix(_USES).split(", ") if heading.startswith(_USES) else ():
-            source, _, alias = entry.partition(" as ")
-            if (alias or source) not in steps:
-                definition = (_SQL / f"{source}.sql").read_text(encoding="utf-8")
-                add_used_by(definition)
-                steps[alias or source] = definition
-
-    add_used_by(statement)
-    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
-    return f"WITH {definitions}\n{statement}"

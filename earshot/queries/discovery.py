@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.dataset import Dataset
 from earshot.graphs import collaborations, flow, songs
 from earshot.learning import audio_genres, missing_moods, moods, recommendations, skips
 from earshot.learning import related_artists as audiences
 from earshot.learning import similar_tracks as neighbours
 from earshot.learning.audio import audio_points
 from earshot.operators.genres import artist_primary_genre
-from earshot.sources.dataset import Dataset
 from earshot.sources.store import TableStore
 
 # Models of listening learn from the plays before this day and are tested on the rest.

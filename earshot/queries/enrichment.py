@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.dataset import Dataset
 from earshot.lookups import backlog, payloads
 from earshot.lookups.cache import LookupCache, feature_changes, merge_catalog_replies, open_caches
 from earshot.lookups.kinds import CATALOG, FEATURES, TAGS, Lookup
@@ -15,7 +16,6 @@ from earshot.plans import enrichment
 from earshot.plans.enrichment import ENRICHED_TRACKS, Enricher
 from earshot.schemas import CATALOG_ENTRY, ENRICHED_TRACK, TAG_ENTRY
 from earshot.sources import enriched_files
-from earshot.sources.dataset import Dataset
 from earshot.sources.scratch import Scratch, materialize
 from earshot.sources.store import TableStore, empty_table
 

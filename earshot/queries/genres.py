@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.dataset import Dataset
 from earshot.lookups.kinds import TAGS
 from earshot.operators import curation, genres
-from earshot.sources.dataset import Dataset
 
 
 def valid_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from earshot.analytics import (
     summaries,
     volume,
 )
+from earshot.dataset import Dataset
 from earshot.functions.dates import month_start, weekday_name
 from earshot.operators.dimensions import dim_artist
 from earshot.operators.enrichment import by_track
 from earshot.operators.plays import calendar_year
-from earshot.sources.dataset import Dataset
 from earshot.sources.store import TableStore
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.dataset import Dataset
 from earshot.operators import audits, plays
 from earshot.operators.enrichment import by_track
-from earshot.sources.dataset import Dataset
 
 
 def unmatched_report(spark: SparkSession, data_dir: str) -> DataFrame:

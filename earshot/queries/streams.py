@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.analytics.volume import monthly_listening
+from earshot.dataset import Dataset
 from earshot.plans.staging import reset_warehouse
 from earshot.plans.warehouse import star_join
 from earshot.queries.enrichment import cached_enricher
-from earshot.sources.dataset import Dataset
 from earshot.sources.scratch import materialize
 from earshot.sources.store import TableStore
 from earshot.streaming import ingest, listening

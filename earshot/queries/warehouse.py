@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.dataset import Dataset
 from earshot.lookups.payloads import flatten_track_payloads
 from earshot.operators import dimensions
 from earshot.operators.constraints import STAR_RULES, count_violations
@@ -16,7 +17,6 @@ from earshot.plans import loads, report, staging, warehouse
 from earshot.queries.enrichment import cached_enricher
 from earshot.schemas import FACT_PLAYS
 from earshot.sources.database import Database
-from earshot.sources.dataset import Dataset
 from earshot.sources.scratch import materialize
 from earshot.sources.store import TableStore
 
@@ -36,19 +36,6 @@ GENRES_BY_DECADE = """
     GROUP BY ALL
 """
 
-GENRES_BY_MONTH = """
-    SELECT trunc(date(played_at), 'month') AS period,
-           genre_name,
-           count(*) AS play_count,
-           coalesce(sum(ms_played), 0) AS ms_played,
-           count(DISTINCT track_id) AS tracks,
-           count(DISTINCT artist_id) AS artists,
-           count(DISTINCT listener_id) AS listeners
-    FROM fact_plays
-    JOIN dim_genre USING (genre_id)
-    GROUP BY ALL
-"""
-
 
 def _staged(data: Dataset) -> TableStore:
     store = TableStore.temporary(data.spark)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.documents import parse_whole_json
+from earshot.functions.json_text import parse_whole_json
 from earshot.operators.enrichment import Caches
 from earshot.operators.ordering import last_per_key
 from earshot.schemas import CATALOG_ENTRY, FEATURES, TAG_ENTRY, Schema, struct_of

@@ -22,6 +22,11 @@ class Folder:
         matches = self._fs.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def all_matches(self, pattern: str) -> list[str]:
+        """The full paths of everything that matches a pattern."""
+        matches = self._fs.globStatus(self._at(pattern)) or ()
+        return [match.getPath().toString() for match in matches]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

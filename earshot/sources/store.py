@@ -209,6 +209,21 @@ class TableStore:
             draft.replace(name, rows, partition_by)
         return draft.read(name)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier changes left behind, which may go once no reader uses them.
+
+        Those of a change that is still being written are not among them.
+        """
+        listing = self._listing()
+        in_use = [save for table in listing.get("tables", {}).values() for save in table["saves"]]
+        in_use += [place.removesuffix("/files") for place in listing.get("files", {}).values()]
+        unpublished = f"{SAVE}={listing.get('version', 0) + 1:010d}"
+        return [
+            path
+            for path in self.root.all_matches(f"*/{SAVE}=*")
+            if not path.endswith(tuple(in_use)) and path.rpartition("/")[2] < unpublished
+        ]
+
     def sql(self, statement: str, parameters: dict | None = None) -> DataFrame:
         """Run SQL over the published tables. ``:name`` markers are bound as values, never as text.
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.analytics.sessions import merge_sessions, session_pieces
+from earshot.analytics.sessions import GAP_MINUTES, merge_sessions, session_pieces
 from earshot.analytics.volume import ROLLING_DAYS
 from earshot.operators.genres import UNKNOWN_GENRE
 from earshot.operators.joins import splittable_join
 from earshot.operators.plays import music_plays, play_date, tally
 from earshot.sources.scratch import Scratch
-from earshot.sources.store import Draft, TableStore
+from earshot.sources.store import Draft, Snapshot, TableStore
 from earshot.streaming.sink import KeyedTable, start_stream
 
 _TOTALS = {"play_count": "bigint", "ms_played": "bigint"}
@@ -101,6 +101,20 @@ def follow_genre_windows(
     return start_stream(history, store, apply, every)
 
 
+def _sessions_near(pieces: DataFrame, stored: Snapshot) -> DataFrame:
+    """The stored sessions that come within a gap of the span of their listener's new plays."""
+    gap = F.make_dt_interval(mins=F.lit(GAP_MINUTES))
+    spans = pieces.groupBy("listener_id").agg(
+        (F.min("session_start") - gap).alias("since"), (F.max("session_end") + gap).alias("until")
+    )
+    return (
+        SESSIONS.read(stored, among=spans.select("listener_id"))
+        .join(spans, "listener_id")
+        .where("session_end >= since AND session_start <= until")
+        .drop("since", "until")
+    )
+
+
 def follow_sessions(
     history: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
@@ -117,7 +131,7 @@ def follow_sessions(
             return
         with Scratch(batch.sparkSession) as scratch:
             pieces = scratch.keep(pieces)
-            before = scratch.keep(SESSIONS.read(draft, pieces.select("listener_id").distinct()))
+            before = scratch.keep(_sessions_near(pieces, draft))
             after = scratch.keep(merge_sessions(pieces.unionByName(before)))
             swallowed = before.join(after, list(SESSIONS.key), "left_anti")
             SESSIONS.upsert(draft, after.join(before, after.columns, "left_anti"), swallowed)

@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earshot import schemas
+from earshot.dataset import TABLES
 from earshot.operators.plays import music_plays
-from earshot.sources.dataset import TABLES
 
 
 def arrow_table(schema: schemas.Schema, records: list[dict]) -> pa.Table:
@@ -59,13 +59,13 @@ def at(text: str) -> datetime:
 
 
 def _sorted(records) -> list[tuple]:
-    def order(value):
-        plain = isinstance(value, (int, str))
-        return (
-            value is None, value if plain else 0, "" if isinstance(value, float) else repr(value)
-        )
+    """Floats take no part in the order, since two engines may differ in their last digits."""
 
-    return sorted(records, key=lambda values: [order(value) for value in values])
+    def order(value) -> tuple:
+        number = value if isinstance(value, int) else 0
+        return value is None, number, "" if isinstance(value, float) else str(value)
+
+    return sorted(records, key=lambda row: [order(value) for value in row])
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
@@ -94,15 +94,19 @@ def _alike(one, other) -> bool:
     return one == other
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
-    columns, expected = run_sql(folder, statement)
-    found = rows(result)
-    assert result.columns == columns
+def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
+    """Like ``==``, except that NaN equals NaN and floats may differ in their last digits."""
     differing = [pair for pair in zip(found, expected) if not all(map(_alike, *pair))]
     assert not differing, differing[0]
     assert len(found) == len(expected)
 
 
+def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+    columns, expected = run_sql(folder, statement)
+    assert result.columns == columns
+    assert_same_rows(rows(result), expected)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query, and describe the plan that adaptive execution ended up with."""
     result.collect()

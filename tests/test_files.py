@@ -122,7 +122,7 @@ def test_csv_from_other_tools_can_be_read(spark, tmp_path):
         writer = csv.DictWriter(file, list(schemas.ENRICHED_TRACK))
         writer.writeheader()
         writer.writerow({"track_id": "t", "track_name": 'a "b", c', "explicit": True})
-    back = enriched_files.read_enriched_csv(spark, str(tmp_path / "tracks.csv"), line_end=None)
+    back = enriched_files.read_enriched_csv(spark, str(tmp_path / "tracks.csv"))
     assert rows(back, "track_name", "explicit", "artist_tags") == [('a "b", c', True, [])]
 
 

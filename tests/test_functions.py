@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import epoch_seconds, hour_label, parse_instant
-from earshot.functions.documents import parse_whole_json
+from earshot.functions.json_text import parse_whole_json
 from earshot.functions.numbers import rounded_quotient, whole_quotient
 from earshot.functions.text import leading_year, name_key, strip_white_space
 from tests.helpers import at, table

@@ -10,7 +10,8 @@ import pytest
 
 from earshot.graphs import collaborations, flow
 from earshot.graphs.components import connected_groups
-from earshot.queries import discovery, stated_sql, with_used_results
+from earshot.queries import discovery
+from earshot.queries.stated import stated_sql, with_used_results
 from tests.helpers import plays, record, rows, run_sql, table
 
 

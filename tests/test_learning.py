@@ -8,14 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.dataset import Dataset
 from earshot.learning import audio_genres, missing_moods, moods, recommendations, skips
 from earshot.learning.audio import audio_points
 from earshot.learning.effects import EffectsModel
 from earshot.learning.related_artists import related_artists
 from earshot.learning.similar_tracks import similar_tracks
-from earshot.queries import discovery, with_used_results
+from earshot.queries import discovery
+from earshot.queries.stated import with_used_results
 from earshot.schemas import RATIO_FEATURES
-from earshot.sources.dataset import Dataset
 from earshot.sources.scratch import materialize
 from earshot.sources.store import TableStore
 from tests.helpers import plays, record, rows, run_sql, table, values

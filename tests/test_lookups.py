@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 import pytest
 
 from earshot import schemas
+from earshot.dataset import Dataset
 from earshot.lookups import payloads
 from earshot.lookups.cache import LookupCache, merge_catalog_replies, open_caches
 from earshot.lookups.kinds import CATALOG, FEATURES, TAGS
@@ -13,10 +14,20 @@ from earshot.lookups.passes import run_pass
 from earshot.lookups.services import RecordedCatalog, Service
 from earshot.operators.plays import unique_tracks
 from earshot.plans.enrichment import ENRICHED_TRACKS, Enricher, run_enrichment
-from earshot.queries import enrichment, stated_sql
-from earshot.sources.dataset import Dataset
+from earshot.queries import enrichment
+from earshot.queries.stated import stated_sql
 from earshot.sources.enriched_files import read_enriched_csv, read_enriched_json
-from tests.helpers import history, numbered, record, rows, run_sql, table, values, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    history,
+    numbered,
+    record,
+    rows,
+    run_sql,
+    table,
+    values,
+    write_tables,
+)
 
 
 def catalog_reply(reply_id: int, key: str, status: int | None = 200, name: str = "Song") -> dict:
@@ -188,6 +199,18 @@ def test_a_trial_run_with_skipped_passes_publishes_all_three_forms(spark, tmp_pa
     assert rows(read_enriched_csv(spark, published.location("csv"))) == rows(enriched)
 
 
+def test_a_second_run_asks_only_for_failures_and_catalog_misses(spark, odd_dir, store):
+    data = Dataset(spark, odd_dir)
+    enricher = enrichment.replaying_enricher(data)
+    catalog, features, tags = run_enrichment(data.history, enricher, store, formats=())
+    enriched = rows(store.read(ENRICHED_TRACKS))
+
+    again = run_enrichment(data.history, enricher, store, formats=())
+    asked = [report.needed - report.cached for report in again]
+    assert asked == [catalog.error + catalog.not_found, features.error, tags.error]
+    assert_same_rows(rows(store.read(ENRICHED_TRACKS)), enriched)
+
+
 def test_missing_caches_count_as_empty(spark, tmp_path):
     folder = write_tables(
         tmp_path, play_history=numbered(record(master_metadata_track_name="Song"))

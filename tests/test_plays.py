@@ -1,8 +1,8 @@
 import pytest
 
+from earshot.dataset import Dataset
 from earshot.operators import audits
 from earshot.operators.plays import first_tracks, music_plays, tally, undated_records, unique_tracks
-from earshot.sources.dataset import Dataset
 from tests.helpers import at, history, plays, record, rows, table
 
 

@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from earshot.analytics import sketches
-from earshot.queries import listening, with_used_results
+from earshot.queries import listening
+from earshot.queries.stated import with_used_results
 from tests.helpers import rows, run_sql
 
 

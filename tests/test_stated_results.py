@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from earshot.queries import stated_results, stated_sql
 from earshot.queries.listing import all_queries
+from earshot.queries.stated import stated_results, stated_sql
 from tests.helpers import assert_matches_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if name in stated_results()}

@@ -73,6 +73,17 @@ def test_only_a_fragmented_table_is_compacted(store, monkeypatch):
     assert (folders, values(store.read("one"), "n")) == ([1, 2, 1], [0, 1, 2])
 
 
+def test_only_folders_of_the_past_count_as_superseded(store):
+    first_file = store.save("one", numbers(1)).inputFiles()[0]
+    with store.change() as draft:
+        draft.replace("one", numbers(2))
+        draft.new_location("export")
+    with store.change() as draft:
+        draft.append("one", numbers(3))
+        (superseded,) = store.superseded_folders()
+    assert Path(urlsplit(first_file).path).parent == Path(urlsplit(superseded).path)
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.change() as draft:
         draft.replace("one", numbers(1))

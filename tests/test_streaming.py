@@ -12,14 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from earshot import schemas
 from earshot.analytics.volume import monthly_listening
+from earshot.dataset import TABLES, Dataset
 from earshot.plans.warehouse import star_join
-from earshot.queries import stated_sql
 from earshot.queries.enrichment import cached_enricher
-from earshot.sources.dataset import TABLES, Dataset
+from earshot.queries.stated import stated_sql
 from earshot.sources.exports import watch_export_files
 from earshot.sources.scratch import materialize
 from earshot.streaming import ingest, listening, sink
-from tests.helpers import assert_matches_sql, record, rows, table, values
+from tests.helpers import arrow_table, assert_matches_sql, at, numbered, record, rows, table, values
 
 
 @dataclass(frozen=True)
@@ -118,6 +118,24 @@ def test_shuffled_batches_and_a_replay_end_at_the_batch_result(
     assert_matches_sql(job.read(store.snapshot()), odd_dir, stated_sql(name))
 
 
+def test_a_late_play_joins_two_sessions_and_leaves_the_others_unwritten(spark, tmp_path, store):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    for part, times in enumerate([["08:00", "10:00", "11:00"], ["10:30"]]):
+        records = numbered(*[record(ts=f"2024-01-01T{time}:00Z") for time in times])
+        pq.write_table(arrow_table(schemas.HISTORY, records), arrivals / f"{part}.parquet")
+        stream = spark.readStream.schema(schemas.ddl(schemas.HISTORY)).parquet(str(arrivals))
+        listening.follow_sessions(stream, store).awaitTermination()
+
+    stored = store.snapshot()
+    assert rows(listening.SESSIONS.read(stored), "session_start", "session_end", "play_count") == [
+        (at("2024-01-01T08:00"), at("2024-01-01T08:00"), 1),
+        (at("2024-01-01T10:00"), at("2024-01-01T11:00"), 3),
+    ]
+    last_save = stored.read_saves("sessions", stored.saves("sessions")[-1:])
+    assert values(last_save, "removed") == [False, True]
+
+
 def test_a_batch_that_fails_halfway_is_applied_once_after_the_restart(spark, odd_dir, store):
     def failing(batch, draft):
         draft.append("records", batch)

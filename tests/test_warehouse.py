@@ -2,6 +2,7 @@ import json
 import logging
 import math
 import shutil
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -78,6 +79,10 @@ def contents(store: TableStore) -> dict[str, list]:
     return {name: rows(stored) for name, stored in warehouse.star_tables(store.snapshot()).items()}
 
 
+def stop(*arguments):
+    raise RuntimeError("stopped")
+
+
 def genres_of(store: TableStore, kind: str) -> dict:
     joined = f"bridge_{kind}_genre JOIN dim_genre USING (genre_id)"
     return dict(rows(store.sql(f"SELECT {kind}_id, genre_name FROM {joined}")))
@@ -132,6 +137,16 @@ def test_building_again_gives_the_same_tables(built, first_build):
     assert contents(built) == contents(first_build)
 
 
+def test_a_rebuild_that_was_stopped_can_be_rerun(enricher, first_build, store, monkeypatch):
+    files = table(schemas.EXPORT_FILES, *FIRST_FILES)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(loads, "extend_star", stop)
+        loads.rebuild_from_exports(files, enricher, store)
+    assert store.snapshot().table_names == []
+    loads.rebuild_from_exports(files, enricher, store)
+    assert contents(store) == contents(first_build)
+
+
 def test_a_build_that_breaks_a_rule_is_not_published(built):
     before, staged = built.snapshot().version, built.read(staging.STAGING)
     with pytest.raises(constraints.ConstraintError, match="fact_plays.listen_id breaks unique 3"):
@@ -170,9 +185,6 @@ def test_inserting_never_updates_and_a_second_time_inserts_nothing(store):
 
 
 def test_a_stopped_load_changes_nothing(built, enricher, monkeypatch):
-    def stop(*arguments):
-        raise RuntimeError("stopped")
-
     monkeypatch.setattr(warehouse, "enforce", stop)
     before = sorted(Path(built.root.path).rglob("*"))
     with pytest.raises(RuntimeError, match="stopped"):
@@ -216,6 +228,13 @@ def test_the_analyses_run_on_the_stored_star(first_build):
     assert rows(skip_rates(stored, "weekday_name")) == [("Monday", 1, 0, 0), ("Wednesday", 2, 0, 0)]
 
 
+def test_listening_by_month_and_genre(first_build):
+    assert rows(report.genres_by_month(first_build.snapshot())) == [
+        (date(2024, 1, 1), "indie rock", 2, 240_000, 1, 1, 1),
+        (date(2024, 1, 1), "unknown", 1, 120_000, 1, 0, 1),
+    ]
+
+
 def test_charts_read_in_display_order(spark, first_build, store):
     report.write_report(first_build, store, listener_id=1)
     heatmap = report.read_chart(store, "heatmap").collect()
