@@ -15,9 +15,10 @@ from earshot.queries.listing import all_queries
 from earshot.session import get_session
 from earshot.sources.cache_files import read_cache_files
 from earshot.sources.database import Database
-from earshot.sources.exports import read_export_files, unpack_exports
+from earshot.sources.exports import read_export_files, unpack_exports, watch_export_files
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import TableStore
+from earshot.streaming import ingest
 from earshot.vocabulary import Vocabulary
 
 
@@ -29,6 +30,8 @@ def _pair(text: str) -> tuple[str, str]:
 _PAIRS = {"type": _pair, "action": "append", "default": []}
 _OPTIONS = {
     "--exports": {"nargs": "+", "required": True, "help": "export files, folders or patterns"},
+    "--landing": {"required": True, "help": "folder in which export files arrive"},
+    "--every": {"help": "how often to look, such as '1 minute'; without it, catch up and stop"},
     "--listener": {"type": int, "help": "work on this one listener's files or plays"},
     "--member": {**_PAIRS, "metavar": "COLUMN=MEMBER", "help": "a column's name in the JSON files"},
     "--caches": {"required": True, "help": "folder of the three lookup caches"},
@@ -36,6 +39,7 @@ _OPTIONS = {
     "--replay": {"help": "folder of recorded replies that stand in for the services"},
     "--skip": {"nargs": "+", "default": [], "choices": Caches._fields, "help": "passes to skip"},
     "--retry-nulls": {"action": "store_true", "help": "ask again for features cached as null"},
+    "--max-saves": {"type": int, "help": "end each pass after so many saves, to keep to a quota"},
     "--limit": {"type": int, "help": "enrich only the first tracks, for a trial"},
     "--csv": {"required": True, "help": "the enriched tracks as CSV"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
@@ -52,7 +56,7 @@ _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"},
 }
 _READING = ("--exports", "--listener", "--member")
-_LOOKING_UP = ("--caches", "--services", "--replay", "--skip", "--retry-nulls")
+_LOOKING_UP = ("--caches", "--services", "--replay", "--skip", "--retry-nulls", "--max-saves")
 
 
 def _enricher(spark: SparkSession, args: Namespace) -> enrichment.Enricher:
@@ -60,7 +64,8 @@ def _enricher(spark: SparkSession, args: Namespace) -> enrichment.Enricher:
     if args.services:
         services |= read_services(args.services)
     wanted = {name: service for name, service in services.items() if name not in args.skip}
-    return enrichment.Enricher(open_caches(spark, args.caches), wanted, args.retry_nulls)
+    caches = open_caches(spark, args.caches)
+    return enrichment.Enricher(caches, wanted, args.retry_nulls, max_saves=args.max_saves)
 
 
 def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
@@ -123,6 +128,18 @@ def load(spark: SparkSession, args: Namespace) -> None:
     _from_exports(loads.load_new_exports, spark, args)
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Load the files of a landing folder as they arrive."""
+    ingest.keep_warehouse_loaded(
+        watch_export_files(spark, args.landing),
+        _enricher(spark, args),
+        TableStore(spark, args.warehouse),
+        _vocabulary(spark, args),
+        dict(args.member),
+        args.every,
+    ).awaitTermination()
+
+
 def charts(spark: SparkSession, args: Namespace) -> None:
     """Publish the data behind the six charts."""
     source, output = TableStore(spark, args.warehouse), TableStore(spark, args.output)
@@ -153,6 +170,7 @@ _COMMANDS = {
     transform: ("--warehouse", "--word-lists"),
     rebuild: (*_READING, *_LOOKING_UP, "--warehouse", "--word-lists"),
     load: ("--exports", "--member", *_LOOKING_UP, "--warehouse", "--word-lists"),
+    watch: ("--landing", "--every", "--member", *_LOOKING_UP, "--warehouse", "--word-lists"),
     charts: ("--warehouse", "--word-lists", "--listener", "--output"),
     sql: ("statement", "--bind", "--warehouse", "--save", "--show"),
     copy: ("--warehouse", "--url", "--property"),
@@ -173,6 +191,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, on the active Spark session if there is one."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)

@@ -68,8 +68,12 @@ class Caller:
             after_wait = self._clock.monotonic() + self._policy.wait_after(attempt)
             self._next_call = max(self._next_call, after_wait)
 
-    def _paced_call(self, request: dict) -> dict:
+    def wait_for_turn(self) -> None:
+        """Sleep until the next call is allowed."""
         self._clock.sleep(max(0.0, self._next_call - self._clock.monotonic()))
+
+    def _paced_call(self, request: dict) -> dict:
+        self.wait_for_turn()
         self._next_call = self._clock.monotonic() + self._interval
         try:
             return self._call(request)
@@ -98,6 +102,8 @@ def _log_replies(
             for reply in caller.attempts(request)
         ]
         yield pa.RecordBatch.from_pylist(log, schema)
+    # The next instalment's worker calls at once, so this one sits out its last pause.
+    caller.wait_for_turn()
 
 
 ship_with_tasks(__name__)

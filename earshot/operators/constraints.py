@@ -35,6 +35,7 @@ def unique(table: str, column: str) -> list[Rule]:
 
 
 def primary_key(table: str, column: str) -> list[Rule]:
+    """The column is neither null nor repeated."""
     return not_null(table, column) + unique(table, column)
 
 

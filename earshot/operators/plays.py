@@ -92,10 +92,12 @@ def is_skip() -> Column:
 
 
 def calendar_year() -> Column:
+    """A play's year in UTC, as a key for :func:`tally`."""
     return F.year("played_at").alias("calendar_year")
 
 
 def play_date() -> Column:
+    """A play's date in UTC, as a key for :func:`tally`."""
     return F.to_date("played_at").alias("play_date")
 
 

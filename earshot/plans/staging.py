@@ -48,6 +48,7 @@ class StagingReport:
 
 
 def clear_tables(draft: Draft, tables: Mapping[str, schemas.Schema]) -> None:
+    """Make each of the tables empty, with its declared columns."""
     for name, schema in tables.items():
         draft.clear(name, schema)
 

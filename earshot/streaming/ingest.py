@@ -5,6 +5,7 @@ so a repeat is recognised however late it comes. Each job needs a store of its o
 that of :func:`~earshot.streaming.sink.start_stream`.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -78,10 +79,11 @@ def keep_warehouse_loaded(
     enricher: Enricher,
     warehouse: TableStore,
     vocabulary: Vocabulary = Vocabulary(),
+    members: Mapping[str, str] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Extend the whole star schema by each batch of arriving export files, as one checked load."""
-    load = partial(append_exports, enricher=enricher, vocabulary=vocabulary)
+    load = partial(append_exports, enricher=enricher, vocabulary=vocabulary, members=members)
     return start_stream(files, warehouse, load, every)
 
 

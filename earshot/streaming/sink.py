@@ -12,8 +12,6 @@ from earshot.schemas import Schema
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import SAVE, Draft, Snapshot, TableStore
 
-_LAST_BATCH = "last_batch"
-
 
 def start_stream(
     stream: DataFrame,
@@ -32,13 +30,17 @@ def start_stream(
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         target = TableStore(batch.sparkSession, store.root.path)
-        if batch_no <= target.snapshot().notes.get(_LAST_BATCH, -1):
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        notes = target.snapshot().notes
+        if notes.get("stream_id", stream_id) != stream_id:
+            raise ValueError(f"{store.root.path} was filled by a stream whose progress is lost.")
+        if batch_no <= notes.get("last_batch", -1):
             # Stateful operators must still see the replayed batch, to save their own state.
             batch.write.format("noop").mode("append").save()
             return
         with target.change() as draft:
             apply(batch, draft)
-            draft.notes[_LAST_BATCH] = batch_no
+            draft.notes.update(stream_id=stream_id, last_batch=batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)

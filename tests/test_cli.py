@@ -5,6 +5,8 @@ import json
 import pytest
 
 from earshot.cli import main
+from earshot.plans.report import read_chart
+from earshot.sources.store import TableStore
 from tests.helpers import record, rows, values
 
 
@@ -37,6 +39,17 @@ def test_from_export_files_to_sql(spark, tmp_path, capsys):
     assert rows(answer) == [("Song", "indie rock", 2), ("Unknown", "unknown", 1)]
 
 
+def test_from_a_watched_folder_to_charts(spark, tmp_path):
+    landing, warehouse, charts = (tmp_path / name for name in ("landing", "warehouse", "charts"))
+    landing.mkdir()
+    (landing / "1_1_plays.json").write_text(json.dumps([record(None, uri="t1", ms_played=90_000)]))
+    paths = f"--landing {landing} --caches {tmp_path}/caches --warehouse {warehouse}"
+    main(f"watch {paths} --member track_uri=uri".split())
+    main(f"charts --warehouse {warehouse} --output {charts}".split())
+    monthly = read_chart(TableStore(spark, charts), "monthly")
+    assert rows(monthly) == [("2024-01", "minutes_listened", 1.5), ("2024-01", "play_count", 1)]
+
+
 def test_a_ready_made_query_by_name(spark, odd_dir, tmp_path):
     main(["query", "cache_stats", "--data", odd_dir, "--save", str(tmp_path / "stats")])
     stats = spark.read.parquet(str(tmp_path / "stats"))

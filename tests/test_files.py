@@ -35,6 +35,14 @@ def test_landing_files_keep_their_ids_and_bad_ones_are_set_aside(spark, tmp_path
     assert "7_2_my plays+ (100%).json" in values(exports.unreadable, "file_name")
 
 
+def test_a_file_that_landed_several_times_counts_once(spark, tmp_path):
+    text = json.dumps([record("a"), record("a")])
+    for name, content in {"1_5_a": text[:20], "1_5_b": text, "1_5_c": text, "1_6_a": text}.items():
+        (tmp_path / name).write_text(content)
+    found = unpack_exports(read_export_files(spark, str(tmp_path)), Scratch(spark)).history
+    assert rows(found, "file_id", "file_pos") == [(5, 0), (5, 1), (6, 0), (6, 1)]
+
+
 def test_one_listeners_files_are_numbered_in_the_order_given(spark, tmp_path):
     for name in ("z", "a 1", "a 2"):
         (tmp_path / f"{name}.json").write_text(json.dumps([{"service_uri": name}]))

@@ -142,6 +142,14 @@ def test_workers_together_stay_within_the_limit_and_survive_a_bad_key(spark, tmp
     assert max(times) - min(times) >= (44 - 4) / 40
 
 
+def test_the_pace_holds_from_one_instalment_to_the_next(spark):
+    policy = replace(CATALOG_POLICY, calls_per_second=0.5, workers=1)
+    service = LiveService(CATALOG, lambda _: {"http_status": 200, "body": str(time.time())}, policy)
+    request = spark.range(1).selectExpr("'t1' AS lookup_key")
+    first, second = (float(service.ask(request).first().body) for _ in range(2))
+    assert second - first >= 2
+
+
 def test_a_settings_file_takes_values_from_the_environment(tmp_path, monkeypatch):
     settings = tmp_path / "services.json"
     catalog = {"url": "${CATALOG_ROOT}/{lookup_key}.json", "policy": {"keys_per_save": 7}}

@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -18,6 +19,7 @@ from earshot.queries.enrichment import cached_enricher
 from earshot.queries.stated import stated_sql
 from earshot.sources.exports import watch_export_files
 from earshot.sources.scratch import materialize
+from earshot.sources.store import TableStore
 from earshot.streaming import ingest, listening, sink
 from tests.helpers import arrow_table, assert_matches_sql, at, numbered, record, rows, table, values
 
@@ -151,6 +153,17 @@ def test_a_batch_that_fails_halfway_is_applied_once_after_the_restart(spark, odd
     assert store.read("records").count() == data.history.count()
 
 
+def test_a_store_without_its_progress_refuses_to_go_on(spark, odd_dir, tmp_path, store):
+    def catch_up(target: TableStore) -> None:
+        stream = Dataset(spark, odd_dir).stream("play_history")
+        ingest.keep_distinct_plays(stream, target).awaitTermination()
+
+    catch_up(store)
+    shutil.copytree(store.root.path, tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(StreamingQueryException, match="progress is lost"):
+        catch_up(TableStore(spark, tmp_path / "copy"))
+
+
 def test_a_landing_folder_is_watched_and_a_bad_file_does_not_stop_it(spark, tmp_path, store):
     landing = tmp_path / "landing"
     landing.mkdir()
