@@ -44,10 +44,11 @@ def _circles(line_ups: DataFrame) -> Circles:
     largest = last_per_key(line_ups, ["artist_id"], ["size", "circle"])
     home = largest.select("artist_id", F.col("circle").alias("home"))
     elsewhere = splittable_join(shared, home, "artist_id").where("circle != home")
-    met = splittable_join(elsewhere, members, "circle").select("artist_id", "home", "member")
-    outsiders = splittable_join(
-        met, members.withColumnRenamed("circle", "home"), ["home", "member"], "left_anti"
-    )
+    # Who is in one line-up but not in another is worked out once for all who share the two.
+    met = splittable_join(elsewhere.select("circle", "home").distinct(), members, "circle")
+    at_home = members.withColumnRenamed("circle", "home")
+    strangers = splittable_join(met, at_home, ["home", "member"], "left_anti")
+    outsiders = splittable_join(elsewhere, strangers, ["circle", "home"])
     alone = F.concat(F.lit("only "), "member").alias("circle")
     singles = outsiders.select(alone, F.lit(1).alias("size"), "artist_id").distinct()
     everyone = shared.select(F.col("artist_id").alias("member")).distinct()
@@ -59,9 +60,14 @@ def collaboration_groups(catalog: DataFrame) -> DataFrame:
     line_ups = materialize(_line_ups(catalog))
     artists = line_ups.select("artist_id").distinct()
     collaborators = (F.sum("size") - 1).alias("collaborators")
-    counts = _circles(line_ups).knows.groupBy("artist_id").agg(collaborators)
     memberships = line_ups.where("size > 1").select("artist_id", F.col("circle").alias("link"))
-    groups = connected_groups(artists, memberships, "artist_id", "group_id")
+    counts, groups = concurrently(
+        catalog.sparkSession,
+        [
+            lambda: materialize(_circles(line_ups).knows.groupBy("artist_id").agg(collaborators)),
+            lambda: connected_groups(artists, memberships, "artist_id", "group_id"),
+        ],
+    )
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return splittable_join(counts.join(groups, "artist_id"), sizes, "group_id").select(
         "artist_id", "collaborators", "group_id", "group_size"

@@ -1,17 +1,14 @@
-"""Help for keeping the word lists and the tag cache in good shape."""
+"""Help for keeping the word lists in good shape."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.planning import constant
-from earshot.functions.text import NAME_KEY_SEPARATOR, or_empty
+from earshot.functions.text import or_empty
 from earshot.operators.genres import mapped_bucket, tag_verdict
 from earshot.operators.joins import splittable_join
-from earshot.session import shuffle_partitions
 from earshot.vocabulary import Vocabulary
 
-_TITLES_PER_BLOCK = 256
-
 
 def tag_verdicts(tag_cache: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every lower-cased tag in use: how often, which keywords it contains, and its verdict."""
@@ -53,50 +50,3 @@ def suggest_buckets(valid_tags: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             F.coalesce(-winner["against"], F.lit(0)).alias("votes"),
         )
     )
-
-
-def _split_keys(keys: DataFrame) -> DataFrame:
-    parts = F.split("lookup_key", rf"\Q{NAME_KEY_SEPARATOR}\E", 2)
-    artist, title = F.trim(F.get(parts, 0)), F.trim(F.get(parts, 1))
-    paired = keys.where(F.col("lookup_key").contains(NAME_KEY_SEPARATOR))
-    return paired.select("lookup_key", artist.alias("artist"), title.alias("title"))
-
-
-def _closeness(candidate: Column) -> Column:
-    """Sorts the candidates for a ``title`` best first."""
-    longer = F.greatest(F.length("title"), F.length(candidate["title"]), F.lit(1))
-    changed = F.levenshtein("title", candidate["title"]) / longer
-    return F.struct(changed.alias("changed"), candidate["key"].alias("key"))
-
-
-def match_names(missing: DataFrame, tag_cache: DataFrame) -> DataFrame:
-    """For each missing name key, the same artist's cached key with the most similar title.
-
-    ``match_score`` is 1 minus the edit distance over the longer title's length. Titles that differ
-    only in edge spaces are settled by a join. For the rest, an artist's distinct titles are packed
-    into small blocks, and each block yields only its best match. So no pair of titles becomes a
-    row, and a prolific artist's work is spread over all tasks.
-    """
-    titles = _split_keys(tag_cache).groupBy("artist", "title").agg(F.min("lookup_key").alias("key"))
-    blocks_needed = F.ceil(F.count("*") / _TITLES_PER_BLOCK).alias("blocks")
-    block_counts = titles.groupBy("artist").agg(blocks_needed)
-    blocks = (
-        splittable_join(titles, block_counts, "artist")
-        .groupBy("artist", F.pmod(F.xxhash64("title"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("title", "key")).alias("candidates"))
-    )
-    sought = splittable_join(_split_keys(missing), titles, ["artist", "title"], "left")
-    to_search = F.when(F.isnull("key"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    visits = (
-        splittable_join(sought, block_counts, "artist", "left")
-        .repartition(shuffle_partitions(missing.sparkSession), "lookup_key")
-        .withColumn("block", F.explode_outer(to_search))
-    )
-    same_title = F.when(F.isnotnull("key"), F.array(F.struct("title", "key")))
-    best = F.min(F.array_min(F.transform(F.coalesce("candidates", same_title), _closeness)))
-    return (
-        splittable_join(visits, blocks, ["artist", "block"], "left")
-        .groupBy("lookup_key")
-        .agg(best.alias("best"))
-        .selectExpr("lookup_key", "best.key AS matched_key", "1 - best.changed AS match_score")
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.dataset import Dataset
 from earshot.lookups.kinds import TAGS
 from earshot.operators import curation, genres
+from earshot.operators.name_matching import match_names
 
 
 def valid_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +50,4 @@ def match_uncached_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest cached spelling of each pair of names that misses the tag cache."""
     data = Dataset(spark, data_dir)
     missing = TAGS.needed(data.unique_tracks).join(data.tags, "lookup_key", "left_anti")
-    return curation.match_names(missing, data.tags)
+    return match_names(missing, data.tags)

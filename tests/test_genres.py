@@ -1,9 +1,7 @@
-import random
-
 import pytest
 
 from earshot import vocabulary
-from earshot.operators import curation, genres
+from earshot.operators import genres
 from earshot.schemas import TAG_ENTRY, ddl
 from earshot.vocabulary import Vocabulary
 from tests.helpers import rows, table, values
@@ -69,35 +67,3 @@ def test_an_unlisted_genre_is_its_own_bucket(spark):
     named = table("genre string", *[(genre,) for genre in expected])
     answer = dict(rows(named.withColumn("bucket", genres.genre_bucket("genre", DEFAULTS))))
     assert answer == expected
-
-
-def edit_distance(one: str, other: str) -> int:
-    costs = list(range(len(other) + 1))
-    for row, letter in enumerate(one, 1):
-        above, costs = costs, [row]
-        for column, match in enumerate(other):
-            costs.append(
-                min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != match))
-            )
-    return costs[-1]
-
-
-def test_names_of_a_prolific_artist_match_as_by_brute_force(spark):
-    pick = random.Random(0)
-    titles = sorted({"".join(pick.choices("ab é🎵|", k=pick.randrange(12))) for _ in range(1200)})
-    missing = pick.sample(titles, 40)
-    cached = [title for title in titles if title not in missing]
-
-    def best(title: str) -> tuple[str, float]:
-        one = title.strip()
-        changed, match = min(
-            (edit_distance(one, c.strip()) / max(len(one), len(c.strip()), 1), c) for c in cached
-        )
-        return f"ann ||{match}", 1 - changed
-
-    found = curation.match_names(
-        table("lookup_key string", *[(f"ann||{title}",) for title in missing], ("nobody||a",)),
-        table("lookup_key string", *[(f"ann ||{title}",) for title in cached], ("nobody",)),
-    )
-    expected = [(f"ann||{title}", *best(title)) for title in sorted(missing)]
-    assert rows(found) == [*expected, ("nobody||a", None, None)]
