@@ -10,7 +10,8 @@ WITH tries AS (
     ORDER BY lookup_key, ends DESC, CASE WHEN ends THEN attempt ELSE -attempt END
 )
 SELECT track_id,
-       CASE WHEN usable THEN 'found' WHEN http_status = 404 THEN 'not_found' ELSE 'error' END AS outcome,
+       CASE WHEN usable THEN 'found' WHEN http_status = 404 THEN 'not_found'
+            ELSE 'error' END AS outcome,
        coalesce(attempt, 0)::INT AS attempts,
        p.* EXCLUDE (reply_id, lookup_key, usable)
 FROM unique_tracks

@@ -1,11 +1,13 @@
 """One listener's way from export files to answers, through the command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from earshot.cli import main
 from earshot.plans.report import read_chart
+from earshot.queries.listing import all_queries
 from earshot.sources.store import TableStore
 from tests.helpers import record, rows, values
 
@@ -56,3 +58,8 @@ def test_a_ready_made_query_by_name(spark, odd_dir, tmp_path):
     assert values(stats, "service") == ["catalog", "features", "tags"]
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--data", odd_dir])
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []
