@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.arrays import offsets_of
+from earshot.llm.arrays import offsets_of, ranges
 from earshot.llm.batches import MB, annotate, letter_words, map_batches, text_of, transposed
 from earshot.llm.corpus import by_id
 from earshot.sources.scratch import Scratch
@@ -42,33 +42,47 @@ IDENTITY_TERMS = (
     ),
 )
 
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = range(3, 9)
+_DENSE_WORDS = 500
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _STEPS = 600
-_SPARSITY = 0.5
-_SHRINKAGE = 0.02
+_SHRINKAGE = 2.0
+
+
+def _forms(words: pa.Array) -> pa.Array:
+    """The words, then for each length their stems: proper prefixes with a ``*``, or else null."""
+    lengths = pc.utf8_length(words)
+    forms = [words]
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        forms.append(pc.if_else(pc.greater(lengths, length), stems, None))
+    return pa.concat_arrays(forms)
 
 
 def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple:
-    """The terms, then text number, term number and count for each term of each text.
+    """The terms, then text number, term number and count for each term of each text, by text.
 
-    Terms are words, and their beginnings followed by ``*``. With ``known``, only those count.
+    Every word and stem is a term. One that recurs densely in a text is also a second term, which
+    ends in ``+``. With ``known``, only those terms count.
     """
     words = letter_words(texts)
-    lengths = pc.utf8_length(words.vocabulary)
-    forms = [words.vocabulary]
-    for length in _STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms[0], 0, length), "*", "")
-        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
-    forms = pa.concat_arrays(forms)
-    terms = forms.unique().drop_null() if known is None else known
-    by_word = pc.index_in(forms, value_set=terms).fill_null(-1).to_numpy()
+    all_forms = _forms(words.vocabulary)
+    forms = (all_forms if known is None else pc.utf8_rtrim(known, "+")).unique().drop_null()
+    by_word = pc.index_in(all_forms, value_set=forms).fill_null(-1).to_numpy()
     by_word = by_word.reshape(len(_STEM_LENGTHS) + 1, -1).T
     used, offsets = words.expand(by_word[by_word >= 0], offsets_of((by_word >= 0).sum(axis=1)))
     owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
     cells, counts = np.unique(owners << 32 | used, return_counts=True)
-    return terms, cells >> 32, cells & 0xFFFFFFFF, counts
+    text, form = cells >> 32, cells & 0xFFFFFFFF
+
+    times = 1 + ((counts > 1) & (counts * _DENSE_WORDS > np.diff(words.offsets)[text]))
+    terms = pa.concat_arrays([forms, pc.binary_join_element_wise(forms, "+", "")])
+    term = np.repeat(form, times) + len(forms) * ranges(0, times)
+    if known is not None:
+        terms, term = known, pc.index_in(terms, value_set=known).fill_null(-1).to_numpy()[term]
+    columns = (np.repeat(text, times), term, np.repeat(counts, times))
+    return terms, *[column[term >= 0] for column in columns]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -115,8 +129,8 @@ def _features(rows: DataFrame, terms: Sequence[str], order: list[str]) -> tuple[
     listed = annotate(rows, text_of(), kernel, "terms array<int>, cells array<float>", order)
     table = listed.toArrow().sort_by([(name, "ascending") for name in order])
     columns, values = (table[name].combine_chunks() for name in ("terms", "cells"))
-    cells = [part.to_numpy() for part in (columns.value_parent_indices(), columns.flatten(), values.flatten())]
-    return _Sparse(*cells, (len(table), len(terms))), table.select(order)
+    cells = (columns.value_parent_indices(), columns.flatten(), values.flatten())
+    return _Sparse(*map(np.asarray, cells), (len(table), len(terms))), table.select(order)
 
 
 def _count_by_class(batch: pa.RecordBatch) -> list:
@@ -126,8 +140,10 @@ def _count_by_class(batch: pa.RecordBatch) -> list:
 
 
 def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> dict[str, float]:
-    """The terms most typical of toxic examples, with how much likelier they are there, as a log."""
-    counted = map_batches(examples, _count_by_class, "term string, toxic long, clean long", limit=2 * MB)
+    """The terms most typical of toxic examples, with the log of how much likelier they are."""
+    counted = map_batches(
+        examples, _count_by_class, "term string, toxic long, clean long", limit=2 * MB
+    )
     share = toxic / (toxic + clean)
     odds = (F.sum("toxic") + 2 * share) / (F.sum("clean") + 2 * (1 - share))
     rated = counted.groupBy("term").agg(
@@ -159,7 +175,7 @@ def _swap_differences(
 
     swaps = map_batches(examples, pairs, "sentence string, swapped string", limit=MB // 4)
     chosen = swaps.distinct().withColumn("pair", F.xxhash64("*")).orderBy("pair").limit(limit)
-    sides = chosen.select("pair", F.posexplode(F.array("sentence", "swapped")).alias("side", "text"))
+    sides = chosen.selectExpr("pair", "posexplode(array(sentence, swapped)) AS (side, text)")
     both, _ = _features(sides, terms, ["pair", "side"])
     signed = np.where(both.rows % 2, -both.values, both.values)
     return _Sparse(both.rows // 2, both.columns, signed, (both.shape[0] // 2, len(terms)))
@@ -170,8 +186,8 @@ def _descend(
 ) -> tuple[np.ndarray, float]:
     """Minimise the log loss and the penalties with Adam, keeping the weights non-negative.
 
-    The penalties are the mean squared change of the logit under a swap, and an elastic net that
-    is lighter on terms with more ``trust``.
+    The penalties are the mean squared change of the logit under a swap, and the squared weights,
+    lighter on terms with more ``trust``.
     """
     pairing = 2 * fairness * len(labels) / max(swaps.shape[0], 1)
     values = np.append(np.zeros(len(trust)), np.log(labels.mean() / (1 - labels.mean())))
@@ -182,7 +198,7 @@ def _descend(
         slopes = (
             examples.transposed_times(errors)
             + pairing * swaps.transposed_times(swaps.times(weights))
-            + (_SPARSITY + _SHRINKAGE * weights) / trust**2
+            + _SHRINKAGE * weights / trust**4
         )
         gradient = np.append(slopes, errors.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
@@ -245,4 +261,6 @@ def score_toxicity(
     Null and empty texts get the lowest score that the model gives. Repeated rows stay repeated,
     and an empty table gives no rows.
     """
-    return annotate(docs, text_of(), lambda texts: [model.scores(texts)], "score double", keep, limit=8 * MB)
+    return annotate(
+        docs, text_of(), lambda texts: [model.scores(texts)], "score double", keep, limit=8 * MB
+    )
