@@ -20,13 +20,14 @@ from earshot.llm.substrings import remove_repeated_passages
 from earshot.llm.vocabularies import vocabulary_path
 from earshot.sources.scratch import Scratch, materialize
 
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_SCORE = 0.25
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The ids are stored first, so that Spark knows their size when it chooses how to join."""
     ids = materialize(unwanted.select("doc_id").distinct())
-    return one_row_per_id(docs).join(ids, "doc_id", "left_anti").select(docs["*"])
+    docs = one_row_per_id(docs)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +59,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         cut = materialize(cleaned.selectExpr("doc_id", "text", "n_removed = n_words AS emptied"))
     docs = one_row_per_id(docs)
     updated = {"text": cut["text"], "n_chars": F.length(cut["text"])}
+    columns = [
+        F.coalesce(updated[name], docs[name]).alias(name) if name in updated else docs[f"`{name}`"]
+        for name in docs.columns
+    ]
     joined = docs.join(cut, docs["doc_id"] == cut["doc_id"], "left")
-    return joined.where(~cut["emptied"].eqNullSafe(True)).select(
-        [
-            F.coalesce(updated[name], docs[name]).alias(name) if name in updated else docs[f"`{name}`"]
-            for name in docs.columns
-        ]
-    )
+    return joined.where(~cut["emptied"].eqNullSafe(True)).select(columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Null and empty texts have no ids.
     """
-    texts = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    texts = docs.selectExpr("doc_id", "text", "sha2(coalesce(text, ''), 256) AS digest")
     encoded = bpe.encode(
         texts, vocabulary_path(BYTE_BPE_RANKS), round_trip=True, keep=["doc_id", "digest"]
     )
