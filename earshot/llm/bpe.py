@@ -87,7 +87,8 @@ class Codec:
         self._sizes[self._ids] = pc.binary_length(self._tokens)
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         spellings = [token.decode("latin-1") for token in ranks]
-        self._db.from_arrow(pa.table({"token": self._ids, "spelling": spellings})).create("vocabulary")
+        vocabulary = pa.table({"token": self._ids, "spelling": spellings})
+        self._db.from_arrow(vocabulary).create("vocabulary")
         self._db.execute(_MERGE_TABLE)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -106,7 +107,8 @@ class Codec:
             some = ids[first : first + _ROWS_PER_QUERY]
             places = np.arange(first, first + len(some), dtype=np.int32)
             text_no = np.searchsorted(offsets, places, "right").astype(np.int32) - 1
-            self._db.register("tokens", pa.table([text_no, places, some], ["text_no", "place", "token"]))
+            tokens = pa.table({"text_no": text_no, "place": places, "token": some})
+            self._db.register("tokens", tokens)
             for number, spelling, count in self._db.execute(_SPELL).fetchall():
                 spelled[number] += spelling.encode("latin-1")
                 missing[number] -= count
@@ -142,7 +144,8 @@ class Codec:
             }
             self._db.register("letters", pa.table(letters))
             final = self._db.execute(_CONTRACT).fetchnumpy()
-            parts.append(pa.ListArray.from_arrays(offsets_of(np.bincount(final["word"])), final["token"]))
+            offsets = offsets_of(np.bincount(final["word"]))
+            parts.append(pa.ListArray.from_arrays(offsets, final["token"]))
         return pa.concat_arrays(parts)
 
     def _contract_long(self, words: list[bytes]) -> pa.ListArray:

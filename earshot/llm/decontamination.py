@@ -49,7 +49,8 @@ def _item_windows(batch: pa.RecordBatch, window: int, min_literals: int) -> Iter
     widths = np.minimum(lengths, window)
     for width in np.unique(widths[widths >= min_literals]).tolist():
         counts = np.where(widths == width, lengths - width + 1, 0)
-        starts, items = ranges(tokens.offsets[:-1], counts), np.repeat(np.arange(len(batch)), counts)
+        starts = ranges(tokens.offsets[:-1], counts)
+        items = np.repeat(np.arange(len(batch)), counts)
         for last_kind, keys in tokens.readings(width):
             telling = width - tokens.slot_counts(starts, width, last_kind) >= min_literals
             at, item = starts[telling], items[telling]
@@ -129,13 +130,14 @@ def _alignments(matches: DataFrame) -> DataFrame:
         F.expr("array_distinct(flatten(collect_set(arrays_zip(item_slots, slots)))) AS fillings"),
     )
     values = [F.size(F.array_distinct(f"fillings.{side}")) for side in ("item_slots", "slots")]
+    consistency = F.coalesce(F.try_divide(F.least(*values), F.size("fillings")), F.lit(1.0))
     return merged.select(
         "doc_id",
         "item_id",
         "start",
         "end",
         F.expr("exists(fillings, slot -> slot.item_slots != slot.slots) AS reparameterised"),
-        F.coalesce(F.try_divide(F.least(*values), F.size("fillings")), F.lit(1.0)).alias("consistency"),
+        consistency.alias("consistency"),
     )
 
 

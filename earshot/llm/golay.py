@@ -83,6 +83,7 @@ def fuzzy_keys(fingerprints: np.ndarray, distance: int) -> tuple[np.ndarray, np.
         (left, left_counts), (right, right_counts) = (halves[half] for half in table)
         partners = np.repeat(right_counts, left_counts)
         partner = ranges(np.repeat(offsets_of(right_counts)[:-1], left_counts), partners)
-        keys.append((number << _WORD_BITS | np.repeat(left, partners)) << _WORD_BITS | right[partner])
+        upper = number << _WORD_BITS | np.repeat(left, partners)
+        keys.append(upper << _WORD_BITS | right[partner])
         owners.append(np.repeat(fingerprints, left_counts * right_counts))
     return np.concatenate(keys), np.concatenate(owners)

@@ -7,7 +7,6 @@ import numpy as np
 LEVELS = 32
 
 _SHRINKAGE = 1.0
-_FEATURES_PER_TREE = 0.5
 
 
 @dataclass(frozen=True)
@@ -52,13 +51,16 @@ class BoostedTrees:
     def fit(
         cls, features: np.ndarray, labels: np.ndarray, rounds: int, depth: int, rate: float = 0.3
     ) -> "BoostedTrees":
-        """Newton boosting on the log loss. ``features`` has one column per example."""
+        """Newton boosting on the log loss. ``features`` has one column per example.
+
+        Each tree sees a random half of the features, so that the model leans on no single one.
+        """
         random = np.random.default_rng(0)
         logits, trees = np.zeros(len(labels)), []
         for _ in range(rounds):
             chances = 1 / (1 + np.exp(-logits))
             slopes, curvatures = chances - labels, chances * (1 - chances)
-            usable = random.permutation(len(features))[: int(len(features) * _FEATURES_PER_TREE) + 1]
+            usable = random.permutation(len(features))[::2]
             nodes, splits = np.zeros(len(labels), np.intp), []
             for level in range(depth):
                 splits.append(_best_splits(features, usable, nodes, 1 << level, slopes, curvatures))

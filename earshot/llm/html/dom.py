@@ -24,7 +24,9 @@ TAG_KINDS = {
 }
 # Words in class, id and role attributes, by what they hint at.
 ATTRIBUTE_CUES = {
-    "content_cue": ("article", "body", "content", "entry", "main", "post", "prose", "story", "text"),
+    "content_cue": (
+        "article", "body", "content", "entry", "main", "post", "prose", "story", "text"
+    ),
     "header_cue": ("head", "header", "logo", "masthead", "top", "topbar"),
     "side_cue": ("aside", "rail", "secondary", "side", "sidebar", "complementary", "widget"),
     "menu_cue": (
@@ -39,14 +41,18 @@ ATTRIBUTE_CUES = {
         "ad", "ads", "advert", "advertisement", "advertising", "banner", "promo", "recommended",
         "related", "share", "sharing", "social", "sponsor", "sponsored", "teaser",
     ),
-    "comment_cue": ("comment", "comments", "discussion", "replies", "reply", "respond", "responses"),
+    "comment_cue": (
+        "comment", "comments", "discussion", "replies", "reply", "respond", "responses"
+    ),
 }
 MARKS = {name: 1 << bit for bit, name in enumerate([*TAG_KINDS, *ATTRIBUTE_CUES])}
 
 _TAG_MARKS = {tag: MARKS[kind] for kind, tags in TAG_KINDS.items() for tag in tags}
 _CUE_MARKS = {word: MARKS[cue] for cue, words in ATTRIBUTE_CUES.items() for word in words}
 _BLOCKS = {*_TAG_MARKS, "address", "center", "details", "div", "section", "summary"}
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
+_VOID = {
+    "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"
+}
 _UNREAD = {
     "audio", "button", "canvas", "iframe", "noscript", "object", "script", "select", "style", "svg",
     "template", "textarea", "title", "video",

@@ -13,19 +13,16 @@ from earshot.llm.html.dom import MARKS, Forest
 from earshot.llm.html.features import node_features
 from earshot.llm.html.layouts import random_page
 
-_FURNITURE = sum(
-    MARKS[name]
-    for name in ("margin", "form", "side_cue", "menu_cue", "notice_cue", "advert_cue", "comment_cue")
-)
+_FURNITURE_CUES = ("side_cue", "menu_cue", "notice_cue", "advert_cue", "comment_cue")
+_FURNITURE = sum(MARKS[name] for name in ("margin", "form", *_FURNITURE_CUES))
+_ARTICLE = MARKS["article"]
 
 
 def _landmark_texts(pages: pa.Array) -> list:
     forest = Forest(pages.to_pylist())
-    is_article = (forest.marks & MARKS["article"] > 0) & (
-        (forest.marks | forest.inherited) & _FURNITURE == 0
-    )
-    articles = forest.subtree_sums(is_article)[forest.roots]
-    texts = forest.page_texts(forest.inherited & (MARKS["article"] | _FURNITURE) == MARKS["article"])
+    plain = (forest.marks | forest.inherited) & _FURNITURE == 0
+    articles = forest.subtree_sums(plain & (forest.marks & _ARTICLE > 0))[forest.roots]
+    texts = forest.page_texts(plain & (forest.inherited & _ARTICLE > 0))
     return [[text if count == 1 else None for text, count in zip(texts, articles)]]
 
 

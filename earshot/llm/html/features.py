@@ -77,7 +77,7 @@ def _siblings(forest: Forest, chars: np.ndarray, links: np.ndarray) -> list[np.n
 
 
 def _tokens(forest: Forest, chars: np.ndarray) -> list[np.ndarray]:
-    """For each tag kind and attribute cue: whether the node has it, and its text's share under it."""
+    """Per tag kind and attribute cue: whether the node has it, and its text's share under it."""
     root = forest.roots[forest.page]
     columns = []
     for name, bit in MARKS.items():

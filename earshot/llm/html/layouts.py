@@ -133,7 +133,8 @@ class _Layout:
         paragraph = "p" if self.chance(0.9) else "div"
 
         def section(most: int) -> str:
-            return self.line(paragraph, 3, 200) + self.some(lambda: self.passage(paragraph), 0, most)
+            opening = self.line(paragraph, 3, 200)
+            return opening + self.some(lambda: self.passage(paragraph), 0, most)
 
         if self.chance(0.15):
             body = self.some(lambda: self.box(section(4), "section"), 2, 3)
@@ -158,10 +159,12 @@ class _Layout:
         if self.chance(0.3):
             name = self.random.choice(("row", "content", "has-sidebar"))
             middle = f'<div class="{name}">{middle}</div>'
-        top = self.any_of((self.masthead, 0.6), (self.menu, 0.6), (self.advert, 0.4), (self.notice, 0.3))
-        body = top + middle + self.any_of((self.footer, 0.9), (self.notice, 0.2), (self.advert, 0.2))
+        top = self.any_of(
+            (self.masthead, 0.6), (self.menu, 0.6), (self.advert, 0.4), (self.notice, 0.3)
+        )
+        bottom = self.any_of((self.footer, 0.9), (self.notice, 0.2), (self.advert, 0.2))
         wrapper = self.random.choices(("body", "div", "form"), (70, 27, 3))[0]
-        return f"<{wrapper}>{body}</{wrapper}>"
+        return f"<{wrapper}>{top}{middle}{bottom}</{wrapper}>"
 
 
 def random_page(seed: int) -> tuple[str, str]:

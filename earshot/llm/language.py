@@ -73,7 +73,8 @@ class LanguageFilter:
         asked = np.zeros(len(words.vocabulary), np.int64)
         found = np.zeros((len(self.languages), len(asked)), np.int32)
         for ngrams, counts in _ngrams(words.vocabulary):
-            masks = np.bitwise_and.reduce([self.masks[at] for at in _slots(ngrams, len(self.masks))])
+            slots = _slots(ngrams, len(self.masks))
+            masks = np.bitwise_and.reduce([self.masks[slot] for slot in slots])
             asked += counts
             offsets = offsets_of(counts)
             for number, hits in enumerate(found):

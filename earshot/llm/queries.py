@@ -99,10 +99,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents' token ids as ORC, and give each one's place and checksum as read back."""
+    """Write all token ids as ORC, and give each document's place and checksum as read back."""
     store = Scratch(spark) / "token_store"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    token_store.write_tokens(docs, store, vocabulary_path(WORD_BPE_TOKENIZER), end_id=1, by_word=True)
+    tokenizer_file = vocabulary_path(WORD_BPE_TOKENIZER)
+    token_store.write_tokens(docs, store, tokenizer_file, end_id=1, by_word=True)
     return token_store.with_checksums(token_store.read_tokens(spark, store))
 
 

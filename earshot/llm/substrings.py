@@ -172,7 +172,9 @@ def _seeds(texts: DataFrame, anchors: _Anchors) -> DataFrame:
     """The hits of each document, merged by source, diagonal and tile of the source."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
     shards = shard_count(texts.sparkSession, size, _TEXT_PER_SHARD)
-    probes = map_batches(texts, lambda docs: anchors.probes(docs, shards), "shard int, probes binary")
+    probes = map_batches(
+        texts, lambda docs: anchors.probes(docs, shards), "shard int, probes binary"
+    )
     hits = probes.groupBy("shard").applyInArrow(
         _hits, "doc_id long, place int, source_id long, source_place int, contested boolean"
     )

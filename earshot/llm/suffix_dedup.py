@@ -88,7 +88,8 @@ def _pieces(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     return map_batches(
         texts.where(F.octet_length("text") >= length),
         cut,
-        "text_id long, copies long, offset int, size int, lead int, anchor long, high long, low long",
+        "text_id long, copies long, offset int, size int, lead int, "
+        "anchor long, high long, low long",
     )
 
 
@@ -170,7 +171,9 @@ class _Search:
         return (
             variants.select(shard, "text_id", "text", "lead", "copies")
             .groupBy("shard")
-            .applyInArrow(lambda own: _shard_repeats(own, length), "text_id long, start int, end int")
+            .applyInArrow(
+                lambda own: _shard_repeats(own, length), "text_id long, start int, end int"
+            )
         )
 
 
