@@ -28,6 +28,10 @@ def prose(random: Random, words: int, vocabulary: int = 5_000) -> str:
     return " ".join(f"w{random.randrange(vocabulary)}" for _ in range(words))
 
 
+LONG_WORDS = 150_000
+LONG_TEXT = prose(Random(0), LONG_WORDS)
+
+
 def patchwork(seed: int, count: int, vocabulary: int) -> dict[int, str]:
     """Texts that copy stretches of each other, with small changes, under shuffled ids."""
     random, texts = Random(seed), []

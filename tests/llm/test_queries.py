@@ -83,7 +83,9 @@ def test_repeated_bytes_equal_brute_force(spark, sample_dir, texts):
 def test_page_texts_are_the_articles(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", page, re.S)[1])
-        lines = [" ".join(html.unescape(re.sub(r"<[^>]*>", " ", block)).split()) for block in blocks]
+        lines = [
+            " ".join(html.unescape(re.sub(r"<[^>]*>", " ", block)).split()) for block in blocks
+        ]
         return "\n".join(filter(None, lines))
 
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
