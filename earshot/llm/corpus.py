@@ -1,4 +1,4 @@
-"""What the operators that compare documents with each other have in common."""
+"""Steps over whole tables that several operators have in common."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -55,6 +55,16 @@ def by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_of()))
 
 
+def hashed_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by their hash and so alike in every run.
+
+    Tasks thin the rows out before the choice is made, which keeps it small for any input.
+    """
+    ticket = F.xxhash64(*rows.columns)
+    one_in = max(1, rows.count() // (4 * size))
+    return rows.where(ticket % one_in == 0).distinct().orderBy(ticket).limit(size)
+
+
 def shard_count(spark: SparkSession, size: int | None, per_shard: int) -> int:
     """Enough shards that each holds about ``per_shard`` at most and every task gets several."""
     return max(4 * shuffle_partitions(spark), -(-(size or 0) // per_shard))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.batches import MB, annotate, map_batches, text_of
+from earshot.llm.corpus import hashed_sample
 from earshot.llm.html.boosting import BoostedTrees
 from earshot.llm.html.dom import MARKS, Forest
 from earshot.llm.html.features import node_features
 from earshot.llm.html.layouts import random_page
+from earshot.sources.scratch import materialize
 
 _FURNITURE_CUES = ("side_cue", "menu_cue", "notice_cue", "advert_cue", "comment_cue")
 _FURNITURE = sum(MARKS[name] for name in ("margin", "form", *_FURNITURE_CUES))
@@ -32,8 +34,9 @@ def label_by_landmarks(pages: DataFrame, max_pages: int = 100) -> DataFrame:
     Of ``max_pages`` pages chosen by hash, those with exactly one ``<article>`` are taken at their
     word: its text is the main text, apart from what is marked as something else.
     """
-    sample = pages.select(text_of("html")).orderBy(F.xxhash64("html")).limit(max_pages)
-    return annotate(sample, F.col("html"), _landmark_texts, "main_text string", ["html"]).dropna()
+    sample = hashed_sample(pages.select(text_of("html")), max_pages)
+    labelled = annotate(sample, F.col("html"), _landmark_texts, "main_text string", ["html"])
+    return materialize(labelled.dropna())
 
 
 def _labelled_nodes(pages: Sequence[str], main_texts: Sequence[str]) -> tuple[np.ndarray, ...]:
@@ -53,6 +56,7 @@ def _node_rows(examples: pa.RecordBatch) -> list:
 def fit_extractor(
     examples: DataFrame,
     *,
+    max_pages: int = 2_000,
     max_nodes: int = 100_000,
     random_layouts: int = 500,
     rounds: int = 50,
@@ -60,11 +64,11 @@ def fit_extractor(
 ) -> BoostedTrees:
     """Learn from pages (``html``) with their ``main_text``, one block per line.
 
-    Fitting sees at most ``max_nodes`` of their nodes, chosen by hash, and ``random_layouts``
-    generated pages (at least one), so it also gives a usable model without any example.
+    Fitting sees at most ``max_nodes`` nodes of ``max_pages`` of them, both chosen by hash. It adds
+    ``random_layouts`` generated pages, at least one, and so also works without any example.
     """
     nodes = map_batches(
-        examples.select(text_of("html"), text_of("main_text")),
+        hashed_sample(examples.select(text_of("html"), text_of("main_text")), max_pages),
         _node_rows,
         "features binary, label boolean",
         sized_by="html",

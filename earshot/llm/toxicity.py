@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.arrays import offsets_of, ranges
 from earshot.llm.batches import MB, annotate, letter_words, map_batches, text_of, transposed
-from earshot.llm.corpus import by_id
+from earshot.llm.corpus import by_id, hashed_sample
 from earshot.sources.scratch import Scratch
 
 # Identity terms that can stand in for each other: adjectives, singular nouns and plural nouns.
@@ -227,14 +227,8 @@ def fit_toxicity(
     Labels that are null or name no document are ignored, and a document with both labels is toxic.
     Without examples of both kinds, the model gives every text one score, near the toxic share.
     """
-    chosen = (
-        labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    given = labels.selectExpr("bigint(doc_id) AS doc_id", "int(boolean(toxic)) AS toxic").dropna()
+    chosen = hashed_sample(given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_examples)
     with Scratch(docs.sparkSession) as scratch:
         chosen = F.broadcast(scratch.keep(chosen))
         texts = by_id(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi"))
