@@ -5,8 +5,12 @@ but the last return the columns that they were given. Other columns than ``doc_i
 ``lang`` and ``n_chars`` are only carried along, whatever their names and values. An empty table
 stays empty. The stages that compare documents drop rows without an id, and keep one row of those
 that share an id.
+
+Run it as ``spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from earshot.llm.queries import BYTE_BPE_RANKS, read_table
 from earshot.llm.simhash import near_duplicates
 from earshot.llm.substrings import remove_repeated_passages
 from earshot.llm.vocabularies import vocabulary_path
+from earshot.session import get_session
 from earshot.sources.scratch import Scratch, materialize
 
 MIN_LANGUAGE_SCORE = 0.25
@@ -106,3 +111,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = scratch
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(get_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
