@@ -1,5 +1,7 @@
 """Strict parsing of JSON text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,9 +10,23 @@ def parse_whole_json(text: Column | str, kind: str, allow_nan: bool = False) ->
     """Parse text that is one whole JSON value of the given array, map or struct type, else null.
 
     Plain ``from_json`` ignores whatever follows the first value and reads a lone object as an
-    array of one. Parsing the text as the first element of ``[text, null]`` refuses both.
+    array of one. Here the text becomes the first of exactly two members of an object. The second
+    is named after the text's own hash, so a text that closes the object early cannot supply it.
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan)}
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", options)
-    whole = F.filter(F.array(pair), lambda both: (F.size(both) == 2) & F.get(both, 1).isNull())
-    return F.get(F.get(whole, 0), 0)
+    seal = F.sha2(text, 256)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"'), seal, F.lit('":null}'))
+    whole = F.filter(
+        F.array(F.from_json(wrapped, f"map<string, {kind}>", options)),
+        lambda members: F.map_keys(members) == F.array(F.lit("value"), seal),
+    )
+    return F.get(F.map_values(F.get(whole, 0)), 0)
+
+
+def without_prefixes(text: Column | str, names: Iterable[str]) -> Column:
+    """JSON text in which every member whose name ends in one of ``names`` goes by that name.
+
+    Only the end of a member's name is touched, which needs no parsing: the prefixed member stays
+    behind as null, and its value passes to a new member that follows it.
+    """
+    return F.regexp_replace(text, rf'({"|".join(names)})"\s*:', '$1":null,"$1":')

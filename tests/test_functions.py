@@ -96,6 +96,13 @@ def test_only_one_whole_json_value_is_parsed(spark, kind, good, bad):
     assert parsed == [True] * len(good) + [False] * len(bad)
 
 
+def test_no_text_can_close_the_wrapper_around_it(spark):
+    tails = ["", ",null] junk", "} junk", ',"x":null} junk', ',"value":[]', ',"x":[{}]']
+    texts = ['[{"ts":"a","n":"no number"}]' + tail for tail in tails]
+    parsed = parse_whole_json("x", "array<struct<ts string, n int>>")[0]["ts"]
+    assert evaluate(parsed, "string", texts) == ["a", *[None] * 5]
+
+
 def test_ties_are_rounded_away_from_zero(spark):
     minutes = rounded_quotient(F.col("x"), F.lit(60_000))
     assert evaluate(minutes, "bigint", [60_300, 60_299, -60_300, None]) == [1.01, 1.0, -1.01, None]
