@@ -17,10 +17,9 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the file that sorts last among those matching a pattern, if any does."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, pattern: str) -> bool:
+        """Whether any file or folder matches a name or pattern."""
+        return bool(self._fs.globStatus(self._at(pattern)))
 
     def all_matches(self, pattern: str) -> list[str]:
         """The full paths of everything that matches a pattern."""
@@ -70,4 +69,4 @@ class OwnFolder:
 
 def matches_any_file(spark: SparkSession, path: str) -> bool:
     """Whether a path or pattern names at least one existing file or folder."""
-    return Folder(spark, path).last_match("") is not None
+    return Folder(spark, path).has("")

@@ -8,17 +8,21 @@ visible only when one small file that lists the current folders is put in place:
 
 A job that fails or is killed before that leaves what readers see untouched. Superseded folders
 stay, because a reader may still be using them. A store has one writer at a time.
+
+A table with the column of :mod:`earshot.sources.clustering` is kept in that column's order.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.schemas import Schema, ddl
+from earshot.sources.clustering import SLOT, SMALL_PAGES, in_slot_order
 from earshot.sources.files import Folder, OwnFolder
 from earshot.sources.scratch import Scratch, measured
 
@@ -27,6 +31,10 @@ SAVE = "save"
 _MAX_SAVES = 24
 
 
+def _listing_name(version: int) -> str:
+    return f"published/{version:010d}.json"
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, with the given columns."""
     columns = [f"cast(null as {kind}) as `{name}`" for name, kind in schema.items()]
@@ -56,6 +64,15 @@ class Snapshot:
         """The folders that make up a table, oldest first."""
         return self._tables[name]["saves"] if name in self._tables else []
 
+    def _sizes(self, name: str) -> list[int]:
+        """The rows in each of a table's folders. Listings of earlier releases do not give them."""
+        listed = self._tables.get(name, {}).get("sizes")
+        return listed or [self.read_saves(name, [save]).count() for save in self.saves(name)]
+
+    def row_count(self, name: str) -> int:
+        """How many rows a table has, without reading it."""
+        return sum(self._sizes(name))
+
     def read(self, name: str, default: Schema | None = None) -> DataFrame:
         """A table's rows. If there is no such table, an empty one of the ``default`` schema."""
         return self.read_saves(name, self.saves(name), default).drop(SAVE)
@@ -100,14 +117,17 @@ class Draft(Snapshot):
         figures: dict[str, Column],
     ) -> dict:
         save = self._new_folder(name)
+        rows, options = (in_slot_order(rows), SMALL_PAGES) if SLOT in rows.columns else (rows, {})
         observed, observation = measured(rows, rows_written=F.count("*"), **figures)
-        observed.write.partitionBy(*partition_by).mode("append").parquet(self._root / save)
+        writer = observed.write.options(**options).partitionBy(*partition_by)
+        writer.mode("append").parquet(self._root / save)
         seen = observation.get
+        sizes = self._sizes(name)[: len(kept)]
         if seen["rows_written"]:
-            kept = [*kept, save]
+            kept, sizes = [*kept, save], [*sizes, seen["rows_written"]]
         else:
             self._made.pop(save).remove()
-        self._tables[name] = {"schema": dict(rows.dtypes), "saves": kept}
+        self._tables[name] = {"schema": dict(rows.dtypes), "saves": kept, "sizes": sizes}
         return seen
 
     def append(
@@ -127,14 +147,26 @@ class Draft(Snapshot):
         """Make the rows a table's whole content. Returns figures as :meth:`append` does."""
         return self._write(name, rows, [], partition_by, figures)
 
-    def is_fragmented(self, name: str) -> bool:
-        """Whether a table lies in so many folders that rewriting it would pay."""
-        return len(self.saves(name)) > _MAX_SAVES
-
-    def compact(self, name: str) -> None:
-        """Rewrite an unpartitioned table as one folder, if it is fragmented."""
-        if self.is_fragmented(name):
-            self.replace(name, self.read(name))
+    def compact(
+        self,
+        name: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Once a table lies in many folders, rewrite the newest as one.
+
+        A folder is rewritten only together with at least as many newer rows, so a large old one is
+        left alone and no row is rewritten more than a logarithmic number of times. ``merge`` gets
+        the rows with their ``save``, and may drop those that newer ones supersede.
+        """
+        saves = self.saves(name)
+        if len(saves) <= _MAX_SAVES:
+            return
+        sizes = self._sizes(name)
+        outgrown = [no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :])]
+        if outgrown:
+            merged = merge(self.read_saves(name, saves[outgrown[0] :])).drop(SAVE)
+            self._write(name, merged, saves[: outgrown[0]], partition_by, {})
 
     def clear(self, name: str, schema: Schema) -> None:
         """Make a table empty, with the given columns."""
@@ -158,7 +190,7 @@ class Draft(Snapshot):
             "notes": self.notes,
         }
         self._root.create_text(
-            f"published/{self.version:010d}.json",
+            _listing_name(self.version),
             json.dumps(listing, indent=1),
             via=f"published/{uuid.uuid4().hex}.draft",
         )
@@ -181,8 +213,16 @@ class TableStore:
         return cls(spark, Scratch(spark) / "tables")
 
     def _listing(self) -> dict:
-        newest = self.root.last_match("published/*.json")
-        return json.loads(self.root.read_text(f"published/{newest}")) if newest else {}
+        """The newest listing. Versions have no gaps, so a few probes find it among any number."""
+
+        def unpublished(version: int) -> bool:
+            return not self.root.has(_listing_name(version))
+
+        beyond = 1
+        while not unpublished(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=unpublished)
+        return json.loads(self.root.read_text(_listing_name(newest))) if newest else {}
 
     def snapshot(self) -> Snapshot:
         """The tables as last published. Later changes do not affect it."""

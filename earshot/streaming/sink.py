@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.operators.ordering import last_per_key
 from earshot.schemas import Schema
+from earshot.sources.clustering import SLOT, near_slots, slot_of
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import SAVE, Draft, Snapshot, TableStore
 
@@ -51,32 +52,44 @@ def start_stream(
 class KeyedTable:
     """A stored table with one row per key.
 
-    An upsert writes only the changed rows, and reading takes each key's newest. Now and then the
-    table is rewritten whole, so that reading stays cheap.
+    An upsert writes only the changed rows, and reading takes each key's newest. The rows are
+    clustered by the key's first column, so looking up a few keys reads little else.
     """
 
     name: str
     key: Sequence[str]
     schema: Schema
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.key, [SAVE])
+
     def read(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that match a row of ``among``, a table of key columns."""
+        """The current rows; only those that match a row of ``among``, if it is given.
+
+        That is a table of the key's first column and any further ones.
+        """
         saves = snapshot.saves(self.name)
-        rows = snapshot.read_saves(self.name, saves, {**self.schema, "removed": "boolean"})
+        stored = {**self.schema, "removed": "boolean", SLOT: "bigint"}
+        rows = snapshot.read_saves(self.name, saves, stored)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            nearby = rows.where(near_slots(among.select(slot_of(self.key[0]))))
+            rows = nearby.join(among, among.columns, "left_semi")
         if len(saves) > 1:
-            rows = last_per_key(rows, self.key, [SAVE])
+            rows = self._newest(rows)
         return rows.where("not removed").select(*self.schema)
 
     def upsert(self, draft: Draft, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and delete the ``removed`` ones. No key may come twice."""
+        """Insert or replace ``rows`` and delete the ``removed`` ones. No key may come twice.
+
+        The changes are stored before they are sorted, as sorting reads its input twice and a
+        stateful stream's batch must be computed only once.
+        """
         changes = rows.select(*self.schema, F.lit(False).alias("removed"))
         if removed is not None:
             changes = changes.union(removed.select(*self.schema, F.lit(True)))
-        draft.append(self.name, changes)
-        if draft.is_fragmented(self.name):
-            draft.replace(self.name, self.read(draft).withColumn("removed", F.lit(False)))
+        with Scratch(draft.spark) as scratch:
+            draft.append(self.name, scratch.keep(changes).select("*", slot_of(self.key[0])))
+        draft.compact(self.name, self._newest)
 
     def merge(
         self, draft: Draft, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]

@@ -1,7 +1,11 @@
 """Building small tables, and comparing results."""
 
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -111,3 +115,30 @@ def final_plan(result: DataFrame) -> str:
     """Run a query, and describe the plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def scans(spark: SparkSession, column: str) -> Iterator[list[int]]:
+    """Fills a list with the rows that each scan of a stored column gave within the block."""
+    log = spark._jsparkSession.sharedState().statusStore()
+    as_list = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return as_list(log.executionsList())
+
+    earlier = executions()
+    last = earlier[len(earlier) - 1].executionId() if len(earlier) else -1
+    found = []
+    yield found
+    for run in takewhile(lambda run: run.executionId() > last, reversed(executions())):
+        figures = {
+            pair._1(): pair._2()
+            for pair in as_list(log.executionMetrics(run.executionId()).toSeq())
+        }
+        for node in as_list(log.planGraph(run.executionId()).allNodes()):
+            if re.match(rf"FileScan parquet \[[^]]*\b{column}#", node.desc()):
+                (rows_out,) = [
+                    m for m in as_list(node.metrics()) if m.name() == "number of output rows"
+                ]
+                found.append(int(figures.get(rows_out.accumulatorId(), "0").replace(",", "")))

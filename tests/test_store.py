@@ -73,6 +73,18 @@ def test_only_a_fragmented_table_is_compacted(store, monkeypatch):
     assert (folders, values(store.read("one"), "n")) == ([1, 2, 1], [0, 1, 2])
 
 
+def test_compaction_leaves_a_large_old_folder_alone(store, monkeypatch):
+    monkeypatch.setattr("earshot.sources.store._MAX_SAVES", 2)
+    store.save("one", numbers(*range(100)))
+    (large,) = store.snapshot().saves("one")
+    with store.change() as draft:
+        for n in (100, 101):
+            draft.append("one", numbers(n))
+        draft.compact("one")
+    assert len(draft.saves("one")) == 2 and draft.saves("one")[0] == large
+    assert store.snapshot().row_count("one") == store.read("one").count() == 102
+
+
 def test_only_folders_of_the_past_count_as_superseded(store):
     first_file = store.save("one", numbers(1)).inputFiles()[0]
     with store.change() as draft:
