@@ -86,14 +86,14 @@ class Dataset:
         names = ("genre_keywords", "blocked_tags", "genre_buckets")
         return Vocabulary.from_tables(*map(self.optional_table, names))
 
+    def reply_log(self, lookup_name: str) -> DataFrame:
+        logs = {"catalog": "catalog_replies", "features": "feature_replies", "tags": "tag_replies"}
+        return self.table(logs[lookup_name])
+
     def recorded_service(self, lookup_name: str) -> Service:
         """A stand-in for a service that answers from the folder's log of its replies."""
-        service, log = {
-            "catalog": (RecordedCatalog, "catalog_replies"),
-            "features": (RecordedFeatures, "feature_replies"),
-            "tags": (RecordedTags, "tag_replies"),
-        }[lookup_name]
-        return service(self.table(log))
+        services = {"catalog": RecordedCatalog, "features": RecordedFeatures, "tags": RecordedTags}
+        return services[lookup_name](self.reply_log(lookup_name))
 
     @property
     def recorded_services(self) -> dict[str, Service]:

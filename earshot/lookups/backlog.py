@@ -44,6 +44,20 @@ def pending_keys(tracks: DataFrame, caches: Caches) -> DataFrame:
     return open_keys.select("service", "lookup_key", state.alias("cache_state"))
 
 
+def still_to_fetch(adopted: DataFrame, tracks: DataFrame, caches: Caches) -> DataFrame:
+    """Add ``to_fetch`` to the keys of adopted cache files, and the needed keys that no file had.
+
+    Those have the ``status`` ``absent``.
+    """
+    lacking = pending_keys(tracks, caches).where("cache_state = 'absent'")
+    return adopted.join(lacking, ["service", "lookup_key"], "full").select(
+        "service",
+        "lookup_key",
+        F.coalesce("status", "cache_state").alias("status"),
+        F.isnotnull("cache_state").alias("to_fetch"),
+    )
+
+
 def cache_stats(tracks: DataFrame, caches: Caches) -> DataFrame:
     """One row per service: how full its cache is and how many requests an ordinary run needs."""
     needed, is_null = F.col("needed"), F.col("is_null")

@@ -7,12 +7,19 @@ from earshot.lookups.kinds import LOOKUPS, Lookup
 from earshot.operators.enrichment import Caches
 from earshot.operators.ordering import last_per_key
 from earshot.schemas import CATALOG_ENTRY
-from earshot.sources.store import SAVE, Snapshot, TableStore
+from earshot.sources.store import Snapshot, TableStore
 
 OUTCOMES = ("found", "not_found", "error")
 
 _ENTRIES = "entries"
 _RESULTS = "results"
+_ASKED = "asked_in_vain"
+_QUARANTINED = "quarantined_entries"
+
+
+def _latest(results: DataFrame) -> DataFrame:
+    """A run asks for a key once, so the highest run has its newest result."""
+    return last_per_key(results, ["lookup_key"], ["run"])
 
 
 class LookupCache:
@@ -39,17 +46,27 @@ class LookupCache:
         if not snapshot.saves(_RESULTS):
             return settled
         answers = self._results(snapshot).where(F.col("outcome").isin(*self.lookup.cached_outcomes))
-        fresh = last_per_key(answers.selectExpr(*schema, SAVE), ["lookup_key"], [SAVE]).drop(SAVE)
+        fresh = _latest(answers.selectExpr(*schema, "run")).drop("run")
         return settled.join(answers, "lookup_key", "left_anti").unionByName(fresh)
 
     def results(self) -> DataFrame:
         """The latest result of every key looked up since the entries were last stored whole."""
-        results = self._results(self._store.snapshot())
-        return last_per_key(results, ["lookup_key"], [SAVE]).drop(SAVE)
+        return _latest(self._results(self._store.snapshot()))
+
+    def last_asked(self) -> DataFrame:
+        """Each ``lookup_key`` that was ever asked for in vain, with the last ``run`` that did."""
+        snapshot = self._store.snapshot()
+        recent = self._results(snapshot).where("outcome != 'found'").select("lookup_key", "run")
+        earlier = snapshot.read(_ASKED, dict(recent.dtypes))
+        return recent.union(earlier).groupBy("lookup_key").agg(F.max("run").alias("run"))
+
+    def quarantined(self) -> DataFrame:
+        """The ``lookup_key`` and ``entry_text`` of what the last import did not understand."""
+        return self._store.read(_QUARANTINED, {"lookup_key": "string", "entry_text": "string"})
 
     def _results(self, snapshot: Snapshot) -> DataFrame:
         schema = {**self.lookup.cache_schema, "outcome": "string", "attempts": "int", "run": "int"}
-        return snapshot.read_saves(_RESULTS, snapshot.saves(_RESULTS), schema)
+        return snapshot.read(_RESULTS, schema)
 
     def last_run(self) -> int:
         """The number of the latest run that saved anything, or 0."""
@@ -60,14 +77,19 @@ class LookupCache:
         counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}
         with self._store.change() as draft:
             seen = draft.append(_RESULTS, results.withColumn("run", F.lit(run)), **counts)
+            draft.compact(_RESULTS)
             draft.notes["run"] = run
         return {outcome: seen[outcome] for outcome in OUTCOMES}
 
-    def store_entries(self, entries: DataFrame) -> DataFrame:
+    def store_entries(self, entries: DataFrame, quarantined: DataFrame | None = None) -> DataFrame:
         """Make the given entries the whole cache, and return them as read back."""
         with self._store.change() as draft:
             draft.replace(_ENTRIES, entries)
-            draft.clear(_RESULTS, dict(self._results(draft).drop(SAVE).dtypes))
+            if quarantined is not None:
+                draft.replace(_QUARANTINED, quarantined)
+            if draft.saves(_RESULTS):
+                draft.replace(_ASKED, self.last_asked())
+                draft.clear(_RESULTS, dict(self._results(draft).dtypes))
         return draft.read(_ENTRIES)
 
     def compact(self, min_saves: int = 1) -> None:

@@ -17,7 +17,7 @@ from earshot.lookups.kinds import Lookup
 from earshot.lookups.policies import BUSY_STATUSES, NO_SUCH_NAME_ERRORS, Policy
 from earshot.schemas import ddl
 from earshot.session import ship_with_tasks
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import Scratch
 
 Call = Callable[[dict], dict]
 
@@ -36,6 +36,7 @@ class LiveService:
     def __init__(self, lookup: Lookup, call: Call, policy: Policy | None = None):
         self._call = call
         self._log_schema = lookup.reply_schema
+        self._logs: list[Scratch] = []
         self.policy = policy or lookup.policy
 
     def instalments(self, keys: int) -> int:
@@ -45,7 +46,12 @@ class LiveService:
         """The replies, stored before they are returned so that no later action calls again."""
         schema = StructType.fromDDL(ddl(self._log_schema))
         work = partial(_log_replies, self._call, self.policy, to_arrow_schema(schema))
-        return materialize(requests.repartition(self.policy.workers).mapInArrow(work, schema))
+        self._logs.append(scratch := Scratch(requests.sparkSession))
+        return scratch.keep(requests.repartition(self.policy.workers).mapInArrow(work, schema))
+
+    def release(self) -> None:
+        while self._logs:
+            self._logs.pop().remove()
 
 
 class Caller:

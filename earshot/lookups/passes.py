@@ -2,18 +2,21 @@
 
 import logging
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.lookups.cache import LookupCache
 from earshot.lookups.services import Service
+from earshot.operators.ordering import number_rows
 from earshot.sources.scratch import Scratch, measured
 
 logger = logging.getLogger(__name__)
 
-_SAVES_BEFORE_COMPACTING = 32
+_SAVES_BEFORE_COMPACTING = 8
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,23 @@ class PassReport:
         return self.needed - self.cached - self.found - self.not_found - self.error
 
 
+def _instalments(
+    pending: DataFrame, backlog: int, saves: int, cache: LookupCache, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The keys in equal parts, most overdue first.
+
+    They are stored once in that order, so that reading a part skips the pages of the others.
+    """
+    if saves == 1:
+        yield pending
+        return
+    dated = pending.join(cache.last_asked(), "lookup_key", "left")
+    queue = number_rows(dated, ["run", "lookup_key"], "turn", start=0, scratch=scratch)
+    for save in range(saves):
+        first, end = backlog * save // saves, backlog * (save + 1) // saves
+        yield queue.where(F.col("turn").between(first, end - 1)).select(*pending.columns)
+
+
 def run_pass(
     tracks: DataFrame,
     cache: LookupCache,
@@ -46,8 +66,9 @@ def run_pass(
 
     The pending keys are worked off in instalments, at least ``min_saves``, each published before
     the next begins. A stop therefore loses one instalment at most. ``max_saves`` stops early on
-    purpose, for instance to stay within a daily quota. ``retry_nulls`` also asks for keys that are
-    cached as null.
+    purpose, for instance to stay within a daily quota. Keys that were never asked for come first,
+    then those asked longest ago, so repeated limited runs reach every key before any twice.
+    ``retry_nulls`` also asks for keys that are cached as null.
     """
     lookup = cache.lookup
     if service is not None:
@@ -67,13 +88,16 @@ def run_pass(
         counts = observation.get
         backlog = counts["needed"] - counts["cached"]
         if service is not None and backlog:
-            saves = max(min_saves, service.instalments(backlog))
+            saves = min(backlog, max(min_saves, service.instalments(backlog)))
             run = cache.last_run() + 1
-            for save in range(saves)[:max_saves]:
-                instalment = pending.where(F.pmod(F.xxhash64("lookup_key"), F.lit(saves)) == save)
-                results = lookup.resolve(instalment, backlog // saves, service)
-                outcomes.update(cache.save_results(results, run))
-                logger.info("Saved %s instalment %d of %d.", lookup.name, save + 1, saves)
+            instalments = _instalments(pending, backlog, saves, cache, scratch)
+            for save, instalment in enumerate(islice(instalments, max_saves), start=1):
+                try:
+                    results = lookup.resolve(instalment, backlog // saves, service)
+                    outcomes.update(cache.save_results(results, run))
+                finally:
+                    service.release()
+                logger.info("Saved %s instalment %d of %d.", lookup.name, save, saves)
     report = PassReport(lookup.name, **counts, **outcomes)
     logger.info("%s", report)
     return report

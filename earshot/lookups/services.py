@@ -33,6 +33,9 @@ class Service(Protocol):
     def instalments(self, keys: int) -> int:
         """In how many pieces a pass should ask for this many keys, saving after each."""
 
+    def release(self) -> None:
+        """Free whatever holds the logs given out so far. A pass calls this once it has saved."""
+
 
 @dataclass(frozen=True)
 class _Recorded:
@@ -43,6 +46,9 @@ class _Recorded:
     def instalments(self, keys: int) -> int:
         return min(math.ceil(keys / _KEYS_PER_REPLAY), _MAX_REPLAYS)
 
+    def release(self) -> None:
+        """Nothing is stored, so there is nothing to free."""
+
 
 class RecordedCatalog(_Recorded):
     """Answers a track id with the logged replies for it."""

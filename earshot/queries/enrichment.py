@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from earshot.dataset import Dataset
 from earshot.lookups import backlog, payloads
 from earshot.lookups.cache import LookupCache, feature_changes, merge_catalog_replies, open_caches
-from earshot.lookups.kinds import CATALOG, FEATURES, TAGS, Lookup
+from earshot.lookups.kinds import CATALOG, FEATURES, LOOKUPS, TAGS, Lookup
 from earshot.lookups.passes import run_pass
+from earshot.lookups.rehearsal import RehearsedService
+from earshot.lookups.services import Service
 from earshot.operators.plays import first_tracks
 from earshot.plans import enrichment
 from earshot.plans.enrichment import ENRICHED_TRACKS, Enricher
@@ -20,6 +22,7 @@ from earshot.sources.scratch import Scratch, materialize
 from earshot.sources.store import TableStore, empty_table
 
 TRIAL_TRACKS = 50
+REHEARSAL_SPEED = 1000
 
 
 def cached_enricher(data: Dataset) -> Enricher:
@@ -130,18 +133,12 @@ def run_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read(ENRICHED_TRACKS)
 
 
-def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do the lookups in two runs, the first stopping after two of three saves.
-
-    The second run knows only what the first one stored. Gives each key's outcome, whether it ended
-    up cached, and the last run that asked for it.
-    """
-    data = Dataset(spark, data_dir)
+def _stopped_and_resumed(data: Dataset, services: dict[str, Service]) -> DataFrame:
     tracks = materialize(data.unique_tracks)
-    folder = Scratch(spark) / "caches"
+    folder = Scratch(data.spark) / "caches"
 
     def restarted() -> Enricher:
-        return Enricher(open_caches(spark, folder, data.caches), data.recorded_services)
+        return Enricher(open_caches(data.spark, folder, data.caches), services)
 
     replace(restarted(), min_saves=3, max_saves=2).update_caches(tracks)
     second_run = restarted()
@@ -153,12 +150,45 @@ def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
             "outcome",
             F.col("outcome").isin(*cache.lookup.cached_outcomes).alias("cached"),
             F.col("run").alias("last_run"),
+            "attempts",
         )
         for cache in second_run.caches
     ]
     return reduce(DataFrame.union, outcomes)
 
 
+def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the lookups in two runs, the first stopping after two of three saves.
+
+    The second run knows only what the first one stored. Gives each key's outcome, whether it ended
+    up cached, and the last run that asked for it.
+    """
+    data = Dataset(spark, data_dir)
+    return _stopped_and_resumed(data, data.recorded_services).drop("attempts")
+
+
+def live_service_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the live lookups on the folder's reply logs, with a stop and a restart.
+
+    All cores call within one shared rate limit and retry with growing waits, on a clock that runs
+    a thousand times faster than the services' policies. Gives the columns of
+    :func:`resume_enrichment` and the ``attempts`` that each key took.
+    """
+    data = Dataset(spark, data_dir)
+
+    def rehearsed(lookup: Lookup) -> Service:
+        hurried = replace(
+            lookup.policy,
+            workers=spark.sparkContext.defaultParallelism,
+            calls_per_second=lookup.policy.calls_per_second * REHEARSAL_SPEED,
+            first_wait=lookup.policy.first_wait / REHEARSAL_SPEED / lookup.policy.batch_size,
+            keys_per_save=lookup.policy.keys_per_save * REHEARSAL_SPEED,
+        )
+        return RehearsedService(lookup, data.reply_log(lookup.name), hurried)
+
+    return _stopped_and_resumed(data, {lookup.name: rehearsed(lookup) for lookup in LOOKUPS})
+
+
 def enriched_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched tracks as they come back from CSV with pipe-joined lists."""
     path = Scratch(spark) / "csv"

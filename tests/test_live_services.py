@@ -3,6 +3,8 @@
 import json
 import time
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -150,6 +152,17 @@ def test_the_pace_holds_from_one_instalment_to_the_next(spark):
     assert second - first >= 2
 
 
+def test_released_reply_logs_are_removed(spark):
+    service = LiveService(
+        CATALOG, lambda _: {"http_status": 404}, replace(CATALOG_POLICY, workers=1)
+    )
+    log = service.ask(spark.range(1).selectExpr("'t1' AS lookup_key"))
+    stored = Path(urlsplit(log.inputFiles()[0]).path)
+    assert stored.exists()
+    service.release()
+    assert not stored.exists()
+
+
 def test_a_settings_file_takes_values_from_the_environment(tmp_path, monkeypatch):
     settings = tmp_path / "services.json"
     catalog = {"url": "${CATALOG_ROOT}/{lookup_key}.json", "policy": {"keys_per_save": 7}}

@@ -1,6 +1,7 @@
 """The replies in these tests are made up, including the deliberately damaged ones."""
 
 import json
+import math
 from dataclasses import dataclass, field
 
 import pytest
@@ -17,6 +18,7 @@ from earshot.plans.enrichment import ENRICHED_TRACKS, Enricher, run_enrichment
 from earshot.queries import enrichment
 from earshot.queries.stated import stated_sql
 from earshot.sources.enriched_files import read_enriched_csv, read_enriched_json
+from earshot.sources.store import TableStore
 from tests.helpers import (
     assert_same_rows,
     history,
@@ -57,6 +59,9 @@ class Watched:
         self.asked.append(rows(requests))
         return self.service.ask(requests)
 
+    def release(self) -> None:
+        self.service.release()
+
     @property
     def keys(self) -> set:
         return {key for instalment in self.asked for (key,) in instalment}
@@ -92,6 +97,14 @@ def test_feature_items_are_known_by_their_link_and_the_last_one_wins(spark):
     ]
 
 
+def test_replies_with_text_after_their_json_are_unusable(spark):
+    reply = {"reply_id": 1, "http_status": 200, "lookup_key": "a", "requested_ids": ["b"]}
+    of_track = table(schemas.CATALOG_REPLIES, reply | {"body": '{"id":"a","name":"n"},null] junk'})
+    assert values(payloads.flatten_track_payloads(of_track), "usable") == [False]
+    of_batch = table(schemas.FEATURE_REPLIES, reply | {"body": '[{"href":"a/b"}],null] junk'})
+    assert rows(payloads.flatten_feature_payloads(of_batch)) == []
+
+
 def test_catalog_outcomes_and_what_a_second_run_asks_again(spark, tmp_path):
     statuses = {
         "late": [429, 500, 502, 503, 200],
@@ -136,8 +149,35 @@ def test_a_broken_pass_resumes_without_asking_twice(spark, tmp_path):
     assert answer == expected
 
 
-def test_a_stopped_and_resumed_run_ends_like_an_unbroken_one(spark, odd_dir):
-    resumed = rows(enrichment.resume_enrichment(spark, odd_dir))
+def test_runs_under_a_quota_ask_every_key_once_before_any_twice(spark, tmp_path):
+    ids = [f"t{n}" for n in range(1000)]
+    replies = [catalog_reply(n, key, 200 if n % 5 else 404) for n, key in enumerate(ids)]
+    service = Watched(RecordedCatalog(table(schemas.CATALOG_REPLIES, *replies)))
+    service.instalments = lambda keys: math.ceil(keys / 300)
+    cache, tracks = LookupCache(spark, tmp_path, CATALOG), tracks_of(*ids)
+    for run in range(5):
+        run_pass(tracks, cache, service, max_saves=1)
+        if run == 1:
+            cache.compact()
+    asked = [{key for (key,) in instalment} for instalment in service.asked]
+    for run in range(1, 5):
+        asked_again = asked[run] & set().union(*asked[:run])
+        assert not asked_again or set().union(*asked[: run + 1]) == set(ids)
+    assert service.keys == set(ids) and cache.entries().count() == 800
+
+
+def test_a_long_pass_keeps_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("earshot.sources.store._MAX_SAVES", 2)
+    log = table(schemas.CATALOG_REPLIES, *[catalog_reply(n, key) for n, key in enumerate("abcd")])
+    cache = LookupCache(spark, tmp_path, CATALOG)
+    run_pass(tracks_of(*"abcd"), cache, Watched(RecordedCatalog(log), pieces=4))
+    assert len(TableStore(spark, tmp_path).snapshot().saves("results")) == 2
+    assert values(cache.entries(), "lookup_key") == [*"abcd"]
+
+
+@pytest.mark.parametrize("query", [enrichment.resume_enrichment, enrichment.live_service_lookup])
+def test_a_stopped_and_resumed_run_ends_like_an_unbroken_one(spark, odd_dir, query):
+    resumed = rows(query(spark, odd_dir).drop("attempts"))
     unbroken = [
         (
             service,
