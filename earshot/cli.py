@@ -11,9 +11,9 @@ from earshot.lookups.cache import open_caches
 from earshot.lookups.settings import read_services
 from earshot.operators.enrichment import Caches
 from earshot.plans import enrichment, loads, report, staging, warehouse
+from earshot.plans.backfill import backfill_warehouse
 from earshot.queries.listing import all_queries
 from earshot.session import get_session
-from earshot.sources.cache_files import read_cache_files
 from earshot.sources.database import Database
 from earshot.sources.exports import read_export_files, unpack_exports, watch_export_files
 from earshot.sources.scratch import Scratch
@@ -33,7 +33,7 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder in which export files arrive"},
     "--every": {"help": "how often to look, such as '1 minute'; without it, catch up and stop"},
     "--listener": {"type": int, "help": "work on this one listener's files or plays"},
-    "--member": {**_PAIRS, "metavar": "COLUMN=MEMBER", "help": "a column's name in the JSON files"},
+    "--member": {**_PAIRS, "metavar": "COLUMN=MEMBER", "help": "a further JSON name of a column"},
     "--caches": {"required": True, "help": "folder of the three lookup caches"},
     "--services": {"help": "JSON file that describes the live services"},
     "--replay": {"help": "folder of recorded replies that stand in for the services"},
@@ -87,8 +87,9 @@ def _from_exports(job: Callable, spark: SparkSession, args: Namespace) -> None:
 
 def import_caches(spark: SparkSession, args: Namespace) -> None:
     """Replace the lookup caches with the entries of JSON cache files."""
-    imported = read_cache_files(spark, *args.cache_files, dict(args.member))
-    enrichment.import_caches(imported, open_caches(spark, args.caches))
+    caches = open_caches(spark, args.caches)
+    adopted = enrichment.adopt_caches(spark, args.cache_files, caches, dict(args.member))
+    adopted.groupBy("service", "status").count().orderBy("service", "status").show()
 
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
@@ -128,6 +129,13 @@ def load(spark: SparkSession, args: Namespace) -> None:
     _from_exports(loads.load_new_exports, spark, args)
 
 
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Correct the warehouse with what the lookups have found since its plays were loaded."""
+    target = TableStore(spark, args.warehouse)
+    corrected = backfill_warehouse(target, _enricher(spark, args), _vocabulary(spark, args))
+    print(corrected.count(), "plays were corrected.")
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load the files of a landing folder as they arrive."""
     ingest.keep_warehouse_loaded(
@@ -170,6 +178,7 @@ _COMMANDS = {
     transform: ("--warehouse", "--word-lists"),
     rebuild: (*_READING, *_LOOKING_UP, "--warehouse", "--word-lists"),
     load: ("--exports", "--member", *_LOOKING_UP, "--warehouse", "--word-lists"),
+    backfill: (*_LOOKING_UP, "--warehouse", "--word-lists"),
     watch: ("--landing", "--every", "--member", *_LOOKING_UP, "--warehouse", "--word-lists"),
     charts: ("--warehouse", "--word-lists", "--listener", "--output"),
     sql: ("statement", "--bind", "--warehouse", "--save", "--show"),

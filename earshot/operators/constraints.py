@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from earshot.functions.planning import constant
 
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+
 
 class ConstraintError(ValueError):
     """Tables break their rules and must not be published."""
@@ -74,30 +76,46 @@ STAR_RULES = (
 )
 
 
-def _sighting(rule_no: int, rule: Rule, in_parent: bool) -> str:
-    """A rule's number if it has to look at this row, the value, and which side it comes from."""
+def _sighting(rule_no: int, rule: Rule, in_parent: bool, kind: str) -> str:
+    """A rule's number if it has to look at this row, the value, and which side it comes from.
+
+    The value is either a number or a text, so that integer keys are never spelled out.
+    """
     column = f"`{rule.column_name}`"
     if rule.rule_name == "not_null":
-        return f"if({column} IS NULL, {rule_no}, null), string(null), false"
-    return f"if({column} IS NULL, null, {rule_no}), string({column}), {in_parent}"
-
-
-def _sightings(name: str, table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The values of one table that some rule has to look at."""
-    seen = [_sighting(no, rule, False) for no, rule in enumerate(rules) if rule.table_name == name]
-    seen += [_sighting(no, rule, True) for no, rule in enumerate(rules) if rule.parent == name]
-    stacked = f"stack({len(seen)}, {', '.join(seen)}) AS (rule_no, value, in_parent)"
+        return f"if({column} IS NULL, {rule_no}, null), bigint(null), string(null), false"
+    number, text = (column, "null") if kind in _INTEGERS else ("null", column)
+    return f"if({column} IS NULL, null, {rule_no}), bigint({number}), string({text}), {in_parent}"
+
+
+def _sightings(table: DataFrame, rules: Sequence[Rule], name: str, in_parent: bool) -> DataFrame:
+    """The values of one table that the rules on it, or those that point to it, have to look at."""
+    kinds = dict(table.dtypes)
+    seen = [
+        _sighting(no, rule, in_parent, kinds[rule.column_name])
+        for no, rule in enumerate(rules)
+        if (rule.parent if in_parent else rule.table_name) == name
+    ]
+    stacked = f"stack({len(seen)}, {', '.join(seen)}) AS (rule_no, number, text, in_parent)"
     return table.selectExpr(stacked).where("rule_no IS NOT NULL")
 
 
-def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def count_violations(
+    tables: Mapping[str, DataFrame],
+    rules: Sequence[Rule],
+    parents: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """One row per rule with its number of ``violations``, zeros included.
 
-    However many rules there are, each table is scanned once and all values meet in one grouping.
-    Tasks count before they shuffle, so a value that fills a third of a table costs nothing extra.
+    Foreign keys are looked up in ``parents``, by default the tables themselves. However many rules
+    there are, all values meet in one grouping. Tasks count before they shuffle, so a value that
+    fills a third of a table costs nothing extra.
     """
-    names = dict.fromkeys(name for rule in rules for name in (rule.table_name, rule.parent) if name)
-    sightings = reduce(DataFrame.union, [_sightings(name, tables[name], rules) for name in names])
+    checked = dict.fromkeys(rule.table_name for rule in rules)
+    referenced = dict.fromkeys(rule.parent for rule in rules if rule.parent)
+    parts = [_sightings(tables[name], rules, name, False) for name in checked]
+    parts += [_sightings((parents or tables)[name], rules, name, True) for name in referenced]
+    sightings = reduce(DataFrame.union, parts)
     labels = constant(
         [vars(rule) for rule in rules],
         "array<struct<table_name string, column_name string, rule_name string>>",
@@ -109,7 +127,7 @@ def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) ->
         .when(F.bool_or("in_parent"), 0)
         .otherwise(rows)
     )
-    per_value = sightings.groupBy("rule_no", "value").agg(violations.alias("violations"))
+    per_value = sightings.groupBy("rule_no", "number", "text").agg(violations.alias("violations"))
     zeros = sightings.sparkSession.range(0, len(rules), 1, 1).selectExpr("int(id)", "0L")
     return (
         per_value.select("rule_no", "violations")
@@ -120,9 +138,13 @@ def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) ->
     )
 
 
-def enforce(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> None:
+def enforce(
+    tables: Mapping[str, DataFrame],
+    rules: Sequence[Rule],
+    parents: Mapping[str, DataFrame] | None = None,
+) -> None:
     """Raise :class:`ConstraintError` naming every rule that the tables break."""
-    broken = count_violations(tables, rules).where("violations > 0").collect()
+    broken = count_violations(tables, rules, parents).where("violations > 0").collect()
     if broken:
         lines = ("{}.{} breaks {} {} times".format(*row) for row in sorted(broken))
         raise ConstraintError("; ".join(lines))

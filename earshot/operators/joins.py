@@ -6,14 +6,14 @@ broadcasts a side when its measured size allows it, and otherwise shuffles as se
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
-_SAMPLED_SHARE = 0.01
-_MIN_SAMPLED_ROWS = 20
+SAMPLED_SHARE = 0.01
+_MIN_HOT_ROWS = 20
 _SLOT = "_slot"
 
 
@@ -37,16 +37,16 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     The answer comes from a sample. It only steers how work is spread, never what is computed.
     """
-    counts = (
-        rows.select(key)
-        .sample(_SAMPLED_SHARE, seed=0)
-        .rollup(key)
-        .count()
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    total = counts[0]["count"] if counts else 0
-    least = max(_MIN_SAMPLED_ROWS, total / shuffle_partitions(rows.sparkSession) / 4)
+    sample = rows.select(key).sample(SAMPLED_SHARE, seed=0)
+    return heaviest_keys(sample, key, F.lit(1))
+
+
+def heaviest_keys(rows: DataFrame, key: str, weight: Column | str) -> list:
+    """Like :func:`hot_keys`, for rows that each stand for ``weight`` others."""
+    weighed = rows.rollup(key).agg(F.sum(weight).alias("total"))
+    counts = weighed.orderBy(F.desc("total")).take(MAX_HOT_KEYS + 1)
+    total = counts[0]["total"] if counts else 0
+    least = max(_MIN_HOT_ROWS, total / shuffle_partitions(rows.sparkSession) / 4)
     return [value for value, count in counts if value is not None and count >= least]
 
 

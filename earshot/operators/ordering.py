@@ -68,6 +68,19 @@ def number_rows(
     return stored.withColumn(name, F.get(constant(list(firsts), "array<bigint>"), range_no) + place)
 
 
+def with_total_before(
+    rows: DataFrame, order: Sequence[str], amount: str, name: str, scratch: Scratch
+) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows, spread over tasks as in ``number_rows``."""
+    ranges = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    stored = scratch.keep(ranges)
+    totals = dict(stored.groupBy("range_no").sum(amount).collect())
+    before = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), initial=0)
+    earlier_ranges = F.get(constant(list(before), "array<bigint>"), F.col("range_no"))
+    so_far = F.sum(amount).over(Window.partitionBy("range_no").orderBy(*order))
+    return stored.withColumn(name, earlier_ranges + so_far - F.col(amount)).drop("range_no")
+
+
 def in_batches(rows: DataFrame, key: str, batch_size: int, shards: int) -> DataFrame:
     """Add ``shard`` and ``batch``, which together name batches of rows with a unique key.
 

@@ -1,10 +1,12 @@
 """The enrichment job: from a listening history to one enriched row per track."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.lookups.cache import LookupCache
 from earshot.lookups.kinds import FEATURES
@@ -13,10 +15,13 @@ from earshot.lookups.services import Service
 from earshot.operators.enrichment import Caches, enrich_tracks
 from earshot.operators.plays import first_tracks, unique_tracks
 from earshot.session import concurrently
+from earshot.sources.cache_files import cacheable, read_cache_file
 from earshot.sources.enriched_files import write_enriched_csv, write_enriched_json
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import TableStore
 
+logger = logging.getLogger(__name__)
+
 ENRICHED_TRACKS = "enriched_tracks"
 FILE_WRITERS = {"json": write_enriched_json, "csv": write_enriched_csv}
 
@@ -56,6 +61,12 @@ class Enricher:
         """What the caches hold now."""
         return Caches(**{cache.lookup.name: cache.entries() for cache in self.caches})
 
+    def enrich(self, tracks: DataFrame) -> DataFrame:
+        """Look up what the caches lack for a stored table of unique tracks, and enrich them."""
+        if self.services:
+            self.update_caches(tracks)
+        return enrich_tracks(tracks, self.entries())
+
 
 def run_enrichment(
     history: DataFrame,
@@ -86,7 +97,28 @@ def run_enrichment(
     return reports
 
 
-def import_caches(imported: Caches, caches: Sequence[LookupCache]) -> Caches:
-    """Make imported entries the content of the stored caches, and return them as read back."""
-    saves = [partial(cache.store_entries, getattr(imported, cache.lookup.name)) for cache in caches]
-    return Caches(*concurrently(imported.catalog.sparkSession, saves))
+def adopt_caches(
+    spark: SparkSession,
+    paths: Sequence[str],
+    caches: Sequence[LookupCache],
+    members: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Make the entries of JSON cache files the content of the caches, one path or pattern each.
+
+    Returns the ``service``, ``lookup_key`` and ``status`` of every key in the files, as
+    :func:`~earshot.sources.cache_files.read_cache_file` judges it. An unrecognised entry is
+    quarantined and not cached, so the next run asks for its key.
+    """
+    scratch = Scratch(spark)
+    files = [read_cache_file(spark, path, c.lookup.name, members) for path, c in zip(paths, caches)]
+    read = concurrently(spark, [partial(scratch.keep, entries) for entries in files])
+
+    def adopt(cache: LookupCache, entries: DataFrame) -> DataFrame:
+        foreign = entries.where("status = 'unrecognised'").select("lookup_key", "entry_text")
+        if not foreign.isEmpty():
+            logger.warning("Some %s entries were not understood and set aside.", cache.lookup.name)
+        cache.store_entries(cacheable(entries, cache.lookup.name), quarantined=foreign)
+        return entries.select(F.lit(cache.lookup.name).alias("service"), "lookup_key", "status")
+
+    adopted = concurrently(spark, [partial(adopt, *pair) for pair in zip(caches, read)])
+    return reduce(DataFrame.union, adopted)

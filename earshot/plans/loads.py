@@ -5,27 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.dimensions import next_id
-from earshot.operators.enrichment import enrich_tracks
 from earshot.operators.joins import salted_join, splittable_join
 from earshot.operators.plays import unique_tracks
 from earshot.plans.enrichment import ENRICHED_TRACKS, Enricher
-from earshot.plans.staging import LOAD_TABLES, STAGING, append_staging, clear_tables, unloaded_files
-from earshot.plans.warehouse import FACT, extend_star, insert_if_absent
+from earshot.plans.staging import STAGING, append_staging, start_afresh, unpack_new_files
+from earshot.plans.warehouse import FACT, compact_tables, extend_star, insert_if_absent
 from earshot.schemas import FACT_PLAYS, STAR_SCHEMA
-from earshot.session import concurrently
 from earshot.sources.exports import unpack_exports
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import Draft, TableStore
 from earshot.vocabulary import Vocabulary
 
-
-def _enriched(history: DataFrame, enricher: Enricher, scratch: Scratch) -> DataFrame:
-    tracks = unique_tracks(history)
-    if enricher.services:
-        tracks = scratch.keep(tracks)
-        enricher.update_caches(tracks)
-    return enrich_tracks(tracks, enricher.entries())
+# Each track under the names of its first export, by which a later backfill finds its tags.
+EXPORTED_TRACKS = "exported_tracks"
 
 
 def rebuild_from_exports(
@@ -38,13 +30,15 @@ def rebuild_from_exports(
     """Enrich, stage and model export files, replacing whatever the warehouse held.
 
     The warehouse changes once, at the end and only if its rules hold. The caches are saved along
-    the way, so a rerun after a stop repeats no finished lookup.
+    the way, so a rerun after a stop repeats no finished lookup. It is an error to replace a filled
+    warehouse when none of the files can be used.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.change() as draft:
         exports = unpack_exports(files, scratch, members)
-        clear_tables(draft, LOAD_TABLES | STAR_SCHEMA)
-        draft.replace(ENRICHED_TRACKS, _enriched(exports.history, enricher, scratch))
-        append_staging(draft, exports.history, draft.read(ENRICHED_TRACKS), exports.unreadable)
+        start_afresh(draft, exports)
+        draft.replace(EXPORTED_TRACKS, unique_tracks(exports.history))
+        draft.replace(ENRICHED_TRACKS, enricher.enrich(draft.read(EXPORTED_TRACKS)))
+        append_staging(draft, exports, draft.read(ENRICHED_TRACKS))
         extend_star(draft, draft.read(STAGING), vocabulary)
 
 
@@ -55,14 +49,15 @@ def load_new_exports(
     vocabulary: Vocabulary = Vocabulary(),
     members: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add the files that the warehouse has not loaded yet, rewriting nothing that it holds.
+    """Add the files that the warehouse has not loaded yet, changing no row that it holds.
 
     Returns the new fact rows, flagged where they brought a ``new_track``, ``new_artist`` or
     ``new_album``. A stopped load changes nothing, and loading the same files again adds nothing.
+    The table ``file_accounts`` tells what became of each file.
     """
     with warehouse.change() as draft:
-        append_exports(files, draft, enricher, vocabulary, members)
-    return _flag_new_keys(draft)
+        added = append_exports(files, draft, enricher, vocabulary, members)
+    return _flag_new_keys(added)
 
 
 def append_exports(
@@ -71,34 +66,36 @@ def append_exports(
     enricher: Enricher,
     vocabulary: Vocabulary,
     members: Mapping[str, str] | None = None,
-) -> None:
-    """The work of :func:`load_new_exports`, as part of a change that the caller publishes."""
+) -> dict[str, DataFrame]:
+    """The work of :func:`load_new_exports`, as part of a change that the caller publishes.
+
+    Returns the rows added to each table of the star schema. No stored play is read.
+    """
+    if draft.row_count(STAGING) != draft.row_count(FACT):
+        raise ValueError("Staging and the fact table disagree. Build the warehouse first.")
     with Scratch(draft.spark) as scratch:
-        exports, first_id, first_listen_id = concurrently(
-            draft.spark,
-            [
-                lambda: unpack_exports(unloaded_files(files, draft), scratch, members),
-                lambda: next_id(draft.read(STAGING, LOAD_TABLES[STAGING]), "staging_id"),
-                lambda: next_id(draft.read(FACT, FACT_PLAYS), "listen_id"),
-            ],
-        )
-        if first_id != first_listen_id:
-            raise ValueError("Staging and the fact table disagree. Build the warehouse first.")
-        enriched = _enriched(exports.history, enricher, scratch)
+        exports = unpack_new_files(files, draft, scratch, members)
+        tracks = scratch.keep(unique_tracks(exports.history))
+        enriched = enricher.enrich(tracks)
+        if EXPORTED_TRACKS in draft.table_names or not draft.saves(STAGING):
+            insert_if_absent(draft, EXPORTED_TRACKS, tracks, "track_id")
         if ENRICHED_TRACKS in draft.table_names:
             enriched = scratch.keep(enriched)
             insert_if_absent(draft, ENRICHED_TRACKS, enriched, "track_id")
-        append_staging(draft, exports.history, enriched, exports.unreadable, first_id)
+        append_staging(draft, exports, enriched)
     extend_star(draft, draft.added(STAGING), vocabulary)
+    added = {name: draft.added(name) for name in STAR_SCHEMA}
+    compact_tables(draft)
+    return added
 
 
-def _flag_new_keys(load: Draft) -> DataFrame:
+def _flag_new_keys(added: Mapping[str, DataFrame]) -> DataFrame:
     """Within one load a track has one artist and album, so the flags are worked out per track."""
-    plays = load.added(FACT).select(*FACT_PLAYS)
+    plays = added[FACT].select(*FACT_PLAYS)
     kinds = ("track", "artist", "album")
     tracks = plays.select(*[f"{kind}_id" for kind in kinds]).distinct()
     for kind in kinds:
-        inserted = load.added(f"dim_{kind}").select(f"{kind}_id", F.lit(True).alias(f"new_{kind}"))
+        inserted = added[f"dim_{kind}"].select(f"{kind}_id", F.lit(True).alias(f"new_{kind}"))
         tracks = splittable_join(tracks, inserted, f"{kind}_id", "left")
     flags = tracks.drop("artist_id", "album_id").fillna(False)
     return salted_join(plays, flags, "track_id", spread_by=["listen_id"])

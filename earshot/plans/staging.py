@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators.audits import unmatched_report
-from earshot.operators.joins import hot_keys
-from earshot.operators.ordering import number_rows
-from earshot.operators.plays import music_plays, music_records, undated_records
-from earshot.operators.staging import conform, require_unique, stage_plays
-from earshot.schemas import INPUT_ORDER
+from earshot.operators.joins import heaviest_keys
+from earshot.operators.plays import music_plays
+from earshot.operators.staging import (
+    conform,
+    number_plays,
+    profile_history,
+    require_unique,
+    stage_plays,
+)
 from earshot.session import concurrently
 from earshot.sources.enriched_files import read_enriched_csv
-from earshot.sources.exports import read_export_files, unpack_exports
+from earshot.sources.exports import Exports, read_export_files, unpack_exports
 from earshot.sources.scratch import Scratch, measured
 from earshot.sources.store import Draft, Snapshot, TableStore
 
@@ -24,16 +28,20 @@ logger = logging.getLogger(__name__)
 
 STAGING = "staging_plays"
 LOADED_FILES = "loaded_files"
+FILE_ACCOUNTS = "file_accounts"
 QUARANTINED_RECORDS = "quarantined_records"
 QUARANTINED_FILES = "quarantined_files"
 
 LOAD_TABLES = {
     STAGING: schemas.STAGING,
     LOADED_FILES: {"file_id": "bigint"},
+    FILE_ACCOUNTS: {"load_no": "int"} | schemas.FILE_ACCOUNT,
     QUARANTINED_RECORDS: schemas.HISTORY,
     QUARANTINED_FILES: schemas.pick(schemas.EXPORT_FILES, "file_id", "listener_id", "file_name"),
 }
 
+_UNUSABLE = ("unreadable", "unrecognised")
+
 
 @dataclass(frozen=True)
 class StagingReport:
@@ -41,7 +49,8 @@ class StagingReport:
 
     plays: int
     undated_records: int
-    unreadable_files: int
+    unreadable_files: int = 0
+    unrecognised_files: int = 0
     unmatched_plays: int = 0
     unmatched_tracks: int = 0
     first_track_ids: Sequence[str] = ()
@@ -59,72 +68,82 @@ def reset_warehouse(warehouse: TableStore) -> None:
         clear_tables(draft, LOAD_TABLES | schemas.STAR_SCHEMA)
 
 
-def unloaded_files(files: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """The export files whose ``file_id`` no earlier load has taken in."""
+def unpack_new_files(
+    files: DataFrame, warehouse: Snapshot, scratch: Scratch, members: Mapping[str, str] | None
+) -> Exports:
+    """Unpack the export files whose ``file_id`` no earlier load has taken in."""
     loaded = warehouse.read(LOADED_FILES, LOAD_TABLES[LOADED_FILES])
-    return files.join(loaded, "file_id", "left_anti")
+    return unpack_exports(files, scratch, members, skip=loaded)
 
 
-def account_for_files(draft: Draft, history: DataFrame, unreadable: DataFrame | None) -> dict:
-    """Note the history's files as loaded, and quarantine what gives no plays. Returns how much."""
+def start_afresh(draft: Draft, exports: Exports) -> None:
+    """Empty the warehouse for a full load, unless that would trade its plays for nothing."""
+    if draft.saves(STAGING) and exports.accounts.where("plays + undated + non_music > 0").isEmpty():
+        raise ValueError("None of the export files can be used, so the warehouse stays as it is.")
+    clear_tables(draft, LOAD_TABLES | schemas.STAR_SCHEMA)
+    draft.notes.pop("loads", None)
 
-    def note_loaded() -> None:
-        draft.append(LOADED_FILES, history.select("file_id").distinct())
-        draft.compact(LOADED_FILES)
 
-    def quarantine_records() -> int:
-        return draft.append(QUARANTINED_RECORDS, undated_records(history))["rows_written"]
+def account_for_files(draft: Draft, exports: Exports) -> dict[str, int]:
+    """Log what became of every file, note the loaded ones, and quarantine the unusable ones.
 
-    def quarantine_files() -> int:
-        if unreadable is None:
-            return 0
-        draft.compact(QUARANTINED_FILES)
+    Those are not noted as loaded, so a later load takes them once they or the settings are mended.
+    Returns how many there are of each kind.
+    """
+    draft.notes["loads"] = load_no = draft.notes.get("loads", 0) + 1
+    unusable = {f"{status}_files": F.count_if(F.col("status") == status) for status in _UNUSABLE}
+    numbered = exports.accounts.select(F.lit(load_no).alias("load_no"), "*")
+    seen = draft.append(FILE_ACCOUNTS, numbered, **unusable)
+    logged = exports._replace(accounts=draft.added(FILE_ACCOUNTS))
+    draft.append(LOADED_FILES, logged.files_that_are("loaded").select("file_id").distinct())
+    counts = {name: seen[name] for name in unusable}
+    if any(counts.values()):
+        logger.warning("Some files were not loaded: %s. See the table %s.", counts, FILE_ACCOUNTS)
         known = draft.read(QUARANTINED_FILES, LOAD_TABLES[QUARANTINED_FILES])
-        return draft.append(QUARANTINED_FILES, unreadable.subtract(known))["rows_written"]
+        draft.append(QUARANTINED_FILES, logged.files_that_are(*_UNUSABLE).subtract(known))
+    return counts
 
-    _, records, files = concurrently(
-        draft.spark, [note_loaded, quarantine_records, quarantine_files]
-    )
-    return {"undated_records": records, "unreadable_files": files}
 
+def append_staging(draft: Draft, source: DataFrame | Exports, enriched: DataFrame) -> StagingReport:
+    """Stage the plays of a history or of unpacked files, numbered on from those already staged.
 
-def append_staging(
-    draft: Draft,
-    history: DataFrame,
-    enriched: DataFrame,
-    unreadable: DataFrame | None = None,
-    first_id: int = 1,
-) -> StagingReport:
-    """Stage the history's plays as part of a larger change, numbering them from ``first_id``."""
-    history = conform(history, schemas.HISTORY)
+    The records are read twice: to profile them, and to stage them.
+    """
+    from_files = isinstance(source, Exports)
+    history = conform(source.history if from_files else source, schemas.HISTORY)
+    plays = music_plays(history).drop("track_name")
 
     def checked_tracks() -> DataFrame:
         tracks = scratch.keep(enriched)
         require_unique(tracks, "track_id")
         return tracks
 
-    def numbered_plays() -> DataFrame:
-        plays = music_plays(history).drop("track_name")
-        return number_rows(plays, INPUT_ORDER, "staging_id", start=first_id, scratch=scratch)
+    def note_files() -> dict[str, int]:
+        if from_files:
+            return account_for_files(draft, source)
+        draft.append(LOADED_FILES, blocks.select("file_id").distinct())
+        return {}
 
     with Scratch(draft.spark) as scratch:
-        tracks, plays, hot_tracks, set_aside = concurrently(
+        blocks = scratch.keep(profile_history(history))
+        tracks, numbered, hot_tracks, undated, unusable = concurrently(
             draft.spark,
             [
                 checked_tracks,
-                numbered_plays,
-                lambda: hot_keys(music_records(history), "track_id"),
-                lambda: account_for_files(draft, history, unreadable),
+                lambda: number_plays(plays, blocks, draft.row_count(STAGING) + 1, scratch),
+                lambda: heaviest_keys(blocks.select(F.explode("sample")), "col", F.lit(1)),
+                lambda: draft.append(QUARANTINED_RECORDS, blocks.select(F.inline("undated"))),
+                note_files,
             ],
         )
         staged, matches = measured(
-            stage_plays(plays, tracks, hot_tracks), missed=F.count_if(~F.col("matched"))
+            stage_plays(numbered, tracks, hot_tracks), missed=F.count_if(~F.col("matched"))
         )
         written = draft.append(STAGING, staged.drop("matched"))["rows_written"]
         unmatched = {}
-        if matches.get["missed"]:
+        if written and matches.get["missed"]:
             unmatched = unmatched_report(plays, tracks).drop("total_plays").first().asDict()
-    report = StagingReport(written, **set_aside, **unmatched)
+    report = StagingReport(written, undated["rows_written"], **unusable, **unmatched)
     draft.notes["last_load"] = vars(report)
     logger.info("%s", report)
     return report
@@ -155,5 +174,5 @@ def stage_from_files(
     enriched = read_enriched_csv(spark, csv_path)
     with Scratch(spark) as scratch, warehouse.change() as draft:
         exports = unpack_exports(files, scratch, members)
-        clear_tables(draft, LOAD_TABLES | schemas.STAR_SCHEMA)
-        return append_staging(draft, exports.history, enriched, exports.unreadable)
+        start_afresh(draft, exports)
+        return append_staging(draft, exports, enriched)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.operators import dimensions
 from earshot.operators.constraints import STAR_RULES, enforce
 from earshot.operators.genres import artist_primary_genre, chosen_genres
-from earshot.operators.joins import hot_keys, splittable_join
+from earshot.operators.joins import heaviest_keys, splittable_join
 from earshot.operators.ordering import first_per_key
 from earshot.plans.staging import STAGING, clear_tables
 from earshot.schemas import STAR_SCHEMA
@@ -58,33 +58,42 @@ def build_warehouse(
 def extend_star(draft: Draft, staged: DataFrame, vocabulary: Vocabulary) -> None:
     """Add staged plays to the star schema, with the dimension rows that they lack, and check it.
 
-    Existing rows, ids and genres never change. A full build is this step on empty tables. Of the
-    fact table only the new rows are checked, as the older ones passed and lose no parent.
+    Existing rows, ids and genres never change. A full build is this step on empty tables. The
+    plays are read twice: for one row per track, and for the fact rows. Only added rows are checked,
+    as the older ones passed, lose no parent, and share no key with rows that were absent.
     """
-    spark = draft.spark
     insert = partial(insert_if_absent, draft)
-    with Scratch(spark) as scratch:
-        versions, hot_tracks, _ = concurrently(
-            spark,
-            [
-                lambda: scratch.keep(dimensions.track_versions(staged)),
-                lambda: hot_keys(staged, "track_id"),
-                lambda: _add_days(draft, staged),
-            ],
-        )
+    with Scratch(draft.spark) as scratch:
+        versions = scratch.keep(dimensions.track_versions(staged))
         tracks = _first_played(versions)
-        concurrently(
-            spark,
+        hot_tracks, *_ = concurrently(
+            draft.spark,
             [
+                lambda: heaviest_keys(versions, "track_id", "plays"),
                 lambda: _add_genres(draft, versions, vocabulary, scratch),
+                lambda: _add_days(draft, versions),
                 lambda: insert("dim_artist", dimensions.dim_artist(versions), "artist_id"),
                 lambda: insert("dim_album", dimensions.dim_album(versions), "album_id"),
                 lambda: insert("dim_track", dimensions.dim_track(tracks), "track_id"),
             ],
         )
     fact = dimensions.fact_plays(staged, _table(draft, "bridge_track_genre"), hot_tracks)
-    draft.append(FACT, fact.withColumn(FACT_PARTITION, F.year("played_at")), [FACT_PARTITION])
-    enforce(star_tables(draft) | {FACT: draft.added(FACT)}, STAR_RULES)
+    draft.append(FACT, _in_time_order(fact), [FACT_PARTITION])
+    added = {name: draft.added(name) for name in STAR_SCHEMA}
+    enforce(added, STAR_RULES, parents=star_tables(draft))
+
+
+def _in_time_order(fact: DataFrame) -> DataFrame:
+    """Each file holds one year in order of time, so that a filter on days skips most pages."""
+    dated = fact.withColumn(FACT_PARTITION, F.year("played_at"))
+    return dated.sortWithinPartitions(FACT_PARTITION, "played_at")
+
+
+def compact_tables(draft: Draft) -> None:
+    """Keep the number of folders bounded, however many loads have added one."""
+    draft.compact(FACT, _in_time_order, [FACT_PARTITION])
+    others = [name for name in draft.table_names if name != FACT]
+    concurrently(draft.spark, [partial(draft.compact, name) for name in others])
 
 
 def _table(draft: Draft, name: str) -> DataFrame:
@@ -95,9 +104,9 @@ def _first_played(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["track_id"], ["first_play"])
 
 
-def _add_days(draft: Draft, staged: DataFrame) -> None:
+def _add_days(draft: Draft, versions: DataFrame) -> None:
     """Extend the calendar to the new plays, leaving no gap between old and new days."""
-    days = staged.select(F.to_date("played_at").alias("full_date"))
+    days = versions.selectExpr("explode(array(date(earliest), date(latest))) AS full_date")
     span = days.union(_table(draft, "dim_date").select("full_date"))
     insert_if_absent(draft, "dim_date", dimensions.dim_date(span, "full_date"), "date_key")
 

@@ -7,6 +7,7 @@ from importlib.resources import files
 
 _SQL = files(__name__) / "sql"
 _USES = "-- uses: "
+_USES_ALONE = "-- uses alone: "
 
 
 def stated_results() -> list[str]:
@@ -22,7 +23,8 @@ def stated_sql(name: str) -> str:
 def with_used_results(statement: str) -> str:
     """Put the results that a statement's first line lists before it, as common table expressions.
 
-    An entry ``one as other`` makes the result ``one`` stand in wherever ``other`` is used.
+    An entry ``one as other`` makes the result ``one`` stand in wherever ``other`` is used. A result
+    that ``uses alone`` keeps such stand-ins to itself.
     """
     steps: dict[str, str] = {}
 
@@ -32,6 +34,8 @@ def with_used_results(statement: str) -> str:
             source, _, alias = entry.partition(" as ")
             if (alias or source) not in steps:
                 definition = (_SQL / f"{source}.sql").read_text(encoding="utf-8")
+                if definition.startswith(_USES_ALONE):
+                    definition = with_used_results(definition.replace(_USES_ALONE, _USES))
                 add_used_by(definition)
                 steps[alias or source] = definition
 

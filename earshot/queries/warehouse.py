@@ -13,8 +13,8 @@ from earshot.operators.enrichment import describe_tracks
 from earshot.operators.genres import UNKNOWN_GENRE, artist_primary_genre, chosen_genres
 from earshot.operators.joins import splittable_join
 from earshot.operators.plays import undated_records
-from earshot.plans import loads, report, staging, warehouse
-from earshot.queries.enrichment import cached_enricher
+from earshot.plans import backfill, loads, report, staging, warehouse
+from earshot.queries.enrichment import cached_enricher, replaying_enricher
 from earshot.schemas import FACT_PLAYS
 from earshot.sources.database import Database
 from earshot.sources.scratch import materialize
@@ -85,6 +85,13 @@ def load_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, do the outstanding lookups, and give the plays that they correct."""
+    data = Dataset(spark, data_dir)
+    enricher = replaying_enricher(data)
+    return backfill.backfill_warehouse(_built(data), enricher, data.vocabulary, data.unique_tracks)
+
+
 def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, and store the points of the six charts with all listeners pooled."""
     data = Dataset(spark, data_dir)

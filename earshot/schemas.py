@@ -53,6 +53,14 @@ EXPORT_FILES = {
     "file_name": "string",
     "file_text": "string",
 }
+FILE_ACCOUNT = {
+    **pick(EXPORT_FILES, "file_id", "listener_id", "file_name"),
+    "status": "string",
+    "plays": "bigint",
+    "ms_played": "bigint",
+    "undated": "bigint",
+    "non_music": "bigint",
+}
 PLAY_DETAILS = {
     "played_at": "timestamp_ntz",
     "ms_played": "bigint",

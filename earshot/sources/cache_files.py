@@ -1,57 +1,92 @@
-"""Importing lookup caches that are kept as JSON objects from key to entry."""
+"""Importing lookup caches that are kept as JSON objects from key to entry.
+
+An object cannot be split, so one task parses each file, which must fit in its memory.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.json_text import parse_whole_json
+from earshot import schemas
+from earshot.functions.json_text import parse_whole_json, without_prefixes
 from earshot.operators.enrichment import Caches
 from earshot.operators.ordering import last_per_key
-from earshot.schemas import CATALOG_ENTRY, FEATURES, TAG_ENTRY, Schema, struct_of
 from earshot.sources.files import matches_any_file
 from earshot.sources.store import empty_table
 
+_ENTRIES = {
+    "catalog": schemas.CATALOG_ENTRY,
+    "features": schemas.FEATURES,
+    "tags": schemas.TAG_ENTRY,
+}
+# What existing installations call a column. Their tag lists carry the service's name as a prefix.
+_USUAL_MEMBERS = {"returned_id": "track_id"}
 
-def read_cache_entries(
-    spark: SparkSession, path: str, entry: Schema, members: Mapping[str, str] | None = None
-) -> DataFrame:
-    """One row of ``lookup_key`` and ``entry`` per key in the files at a path or pattern.
 
-    A null entry stays null, which is not the same as an absent key. No file means an empty cache,
-    but a damaged file is an error, since ignoring it would repeat all its lookups. If a key occurs
-    twice, the later file by name wins. ``members`` maps a column to its JSON member where the files
-    name it differently.
-    """
+def _entry_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Each key's entry as JSON text. If a key occurs twice, the later file by name wins."""
     if not matches_any_file(spark, path):
-        return empty_table(spark, {"lookup_key": "string", "entry": struct_of(entry)})
-    stored = struct_of({(members or {}).get(name, name): kind for name, kind in entry.items()})
+        return empty_table(spark, {"lookup_key": "string", "entry_text": "string"})
     entries = F.coalesce(
-        parse_whole_json("value", f"map<string, {stored}>", allow_nan=True),
+        parse_whole_json("value", "map<string, string>", allow_nan=True),
         F.raise_error(F.concat("file", F.lit(" is not a JSON object of cache entries."))),
     )
     rows = (
         spark.read.text(path, wholetext=True)
         .withColumn("file", F.col("_metadata.file_path"))
-        .select("file", F.posexplode(entries).alias("place", "lookup_key", "entry"))
+        .select("file", F.posexplode(entries).alias("place", "lookup_key", "entry_text"))
+    )
+    return last_per_key(rows, ["lookup_key"], ["file", "place"]).drop("file", "place")
+
+
+def _status(text: Column, known_members: list[str]) -> Column:
+    names = F.map_keys(F.from_json(text, "map<string, string>"))
+    understood = (F.array_size(names) == 0) | F.arrays_overlap(names, F.lit(known_members))
+    return F.when(
+        text.isNull(), "cached_null"
+    ).when(understood, "imported").otherwise("unrecognised")
+
+
+def read_cache_file(
+    spark: SparkSession, path: str, service: str, members: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``lookup_key``, ``entry_text``, ``status`` and typed ``entry`` for a path or pattern.
+
+    The status is ``cached_null`` for a null entry, ``unrecognised`` for one that is no object or
+    has only unknown members, and otherwise ``imported``. No file means an empty cache, but a
+    damaged file is an error, since ignoring it would repeat all its lookups. Tag lists may have any
+    prefix, and ``members`` maps a column to a further name of its member.
+    """
+    columns = _ENTRIES[service]
+    given = {**_USUAL_MEMBERS, **(members or {})}
+    other_name = {name: given.get(name, name) for name in columns}
+    known = columns | {other_name[name]: kind for name, kind in columns.items()}
+    text = without_prefixes("entry_text", schemas.TAG_ENTRY)
+    values = [F.coalesce(f"found.`{other_name[n]}`", f"found.{n}").alias(n) for n in columns]
+    return (
+        _entry_texts(spark, path)
+        .withColumn("status", _status(text, list(known)))
+        .withColumn("found", F.from_json(text, schemas.struct_of(known)))
+        .withColumn("entry", F.when(F.col("status") == "imported", F.struct(*values)))
+        .drop("found")
     )
-    newest = last_per_key(rows, ["lookup_key"], ["file", "place"])
-    return newest.select("lookup_key", F.col("entry").cast(struct_of(entry)))
+
+
+def cacheable(entries: DataFrame, service: str) -> DataFrame:
+    """The rows of :func:`read_cache_file` that belong in a cache, in that cache's columns.
+
+    A null entry stays null, which is not the same as an absent key. Only in the catalog is it a
+    miss, which is never cached.
+    """
+    kept = ["imported"] if service == "catalog" else ["imported", "cached_null"]
+    shape = "entry AS features" if service == "features" else "entry.*"
+    return entries.where(F.col("status").isin(kept)).selectExpr("lookup_key", shape)
 
 
 def read_cache_files(
-    spark: SparkSession,
-    catalog_path: str,
-    feature_path: str,
-    tag_path: str,
-    members: Mapping[str, str] | None = None,
+    spark: SparkSession, *paths: str, members: Mapping[str, str] | None = None
 ) -> Caches:
-    """The three caches as typed tables. A null catalog entry is a miss, which is never cached."""
-    catalog = read_cache_entries(spark, catalog_path, CATALOG_ENTRY, members)
-    features = read_cache_entries(spark, feature_path, FEATURES, members)
-    tags = read_cache_entries(spark, tag_path, TAG_ENTRY, members)
-    return Caches(
-        catalog.where("entry IS NOT NULL").select("lookup_key", "entry.*"),
-        features.withColumnRenamed("entry", "features"),
-        tags.select("lookup_key", "entry.*"),
-    )
+    """The files of the catalog, feature and tag caches as typed tables, without storing them."""
+    named = zip(Caches._fields, paths, strict=True)
+    return Caches(*[cacheable(read_cache_file(spark, path, n, members), n) for n, path in named])

@@ -18,13 +18,18 @@ from earshot.operators.audits import PLAY_IDENTITY
 from earshot.operators.enrichment import by_track
 from earshot.operators.joins import salted_join
 from earshot.operators.ordering import last_per_key
-from earshot.operators.plays import music_plays, music_records
+from earshot.operators.plays import music_plays, music_records, undated_records
 from earshot.plans.enrichment import Enricher
 from earshot.plans.loads import append_exports
-from earshot.plans.staging import account_for_files, unloaded_files
+from earshot.plans.staging import (
+    LOAD_TABLES,
+    QUARANTINED_RECORDS,
+    account_for_files,
+    unpack_new_files,
+)
 from earshot.plans.warehouse import insert_if_absent
 from earshot.session import concurrently
-from earshot.sources.exports import unpack_exports
+from earshot.sources.clustering import near_slots, slot_of
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import Draft, TableStore
 from earshot.streaming.sink import KeyedTable, start_stream
@@ -50,26 +55,34 @@ UNREADABLE_REPLIES = "unreadable_replies"
 
 
 def ingest_exports(
-    files: DataFrame, catalog: DataFrame, store: TableStore, every: str | None = None
+    files: DataFrame,
+    catalog: DataFrame,
+    store: TableStore,
+    members: Mapping[str, str] | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append the plays of each arriving export file to ``plays``, with their catalog ids.
 
-    A file delivered again is skipped. Unreadable files and undated records are quarantined.
+    A file delivered again is skipped. Files that cannot be used and undated records are
+    quarantined. ``members`` is that of :func:`~earshot.sources.exports.unpack_exports`.
     """
     described = by_track(catalog, *_FROM_CATALOG)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         with Scratch(draft.spark) as scratch:
-            history, unreadable = unpack_exports(unloaded_files(batch, draft), scratch)
-            plays = music_plays(history).drop("track_name")
+            exports = unpack_new_files(batch, draft, scratch, members)
+            plays = music_plays(exports.history).drop("track_name")
             plays = salted_join(plays, described, "track_id", spread_by=schemas.INPUT_ORDER)
             concurrently(
                 draft.spark,
                 [
                     partial(draft.append, PLAYS, plays.select(*INGESTED_PLAY)),
-                    partial(account_for_files, draft, history, unreadable),
+                    partial(draft.append, QUARANTINED_RECORDS, undated_records(exports.history)),
+                    partial(account_for_files, draft, exports),
                 ],
             )
+        for name in (PLAYS, *LOAD_TABLES):
+            draft.compact(name)
 
     return start_stream(files, store, apply, every)
 
@@ -92,19 +105,19 @@ def keep_distinct_plays(
 ) -> StreamingQuery:
     """Append each play to ``plays`` once, dropping the copies that overlapping exports bring.
 
-    The table is partitioned by ``play_year``, and a batch is compared only with its own years.
+    The table is clustered by day and listener, and a batch reads only around its own.
     """
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        year = F.year("played_at").alias("play_year")
-        plays = music_plays(batch).select(*PLAY_IDENTITY).distinct().select("*", year)
+        slot = slot_of("listener_id", F.to_date("played_at"))
         with Scratch(draft.spark) as scratch:
+            plays = scratch.keep(music_plays(batch).select(*PLAY_IDENTITY, slot).distinct())
             if draft.saves(PLAYS):
-                plays, seen = scratch.keep_measured(plays, years=F.collect_set("play_year"))
-                stored = draft.read(PLAYS).where(F.col("play_year").isin(list(seen["years"])))
+                stored = draft.read(PLAYS).where(near_slots(plays))
                 same_play = [plays[name].eqNullSafe(stored[name]) for name in PLAY_IDENTITY]
-                plays = plays.join(stored, same_play, "left_anti")
-            draft.append(PLAYS, plays, ["play_year"])
+                plays = scratch.keep(plays.join(stored, same_play, "left_anti"))
+            draft.append(PLAYS, plays)
+        draft.compact(PLAYS)
 
     return start_stream(history, store, apply, every)
 
@@ -157,5 +170,6 @@ def fold_feature_replies(
                 partial(insert_if_absent, draft, UNREADABLE_REPLIES, unreadable, "reply_id"),
             ],
         )
+        draft.compact(UNREADABLE_REPLIES)
 
     return start_stream(replies, store, apply, every)

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from earshot import schemas
+from earshot.lookups.cache import open_caches
+from earshot.plans.enrichment import adopt_caches
 from earshot.sources import enriched_files
 from earshot.sources.cache_files import read_cache_files
 from earshot.sources.exports import read_export_files, unpack_exports
@@ -20,7 +22,7 @@ EMPTY_LISTS = dict.fromkeys(schemas.LIST_COLUMNS, [])
 
 def test_landing_files_keep_their_ids_and_bad_ones_are_set_aside(spark, tmp_path):
     good = json.dumps([record("a", unknown_member=[1]), {}, record("é")], indent=2)
-    texts = [good, good[:-9], "", "{}", "[]", "[{}, null]", good + good]
+    texts = [good, good[:-9], "", "{}", "[]", "[{}, null]", good + good, good + ",null] junk"]
     for file_id, text in enumerate(texts):
         (tmp_path / f"7_{file_id}_my plays+ (100%).json").write_text(text)
     (tmp_path / "no ids.json").write_text(good)
@@ -31,7 +33,7 @@ def test_landing_files_keep_their_ids_and_bad_ones_are_set_aside(spark, tmp_path
         (7, 0, 1, None),
         (7, 0, 2, "music:track:é"),
     ]
-    assert values(exports.unreadable, "file_id") == [1, 2, 3, 5, 6, None]
+    assert values(exports.unreadable, "file_id") == [1, 2, 3, 5, 6, 7, None]
     assert "7_2_my plays+ (100%).json" in values(exports.unreadable, "file_name")
 
 
@@ -44,13 +46,13 @@ def test_a_file_that_landed_several_times_counts_once(spark, tmp_path):
 
 
 def test_one_listeners_files_are_numbered_in_the_order_given(spark, tmp_path):
-    for name in ("z", "a 1", "a 2"):
+    for name in ("z,y", "a 1", "a 2"):
         (tmp_path / f"{name}.json").write_text(json.dumps([{"service_uri": name}]))
-    paths = [str(tmp_path / "z.json"), str(tmp_path / "a*.json")]
+    paths = [str(tmp_path / "z,y.json"), str(tmp_path / "a*.json")]
     files = read_export_files(spark, paths, listener_id=5)
     found = unpack_exports(files, Scratch(spark), members={"track_uri": "service_uri"}).history
     assert rows(found, "file_id", "listener_id", "track_uri") == [
-        (0, 5, "z"),
+        (0, 5, "z,y"),
         (1, 5, "a 1"),
         (2, 5, "a 2"),
     ]
@@ -160,6 +162,51 @@ def test_cache_files_keep_every_key_and_tell_null_from_absent(spark, tmp_path):
     assert rows(caches.tags) == [(key, [key], None) for key in sorted(keys)]
 
 
+def test_installed_caches_are_adopted_and_foreign_entries_never_become_null(spark, tmp_path):
+    files = {
+        "catalog": {
+            "t1": {"track_id": "relinked", "unused": 1}, "t2": {"payload": {"track_id": "x"}}
+        },
+        "tags": {
+            "known": {"any_track_tags": ["rock"], "any_artist_tags": []},
+            "null": None,
+            "foreign": {"payload": {"any_track_tags": ["pop"]}},
+            "list": ["pop"],
+        },
+    }
+    for name, entries in files.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps(entries, indent=1))
+    caches = open_caches(spark, tmp_path / "caches")
+    paths = [f"{tmp_path}/{cache.lookup.name}.json" for cache in caches]
+    assert rows(adopt_caches(spark, paths, caches)) == [
+        ("catalog", "t1", "imported"),
+        ("catalog", "t2", "unrecognised"),
+        ("tags", "foreign", "unrecognised"),
+        ("tags", "known", "imported"),
+        ("tags", "list", "unrecognised"),
+        ("tags", "null", "cached_null"),
+    ]
+    catalog, _, tags = caches
+    assert rows(catalog.entries(), "lookup_key", "returned_id") == [("t1", "relinked")]
+    assert rows(tags.entries()) == [("known", ["rock"], []), ("null", None, None)]
+    assert values(tags.quarantined(), "lookup_key") == ["foreign", "list"]
+
+
+def test_vendor_prefixes_count_only_at_the_end_of_a_members_name(spark):
+    records = [
+        {"vendor_track_uri": "v:t:1", "platform": 'says "my_track_uri": 2', "track_uri_old": "no"},
+        {"platform": "track_uri", "v\u00e9ndor episode_uri": "v:e:2"},
+    ]
+    files = table(schemas.EXPORT_FILES, {"file_id": 1, "file_text": json.dumps(records)})
+    shown = ("file_pos", "track_uri", "episode_uri", "platform")
+    assert rows(unpack_exports(files, Scratch(spark)).history, *shown) == [
+        (0, "v:t:1", None, 'says "my_track_uri": 2'),
+        (1, None, "v:e:2", "track_uri"),
+    ]
+    strict = unpack_exports(files, Scratch(spark), any_prefix=False)
+    assert values(strict.history, "track_uri") == [None, None]
+
+
 def test_a_damaged_cache_file_is_an_error(spark, tmp_path):
     (tmp_path / "cache.json").write_text('{"t1": {"tempo": 1}, "t2": {"te')
     with pytest.raises(Exception, match="not a JSON object"):

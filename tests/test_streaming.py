@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.analytics.volume import monthly_listening
@@ -17,11 +18,22 @@ from earshot.dataset import TABLES, Dataset
 from earshot.plans.warehouse import star_join
 from earshot.queries.enrichment import cached_enricher
 from earshot.queries.stated import stated_sql
+from earshot.sources.clustering import SLOT, near_slots, slot_of
 from earshot.sources.exports import watch_export_files
 from earshot.sources.scratch import materialize
 from earshot.sources.store import TableStore
 from earshot.streaming import ingest, listening, sink
-from tests.helpers import arrow_table, assert_matches_sql, at, numbered, record, rows, table, values
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    numbered,
+    record,
+    rows,
+    scans,
+    table,
+    values,
+)
 
 
 @dataclass(frozen=True)
@@ -50,7 +62,7 @@ JOBS = {
     ),
     "stream_distinct_plays": Job(
         ingest.keep_distinct_plays,
-        lambda stored: stored.read(ingest.PLAYS).drop("play_year"),
+        lambda stored: stored.read(ingest.PLAYS).select(*ingest.DISTINCT_PLAY),
         ignores_repeats=True,
     ),
     "stream_pending_tracks": Job(
@@ -138,6 +150,39 @@ def test_a_late_play_joins_two_sessions_and_leaves_the_others_unwritten(spark, t
     assert values(last_save, "removed") == [False, True]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        listening.follow_sessions,
+        ingest.keep_distinct_plays,
+        lambda history, store: listening.follow_artist_discovery(
+            history, table("track_id string, artist_id string", ("t1", "ann")), store
+        ),
+    ],
+    ids=["sessions", "distinct_plays", "discovery"],
+)
+def test_a_small_batch_reads_no_more_of_a_tenfold_store(spark, tmp_path, start):
+    def rows_read(listeners: int) -> int:
+        arrivals, store = str(tmp_path / f"in{listeners}"), TableStore.temporary(spark)
+        columns = ["id AS listener_id", "'t1' AS track_uri", "'2024-01-01T10:00:00Z' AS ts"]
+        for size in (listeners, 3):
+            spark.range(size).selectExpr(*columns).write.mode("append").parquet(arrivals)
+            stream = spark.readStream.schema(schemas.ddl(schemas.HISTORY)).parquet(arrivals)
+            with scans(spark, "key_slot") as read:
+                start(stream, store).awaitTermination()
+        return sum(read)
+
+    small, tenfold = rows_read(10_000), rows_read(100_000)
+    assert 0 < tenfold <= 2 * small < 4_000
+
+
+def test_scattered_slots_widen_the_filter_but_all_pass(spark):
+    stored = spark.range(20_000).select(slot_of("id", F.expr("date_from_unix_date(int(id % 100))")))
+    wanted = stored.where(f"{SLOT} < shiftleft(10L, 32)")
+    assert stored.where(near_slots(wanted)).count() == wanted.count() == 2_000
+    assert stored.where(near_slots(wanted.limit(0))).isEmpty()
+
+
 def test_a_batch_that_fails_halfway_is_applied_once_after_the_restart(spark, odd_dir, store):
     def failing(batch, draft):
         draft.append("records", batch)
@@ -167,7 +212,9 @@ def test_a_store_without_its_progress_refuses_to_go_on(spark, odd_dir, tmp_path,
 def test_a_landing_folder_is_watched_and_a_bad_file_does_not_stop_it(spark, tmp_path, store):
     landing = tmp_path / "landing"
     landing.mkdir()
-    (landing / "5_1_plays.json").write_text(json.dumps([record("t1"), record("t2", ts="never")]))
+    (landing / "5_1_plays.json").write_text(
+        json.dumps([record("t1"), record("t2", ts="never")]).replace("track_uri", "any_track_uri")
+    )
     # Made up for the test: an export that was cut off.
     (landing / "5_2_plays.json").write_text('[{"ts": "2024-')
     files = watch_export_files(spark, str(landing))

@@ -6,22 +6,26 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.analytics.engagement import skip_rates
 from earshot.analytics.genres import genre_share
+from earshot.dataset import Dataset
 from earshot.lookups.cache import open_caches
+from earshot.lookups.services import RecordedCatalog
 from earshot.operators import constraints, dimensions
 from earshot.operators.enrichment import Caches
 from earshot.operators.staging import conform
 from earshot.plans import loads, report, staging, warehouse
+from earshot.plans.backfill import backfill_warehouse
 from earshot.plans.enrichment import Enricher
 from earshot.queries.warehouse import warehouse_constraints
 from earshot.sources.database import Database
 from earshot.sources.store import TableStore
-from tests.helpers import history, plays, record, rows, table, values
+from tests.helpers import history, plays, record, rows, scans, table, values
 
 
 def export(file_id: int, *records: dict) -> dict:
@@ -79,7 +83,7 @@ def contents(store: TableStore) -> dict[str, list]:
     return {name: rows(stored) for name, stored in warehouse.star_tables(store.snapshot()).items()}
 
 
-def stop(*arguments):
+def stop(*arguments, **options):
     raise RuntimeError("stopped")
 
 
@@ -123,6 +127,7 @@ def test_a_rebuild_publishes_declared_tables_and_quarantines_the_rest(first_buil
         *schemas.STAR_SCHEMA,
         *staging.LOAD_TABLES,
         "enriched_tracks",
+        "exported_tracks",
     }
     for name, stored in warehouse.star_tables(published).items():
         assert stored.dtypes == list(schemas.STAR_SCHEMA[name].items())
@@ -176,6 +181,83 @@ def test_a_load_only_adds_and_a_second_one_adds_nothing(built, enricher):
     assert values(built.read(staging.QUARANTINED_FILES), "file_id") == [3]
 
 
+def test_a_file_with_unknown_names_is_reported_and_can_be_loaded_later(
+    built, enricher, monkeypatch
+):
+    monkeypatch.setattr("earshot.sources.store._MAX_SAVES", 1)
+    when = {"ts": "2024-02-01T00:00:00Z", "ms_played": 5}
+    files = table(
+        schemas.EXPORT_FILES,
+        export(
+            7, {"any_track_uri": "t1", **when}, {"any_track_uri": "t1"}, {"any_episode_uri": "e"}
+        ),
+        export(8, *[{"link": "t3", **when}] * 4),
+    )
+    assert values(loads.load_new_exports(files, enricher, built), "listen_id") == [4]
+    again = loads.load_new_exports(files, enricher, built, members={"track_uri": "link"})
+    assert values(again, "listen_id") == [5, 6, 7, 8]
+    accounts = built.read(staging.FILE_ACCOUNTS).drop("listener_id", "file_name")
+    assert rows(accounts.where("load_no > 1")) == [
+        (2, 7, "loaded", 1, 5, 1, 1),
+        (2, 8, "unrecognised", 0, 0, 0, 0),
+        (3, 7, "skipped", 0, 0, 0, 0),
+        (3, 8, "loaded", 4, 20, 0, 0),
+    ]
+    assert len(built.snapshot().saves(warehouse.FACT)) == 1
+    assert values(built.read(warehouse.FACT), "listen_id") == list(range(1, 9))
+
+
+def test_unusable_files_never_replace_a_filled_warehouse(built, enricher):
+    before = built.snapshot().version
+    files = table(schemas.EXPORT_FILES, export(7, {"link": "t1"}), export(8), FIRST_FILES[2])
+    with pytest.raises(ValueError, match="None of the export files"):
+        loads.rebuild_from_exports(files, enricher, built)
+    assert built.snapshot().version == before
+
+
+def test_a_load_reads_no_stored_play(spark, built, enricher):
+    files = table(schemas.EXPORT_FILES, export(9, song("t1", "2024-05-01T10:00:00Z")))
+    with scans(spark, "(staging_id|listen_id)") as read:
+        loads.load_new_exports(files, enricher, built)
+    assert set(read) == {1}
+
+
+def test_a_build_reads_the_history_three_times_and_staging_twice(spark, odd_dir, store):
+    data = Dataset(spark, odd_dir)
+    exported = "(ts|master_metadata_track_name)"
+    with scans(spark, exported) as of_history, scans(spark, "staging_id") as of_staging:
+        staging.build_staging(data.history, data.enriched_tracks, store)
+        warehouse.build_warehouse(store)
+    assert (len(of_history), len(of_staging)) == (3, 2)
+    for file in Path(store.root / warehouse.FACT).rglob("*.parquet"):
+        times = pq.ParquetFile(file).read()["played_at"].to_pylist()
+        assert times == sorted(times)
+
+
+def test_a_backfill_corrects_all_tables_once_and_can_be_stopped(
+    spark, built, enricher, tmp_path, monkeypatch
+):
+    body = json.dumps({"id": "local", "name": "Found", "artists": [{"id": "ann", "name": "Ann"}]})
+    log = table(schemas.ddl(schemas.CATALOG_REPLIES), (1, "local", 200, body))
+    caches = open_caches(spark, tmp_path / "caches", enricher.entries())
+    later, before = Enricher(caches, {"catalog": RecordedCatalog(log)}), contents(built)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(warehouse, "enforce", stop)
+        backfill_warehouse(built, later)
+    assert contents(built) == before
+
+    corrected = backfill_warehouse(built, later)
+    assert rows(corrected) == [
+        (3, "local", "Found", "ann", "Unknown", None, None, "unknown", "techno")
+    ]
+    assert rows(built.read(warehouse.FACT), "listen_id", "artist_id", "ms_played") == [
+        (listen_id, "ann", 120_000) for listen_id in (1, 2, 3)
+    ]
+    assert values(built.read(staging.STAGING), "track_name") == ["Found", None, None]
+    version = built.snapshot().version
+    assert backfill_warehouse(built, later).isEmpty() and built.snapshot().version == version
+
+
 def test_inserting_never_updates_and_a_second_time_inserts_nothing(store):
     store.save("names", table("id int, name string", (1, "Unknown")))
     incoming = table("id int, name string", (1, "Ann"), (2, "Bob"))
