@@ -1,83 +1,142 @@
 """Exact top neighbours of each artist by the overlap of their audiences.
 
 The best overlaps are small, often three or four listeners, so hashing schemes would miss most of
-them. Instead each artist is sent the packed artist lists of their listeners, and counts and ranks
-them inside one task. Only the winners are shuffled on. Two things keep that bounded:
-
-* *Broad listeners*, such as a chain of shops, send no full list. Each artist carries one bit per
-  broad listener, so their part of an overlap is a bitwise AND. A pair that shares only broad
-  listeners is still found: among artists with equal bits the smallest audiences are the most
-  similar, so a few of them can stand for all.
-* A *popular artist* is split into shards, each of which ranks a different share of the others.
+them. Instead each artist walks the artist lists of their listeners, and two bounds spare most of
+the walk without losing a neighbour:
+
+* Similarity cannot exceed the smaller audience over the larger. Lists are sorted by audience, and
+  an artist looks at ever wider bands of sizes only while those could still beat their last place.
+* A neighbour shares several listeners, so it also turns up without the artist's broadest ones.
+  Their lists are never walked, only asked about the candidates that the others gave.
+
+Artists are dealt into tiles of bounded work, and a list travels once per tile. A popular artist
+has several tiles, each of which ranks a different share of the others.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.planning import constant
 from earshot.operators.joins import splittable_join
 from earshot.operators.ordering import number_rows, top_per_group
-from earshot.session import shuffle_partitions
+from earshot.session import ship_with_tasks, shuffle_partitions
 from earshot.sources.scratch import Scratch
 
 AUDIENCES = ("audience", "related_audience")
 
-_MAX_BROAD_LISTENERS = 63
-
-
-def _with_listener_bits(pairs: DataFrame, breadths: DataFrame, list_size: int) -> DataFrame:
-    """Add ``bit``: a different power of two for each broad listener, and 0 for everybody else."""
-    long_lists = breadths.where(F.col("breadth") > list_size)
-    broadest = long_lists.orderBy(F.desc("breadth"), "listener_id").take(_MAX_BROAD_LISTENERS)
-    listeners = constant([row.listener_id for row in broadest], "array<bigint>")
-    bits = constant([0] + [1 << place for place in range(len(broadest))], "array<bigint>")
-    place = F.array_position(listeners, F.col("listener_id")).cast("int")
-    return pairs.withColumn("bit", F.get(bits, place))
-
-
-def _numbered_artists(pairs: DataFrame, min_shared: int, scratch: Scratch) -> DataFrame:
-    """The artists with enough listeners: ``audience``, ``bits``, and a ``no`` in order of id."""
-    audiences = pairs.groupBy("artist_id").agg(
-        F.count("*").alias("audience"), F.sum("bit").alias("bits")
+# In a list an artist is one code: their audience, above their number in order of id.
+_NUMBER_BITS = 32
+_NUMBER_MASK = (1 << _NUMBER_BITS) - 1
+_SIZE_RATIOS = (0.8, 0.5, 0.25, 0.0)
+
+
+class ListenerLists:
+    """The artist lists of one tile's listeners, who are numbered from 0."""
+
+    def __init__(self, listeners: np.ndarray, artists: np.ndarray):
+        self._artists, places = np.unique(artists, return_inverse=True)
+        self._audiences = (self._artists >> _NUMBER_BITS).astype(float)
+        self._entries = np.sort(listeners << _NUMBER_BITS | places)
+        self._places = (self._entries & _NUMBER_MASK).astype(np.int32)
+        self.compared = 0
+
+    def neighbours(
+        self, artist: int, listeners: np.ndarray, count: int, min_shared: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The codes, shared listeners and similarities of an artist's ``count`` best neighbours."""
+        audience, lists = artist >> _NUMBER_BITS, listeners << _NUMBER_BITS
+        starts, ends = self._entries.searchsorted([lists, lists | _NUMBER_MASK])
+        asked, walked = np.split(lists[np.argsort(starts - ends)], [min_shared - 1])
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        low = high = self._audiences.searchsorted(audience)
+        last_place = 0.0
+        for ratio in _SIZE_RATIOS:
+            reach = max(ratio, last_place, 1e-12) * (1 - 1e-9)
+            lower, higher = self._audiences.searchsorted([audience * reach, audience / reach])
+            places, shared = self._overlaps(walked, asked, [lower, high], [low, higher])
+            low, high = lower, higher
+            others = self._artists[places]
+            found = others, shared, shared / (audience + self._audiences[places] - shared)
+            useful = (shared >= min_shared) & (others != artist) & (found[2] >= last_place)
+            best = [np.concatenate([old, new[useful]]) for old, new in zip(best, found)]
+            order = np.lexsort((best[0] & _NUMBER_MASK, -best[2]))[:count]
+            best = tuple(column[order] for column in best)
+            last_place = best[2][-1] if len(order) == count else 0.0
+            if last_place >= ratio:
+                break
+        return best
+
+    def _overlaps(self, walked, asked, firsts, ends) -> tuple[np.ndarray, np.ndarray]:
+        """The walked lists' artists within some spans of places, and how many lists have them."""
+        starts, stops = (
+            self._entries.searchsorted(walked[:, None] + at).ravel() for at in (firsts, ends)
+        )
+        lengths = stops - starts
+        steps = np.arange(lengths.sum()) + np.repeat(stops - np.cumsum(lengths), lengths)
+        places, shared = np.unique(self._places[steps], return_counts=True)
+        wanted = asked[:, None] + places
+        present = self._entries.take(self._entries.searchsorted(wanted), mode="clip") == wanted
+        self.compared += steps.size + wanted.size
+        return places, shared + present.sum(axis=0)
+
+
+def _rank_tile(tile: pa.Table, count: int, min_shared: int) -> pa.Table:
+    listeners = np.unique(tile["listener_id"].to_numpy(), return_inverse=True)[1]
+
+    def unpacked(name: str) -> tuple[np.ndarray, np.ndarray]:
+        lists = tile[name].combine_chunks()
+        return listeners[lists.value_parent_indices()], lists.flatten().to_numpy()
+
+    lists = ListenerLists(*unpacked("others"))
+    visited, visitors = unpacked("visitors")
+    order = np.argsort(visitors)
+    artists, firsts = np.unique(visitors[order], return_index=True)
+    found = [
+        lists.neighbours(artist, np.unique(own), count, min_shared)
+        for artist, own in zip(artists, np.split(visited[order], firsts[1:]))
+    ]
+    columns = [
+        np.repeat(artists, [len(own[0]) for own in found]), *map(np.concatenate, zip(*found))
+    ]
+    return pa.table(columns, names=["code", "related_code", "shared_listeners", "similarity"])
+
+
+def _coded_artists(
+    pairs: DataFrame, min_shared: int, list_size: int, tile_size: int, scratch: Scratch
+) -> DataFrame:
+    """The artists with enough listeners: ``audience``, ``code``, ``tile`` and its ``parts``."""
+    sizes = pairs.groupBy("artist_id").agg(
+        F.count("*").alias("audience"), F.sum(F.least("breadth", F.lit(list_size))).alias("work")
+    )
+    artists = number_rows(
+        sizes.where(F.col("audience") >= min_shared), ["artist_id"], "no", scratch=scratch
+    )
+    all_work = artists.agg(F.sum("work")).first()[0] or 0
+    tiles = max(shuffle_partitions(pairs.sparkSession), all_work // tile_size)
+    parts = F.ceil(F.col("work") / tile_size)
+    return artists.select(
+        "artist_id",
+        "audience",
+        (F.shiftleft("audience", _NUMBER_BITS) + F.col("no")).alias("code"),
+        F.when(parts > 1, -F.col("no")).otherwise(F.col("no") % tiles).alias("tile"),
+        parts.alias("parts"),
     )
-    large_enough = audiences.where(F.col("audience") >= min_shared)
-    return number_rows(large_enough, ["artist_id"], "no", scratch=scratch)
-
-
-def _listed(heard: DataFrame, artists: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """What goes into the lists: all of an ordinary listener's artists, a broad one's stand-ins."""
-    reachable = artists.where(F.bit_count("bits") >= min_shared)
-    stand_ins = top_per_group(reachable, ["bits"], ["audience", "no"], count + 1, "rank")
-    of_broad = heard.where("bit != 0").join(stand_ins, "artist_id", "left_semi")
-    return heard.where("bit = 0").unionByName(of_broad)
-
-
-def _packed(listed: DataFrame, breadths: DataFrame, list_size: int) -> DataFrame:
-    """Each listener's list as ``others``, in pieces of about ``list_size`` at most."""
-    piece = F.pmod(F.xxhash64("artist.no"), F.ceil(F.col("breadth") / list_size))
-    pieces = splittable_join(listed, breadths, "listener_id").groupBy("listener_id", piece)
-    return pieces.agg(F.collect_list("artist").alias("others")).select("listener_id", "others")
 
 
-def _overlaps(visits: DataFrame, shard_size: int) -> DataFrame:
-    """Per artist and other artist in the lists that they visit, the number of shared listeners."""
-    shards = F.ceil(F.col("artist.audience") / shard_size)
-    is_popular = shards > 1
-    shards_met = F.array_distinct(F.transform("others", lambda other: other["no"] % shards))
-    in_shard = F.filter("others", lambda other: other["no"] % shards == F.col("shard"))
-    through_broad = F.bit_count(F.col("bits").bitwiseAND(F.col("other.bits")))
+def _tiles(heard: DataFrame, list_size: int) -> DataFrame:
+    """Per tile and listener, the tile's ``visitors`` beside each piece of the listener's list."""
+    piece = F.pmod(F.xxhash64("code"), F.ceil(F.col("breadth") / list_size))
+    lists = heard.groupBy("listener_id", piece).agg(F.collect_list("code").alias("others"))
+    visits = heard.groupBy("listener_id", "tile", "parts").agg(
+        F.collect_list("code").alias("visitors")
+    )
+    parts_met = "if(parts = 1, array(0L), array_distinct(transform(others, code -> code % parts)))"
+    in_part = "if(parts = 1, others, filter(others, code -> code % parts = part)) AS others"
     return (
-        visits.withColumn("shard", F.explode_outer(F.when(is_popular, shards_met)))
-        .withColumn("others", F.when(is_popular, in_shard).otherwise(F.col("others")))
-        .select("artist.*", "shard", "others", (F.col("bit") == 0).alias("ordinary"))
-        .repartition(shuffle_partitions(visits.sparkSession), "no", "shard")
-        .withColumn("other", F.explode("others"))
-        .where(F.col("other.no") != F.col("no"))
-        .groupBy("no", "shard", F.col("other.no").alias("related_no"))
-        .agg(
-            (F.count_if("ordinary") + F.max(through_broad)).alias("shared_listeners"),
-            F.max(F.col("audience") + F.col("other.audience")).alias("both_audiences"),
-        )
+        splittable_join(visits, lists, "listener_id")
+        .withColumn("part", F.explode(F.expr(parts_met)))
+        .selectExpr("tile", "part", "listener_id", "visitors", in_part)
     )
 
 
@@ -86,35 +145,37 @@ def related_artists(
     count: int = 10,
     min_shared: int = 3,
     *,
-    list_size: int = 256,
-    shard_size: int = 10_000,
+    list_size: int = 16_384,
+    tile_size: int = 8_000_000,
 ) -> DataFrame:
     """Each artist's ``count`` most similar others that share at least ``min_shared`` listeners.
 
     ``plays`` needs ``listener_id`` and ``artist_id``. ``similarity`` is the Jaccard index of the
-    two audiences, whose sizes are given too. ``list_size`` and ``shard_size`` say when a listener
-    counts as broad and an artist as popular; they never change the result.
+    two audiences, whose sizes are given too. Lists travel in pieces of about ``list_size`` entries,
+    and a tile holds about ``tile_size``; neither changes the result.
     """
     scratch = Scratch(plays.sparkSession)
-    pairs = scratch.keep(plays.select("listener_id", "artist_id").dropna().distinct())
+    pairs = plays.select("listener_id", "artist_id").dropna().distinct()
     breadths = pairs.groupBy("listener_id").agg(F.count("*").alias("breadth"))
-    pairs = _with_listener_bits(pairs, breadths, list_size)
-    artists = _numbered_artists(pairs, min_shared, scratch)
-    profiles = artists.select("artist_id", F.struct("no", "audience", "bits").alias("artist"))
-    heard = splittable_join(pairs, profiles, "artist_id")
-    lists = _packed(_listed(heard, artists, count, min_shared), breadths, list_size)
-
-    shared = F.col("shared_listeners")
+    pairs = scratch.keep(splittable_join(pairs, breadths, "listener_id"))
+    artists = _coded_artists(pairs, min_shared, list_size, tile_size, scratch)
     similar = (
-        _overlaps(splittable_join(heard, lists, "listener_id"), shard_size)
-        .where(shared >= min_shared)
-        .withColumn("similarity", shared / (F.col("both_audiences") - shared))
+        _tiles(splittable_join(pairs, artists, "artist_id"), list_size)
+        .repartition(shuffle_partitions(plays.sparkSession), "tile", "part")
+        .groupBy("tile", "part")
+        .applyInArrow(
+            lambda tile: _rank_tile(tile, count, min_shared),
+            "code long, related_code long, shared_listeners long, similarity double",
+        )
     )
-    order = [F.desc("similarity"), "related_no"]
-    best = top_per_group(similar, ["no"], order, count, "related_rank")
+    order = [F.desc("similarity"), F.col("related_code").bitwiseAND(_NUMBER_MASK)]
+    best = top_per_group(similar, ["code"], order, count, "related_rank")
     others = artists.selectExpr(
-        "no AS related_no", "artist_id AS related_id", "audience AS related_audience"
+        "code AS related_code", "artist_id AS related_id", "audience AS related_audience"
     )
-    return splittable_join(best.join(artists, "no"), others, "related_no").select(
+    return splittable_join(best.join(artists, "code"), others, "related_code").select(
         "artist_id", "related_rank", "related_id", "shared_listeners", "similarity", *AUDIENCES
     )
+
+
+ship_with_tasks(__name__)
