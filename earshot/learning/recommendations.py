@@ -1,86 +1,107 @@
-"""Suggesting unheard artists: item-based collaborative filtering with a popularity prior.
+"""Suggesting unheard artists, by implicit-feedback ALS with a popularity prior.
 
-A listener is only ever scored against the neighbours of artists they know and the top of the chart,
-never against the whole catalog.
+The model learns from every pair of listener and artist. Its factors are non-negative, so each is a
+topic with a chart of artists. A listener is scored against the top of their strongest topics'
+charts and of the overall chart, never against the whole catalog.
 """
 
 import logging
 from datetime import date
+from functools import partial
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.learning.related_artists import related_artists
 from earshot.operators.joins import splittable_join
 from earshot.operators.ordering import number_rows, top_per_group
 from earshot.operators.plays import tally
-from earshot.session import concurrently
+from earshot.session import concurrently, shuffle_partitions
 from earshot.sources.scratch import Scratch
 from earshot.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
 SUGGESTIONS = "suggestions"
+SUGGESTION = {
+    "listener_id": "bigint",
+    "suggestion_rank": "int",
+    "artist_id": "string",
+    "score": "double",
+}
 
 _PAIR = ["listener_id", "artist_id"]
-_NEIGHBOURS = 20
 _PLACES_PER_ROW = 10_000
+_REGULARISATION = 0.2
+_POPULARITY_WEIGHT = 0.3
+# The chart by audience. The learned topics follow it.
+_OVERALL = 0
 
-# Small audiences overlap by chance. So a few shared listeners are discounted, and every audience is
-# padded. Where that leaves little evidence, popularity decides.
-_CHANCE_LISTENERS = 2
-_PADDING_LISTENERS = 10
-_POPULARITY_WEIGHT = 0.1
 
+def _factors(tastes: DataFrame, topics: int, scratch: Scratch) -> list[DataFrame]:
+    """Listeners and artists, each with their number of ``partners`` and their ``factors``."""
+    spark, blocks = tastes.sparkSession, shuffle_partitions(tastes.sparkSession)
+
+    def numbered(key: str) -> DataFrame:
+        sizes = tastes.groupBy(key).agg(F.count("*").alias("partners"))
+        return number_rows(sizes, [key], "id", scratch=scratch)
+
+    listeners, artists = concurrently(spark, [partial(numbered, key) for key in _PAIR])
+    ratings = splittable_join(tastes, listeners.selectExpr("listener_id", "id AS user"), _PAIR[0])
+    ratings = splittable_join(ratings, artists.selectExpr("artist_id", "id AS item"), _PAIR[1])
+    learner = ALS(
+        rank=topics, regParam=_REGULARISATION, implicitPrefs=True, nonnegative=True, seed=0
+    )
+    in_order = ratings.repartition(blocks, "user", "item").sortWithinPartitions("user", "item")
+    model = learner.setNumBlocks(blocks).fit(in_order)
+    learned = [
+        side.join(factors.withColumnRenamed("features", "factors"), "id").drop("id")
+        for side, factors in ((listeners, model.userFactors), (artists, model.itemFactors))
+    ]
+    return concurrently(spark, [partial(scratch.keep, side) for side in learned])
+
+
+def _charts(artists: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every artist's ``place`` from 1 in the overall chart and in that of each ``topic``."""
+    strengths = "posexplode(concat(array(double(partners)), factors)) AS (topic, strength)"
+    order = ["topic", F.desc("strength"), "artist_id"]
+    listed = number_rows(artists.selectExpr("artist_id", strengths), order, "no", scratch=scratch)
+    return listed.selectExpr("topic", f"no - topic * {artists.count()}L AS place", "artist_id")
 
-def _popular_unheard(
-    tastes: DataFrame, listeners: DataFrame, count: int, scratch: Scratch
-) -> DataFrame:
-    """Each listener's ``count`` unheard artists with the largest ``audience``.
 
-    Someone who knows n artists needs at most the first n + count places of the chart, so the rows
-    looked at stay in proportion to the input.
+def _candidates(listeners: DataFrame, charts: DataFrame, count: int, searched: int) -> DataFrame:
+    """The leading places of the charts that each listener is searched in.
+
+    Someone who knows n artists finds ``count`` unheard ones within the first n + count places, so
+    the rows looked at stay in proportion to the input.
     """
-    audiences = tastes.groupBy("artist_id").agg(F.count("*").alias("audience"))
-    most_heard = [F.desc("audience"), "artist_id"]
-    chart = number_rows(audiences, most_heard, "place", scratch=scratch)
-    last = F.col("artists") + count
+    weighed = F.expr("transform(factors, (weight, no) -> struct(weight, no + 1 AS topic))")
+    strongest = F.slice(F.sort_array(weighed, asc=False)["topic"], 1, searched)
+    last = F.col("partners") + count
     places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))
     wanted = (
-        listeners.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-        .repartition("listener_id", "first")
-        .select("listener_id", F.explode(places).alias("place"))
-    )
-    unheard = splittable_join(wanted, chart, "place").join(tastes, _PAIR, "left_anti")
-    leading = top_per_group(unheard, ["listener_id"], ["place"], count, "rank")
-    return leading.select(*_PAIR, "audience")
-
-
-def _votes(tastes: DataFrame, listeners: DataFrame, related: DataFrame) -> DataFrame:
-    """Each heard artist votes for a neighbour with the share of its audience that they have."""
-    fondness = F.col("weight").cast("double") / F.col("total_weight")
-    shared = F.col("shared_listeners") - _CHANCE_LISTENERS
-    vote = fondness * shared / (F.col("audience") + _PADDING_LISTENERS)
-    voters = splittable_join(tastes, listeners, "listener_id")
-    return splittable_join(voters, related, "artist_id").select(
-        "listener_id",
-        F.col("related_id").alias("artist_id"),
-        F.col("related_audience").alias("audience"),
-        # Decimal votes add up to the same score in any order.
-        vote.cast("decimal(8,8)").alias("vote"),
+        listeners.withColumn("topic", F.explode(F.array_append(strongest, _OVERALL)))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        .repartition("listener_id", "topic", "first")
+        .select("listener_id", "topic", F.explode(places).alias("place"))
     )
+    return splittable_join(wanted, charts, ["topic", "place"])
 
 
-def _best(candidates: DataFrame, tastes: DataFrame, everybody: int, count: int) -> DataFrame:
-    support = F.coalesce(F.sum("vote").cast("double"), F.lit(0.0))
-    score = support + _POPULARITY_WEIGHT * F.max("audience") / max(everybody, 1)
-    unheard = candidates.groupBy(*_PAIR).agg(score.alias("score")).join(tastes, _PAIR, "left_anti")
+def _best(unheard: DataFrame, listeners: DataFrame, artists: DataFrame, count: int) -> DataFrame:
+    tastes = listeners.selectExpr("listener_id", "factors AS taste")
+    paired = splittable_join(unheard.select(*_PAIR).distinct(), tastes, "listener_id")
+    fit = F.expr("aggregate(zip_with(taste, factors, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
+    score = fit + _POPULARITY_WEIGHT * F.col("partners") / listeners.count()
+    scored = splittable_join(paired, artists, "artist_id").withColumn("score", score)
     order = [F.desc("score"), "artist_id"]
-    best = top_per_group(unheard, ["listener_id"], order, count, "suggestion_rank")
-    return best.select("listener_id", "suggestion_rank", "artist_id", "score")
+    best = top_per_group(scored, ["listener_id"], order, count, "suggestion_rank")
+    return best.select(*SUGGESTION)
 
 
-def _hits(suggestions: DataFrame, popular: DataFrame, later: DataFrame) -> dict[str, int]:
+def _hits(suggestions: DataFrame, unheard: DataFrame, later: DataFrame, count: int) -> dict:
+    overall = unheard.where(F.col("topic") == _OVERALL)
+    popular = top_per_group(overall, ["listener_id"], ["place"], count, "rank").select(*_PAIR)
     tried = suggestions.unionByName(popular, allowMissingColumns=True)
     hits = tried.join(later, _PAIR, "left_semi").agg(
         F.count("suggestion_rank").alias("hits"),
@@ -90,35 +111,37 @@ def _hits(suggestions: DataFrame, popular: DataFrame, later: DataFrame) -> dict[
 
 
 def recommend_artists(
-    plays: DataFrame, track_artists: DataFrame, cutoff: date, store: TableStore, count: int = 10
+    plays: DataFrame,
+    track_artists: DataFrame,
+    cutoff: date,
+    store: TableStore,
+    count: int = 10,
+    *,
+    topics: int = 16,
+    topics_searched: int = 4,
 ) -> DataFrame:
     """Publish ``count`` suggestions per listener, learned only from plays before ``cutoff``.
 
-    Later plays serve as a test. The store's notes say how many suggestions were then played, and
-    how many would have been by popularity alone.
+    The model has ``topics`` factors, and each listener's ``topics_searched`` strongest supply their
+    candidates. Later plays serve as a test. The store's notes say how many suggestions were then
+    played, and how many would have been by popularity alone.
     """
     learned = (F.to_date("played_at") < F.lit(cutoff)).alias("learned")
     per_track = tally(plays, "listener_id", learned, "track_id")
     per_artist = tally(splittable_join(per_track, track_artists, "track_id"), *_PAIR, "learned")
-    weight = F.log1p("play_count").cast("decimal(8,6)").alias("weight")
     with Scratch(store.spark) as scratch, store.change() as draft:
-        heard = scratch.keep(per_artist.select(*_PAIR, "learned", weight))
-        tastes = heard.where("learned")
-        listeners = tastes.groupBy("listener_id").agg(
-            F.count("*").alias("artists"), F.sum("weight").alias("total_weight")
+        heard = scratch.keep(
+            per_artist.selectExpr(*_PAIR, "learned", "log1p(play_count) AS rating")
         )
-        related, popular, everybody = concurrently(
-            store.spark,
-            [
-                lambda: related_artists(tastes, _NEIGHBOURS),
-                lambda: scratch.keep(_popular_unheard(tastes, listeners, count, scratch)),
-                listeners.count,
-            ],
-        )
-        votes = _votes(tastes, listeners, related)
-        candidates = votes.unionByName(popular, allowMissingColumns=True)
-        draft.replace(SUGGESTIONS, _best(candidates, tastes, everybody, count))
-        suggestions = draft.read(SUGGESTIONS)
-        draft.notes["quality"] = _hits(suggestions, popular, heard.where("not learned"))
+        tastes = heard.where("learned")
+        draft.clear(SUGGESTIONS, SUGGESTION)
+        draft.notes["quality"] = {"hits": 0, "popularity_hits": 0}
+        if not tastes.isEmpty():
+            listeners, artists = _factors(tastes, topics, scratch)
+            candidates = _candidates(listeners, _charts(artists, scratch), count, topics_searched)
+            unheard = scratch.keep(candidates.join(tastes, _PAIR, "left_anti"))
+            draft.replace(SUGGESTIONS, _best(unheard, listeners, artists, count))
+            later = heard.where("not learned")
+            draft.notes["quality"] = _hits(draft.read(SUGGESTIONS), unheard, later, count)
     logger.info("Artist suggestions: %s", draft.notes["quality"])
-    return suggestions
+    return draft.read(SUGGESTIONS)

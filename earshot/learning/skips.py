@@ -54,7 +54,7 @@ def score_plays(
 
 
 def _quality(scored: DataFrame) -> dict:
-    """Area under the ROC curve and calibration, from a histogram of the probabilities."""
+    """Calibration, and an estimate of the area under the ROC curve from binned probabilities."""
     bins = scored.groupBy(F.floor(F.col("skip_probability") * _PROBABILITY_BINS)).agg(
         F.count_if("was_skipped"), F.count_if(~F.col("was_skipped")), F.sum("skip_probability")
     )
@@ -66,7 +66,7 @@ def _quality(scored: DataFrame) -> dict:
         "plays": skips + others,
         "skips": skips,
         "expected_skips": expected,
-        "roc_area": ordered_pairs / (skips * others) if skips and others else None,
+        "estimated_roc_area": ordered_pairs / (skips * others) if skips and others else None,
     }
 
 

@@ -12,7 +12,7 @@ from earshot.dataset import Dataset
 from earshot.learning import audio_genres, missing_moods, moods, recommendations, skips
 from earshot.learning.audio import audio_points
 from earshot.learning.effects import EffectsModel
-from earshot.learning.related_artists import related_artists
+from earshot.learning.related_artists import ListenerLists, related_artists
 from earshot.learning.similar_tracks import similar_tracks
 from earshot.queries import discovery
 from earshot.queries.stated import with_used_results
@@ -66,8 +66,8 @@ def test_few_tracks_have_all_others_as_neighbours(spark, size):
     assert similar_tracks(points_table(np.eye(7)[:size])).count() == size * (size - 1)
 
 
-@pytest.mark.parametrize("list_size, shard_size", [(256, 10_000), (25, 7), (3, 20)])
-def test_related_artists_are_exact_however_the_work_is_split(spark, list_size, shard_size):
+@pytest.mark.parametrize("list_size, tile_size", [(256, 10_000), (25, 200), (3, 20)])
+def test_related_artists_are_exact_however_the_work_is_split(spark, list_size, tile_size):
     pick = random.Random(0)
     artists = [f"a{n}" for n in range(90)]
     heard = {listener: pick.sample(artists, 80 - 8 * listener) for listener in range(6)}
@@ -87,7 +87,37 @@ def test_related_artists_are_exact_however_the_work_is_split(spark, list_size, s
 
     pairs = [(listener, artist) for listener in heard for artist in [*heard[listener], None]]
     played = table("listener_id bigint, artist_id string", *pairs, *pairs[:50])
-    assert rows(related_artists(played, list_size=list_size, shard_size=shard_size)) == expected
+    assert rows(related_artists(played, list_size=list_size, tile_size=tile_size)) == expected
+
+
+def fans_of_scenes(pick) -> np.ndarray:
+    """Each listener follows their own choice of 200 scenes, and knows most artists in those."""
+    follows = pick.random((400, 200)) < 5 / np.arange(1, 201) ** 0.8
+    return 0.9 * np.repeat(follows, 15, axis=1)
+
+
+def diffuse_tastes(pick) -> np.ndarray:
+    """Overlaps are mostly chance, so that no bound can rule out many artists."""
+    liking = 1 + np.cos(2 * np.pi * (pick.random((400, 1)) - pick.random(3_000)))
+    return liking * 40 / np.arange(1, 3_001) ** 0.9
+
+
+@pytest.mark.parametrize("chances, share_compared", [(fans_of_scenes, 0.35), (diffuse_tastes, 0.8)])
+def test_hundreds_of_broad_listeners_are_not_compared_pair_by_pair(chances, share_compared):
+    pick = np.random.default_rng(0)
+    heard = chances(pick) > pick.random((400, 3_000))
+    codes = heard.sum(axis=0) << 32 | np.arange(3_000)
+    listeners, artists = np.nonzero(heard)
+    lists = ListenerLists(listeners, codes[artists])
+
+    shared = heard.T.astype(float) @ heard
+    similar = (shared >= 3) * shared / np.maximum(heard.sum(0) + heard.sum(0)[:, None] - shared, 1)
+    np.fill_diagonal(similar, 0)
+    for artist in np.flatnonzero(heard.sum(axis=0) >= 3):
+        found = lists.neighbours(codes[artist], np.flatnonzero(heard[:, artist]), 10, 3)[2]
+        assert found.tolist() == [value for value in np.sort(similar[artist])[:-11:-1] if value]
+    assert heard.sum(axis=1).min() > 256
+    assert lists.compared < share_compared * (heard.sum(axis=1) ** 2).sum()
 
 
 def test_moods_are_settled_tight_and_repeatable(spark, data, store):
@@ -171,7 +201,9 @@ def test_skips_are_predicted_from_what_is_known_at_the_start(data, store):
     skipped, chance = (np.array([row[n] for row in found]) for n in (2, 3))
     roc_area = (np.sign(chance[skipped][:, None] - chance[~skipped]).mean() + 1) / 2
     assert roc_area >= 0.72 and abs(chance.mean() - skipped.mean()) <= 0.03
-    assert store.snapshot().notes["quality"]["roc_area"] == pytest.approx(roc_area, abs=0.002)
+    assert store.snapshot().notes["quality"][
+        "estimated_roc_area"
+    ] == pytest.approx(roc_area, abs=0.002)
 
     unfinished = data.plays.where(F.col("played_at") >= str(CUTOFF)).drop(
         "reason_end", "skipped", "ms_played"
