@@ -1,6 +1,6 @@
 """Estimates from fixed-size summaries, for figures whose exact form needs a large shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import month_start
@@ -18,16 +18,24 @@ QUANTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 _MERGE_GROUPS = 256
 
 
+def _sketch(name: str) -> Column:
+    """The sketch ignores empty text, which is a valid id, so it is given hashes."""
+    key = _REACH[name]
+    return F.hll_sketch_agg(F.when(F.isnotnull(key), F.xxhash64(key)), _REGISTER_BITS).alias(name)
+
+
 def monthly_reach_sketches(plays: DataFrame, track_artists: DataFrame) -> DataFrame:
-    """Per month, the exact play count and sketches of its listeners, tracks and artists."""
-    credited = salted_join(plays, track_artists, "track_id", spread_by=INPUT_ORDER)
-    # The sketch ignores empty text, which is a valid id, so it is given hashes.
-    sketches = [
-        F.hll_sketch_agg(F.when(F.isnotnull(key), F.xxhash64(key)), _REGISTER_BITS).alias(name)
-        for name, key in _REACH.items()
-    ]
-    months = credited.groupBy(month_start("played_at").alias("period"))
-    return months.agg(F.count("*").alias("play_count"), *sketches)
+    """Per month, the exact play count and sketches of its listeners, tracks and artists.
+
+    No play is shuffled: only the distinct pairs of month and track are given their artist.
+    """
+    dated = plays.withColumn("period", month_start("played_at"))
+    months = dated.groupBy("period").agg(
+        F.count("*").alias("play_count"), _sketch("listeners"), _sketch("tracks")
+    )
+    heard = dated.select("period", "track_id").distinct()
+    credited = heard.join(track_artists, "track_id", "left")
+    return months.join(credited.groupBy("period").agg(_sketch("artists")), "period")
 
 
 def listening_reach(sketches: DataFrame) -> DataFrame:

@@ -99,29 +99,42 @@ def own_genre(tags: Column | str, vocabulary: Vocabulary) -> Column:
     return F.array_min(F.transform(genres_in(tags, vocabulary), _best_first))["genre"]
 
 
+def _with_inherited_genre(judged: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the best genre among the artist tags of all tracks of each track's artist.
+
+    The tracks are needed twice: to find each artist's best, and to receive it. Dealing them out by
+    all their columns, and filtering neither use, makes both read one shuffle, so the tags are
+    fetched and judged once. That is also why the artist is wrapped in an array, never null.
+    """
+    offered = F.when(F.isnotnull("artist_id"), own_genre("artist_tags", vocabulary))
+    narrow = judged.select("track_id", "artist_id", "own", offered.alias("offered"))
+    shared = narrow.repartition(*narrow.columns).withColumn("artist", F.array("artist_id"))
+    best = F.min(F.when(F.isnotnull("offered"), _best_first(F.col("offered"))))["genre"]
+    return splittable_join(shared, shared.groupBy("artist").agg(best.alias("inherited")), "artist")
+
+
 def with_final_genre(
     tracks: DataFrame, vocabulary: Vocabulary, artist_genres: DataFrame | None = None
 ) -> DataFrame:
-    """Add each track's ``genre``: its own, else its artist's, else unknown.
+    """Each ``track_id`` and ``artist_id`` with a ``genre``: its own, the artist's, or unknown.
 
     ``genre_source`` says which: ``track``, ``artist`` or ``none``. Artists' genres are worked out
     from the same tracks unless ``artist_genres`` gives them.
     """
+    judged = tracks.withColumn("own", own_genre("track_tags", vocabulary))
     if artist_genres is None:
-        artist_genres = artist_primary_genre(tracks, vocabulary)
-    candidates = splittable_join(
-        tracks.withColumn("own", own_genre("track_tags", vocabulary)),
-        artist_genres.select("artist_id", F.col("genre").alias("inherited")),
-        "artist_id",
-        "left",
-    )
+        candidates = _with_inherited_genre(judged, vocabulary)
+    else:
+        inherited = artist_genres.select("artist_id", F.col("genre").alias("inherited"))
+        candidates = splittable_join(judged, inherited, "artist_id", "left")
     source = (
         F.when(F.col("own").isNotNull(), "track")
         .when(F.col("inherited").isNotNull(), "artist")
         .otherwise("none")
     )
     return candidates.select(
-        *tracks.columns,
+        "track_id",
+        "artist_id",
         F.coalesce("own", "inherited", F.lit(UNKNOWN_GENRE)).alias("genre"),
         source.alias("genre_source"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from earshot.functions.text import NAME_KEY_SEPARATOR
 from earshot.operators.joins import splittable_join
 from earshot.session import ship_with_tasks, shuffle_partitions
+from earshot.sources.scratch import materialize
 
 
 def nearest_titles(titles: Sequence[str], candidates: Sequence[str]) -> list[int]:
@@ -91,10 +92,22 @@ def _tiles(names: DataFrame, block_size: int) -> DataFrame:
 def match_names(missing: DataFrame, tag_cache: DataFrame, block_size: int = 1024) -> DataFrame:
     """For each missing ``lookup_key``, the best ``matched_key``; null if the artist has none.
 
-    ``match_score`` is 1 minus the edit distance over the longer title's length. Spark's own
-    ``levenshtein`` scores the winners, but would be far slower at finding them.
+    ``match_score`` is 1 minus the edit distance over the longer title's length. Names that differ
+    only in edge spaces are settled by a join, and only the others are searched for.
     """
-    names = _split_keys(missing, cached=False).union(_split_keys(tag_cache, cached=True))
+    wanted, cached = _split_keys(missing, cached=False), _split_keys(tag_cache, cached=True)
+    titled = F.struct("artist", "name.title").alias("titled")
+    equals = cached.groupBy(titled).agg(F.min("name.lookup_key").alias("matched_key"))
+    tried = materialize(wanted.select("*", titled).join(equals, "titled", "left"))
+    settled = tried.dropna(subset="matched_key").selectExpr(
+        "name.lookup_key", "matched_key", "1D AS match_score"
+    )
+    others = tried.where("matched_key IS NULL").select(*wanted.columns)
+    return settled.union(_nearest_names(others.union(cached), block_size))
+
+
+def _nearest_names(names: DataFrame, block_size: int) -> DataFrame:
+    """Spark's own ``levenshtein`` scores the winners, but is far slower at finding them."""
     find_nearest = F.pandas_udf(_nearest_per_tile, "array<int>")
     longer = F.greatest(F.length("name.title"), F.length("match.title"), F.lit(1))
     changed = (F.levenshtein("name.title", "match.title") / longer).alias("changed")

@@ -1,6 +1,6 @@
 """From raw export records to music plays and the tracks they name."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import parse_instant
@@ -19,9 +19,6 @@ MEASURES = {
     "skips": f"count_if(reason_end = '{SKIP_REASON}')",
 }
 
-# Up to this many first rows, Spark keeps the leaders of each task instead of sorting everything.
-_SMALL_LIMIT = 1000
-
 
 def music_records(history: DataFrame) -> DataFrame:
     """The records that name a track, with its id. Podcasts and audiobooks have no track URI."""
@@ -58,14 +55,21 @@ def undated_records(history: DataFrame) -> DataFrame:
 
 
 def track_list(history: DataFrame) -> DataFrame:
-    """:func:`unique_tracks`, plus ``played``: whether any record of the track is a valid play."""
+    """:func:`unique_tracks`, plus ``played``: whether any record of the track is a valid play.
+
+    Choosing a whole first record means sorting. So records are first collapsed in a hash table,
+    to one row for each way in which a file describes a track.
+    """
     described = ("track_uri", "track_name", "artist_name", "album_name")
     first = F.min(F.struct(*INPUT_ORDER, *described)).alias("first")
+    played = F.bool_or("played").alias("played")
     return (
         music_records(history)
         .withColumn("played", F.isnotnull(parse_instant("ts")))
+        .groupBy("track_id", *described, "file_id")
+        .agg(F.min("file_pos").alias("file_pos"), played)
         .groupBy("track_id")
-        .agg(first, F.bool_or("played").alias("played"))
+        .agg(first, played)
         .selectExpr("track_id", *[f"first.{name}" for name in (*described, *INPUT_ORDER)], "played")
     )
 
@@ -79,9 +83,6 @@ def first_tracks(tracks: DataFrame, limit: int | None) -> DataFrame:
     """The first ``limit`` tracks in input order, with their ``seen_order``; 0 or None: all."""
     if limit is not None and limit < 0:
         raise ValueError(f"The track limit must not be negative, but is {limit}.")
-    if limit and limit <= _SMALL_LIMIT:
-        first = tracks.orderBy(*INPUT_ORDER).limit(limit)
-        return first.withColumn("seen_order", F.row_number().over(Window.orderBy(*INPUT_ORDER)))
     numbered = number_rows(tracks, INPUT_ORDER, "seen_order")
     return numbered.where(F.col("seen_order") <= limit) if limit else numbered
 

@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from earshot import schemas
 from earshot.operators.joins import hot_keys, salted_join, splittable_join
 from earshot.operators.ordering import first_per_key, number_rows
+from earshot.operators.plays import music_plays
+from earshot.operators.staging import conform, number_plays, profile_history
 from earshot.queries import listening
 from earshot.queries.listing import all_queries
+from earshot.sources.scratch import Scratch
 from tests.helpers import final_plan, rows, table, values
 
 ROWS = 60_000
@@ -106,3 +110,31 @@ def test_filters_and_column_choice_reach_the_scan(spark, odd_dir):
     assert "PushedFilters: [IsNotNull(track_uri), Not(EqualTo(track_uri,))]" in plan
     assert "struct<listener_id:bigint,ts:string,ms_played:bigint,track_uri:string>" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_records_are_collapsed_before_anything_is_sorted(at_scale, spark, odd_dir):
+    plan = final_plan(all_queries()["unique_tracks"](spark, odd_dir))
+    assert "Sort" not in plan[plan.rindex("Exchange") :]
+
+
+def test_genres_join_the_tag_cache_once(at_scale, spark, odd_dir):
+    plan = final_plan(all_queries()["track_final_genre"](spark, odd_dir))
+    assert len(re.findall(r"Join \[[^]]*lookup_key", plan)) == 1
+
+
+def test_reach_joins_no_single_play(at_scale, spark, odd_dir):
+    plan = final_plan(listening.approx_listening_reach(spark, odd_dir))
+    for scan in re.finditer(r"FileScan parquet \[[^]]*track_uri", plan):
+        assert "HashAggregate" in plan[plan.rindex("Exchange", 0, scan.start()) : scan.start()]
+
+
+def test_plays_are_numbered_across_blocks_and_files(at_scale, spark):
+    records = spark.range(ROWS).selectExpr(
+        "greatest(id DIV 100, 500) AS file_id",
+        "id AS file_pos",
+        "if(id % 3 = 0, 'a', '') AS track_uri",
+        "'2024-01-01T00:00:00Z' AS ts",
+    )
+    history = conform(records.repartition(5), schemas.HISTORY)
+    numbered = number_plays(music_plays(history), profile_history(history), 10, Scratch(spark))
+    assert numbered.where("staging_id = file_pos / 3 + 10").count() == ROWS // 3
