@@ -9,72 +9,71 @@ from pyspark.sql import DataFrame
 # Word lists become literals of the query plan, so their size is checked when they are read.
 MAX_ENTRIES = 100_000
 
-
-def _words(text: str) -> tuple[str, ...]:
-    return tuple(text.split(", "))
-
-
 # A tag must contain one of these to count as a genre.
-DEFAULT_KEYWORDS = _words(
-    "alternative, ambient, blues, classical, country, deathcore, dnb, drum and bass, dubstep, "
-    "electronic, electronica, emo, folk, funk, grunge, hardcore, hip hop, hip-hop, house, indie, "
-    "jazz, latin, metal, metalcore, phonk, pop, punk, rap, reggae, rnb, rock, shoegaze, soul, "
-    "techno, trance, trap"
+DEFAULT_KEYWORDS = (
+    "alternative", "ambient", "blues", "classical", "country", "deathcore", "dnb", "drum and bass",
+    "dubstep", "electronic", "electronica", "emo", "folk", "funk", "grunge", "hardcore", "hip hop",
+    "hip-hop", "house", "indie", "jazz", "latin", "metal", "metalcore", "phonk", "pop", "punk",
+    "rap", "reggae", "rnb", "rock", "shoegaze", "soul", "techno", "trance", "trap",
 )
 
 # Tags that are never genres.
-DEFAULT_BLOCKED_TAGS = _words(
-    "american, awesome, british, english, favorite, favorites, female vocalists, french, german, "
-    "good, happy, japanese, lastfm, live, love, male vocalists, sad, seen live, spotify, swedish, "
-    "under 100 listeners, under 500 listeners, under 1000 listeners, under 2000 listeners"
+DEFAULT_BLOCKED_TAGS = (
+    "american", "awesome", "british", "english", "favorite", "favorites", "female vocalists",
+    "french", "german", "good", "happy", "japanese", "lastfm", "live", "love", "male vocalists",
+    "sad", "seen live", "spotify", "swedish", "under 100 listeners", "under 500 listeners",
+    "under 1000 listeners", "under 2000 listeners",
 )
 
 # The broad buckets, each with the genres that it gathers.
 _BUCKET_GENRES = {
-    "Alternative Rock": "alt rock, alternative, alternative rock",
-    "Arabic Rap": "arabic rap",
-    "Black Metal": "black metal, death metal, doom metal",
-    "Blues": "blues",
-    "Classical": "classical",
-    "Country": "country",
-    "Electronic": "ambient, dubstep, electronic, electronica, electronica influences, neurofunk",
-    "Emo": "emo",
-    "Folk Metal": "folk metal",
-    "Folk Rock": "folk rock",
-    "Grunge": "grunge",
-    "Hip Hop": "conscious hip hop, hip hop, hip-hop, southern hip hop, underground hip-hop",
-    "House": "deep house, electro house, french house, house, tech house",
-    "Indie": "hindie, indie",
-    "Jazz": "jazz, jazz fusion",
-    "Latin": "latin",
+    "Alternative Rock": ("alt rock", "alternative", "alternative rock"),
+    "Arabic Rap": ("arabic rap",),
+    "Black Metal": ("black metal", "death metal", "doom metal"),
+    "Blues": ("blues",),
+    "Classical": ("classical",),
+    "Country": ("country",),
+    "Electronic": (
+        "ambient", "dubstep", "electronic", "electronica", "electronica influences", "neurofunk",
+    ),
+    "Emo": ("emo",),
+    "Folk Metal": ("folk metal",),
+    "Folk Rock": ("folk rock",),
+    "Grunge": ("grunge",),
+    "Hip Hop": (
+        "conscious hip hop", "hip hop", "hip-hop", "southern hip hop", "underground hip-hop",
+    ),
+    "House": ("deep house", "electro house", "french house", "house", "tech house"),
+    "Indie": ("hindie", "indie"),
+    "Jazz": ("jazz", "jazz fusion"),
+    "Latin": ("latin",),
     "Metal": (
-        "avant-garde metal, cyber metal, deathcore, heavy metal, industrial metal, metal, "
-        "metalcore, nu metal, thrash metal"
+        "avant-garde metal", "cyber metal", "deathcore", "heavy metal", "industrial metal", "metal",
+        "metalcore", "nu metal", "thrash metal",
     ),
-    "Nordic Folk": "celtic folk, dark folk, folk, neofolk, nordic folk",
-    "Phonk": "phonk",
+    "Nordic Folk": ("celtic folk", "dark folk", "folk", "neofolk", "nordic folk"),
+    "Phonk": ("phonk",),
     "Pop": (
-        "alt-pop, arabic pop, art pop, avantgarde pop, chamber pop, city pop, dance-pop, "
-        "dark pop, dream pop, egyptian pop, electropop, indie pop, j-pop, j-rock, jpop, k-pop, "
-        "kpop, pop, pop rock, pop vocal group, synth pop, synthpop, twee pop"
+        "alt-pop", "arabic pop", "art pop", "avantgarde pop", "chamber pop", "city pop",
+        "dance-pop", "dark pop", "dream pop", "egyptian pop", "electropop", "indie pop", "j-pop",
+        "j-rock", "jpop", "k-pop", "kpop", "pop", "pop rock", "pop vocal group", "synth pop",
+        "synthpop", "twee pop",
     ),
-    "Punk": "art punk, emocore, hardcore, post-punk, punk",
-    "R&B": "rnb",
-    "Rap": "aesthetic rap, cloud rap, emo rap, jazz rap, pop rap, rap rock, rapcore",
-    "Reggae": "reggae",
+    "Punk": ("art punk", "emocore", "hardcore", "post-punk", "punk"),
+    "R&B": ("rnb",),
+    "Rap": ("aesthetic rap", "cloud rap", "emo rap", "jazz rap", "pop rap", "rap rock", "rapcore"),
+    "Reggae": ("reggae",),
     "Rock": (
-        "art rock, blues rock, dad rock, desert rock, garage rock, glam rock, gothic rock, "
-        "hard rock, indie rock, krautrock, math rock, post-rock, progressive rock, rock, "
-        "rock n roll, rockabilly, soft rock, surf rock"
+        "art rock", "blues rock", "dad rock", "desert rock", "garage rock", "glam rock",
+        "gothic rock", "hard rock", "indie rock", "krautrock", "math rock", "post-rock",
+        "progressive rock", "rock", "rock n roll", "rockabilly", "soft rock", "surf rock",
     ),
-    "Shoegaze": "shoegaze",
-    "Soul": "funk, neo-soul, soul",
-    "Techno": "drum and bass, dub techno, melodic techno, psytrance, techno, trance",
-    "Trap": "rap, trap, trap rap",
-}
-DEFAULT_BUCKETS = {
-    genre: bucket for bucket, genres in _BUCKET_GENRES.items() for genre in _words(genres)
+    "Shoegaze": ("shoegaze",),
+    "Soul": ("funk", "neo-soul", "soul"),
+    "Techno": ("drum and bass", "dub techno", "melodic techno", "psytrance", "techno", "trance"),
+    "Trap": ("rap", "trap", "trap rap"),
 }
+DEFAULT_BUCKETS = {genre: bucket for bucket, genres in _BUCKET_GENRES.items() for genre in genres}
 
 
 @dataclass(frozen=True)
