@@ -169,11 +169,16 @@ def _equal_stretches(words: list[bytes], excerpt: list[bytes], place: int) -> It
 
 
 def _seeds(texts: DataFrame, anchors: _Anchors) -> DataFrame:
-    """The hits of each document, merged by source, diagonal and tile of the source."""
+    """The hits of each document, merged by source, diagonal and tile of the source.
+
+    Each task sorts its documents, so that a retry forms the same batches and salts them alike.
+    """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
     shards = shard_count(texts.sparkSession, size, _TEXT_PER_SHARD)
     probes = map_batches(
-        texts, lambda docs: anchors.probes(docs, shards), "shard int, probes binary"
+        texts.sortWithinPartitions("doc_id"),
+        lambda docs: anchors.probes(docs, shards),
+        "shard int, probes binary",
     )
     hits = probes.groupBy("shard").applyInArrow(
         _hits, "doc_id long, place int, source_id long, source_place int, contested boolean"

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
@@ -30,6 +30,7 @@ from earshot.llm.corpus import (
 )
 from earshot.llm.suffix_array import repeated_starts
 from earshot.operators.joins import splittable_join
+from earshot.schemas import ddl
 from earshot.sources.scratch import Scratch, materialize
 
 _BYTES_PER_SHARD = 4 * MB
@@ -37,6 +38,11 @@ _BYTES_AT_ONCE = 1 << 16
 _SYMBOLS_PER_STRING = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _DIGEST = ["high", "low"]
+_CARRIED = {
+    **dict.fromkeys(["anchor", *_DIGEST, "copies"], "long"),
+    "lead": "int",
+    "crowded": "boolean",
+}
 
 
 def _stir(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -98,23 +104,33 @@ def _with_shared_anchor(pieces: DataFrame) -> DataFrame:
     return splittable_join(pieces, shared, "anchor", "left_semi")
 
 
-def _variants(pieces: DataFrame, texts: DataFrame, max_variants: int) -> DataFrame:
-    """The distinct pieces with their bytes, copies, and whether their anchor is ``crowded``."""
-    any_copy = [F.first(name).alias(name) for name in ("text_id", "offset", "size", "lead")]
-    variants = pieces.groupBy("anchor", *_DIGEST).agg(F.sum("copies").alias("copies"), *any_copy)
-    crowded = (F.count_distinct(*_DIGEST) > max_variants).alias("crowded")
-    judged = splittable_join(variants, pieces.groupBy("anchor").agg(crowded), "anchor")
-    carried = ["anchor", *_DIGEST, "copies", "lead", "crowded"]
-    wanted = judged.groupBy("text_id").agg(
-        F.collect_list(F.struct("offset", "size", *carried)).alias("wanted")
+def _fetch(owners: pa.RecordBatch) -> list:
+    """The bytes of each text's wanted pieces, followed by what is known about them."""
+    texts, pieces = owners["text"].to_pylist(), owners["wanted"].flatten()
+    located = (
+        owners["wanted"].value_parent_indices(), pieces.field("offset"), pieces.field("size")
     )
+    places = zip(*[column.to_numpy().tolist() for column in located])
+    return [[texts[no][at : at + size] for no, at, size in places], *map(pieces.field, _CARRIED)]
 
-    def filled(piece: Column) -> Column:
-        return piece.withField("text", F.substr("text", piece["offset"] + 1, piece["size"]))
 
+def _variants(pieces: DataFrame, texts: DataFrame, max_variants: int) -> DataFrame:
+    """The distinct pieces with their bytes, copies, and whether their anchor is ``crowded``.
+
+    The bytes come from the first copy, so that a retried task asks the same text for them.
+    """
+    first_copy = F.min(F.struct("text_id", "offset", "size", "lead")).alias("first")
+    variants = pieces.groupBy("anchor", *_DIGEST).agg(F.sum("copies").alias("copies"), first_copy)
+    crowded = (F.count_distinct(*_DIGEST) > max_variants).alias("crowded")
+    wanted = (
+        splittable_join(variants, pieces.groupBy("anchor").agg(crowded), "anchor")
+        .select("*", "first.*")
+        .groupBy("text_id")
+        .agg(F.collect_list(F.struct("offset", "size", *_CARRIED)).alias("wanted"))
+    )
     owners = texts.select("text_id", "text").join(wanted, "text_id")
-    fetched = owners.select(F.inline(F.transform("wanted", filled)))
-    return fetched.select(F.monotonically_increasing_id().alias("text_id"), "text", *carried)
+    fetched = map_batches(owners, _fetch, ddl({"text": "binary", **_CARRIED}))
+    return fetched.withColumn("text_id", F.monotonically_increasing_id())
 
 
 def _shard_repeats(shard: pa.Table, length: int) -> pa.Table:
