@@ -49,15 +49,15 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, rounds: int, depth: int, rate: float = 0.3
+        cls, features: np.ndarray, labels: np.ndarray, count: int, depth: int, rate: float = 0.3
     ) -> "BoostedTrees":
-        """Newton boosting on the log loss. ``features`` has one column per example.
+        """Newton-boost ``count`` trees on the log loss. ``features`` has a column per example.
 
         Each tree sees a random half of the features, so that the model leans on no single one.
         """
         random = np.random.default_rng(0)
         logits, trees = np.zeros(len(labels)), []
-        for _ in range(rounds):
+        for _ in range(count):
             chances = 1 / (1 + np.exp(-logits))
             slopes, curvatures = chances - labels, chances * (1 - chances)
             usable = random.permutation(len(features))[::2]

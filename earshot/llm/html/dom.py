@@ -67,6 +67,7 @@ _CLOSES = {
     "tr": ("td", "th", "tr"),
 }
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_BEYOND_UNICODE = re.compile(r"&#\d{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -111,7 +112,8 @@ class _PageReader(HTMLParser):
         nodes.append(_Node(parent=-1, depth=0, marks=0, inherited=0))
 
     def read(self, page: str) -> None:
-        self.feed(page.replace("<![", "<! ["))
+        """Marked sections and endless numeric references would make the parser raise."""
+        self.feed(_BEYOND_UNICODE.sub("&#xFFFD;", page).replace("<![", "<! ["))
         self.close()
         self._end_run()
         while self._open:

@@ -59,7 +59,7 @@ def fit_extractor(
     max_pages: int = 2_000,
     max_nodes: int = 100_000,
     random_layouts: int = 500,
-    rounds: int = 50,
+    trees: int = 50,
     depth: int = 6,
 ) -> BoostedTrees:
     """Learn from pages (``html``) with their ``main_text``, one block per line.
@@ -79,7 +79,7 @@ def fit_extractor(
     given = np.frombuffer(b"".join(sample["features"].to_pylist()), np.uint8)
     features = np.vstack([features, given.reshape(-1, features.shape[1])])
     labels = np.concatenate([labels, sample["label"].to_numpy()])
-    return BoostedTrees.fit(np.ascontiguousarray(features.T), labels, rounds, depth)
+    return BoostedTrees.fit(np.ascontiguousarray(features.T), labels, trees, depth)
 
 
 def best_subtrees(parents: np.ndarray, logits: np.ndarray) -> np.ndarray:

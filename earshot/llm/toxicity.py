@@ -44,7 +44,8 @@ IDENTITY_TERMS = (
 
 _STEM_LENGTHS = range(3, 9)
 _DENSE_WORDS = 500
-_SENTENCE = re.compile(r"[^.!?\n]+")
+# A run-on text without full stops counts as sentences of 64 words.
+_SENTENCE = re.compile(r"(?:[^\s.!?]+[^\S\n]*){1,64}")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _STEPS = 600
 _SHRINKAGE = 2.0
@@ -173,7 +174,7 @@ def _swap_differences(
         texts = batch["text"].to_pylist()
         return transposed((pair for text in texts for pair in counterfactuals(text, groups)), 2)
 
-    swaps = map_batches(examples, pairs, "sentence string, swapped string", limit=MB // 4)
+    swaps = map_batches(examples, pairs, "sentence string, swapped string", limit=MB // 16)
     chosen = swaps.distinct().withColumn("pair", F.xxhash64("*")).orderBy("pair").limit(limit)
     sides = chosen.selectExpr("pair", "posexplode(array(sentence, swapped)) AS (side, text)")
     both, _ = _features(sides, terms, ["pair", "side"])

@@ -63,7 +63,9 @@ def test_no_node_is_kept_under_a_dropped_ancestor():
 
 def test_odd_pages(model):
     long_page = f"<nav>{LINKS}</nav><article>{f'<p>{FIRST}' * 20_000}</article>"
-    htmls = [None, "", "<", "<div>" * 20_000, "<script>never closed", BODY, long_page]
+    htmls = [
+        None, "", "< &#" + "9" * 5_000, "<div>" * 20_000, "<script>never closed", BODY, long_page
+    ]
     records = [(number, None, html, "extra") for number, html in enumerate(htmls)]
     pages = table("page_id long, url string, html string, text string", *records, records[5])
     found = dict(texts := rows(extract_main_text(pages, model), "page_id", "text"))

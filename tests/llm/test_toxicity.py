@@ -33,7 +33,7 @@ def biased(spark):
 def test_swaps_change_one_whole_term_of_one_sentence():
     swaps = counterfactuals("Nice day. The Man met a manager", [("person", "man", "woman")])
     assert sorted(swapped for _, swapped in swaps) == [
-        " the person met a manager", " the woman met a manager"
+        "the person met a manager", "the woman met a manager"
     ]
 
 
