@@ -15,11 +15,15 @@ ROLLING_DAYS = 30
 
 
 def monthly_listening(plays: DataFrame, by: Sequence[str] = PER_LISTENER) -> DataFrame:
-    """Plays and minutes per month. Minutes are null where no play's length is known."""
+    """Plays and minutes per month. Minutes are null where no play's length is known.
+
+    Takes single plays, or rows that stand for ``play_count`` of them.
+    """
+    count = F.sum("play_count") if "play_count" in plays.columns else F.count("*")
     minutes = rounded_quotient(F.sum("ms_played"), F.lit(MS_PER_MINUTE))
     return (
         plays.groupBy(*by, month_start("played_at").alias("period"))
-        .agg(F.count("*").alias("play_count"), minutes.alias("minutes_listened"))
+        .agg(count.alias("play_count"), minutes.alias("minutes_listened"))
         .withColumns({"calendar_year": F.year("period"), "calendar_month": F.month("period")})
         .select(*by, "calendar_year", "calendar_month", "period", "play_count", "minutes_listened")
     )

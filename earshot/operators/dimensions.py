@@ -31,9 +31,9 @@ def _first_described(rows: DataFrame, key: str, order: str, *columns: str) -> Da
 def track_versions(staging: DataFrame) -> DataFrame:
     """Each distinct description of a track in staging, with its ``first_play``.
 
-    Also gives its number of ``plays`` and their ``earliest`` and ``latest`` time.
-    Grouping by all track columns collapses the wide rows in a hash table as they are read, which
-    is much cheaper than sorting them. A track normally has one description.
+    Also gives its number of ``plays`` and their ``earliest`` and ``latest`` time. Grouping by all
+    track columns collapses the wide rows in a hash table as they are read, which is much cheaper
+    than sorting them. A track normally has one description.
     """
     return staging.groupBy(*STAGED_TRACK).agg(
         F.min("staging_id").alias("first_play"),

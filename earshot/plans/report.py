@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from earshot.analytics import artists, genres, volume
 from earshot.functions.dates import date_key, hour_label, month_start
 from earshot.operators.joins import splittable_join
-from earshot.operators.plays import tally
+from earshot.operators.plays import is_skip, tally
 from earshot.plans.warehouse import FACT, FACT_PARTITION
+from earshot.sources.scratch import materialize
 from earshot.sources.store import Snapshot, TableStore
 from earshot.vocabulary import Vocabulary
 
@@ -39,8 +40,19 @@ def _chart(name: str, rows: DataFrame, label: Column, order: Column, points: Col
     )
 
 
-def _volume_charts(plays: DataFrame) -> Iterator[DataFrame]:
-    months = volume.monthly_listening(plays, by=())
+def _genre_days(plays: DataFrame) -> DataFrame:
+    """A stored tally per day and genre, which is all that four of the charts need."""
+    day = F.to_date("played_at").cast("timestamp_ntz").alias("played_at")
+    totals = plays.groupBy("calendar_year", day, "genre_id").agg(
+        F.count("*").alias("play_count"),
+        F.sum("ms_played").alias("ms_played"),
+        F.count_if(is_skip()).alias("skips"),
+    )
+    return materialize(totals)
+
+
+def _volume_charts(plays: DataFrame, genre_days: DataFrame) -> Iterator[DataFrame]:
+    months = volume.monthly_listening(genre_days, by=())
     totals = _columns("play_count", "minutes_listened")
     yield _chart("monthly", months, F.date_format("period", "yyyy-MM"), date_key("period"), totals)
 
@@ -49,34 +61,33 @@ def _volume_charts(plays: DataFrame) -> Iterator[DataFrame]:
     hours = F.transform(cells, lambda minutes, hour: _point(hour_label(hour), hour, minutes))
     yield _chart("heatmap", grid, F.col("weekday_name"), F.col("weekday_order"), hours)
 
-    days = volume.rolling_daily_plays(plays, by=())
+    days = volume.rolling_daily_plays(genre_days, by=())
     counts = _columns("track_count", "rolling_30d")
     yield _chart("daily", days, F.col("play_date"), date_key("play_date"), counts)
 
 
-def _taste_charts(plays: DataFrame, dim_genre: DataFrame, words: Vocabulary) -> Iterator[DataFrame]:
+def _taste_charts(plays: DataFrame, mix: DataFrame, words: Vocabulary) -> Iterator[DataFrame]:
     year = F.col("calendar_year")
-    dated = plays.withColumnRenamed(FACT_PARTITION, "calendar_year")
-    names = dim_genre.withColumnRenamed("genre_name", "genre")
-    mix = splittable_join(tally(dated, "calendar_year", "genre_id"), names, "genre_id")
-
     share = F.array(_point(F.col("genre_bucket"), -F.col("bucket_rank"), F.col("pct")))
     yield _chart("top_genres", genres.top_buckets(mix, words, by=()), year, year, share)
     yield _chart("entropy", genres.genre_entropy(mix, by=()), year, year, _columns("genre_entropy"))
 
     shares = _columns("new_artist_share", "repeat_artist_share")
-    yield _chart("discovery", artists.yearly_discovery(dated, by=()), year, year, shares)
+    yield _chart("discovery", artists.yearly_discovery(plays, by=()), year, year, shares)
 
 
 def chart_points(
     warehouse: Snapshot, vocabulary: Vocabulary, listener_id: int | None = None
 ) -> DataFrame:
     """Every point of every chart, for one listener or for all of them pooled."""
-    plays = warehouse.read(FACT)
+    plays = warehouse.read(FACT).withColumnRenamed(FACT_PARTITION, "calendar_year")
     if listener_id is not None:
         plays = plays.where(F.col("listener_id") == listener_id)
-    of_taste = _taste_charts(plays, warehouse.read("dim_genre"), vocabulary)
-    return reduce(DataFrame.union, [*_volume_charts(plays), *of_taste])
+    genre_days = _genre_days(plays)
+    names = warehouse.read("dim_genre").withColumnRenamed("genre_name", "genre")
+    mix = splittable_join(tally(genre_days, "calendar_year", "genre_id"), names, "genre_id")
+    charts = [*_volume_charts(plays, genre_days), *_taste_charts(plays, mix, vocabulary)]
+    return reduce(DataFrame.union, charts)
 
 
 def write_report(
@@ -100,18 +111,17 @@ def read_chart(output: TableStore, chart: str) -> DataFrame:
 
 def genres_by_month(warehouse: Snapshot) -> DataFrame:
     """Per month and genre: plays, time, and how many tracks, artists and listeners took part."""
-    period = month_start("played_at").alias("period")
-    months = (
-        warehouse.read(FACT)
-        .groupBy(period, "genre_id")
-        .agg(
-            F.count("*").alias("play_count"),
-            F.sum(F.coalesce("ms_played", F.lit(0))).alias("ms_played"),
-            F.count_distinct("track_id").alias("tracks"),
-            F.count_distinct("artist_id").alias("artists"),
-            F.count_distinct("listener_id").alias("listeners"),
-        )
+    plays = warehouse.read(FACT).withColumn("period", month_start("played_at"))
+    key = ["period", "genre_id"]
+    heard = tally(plays, *key, "track_id", "artist_id").groupBy(key)
+    music = heard.agg(
+        F.sum("play_count").alias("play_count"),
+        F.sum("ms_played").alias("ms_played"),
+        F.count_distinct("track_id").alias("tracks"),
+        F.count_distinct("artist_id").alias("artists"),
     )
+    audience = plays.groupBy(key).agg(F.count_distinct("listener_id").alias("listeners"))
+    months = music.join(audience, key)
     return splittable_join(months, warehouse.read("dim_genre"), "genre_id").select(
         "period", "genre_name", "play_count", "ms_played", "tracks", "artists", "listeners"
     )

@@ -13,7 +13,7 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
 _HASH_BITS = 32
 _MAX_RANGES = 512
 # How many low bits of the slots to ignore, tried in turn until few enough ranges are left.
-_COARSENINGS = (0, 22, 32, 38, 63)
+_COARSENINGS = (0, 32, 38, 63)
 
 
 def slot_of(key: str, day: Column | None = None) -> Column:
