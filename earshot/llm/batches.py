@@ -6,7 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,21 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
+class _WithItsCode:
+    """Pickles a value the way task code is pickled, which plain broadcasts do not."""
+
+    def __init__(self, value):
+        self.value = value
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_model(spark: SparkSession, model) -> Broadcast:
+    """Send a model of bounded size to every executor once, together with its class."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into stretches whose sizes add up to at most ``limit``, or that hold one item."""
     offsets = offsets_of(sizes)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,8 +201,8 @@ def _splice(word: bytes, contracted: Callable[[bytes], list[int]], sizes: np.nda
 class _TaskCodec:
     """Travels to the tasks in place of a :class:`Codec`, which each opens on first use."""
 
-    def __init__(self, spark: SparkSession, ranks_file: str, pattern: str):
-        self._ranks = spark.sparkContext.broadcast(parse_ranks(read_vocabulary(spark, ranks_file)))
+    def __init__(self, ranks: Broadcast, pattern: str = SPLIT_PATTERN):
+        self._ranks = ranks
         self._pattern = pattern
         self._codec = None
 
@@ -210,6 +211,10 @@ class _TaskCodec:
         return self._codec
 
 
+def _shared_ranks(spark: SparkSession, ranks_file: str) -> Broadcast:
+    return spark.sparkContext.broadcast(parse_ranks(read_vocabulary(spark, ranks_file)))
+
+
 def encode(
     docs: DataFrame,
     ranks_file: str,
@@ -224,7 +229,7 @@ def encode(
     no ids, repeated rows stay repeated, and an empty table gives no rows. ``round_trip`` also
     decodes the ids again, in the same task, into the column ``decoded``.
     """
-    codec = _TaskCodec(docs.sparkSession, ranks_file, pattern)
+    codec = _TaskCodec(_shared_ranks(docs.sparkSession, ranks_file), pattern)
 
     def kernel(texts: pa.Array) -> list:
         ids = codec().encode(texts)
@@ -239,6 +244,6 @@ def decode(encoded: DataFrame, ranks_file: str, *, keep: Sequence[str] = ("doc_i
 
     A null list decodes to no bytes. A list with a null or unknown id decodes to null.
     """
-    codec = _TaskCodec(encoded.sparkSession, ranks_file, SPLIT_PATTERN)
+    codec = _TaskCodec(_shared_ranks(encoded.sparkSession, ranks_file))
     ids = F.coalesce("ids", F.array()).cast("array<int>")
     return annotate(encoded, ids, lambda lists: [codec().decode(lists)], "decoded binary", keep)

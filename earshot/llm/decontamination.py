@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import ranges, window_hashes
-from earshot.llm.batches import MB, map_batches, text_of
+from earshot.llm.batches import MB, broadcast_model, map_batches, text_of
 from earshot.llm.corpus import by_id
 from earshot.llm.templates import Tokens, tokenize
 from earshot.operators.joins import splittable_join
@@ -162,7 +162,7 @@ def find_leaks(
     if not 1 <= min_literals <= window:
         raise ValueError("min_literals must lie between 1 and the window's length.")
     index = materialize(_index(benchmark, window, min_literals))
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(index))
+    sieve = broadcast_model(docs.sparkSession, _sieve(index))
     windows = map_batches(
         by_id(docs),
         lambda batch: _columns(sieve.value.windows(batch), 4),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import mix, offsets_of, ranges, window_hashes
-from earshot.llm.batches import MB, annotate, letter_words, map_batches, text_of
+from earshot.llm.batches import MB, annotate, broadcast_model, letter_words, map_batches, text_of
 from earshot.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -159,7 +159,7 @@ def identify_languages(
     that sorts first. A null text, a text without a letter, and any text under a model that knows
     no language get ``und`` and 0. Repeated rows stay repeated, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
     return annotate(
         docs,
         text_of(),
