@@ -105,14 +105,20 @@ def _rank_tile(tile: pa.Table, count: int, min_shared: int) -> pa.Table:
 def _coded_artists(
     pairs: DataFrame, min_shared: int, list_size: int, tile_size: int, scratch: Scratch
 ) -> DataFrame:
-    """The artists with enough listeners: ``audience``, ``code``, ``tile`` and its ``parts``."""
+    """The artists with enough listeners: ``audience``, ``code``, ``tile`` and its ``parts``.
+
+    A very long list serves many artists of a tile at once, so each counts only one piece of it as
+    their work. If such a list alone would overfill a tile, all tiles get more parts.
+    """
     sizes = pairs.groupBy("artist_id").agg(
-        F.count("*").alias("audience"), F.sum(F.least("breadth", F.lit(list_size))).alias("work")
+        F.count("*").alias("audience"),
+        F.sum(F.least("breadth", F.lit(list_size))).alias("work"),
+        F.max("breadth").alias("longest"),
     )
     artists = number_rows(
         sizes.where(F.col("audience") >= min_shared), ["artist_id"], "no", scratch=scratch
     )
-    all_work = artists.agg(F.sum("work")).first()[0] or 0
+    all_work, longest = artists.agg(F.sum("work"), F.max("longest")).fillna(0).first()
     tiles = max(shuffle_partitions(pairs.sparkSession), all_work // tile_size)
     parts = F.ceil(F.col("work") / tile_size)
     return artists.select(
@@ -120,7 +126,7 @@ def _coded_artists(
         "audience",
         (F.shiftleft("audience", _NUMBER_BITS) + F.col("no")).alias("code"),
         F.when(parts > 1, -F.col("no")).otherwise(F.col("no") % tiles).alias("tile"),
-        parts.alias("parts"),
+        (parts * (longest // tile_size + 1)).alias("parts"),
     )
 
 
