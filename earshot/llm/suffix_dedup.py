@@ -106,10 +106,9 @@ def _with_shared_anchor(pieces: DataFrame) -> DataFrame:
 
 def _fetch(owners: pa.RecordBatch) -> list:
     """The bytes of each text's wanted pieces, followed by what is known about them."""
-    texts, pieces = owners["text"].to_pylist(), owners["wanted"].flatten()
-    located = (
-        owners["wanted"].value_parent_indices(), pieces.field("offset"), pieces.field("size")
-    )
+    texts, wanted = owners["text"].to_pylist(), owners["wanted"]
+    pieces = wanted.flatten()
+    located = (wanted.value_parent_indices(), pieces.field("offset"), pieces.field("size"))
     places = zip(*[column.to_numpy().tolist() for column in located])
     return [[texts[no][at : at + size] for no, at, size in places], *map(pieces.field, _CARRIED)]
 
