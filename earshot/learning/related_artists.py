@@ -96,9 +96,8 @@ def _rank_tile(tile: pa.Table, count: int, min_shared: int) -> pa.Table:
         lists.neighbours(artist, np.unique(own), count, min_shared)
         for artist, own in zip(artists, np.split(visited[order], firsts[1:]))
     ]
-    columns = [
-        np.repeat(artists, [len(own[0]) for own in found]), *map(np.concatenate, zip(*found))
-    ]
+    owners = np.repeat(artists, [len(related) for related, _, _ in found])
+    columns = [owners, *map(np.concatenate, zip(*found))]
     return pa.table(columns, names=["code", "related_code", "shared_listeners", "similarity"])
 
 

@@ -1,6 +1,21 @@
 """Small file operations on whichever Hadoop file system holds a path."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+_BARE_COMMA = re.compile(r",(?![^{}]*})")
+_LISTING = {
+    "mapreduce.input.fileinputformat.input.dir.recursive": "true",
+    "mapreduce.input.fileinputformat.split.maxsize": str(1 << 33),
+}
+# The input format that gives one record per file, and the types of its keys and values.
+_WHOLE_FILES = (
+    "org.apache.spark.input.StreamInputFormat",
+    "java.lang.String",
+    "org.apache.spark.input.PortableDataStream",
+)
 
 
 class Folder:
@@ -70,3 +85,19 @@ class OwnFolder:
 def matches_any_file(spark: SparkSession, path: str) -> bool:
     """Whether a path or pattern names at least one existing file or folder."""
     return Folder(spark, path).has("")
+
+
+def file_paths(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The ``path`` of every file at or below some paths or patterns, empty files included.
+
+    Tasks emit the paths, which never pass through Python, and no file is opened.
+    """
+    java = spark._jvm
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for name, value in _LISTING.items():
+        settings.set(name, value)
+    alternatives = ",".join(_BARE_COMMA.sub(r"{\\,}", pattern) for pattern in patterns)
+    kinds = [getattr(java, name)._java_lang_class for name in _WHOLE_FILES]
+    paths = spark._jsc.newAPIHadoopFile(alternatives, *kinds, settings).keys().rdd()
+    as_text = getattr(java, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")

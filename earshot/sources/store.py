@@ -213,16 +213,22 @@ class TableStore:
         return cls(spark, Scratch(spark) / "tables")
 
     def _listing(self) -> dict:
-        """The newest listing. Versions have no gaps, so a few probes find it among any number."""
+        """The newest listing. Versions have no gaps, so a few probes find it among any number.
+
+        Only if somebody has expired the oldest listings are the remaining ones looked through.
+        """
 
         def unpublished(version: int) -> bool:
             return not self.root.has(_listing_name(version))
 
-        beyond = 1
+        if unpublished(1):
+            last = max(self.root.all_matches("published/*.json"), default="").rpartition("/")[2]
+            return json.loads(self.root.read_text(f"published/{last}")) if last else {}
+        beyond = 2
         while not unpublished(beyond):
             beyond *= 2
         newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=unpublished)
-        return json.loads(self.root.read_text(_listing_name(newest))) if newest else {}
+        return json.loads(self.root.read_text(_listing_name(newest)))
 
     def snapshot(self) -> Snapshot:
         """The tables as last published. Later changes do not affect it."""

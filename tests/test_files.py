@@ -37,6 +37,14 @@ def test_landing_files_keep_their_ids_and_bad_ones_are_set_aside(spark, tmp_path
     assert "7_2_my plays+ (100%).json" in values(exports.unreadable, "file_name")
 
 
+def test_files_in_dated_subfolders_are_found_even_if_empty(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1/1_1_a").write_text(json.dumps([record("a")]))
+    (tmp_path / "day=1/1_2_b").touch()
+    exports = unpack_exports(read_export_files(spark, str(tmp_path)), Scratch(spark))
+    assert rows(exports.accounts, "file_id", "status") == [(1, "loaded"), (2, "unreadable")]
+
+
 def test_a_file_that_landed_several_times_counts_once(spark, tmp_path):
     text = json.dumps([record("a"), record("a")])
     for name, content in {"1_5_a": text[:20], "1_5_b": text, "1_5_c": text, "1_6_a": text}.items():

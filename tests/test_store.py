@@ -49,6 +49,16 @@ def test_a_reader_keeps_its_snapshot(store):
     assert (values(earlier, "n"), values(store.read("one"), "n")) == ([1], [2])
 
 
+def test_the_newest_listing_is_found_also_after_old_ones_have_expired(store):
+    for version in range(1, 11):
+        with store.change():
+            pass
+        assert store.snapshot().version == version
+    for old in sorted(Path(store.root / "published").glob("*.json"))[:5]:
+        old.unlink()
+    assert store.snapshot().version == 10
+
+
 def test_appending_goes_by_column_name_and_checks_types(store):
     store.save("pairs", table("a int, b string", (1, "x")))
     with store.change() as draft:
