@@ -7,19 +7,21 @@ tokens come before it. It is written last, so a store that has it is complete.
 """
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from earshot.llm.arrays import offsets_of
+from earshot.llm.arrays import offsets_of, ranges
 from earshot.llm.batches import MB, Words, annotate, map_batches, spaced_words, text_of
 from earshot.llm.vocabularies import read_vocabulary
 
-_WORDS_PER_CALL = 64
+_WORDS_PER_CALL = 256
 _SEPARATOR = "\x01"
 
 
@@ -33,23 +35,56 @@ def _encode_apart(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, n
     return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _portions(words: pa.Array) -> Iterator[list[str]]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        yield words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+
+
+def _encode_joined(tokenizer: Tokenizer, words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """Like :func:`_encode_apart`, but with many words to a call, as a call costs more than a word.
 
     They are told apart by a rare separator, unless its token also turns up within a word.
     """
     mark = _encode(tokenizer, _SEPARATOR)
-    parts = []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+    for some in _portions(words):
         ids = np.array(_encode(tokenizer, f" {_SEPARATOR} ".join([*some, ""])), np.int32)
         ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ()
         if len(ends) == len(some):
-            parts.append((ids[ids != mark[0]], np.diff(ends, prepend=-1) - 1))
+            yield ids[ids != mark[0]], np.diff(ends, prepend=-1) - 1
         else:
-            parts.append(_encode_apart(tokenizer, some))
-    ids, counts = zip(*parts)
-    return np.concatenate(ids), np.concatenate(counts)
+            yield _encode_apart(tokenizer, some)
+
+
+def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same for words that need no preparing, and so go straight to the tokenizer's model."""
+    for some in _portions(words):
+        tokens = list(map(tokenizer.model.tokenize, some))
+        ids = [token.id for own in tokens for token in own]
+        yield np.array(ids, np.int32), np.fromiter(map(len, tokens), np.int64)
+
+
+def _is_plain(tokenizer: Tokenizer, words: pa.Array) -> np.ndarray:
+    """The words of only a to z, provided that the tokenizer's earlier steps leave those whole."""
+    prepared = ascii_lowercase
+    if tokenizer.normalizer:
+        prepared = tokenizer.normalizer.normalize_str(prepared)
+    if tokenizer.pre_tokenizer:
+        prepared = tokenizer.pre_tokenizer.pre_tokenize_str(prepared)[0][0]
+    added = tokenizer.get_added_tokens_decoder().values()
+    untouched = prepared == ascii_lowercase and not any(token.content.isalpha() for token in added)
+    return np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))) & untouched
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, and how many each has."""
+    plain = _is_plain(tokenizer, words)
+    parts = [
+        *_encode_joined(tokenizer, words.filter(~plain)),
+        *_encode_plain(tokenizer, words.filter(plain)),
+    ]
+    ids, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(np.argsort(plain, kind="stable"))
+    return ids[ranges(offsets_of(counts)[order], counts[order])], counts[order]
 
 
 class _ShardEncoder:
