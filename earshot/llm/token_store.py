@@ -13,15 +13,26 @@ from string import ascii_lowercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from earshot.llm.arrays import offsets_of, ranges
-from earshot.llm.batches import MB, Words, annotate, map_batches, spaced_words, text_of
+from earshot.llm.batches import (
+    MB,
+    Words,
+    annotate,
+    broadcast_model,
+    map_batches,
+    spaced_words,
+    text_of,
+)
 from earshot.llm.vocabularies import read_vocabulary
 
 _WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1_000_000
+_SHORT_WORD_BYTES = 24
 _SEPARATOR = "\x01"
 
 
@@ -87,25 +98,59 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np
     return ids[ranges(offsets_of(counts)[order], counts[order])], counts[order]
 
 
+class _WorkerTokenizer:
+    """A broadcast tokenizer, which each Python worker loads once and keeps from task to task.
+
+    It remembers the ids of the first ``_REMEMBERED_WORDS`` short words that it meets.
+    """
+
+    def __init__(self, definition: str):
+        self._definition = definition
+        self._loaded = None
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def loaded(self) -> Tokenizer:
+        if self._loaded is None:
+            self._loaded = Tokenizer.from_str(self._definition)
+            self._loaded.no_truncation()
+            self._loaded.no_padding()
+        return self._loaded
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words, and how many each has."""
+        entries = np.array(pc.index_in(words, value_set=self._words).fill_null(-1))
+        new, lists = words.filter(entries < 0), self._ids
+        if len(new):
+            ids, counts = _encode_words(self.loaded(), new)
+            fresh = pa.ListArray.from_arrays(offsets_of(counts), ids)
+            entries[entries < 0] = len(lists) + np.arange(len(new))
+            lists = pa.concat_arrays([lists, fresh])
+            self._remember(new, fresh)
+        found = lists.take(entries)
+        return found.flatten().to_numpy(), found.value_lengths().to_numpy()
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _SHORT_WORD_BYTES)
+        chosen = short[: _REMEMBERED_WORDS - len(self._words)]
+        self._words = pa.concat_arrays([self._words, words.take(chosen).cast(pa.string())])
+        self._ids = pa.concat_arrays([self._ids, ids.take(chosen)])
+
+
 class _ShardEncoder:
     """Encodes the batches of one task in turn, and counts the tokens that came before."""
 
-    def __init__(self, definition, end_id: int, by_word: bool):
-        self.definition, self.end_id, self.by_word = definition, end_id, by_word
-        self.tokenizer = None
+    def __init__(self, tokenizer: Broadcast, end_id: int, by_word: bool):
+        self.tokenizer, self.end_id, self.by_word = tokenizer, end_id, by_word
         self.written = 0
 
     def __call__(self, batch: pa.RecordBatch) -> list:
-        if self.tokenizer is None:
-            self.tokenizer = Tokenizer.from_str(self.definition.value)
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
         if self.by_word:
             units = spaced_words(batch["text"])
-            ids, counts = _encode_words(self.tokenizer, units.vocabulary)
+            ids, counts = self.tokenizer.value.encode_words(units.vocabulary)
         else:
             units = Words(batch["text"], np.arange(len(batch)), np.arange(len(batch) + 1))
-            ids, counts = _encode_apart(self.tokenizer, batch["text"].to_pylist())
+            ids, counts = _encode_apart(self.tokenizer.value.loaded(), batch["text"].to_pylist())
         ended = units._replace(
             codes=np.insert(units.codes, units.offsets[1:], len(counts)),
             offsets=units.offsets + np.arange(len(units.offsets)),
@@ -134,15 +179,15 @@ def write_tokens(
     A null or empty text is just ``end_id``. Rows with a null id come first, and rows that share an
     id are all written, ordered by text. An empty table gives an empty store.
 
-    ``by_word`` encodes each distinct word of a batch once, which is several times faster. It gives
+    ``by_word`` encodes each distinct word once, which is several times faster. It gives
     the same ids if the tokenizer drops white space and never looks across it.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_vocabulary(spark, tokenizer_file))
+    tokenizer = broadcast_model(spark, _WorkerTokenizer(read_vocabulary(spark, tokenizer_file)))
     texts = docs.select(F.col("doc_id").cast("long"), text_of())
     tokens = map_batches(
         texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"),
-        _ShardEncoder(definition, end_id, by_word),
+        _ShardEncoder(tokenizer, end_id, by_word),
         "doc_id long, place long, n_tokens long, ids array<int>",
         limit=32 * MB,
     )
