@@ -2,7 +2,8 @@
 
 Windows of both sides are read as templates and joined on their hashes. The matches of a document
 with an item on one diagonal form an alignment, which counts if its slots are consistent: what is
-one value in the item is one value in the document, and the other way round.
+one value in the item is one value in the document, and the other way round. One that holds an
+unchanged window counts in any case, as that window would on its own.
 """
 
 from collections.abc import Iterator
@@ -128,6 +129,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
         F.min("place").alias("start"),
         F.max(F.col("place") + F.col("width")).alias("end"),
         F.expr("array_distinct(flatten(collect_set(arrays_zip(item_slots, slots)))) AS fillings"),
+        F.expr("bool_or(item_slots = slots) AS verbatim"),
     )
     values = [F.size(F.array_distinct(f"fillings.{side}")) for side in ("item_slots", "slots")]
     consistency = F.coalesce(F.try_divide(F.least(*values), F.size("fillings")), F.lit(1.0))
@@ -138,6 +140,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
         "end",
         F.expr("exists(fillings, slot -> slot.item_slots != slot.slots) AS reparameterised"),
         consistency.alias("consistency"),
+        "verbatim",
     )
 
 
@@ -153,8 +156,9 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, the ``start`` and
     exclusive ``end`` in tokens, whether the passage is ``reparameterised``, and its slots'
-    ``consistency``: distinct values on the side with fewer, per distinct pair of values. A passage
-    that several items share goes by the first of them.
+    ``consistency``: distinct values on the side with fewer, per distinct pair of values. Below
+    ``min_consistency`` a passage counts only if it holds a whole window unchanged. A passage that
+    several items share goes by the first of them.
 
     A window needs ``min_literals`` tokens that are no placeholders, so null, empty and shorter
     items match nothing. Ids are treated as in :func:`earshot.llm.corpus.by_id`.
@@ -170,7 +174,8 @@ def find_leaks(
         limit=_TEXT_PER_BATCH,
     )
     aligned = _alignments(splittable_join(windows, index, "key"))
-    return aligned.where(F.col("consistency") >= min_consistency)
+    consistent = F.col("consistency") >= min_consistency
+    return aligned.where(consistent | F.col("verbatim")).drop("verbatim")
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -71,3 +71,12 @@ def test_odd_documents_and_empty_tables(odd_docs):
         assert rows(report) == [(doc_id, False, 0, 0, False) for doc_id in range(1, 9)]
     assert flagged([], items(question())) == []
     assert flagged([None], items(question())) == [(False, False)]
+
+
+def test_a_verbatim_passage_is_not_hidden_by_inconsistent_slots_beside_it(spark):
+    story = "{} owes {} money, so {} pays {} and then {} thanks {} warmly"
+    ending = "before asking how much interest the loan would have earned in a savings account"
+    benchmark = items(f"{story.format(*['Anna', 'Boris'] * 3)} {ending}")
+    recast = story.format("Chen", "Dilara", "Emeka", "Farid", "Gita", "Hugo")
+    texts = [ending, f"{recast} {ending}", recast]
+    assert [leaks for leaks, _ in flagged(texts, benchmark)] == [True, True, False]
