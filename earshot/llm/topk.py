@@ -2,15 +2,19 @@
 
 After Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-Max Pruning" (2024).
 A term is a dimension with a sign, so that the bounds also hold for negative components.
+
+Each query first searches the shard that its own id range falls into. The k-th score found there is
+its floor in all other shards, so one without a better vector is ruled out by its bounds alone.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import equal_runs, ranges
 from earshot.operators.ordering import top_per_group
+from earshot.sources.scratch import Scratch
 
 _LONG = np.iinfo(np.int64)
 
@@ -50,15 +54,17 @@ class BlockIndex:
         self.lowest = np.minimum.reduceat(vectors, self.starts)
         self.blocks_scored = 0
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: list | float = -np.inf
+    ) -> list[np.ndarray]:
         """The query number, id and score of each query's ``k`` best vectors with another id.
 
         Each query visits the blocks by falling bound, and stops at the first bound below its
-        k-th score. All queries advance together, in waves that double in length.
+        k-th score or its floor. All queries advance together, in waves that double in length.
         """
         bounds = np.maximum(queries, 0) @ self.highest.T + np.minimum(queries, 0) @ self.lowest.T
         visits = np.argsort(-bounds, axis=1)
-        kth = np.full(len(queries), -np.inf, queries.dtype)
+        kth = np.full(len(queries), np.array(floors, queries.dtype))
         best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype)]
         for wave in np.array_split(visits, 2 ** np.arange(len(self.starts).bit_length()), axis=1):
             asking, step = np.nonzero(np.take_along_axis(bounds, wave, 1) >= kth[:, None])
@@ -104,7 +110,8 @@ def _search_tile(asked: pa.Table, stored: pa.Table, k: int, block_size: int) ->
         queries, vectors = _exactly_typed(*[_matrix(side, width) for side in sides])
         query_ids = asked["vec_id"].to_numpy()
         index = BlockIndex(stored["vec_id"].to_numpy(), vectors, block_size)
-        query, ids, scores = index.search(query_ids, queries, k)
+        floors = [-np.inf if floor is None else floor for floor in asked["floor"].to_pylist()]
+        query, ids, scores = index.search(query_ids, queries, k, floors)
         columns = [query_ids[query], ids, np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)]
     return pa.table(columns, names=["query_id", "vec_id", "score"])
 
@@ -115,6 +122,28 @@ def _identified(vectors: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(greatest)
 
 
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _hits(asked: DataFrame, stored: DataFrame, groups: int, k: int, block_size: int) -> DataFrame:
+    """The ``k`` best hits, from its ``floor`` up, of each query in the ``shard`` that it names."""
+    asked = asked.withColumn("query_group", F.pmod(F.hash("vec_id"), F.lit(groups)))
+    stored = stored.withColumn("query_group", _each_of(groups))
+    tiles = asked.groupBy("shard", "query_group").cogroup(stored.groupBy("shard", "query_group"))
+    return tiles.applyInArrow(
+        lambda left, right: _search_tile(left, right, k, block_size),
+        "query_id long, vec_id long, score long",
+    )
+
+
+def _floors(hits: DataFrame, k: int) -> DataFrame:
+    """The k-th score of each query that has one, unless it was too low to be held exactly."""
+    lowest = F.min("score")
+    floor = F.when((F.count("*") == k) & (lowest > _LONG.min), lowest)
+    return hits.groupBy(F.col("query_id").alias("vec_id")).agg(floor.alias("floor"))
+
+
 def top_k(
     queries: DataFrame,
     vectors: DataFrame,
@@ -135,23 +164,19 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    shards = vectors.count() // shard_size + 1
-    groups = queries.count() // queries_per_tile + 1
-    id_range = F.expr(f"vec_id div {block_size}")
-    asked = _identified(queries).select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-        F.pmod(F.hash("vec_id"), F.lit(groups)).alias("query_group"),
-    )
-    stored = _identified(vectors).select(
-        "*",
-        F.pmod(F.hash(id_range), F.lit(shards)).alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("query_group"),
-    )
-    tiles = asked.groupBy("shard", "query_group").cogroup(stored.groupBy("shard", "query_group"))
-    hits = tiles.applyInArrow(
-        lambda left, right: _search_tile(left, right, k, block_size),
-        "query_id long, vec_id long, score long",
-    )
+    scratch = Scratch(vectors.sparkSession)
+    stored, indexed = scratch.keep_measured(_identified(vectors), size=F.count("*"))
+    asked, sought = scratch.keep_measured(_identified(queries), size=F.count("*"))
+    shards = indexed["size"] // shard_size + 1
+    groups = sought["size"] // queries_per_tile + 1
+    home = F.pmod(F.xxhash64(F.expr(f"vec_id div {block_size}")), F.lit(shards)).cast("int")
+    stored = stored.withColumn("shard", home)
+    at_home = asked.withColumns({"shard": home, "floor": F.lit(None).cast("long")})
+    hits = _hits(at_home, stored, -(-groups // shards), k, block_size)
+    if shards > 1:
+        hits = scratch.keep(hits)
+        floored = asked.join(_floors(hits, k), "vec_id", "left")
+        elsewhere = floored.withColumn("shard", _each_of(shards)).where(F.col("shard") != home)
+        hits = hits.unionByName(_hits(elsewhere, stored, groups, k, block_size))
     ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -25,24 +25,37 @@ def test_search_equals_brute_force_across_tiles_and_ties(spark, spread):
         expected += [
             (query_id, n, vec_id, -low) for n, (low, vec_id) in enumerate(sorted(scored)[:7], 1)
         ]
-    found = top_k(
-        vectors(asked.items()), vectors(
-            stored.items()
-        ), 7, block_size=4, shard_size=90, queries_per_tile=12
-    )
-    assert rows(found) == expected
+    sizes = {"block_size": 4, "shard_size": 90, "queries_per_tile": 5}
+    assert rows(top_k(vectors(asked.items()), vectors(stored.items()), 7, **sizes)) == expected
+
 
+@pytest.fixture(scope="module")
+def topics() -> np.ndarray:
+    """Fifty topics of 32 consecutive vectors each."""
+    noise = np.random.default_rng(0).integers(0, 3, (1600, 50))
+    return np.repeat(np.eye(50) * 100, 32, axis=0) + noise
 
-def test_blocks_whose_bound_is_too_low_are_never_scored():
-    topics = np.repeat(
-        np.eye(50) * 100, 32, axis=0
-    ) + np.random.default_rng(0).integers(0, 3, (1600, 50))
+
+def test_blocks_whose_bound_is_too_low_are_never_scored(topics):
     index = BlockIndex(np.arange(1600), topics, block_size=16)
     _, found, _ = index.search(np.array([40]), topics[[40]], 10)
     assert set(found) <= set(range(32, 64))
     assert index.blocks_scored == 2
 
 
+def test_a_floor_rules_out_a_shard_of_other_topics(topics):
+    alone, floored = (BlockIndex(np.arange(800, 1600), topics[800:], 16) for _ in range(2))
+    alone.search(np.array([40]), topics[[40]], 10)
+    floored.search(np.array([40]), topics[[40]], 10, floors=[10_000])
+    assert (alone.blocks_scored > 10, floored.blocks_scored) == (True, 0)
+
+
+def test_a_home_shard_with_too_few_vectors_sets_no_floor(spark):
+    stored = vectors([(vec_id, [10 - vec_id]) for vec_id in range(8)])
+    found = top_k(stored.where("vec_id = 0"), stored, 7, block_size=2, shard_size=2)
+    assert rows(found, "rank", "vec_id") == [(rank, rank) for rank in range(1, 8)]
+
+
 def test_odd_vectors(spark):
     raw = table(
         "vec_id long, embedding array<float>, score string, vector string",
