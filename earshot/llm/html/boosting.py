@@ -7,6 +7,7 @@ import numpy as np
 LEVELS = 32
 
 _SHRINKAGE = 1.0
+_EXAMPLES_PER_TREE = 8_000
 
 
 @dataclass(frozen=True)
@@ -17,10 +18,14 @@ class _Tree:
     leaves: np.ndarray
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        nodes = np.zeros(features.shape[1], np.intp)
-        for split in self.splits:
-            nodes = _descend(features, nodes, *split)
-        return self.leaves[nodes]
+        return self.leaves[_reached_leaves(features, self.splits)]
+
+
+def _reached_leaves(features: np.ndarray, splits: list[tuple]) -> np.ndarray:
+    nodes = np.zeros(features.shape[1], np.intp)
+    for split in splits:
+        nodes = _descend(features, nodes, *split)
+    return nodes
 
 
 def _descend(features: np.ndarray, nodes: np.ndarray, tested: np.ndarray, limits: np.ndarray):
@@ -43,6 +48,25 @@ def _best_splits(features, usable, nodes, width, slopes, curvatures) -> tuple[np
     return usable[best // LEVELS], (best % LEVELS).astype(np.uint8)
 
 
+def _grow(features, slopes, curvatures, depth: int, random: np.random.Generator) -> list[tuple]:
+    """The splits of one tree, found on half the features and a sample of the examples.
+
+    An example is drawn by the size of its error and weighted back, so that the search spends its
+    time on those that are still misjudged.
+    """
+    usable = random.permutation(len(features))[::2]
+    errors = np.abs(slopes) + 1e-9
+    chances = np.minimum(1, errors * (_EXAMPLES_PER_TREE / errors.sum()))
+    drawn = np.flatnonzero(random.random(len(chances)) < chances)
+    features = features.take(drawn, axis=1)
+    weighted = [own[drawn] / chances[drawn] for own in (slopes, curvatures)]
+    nodes, splits = np.zeros(len(drawn), np.intp), []
+    for level in range(depth):
+        splits.append(_best_splits(features, usable, nodes, 1 << level, *weighted))
+        nodes = _descend(features, nodes, *splits[-1])
+    return splits
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     trees: tuple[_Tree, ...]
@@ -60,11 +84,8 @@ class BoostedTrees:
         for _ in range(count):
             chances = 1 / (1 + np.exp(-logits))
             slopes, curvatures = chances - labels, chances * (1 - chances)
-            usable = random.permutation(len(features))[::2]
-            nodes, splits = np.zeros(len(labels), np.intp), []
-            for level in range(depth):
-                splits.append(_best_splits(features, usable, nodes, 1 << level, slopes, curvatures))
-                nodes = _descend(features, nodes, *splits[-1])
+            splits = _grow(features, slopes, curvatures, depth, random)
+            nodes = _reached_leaves(features, splits)
             slope, curvature = (np.bincount(nodes, own, 1 << depth) for own in (slopes, curvatures))
             trees.append(_Tree(splits, -rate * slope / (curvature + _SHRINKAGE)))
             logits += trees[-1].leaves[nodes]

@@ -34,7 +34,7 @@ ATTRIBUTE_CUES = {
         "menu", "nav", "navbar", "navigation", "pager", "pagination", "tags", "toolbar",
     ),
     "notice_cue": (
-        "alert", "consent", "cookie", "cookies", "disclaimer", "gdpr", "login", "modal",
+        "alert", "consent", "cookie", "cookies", "dialog", "disclaimer", "gdpr", "login", "modal",
         "newsletter", "notice", "paywall", "popup", "search", "signup", "subscribe",
     ),
     "advert_cue": (
@@ -67,6 +67,12 @@ _CLOSES = {
     "tr": ("td", "th", "tr"),
 }
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A cue may be run together with words for its place and shape, as in "sitefooter" or "cookiebar".
+_CUE = re.compile(
+    "(?:bottom|left|main|page|right|site|sub|top)??"
+    f"({'|'.join(sorted(_CUE_MARKS, key=len, reverse=True))})"
+    "(?:area|bar|block|box|container|list|panel|section|slot|wrap|wrapper)?"
+)
 _BEYOND_UNICODE = re.compile(r"&#\d{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -88,7 +94,8 @@ def _marks(tag: str, attributes: list[tuple[str, str | None]]) -> int:
     for name, value in attributes:
         if value and name in ("class", "id", "role", "itemprop"):
             for word in _ATTRIBUTE_WORD.findall(value):
-                marks |= _CUE_MARKS.get(word.lower(), 0)
+                if cue := _CUE.fullmatch(word.lower()):
+                    marks |= _CUE_MARKS[cue[1]]
     return marks
 
 
@@ -128,6 +135,9 @@ class _PageReader(HTMLParser):
             self._push(tag, number, bool(attributes) and _is_hidden(attributes))
         elif tag in _UNREAD or (attributes and tag not in _VOID and _is_hidden(attributes)):
             self._push(tag, self._open[-1][1], tag not in ("html", "body"))
+        elif self._open_counts[tag] and self._open[-1][2]:
+            # Its end tag must not be taken for that of the hidden element around it.
+            self._push(tag, self._open[-1][1], True)
         elif tag == "hr":
             self._end_run()
         else:

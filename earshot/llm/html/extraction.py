@@ -58,8 +58,8 @@ def fit_extractor(
     *,
     max_pages: int = 2_000,
     max_nodes: int = 100_000,
-    random_layouts: int = 500,
-    trees: int = 50,
+    random_layouts: int = 1_000,
+    trees: int = 90,
     depth: int = 6,
 ) -> BoostedTrees:
     """Learn from pages (``html``) with their ``main_text``, one block per line.

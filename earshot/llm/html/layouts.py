@@ -34,11 +34,13 @@ class _Layout:
         count = round(fewest * (most / fewest) ** self.random.random())
         return " ".join(f"w{self.random.randrange(10_000)}" for _ in range(count))
 
+    def name(self, cue: str | None, named: float = 0) -> str:
+        telling = cue and self.chance(max(self.named, named))
+        return self.random.choice(ATTRIBUTE_CUES[cue]) if telling else "x"
+
     def box(self, inner: str, tag: str = "div", cue: str | None = None, named: float = 0) -> str:
         tag = tag if self.chance(self.semantic) else "div"
-        telling = cue and self.chance(max(self.named, named))
-        name = self.random.choice(ATTRIBUTE_CUES[cue]) if telling else "x"
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{self.name(cue, named)}">{inner}</{tag}>'
 
     def link(self, most: int = 2) -> str:
         return f'<a href="/">{self.words(1 + most // 4, most)}</a> '
@@ -61,14 +63,19 @@ class _Layout:
     def masthead(self) -> str:
         name = self.link() if self.chance(0.6) else self.words(1, 4)
         logo = f"<h1>{name}</h1>" if self.chance(0.2) else f"<div>{name}</div>"
-        extras = self.any_of((self.menu, 0.6), (lambda: self.blurb(10), 0.3), (self.form, 0.1))
+        extras = self.any_of((self.menu, 0.6), (lambda: self.blurb(40), 0.3), (self.form, 0.1))
         return self.box(logo + extras, "header", "header_cue")
 
     def advert(self, named: float = 0.5) -> str:
-        return self.box(self.blurb(80), "div", "advert_cue", named)
+        return self.insert("advert_cue", named)
 
-    def notice(self) -> str:
-        return self.box(self.blurb(60), "div", "notice_cue", 0.5)
+    def notice(self, named: float = 0.5) -> str:
+        return self.insert("notice_cue", named)
+
+    def insert(self, cue: str, named: float) -> str:
+        if self.chance(0.15):
+            return self.box(self.words(2, 60), "p", cue, 1)
+        return self.box(self.blurb(80), "div", cue, named)
 
     def form(self) -> str:
         return f"<form>{self.blurb(20)}<label>{self.words(1, 3)}</label><input></form>"
@@ -78,20 +85,22 @@ class _Layout:
 
     def sidebar(self) -> str:
         def widget() -> str:
-            inner = self.caption() + (self.links(6) if self.chance(0.6) else self.blurb(80))
+            inner = self.caption() + (self.links(6) if self.chance(0.5) else self.blurb(300))
             return self.box(inner) if self.chance(0.5) else inner
 
         return self.box(self.some(widget, 1, 3), "aside", "side_cue")
 
     def comments(self) -> str:
         tag, signed = self.random.choice(("div", "div", "li", "article")), self.chance(0.8)
+        boxed, most = self.chance(1 - 0.25 * self.named), self.random.choice((2, 4, 4, 12))
 
         def comment() -> str:
-            author = f"<div>{self.link() if self.chance(0.5) else self.words(1, 4)}</div>"
+            name = self.link() if self.chance(0.5) else self.words(1, 4)
+            author = f"<div>{name}</div>" if signed else ""
             said = self.some(lambda: f"<p>{self.words(4, 120)}</p>", 1, 2)
-            return self.box((author if signed else "") + said, tag, "comment_cue")
+            return self.box(author + said, tag, "comment_cue") if boxed else said
 
-        return self.box(self.caption() + self.some(comment, 1, 5), "section", "comment_cue")
+        return self.box(self.caption() + self.some(comment, 1, most), "section", "comment_cue")
 
     def footer(self) -> str:
         return self.box(self.blurb(60) + self.any_of((self.links, 0.4)), "footer", "menu_cue")
@@ -120,7 +129,7 @@ class _Layout:
             (lambda: f"<table>{self.some(row, 1, 3)}</table>", 2),
             (lambda: self.advert(named=1), 4),
             (lambda: f"<aside>{self.blurb()}</aside>", 1),
-            (lambda: self.box(self.blurb(), "div", "notice_cue", 1), 1),
+            (lambda: self.notice(named=1), 2),
             (self.related, 2),
             (self.form, 1),
         )
@@ -142,12 +151,25 @@ class _Layout:
             body = section(self.random.choice((1, 6, 14)))
         if self.chance(0.3):
             body = self.box(body, "div", "content_cue")
-        ending = self.any_of((self.related, 0.1), (self.comments, 0.1 * self.named))
+        ending = self.any_of(
+            (self.related, 0.1),
+            (self.comments, 0.15 * self.named),
+            (lambda: self.advert(named=1), 0.1),
+            (lambda: self.notice(named=1), 0.1),
+        )
         if self.semantic and self.chance(0.1):
             ending += f"<footer>{self.blurb(10)}</footer>"
         inner = title + body + ending
         return self.box(inner, "article", "content_cue") if self.chance(0.9) else inner
 
+    def columns(self, middle: str) -> str:
+        """The middle between sidebars, at times as the cells of a layout table."""
+        if self.chance(0.9):
+            return self.any_of((self.sidebar, 0.2)) + middle + self.any_of((self.sidebar, 0.4))
+        cells = [("menu_cue", self.links()), ("content_cue", middle), ("side_cue", self.blurb(80))]
+        row = "".join(f'<td class="{self.name(cue)}">{inner}</td>' for cue, inner in cells)
+        return f"<table><tr>{row}</tr></table>"
+
     def page(self) -> str:
         middle = self.article()
         if self.chance(0.08):
@@ -155,7 +177,7 @@ class _Layout:
         middle += self.any_of((self.comments, 0.4), (self.related, 0.3), (self.form, 0.1))
         if self.chance(0.4):
             middle = self.box(self.any_of((self.menu, 0.2)) + middle, "main", "content_cue")
-        middle = self.any_of((self.sidebar, 0.2)) + middle + self.any_of((self.sidebar, 0.4))
+        middle = self.columns(middle)
         if self.chance(0.3):
             name = self.random.choice(("row", "content", "has-sidebar"))
             middle = f'<div class="{name}">{middle}</div>'
@@ -164,7 +186,8 @@ class _Layout:
         )
         bottom = self.any_of((self.footer, 0.9), (self.notice, 0.2), (self.advert, 0.2))
         wrapper = self.random.choices(("body", "div", "form"), (70, 27, 3))[0]
-        return f"<{wrapper}>{top}{middle}{bottom}</{wrapper}>"
+        nesting = self.random.randint(1, 20) if self.chance(0.1) else 0
+        return f"<{wrapper}>{'<div>' * nesting}{top}{middle}{bottom}</{wrapper}>"
 
 
 def random_page(seed: int) -> tuple[str, str]:

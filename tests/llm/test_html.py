@@ -25,6 +25,17 @@ LAYOUTS = {
         <form><p>Get our letter every week.</p><input><button>Send</button></form>""",
     "no hints": f"{LINKS}<div><div>{BODY}</div><div>{LINKS}</div></div><div>© 2024</div>",
     "bare": BODY,
+    "compound names": f"""<div id="mainnav">{LINKS}</div><div id="maincontent">{BODY}
+        <div class="cookiebar"><p>{REMARK}</p></div><div class="adbox">{REMARK}</div></div>
+        <div class="commentlist"><p>{REMARK * 3}<p>{REMARK}</div><div id="sitefooter">{REMARK}""",
+    "long thread inside": f"""<article>{BODY}
+        <section class="comments">{f"<p>{REMARK * 4}</p>" * 30}</section></article>""",
+    "layout table": f"""<table><tr><td class="menu">{LINKS}<td class="content">{BODY}
+        <td class="sidebar"><p>{REMARK}</table>""",
+    "deep wrappers": f"""{"<div>" * 15}<nav>{LINKS}</nav><div class="entry">{BODY}</div>
+        <div class="sidebar"><p>{REMARK * 9}</p></div>""",
+    "roles": f"""<div role="banner"><h1>The Daily</h1><p>{REMARK}</p></div>
+        <div role="main">{BODY}</div><div role="dialog"><p>{REMARK}</p></div>""",
 }
 
 
@@ -51,7 +62,8 @@ def test_markup_references_and_white_space(model):
     page = f"""<title>No</title><style>p {{}}</style><article><h1>Fish &amp; <i>chi</i>ps</h1>
         <script>var end = "</p>";</script><!-- <p>no</p> -->
         <p><b>{FIRST}<br>caf&eacute;&nbsp;&#x1F3B5;
-        <span hidden>no</span><p>  {SECOND}\n\t&lt;b&gt; <![if old]></div></article>"""
+        <span hidden><span>no</span> no</span>
+        <p>  {SECOND}\n\t&lt;b&gt; <![if old]></div></article>"""
     assert main_texts([page], model) == [f"Fish & chips\n{FIRST} café 🎵\n{SECOND} <b>"]
 
 
