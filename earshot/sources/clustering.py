@@ -4,6 +4,8 @@ Rows carry a ``slot`` that follows from their key. Files hold ranges of slots in
 statistics let Parquet skip whatever a filter on the slot rules out.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
 
 _HASH_BITS = 32
 _MAX_RANGES = 512
-# How many low bits of the slots to ignore, tried in turn until few enough ranges are left.
+_MAX_SPANS = 16_384
+# How many low bits of the slots to ignore, tried in turn until few enough spans are left.
 _COARSENINGS = (0, 32, 38, 63)
 
 
@@ -36,14 +39,21 @@ def _in_any(ranges: list[tuple[int, int]]) -> str:
     return f"({SLOT} >= {ranges[0][0]}L AND {SLOT} <= {ranges[0][1]}L)" if ranges else "false"
 
 
+def _bridged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Close the narrowest gaps between sorted spans, until at most ``_MAX_RANGES`` are left."""
+    widest_first = sorted(range(1, len(spans)), key=lambda no: spans[no - 1][1] - spans[no][0])
+    cuts = sorted({0, *widest_first[: _MAX_RANGES - 1], len(spans)})
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts)]
+
+
 def near_slots(wanted: DataFrame) -> Column:
     """A filter that passes all slots of ``wanted``, and as few others as some ranges allow.
 
     It only narrows the scan: the more scattered the slots, the wider the ranges become.
     """
     for ignored in _COARSENINGS:
-        spans = wanted.groupBy(F.shiftright(SLOT, ignored)).agg(F.min(SLOT), F.max(SLOT))
-        ranges = sorted(span[1:] for span in spans.take(_MAX_RANGES + 1))
-        if len(ranges) <= _MAX_RANGES:
+        groups = wanted.groupBy(F.shiftright(SLOT, ignored)).agg(F.min(SLOT), F.max(SLOT))
+        spans = sorted(group[1:] for group in groups.take(_MAX_SPANS + 1))
+        if len(spans) <= _MAX_SPANS:
             break
-    return F.expr(_in_any(ranges))
+    return F.expr(_in_any(_bridged(spans)))

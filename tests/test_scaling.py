@@ -12,6 +12,7 @@ from earshot.operators.plays import music_plays
 from earshot.operators.staging import conform, number_plays, profile_history
 from earshot.queries import listening
 from earshot.queries.listing import all_queries
+from earshot.sources.clustering import near_slots, slot_of
 from earshot.sources.scratch import Scratch
 from tests.helpers import final_plan, rows, table, values
 
@@ -77,6 +78,17 @@ def test_numbering_is_gapless_across_ranges_even_inside_one_huge_file(at_scale,
     assert numbered.where("no = id + 10").count() == ROWS
 
 
+@pytest.mark.parametrize(
+    "keys, share_passed", [(0, 0), (513, 0.01), (1_000, 0.2), (2_000, 0.45), (20_000, 1)]
+)
+def test_the_filter_for_scattered_keys_widens_gradually(spark, keys, share_passed):
+    stored = spark.range(ROWS).select("id", slot_of("id"))
+    with Scratch(spark) as scratch:
+        passed = scratch.keep(stored).where(near_slots(stored.where(F.col("id") < keys)))
+        wanted, total = passed.agg(F.count_if(F.col("id") < keys), F.count("*")).first()
+    assert wanted == keys and total <= share_passed * ROWS
+
+
 def test_numbering_nothing(spark):
     assert rows(number_rows(table("n int"), ["n"], "no")) == []
 
