@@ -25,7 +25,11 @@ from earshot.llm.vocabularies import vocabulary_path
 from earshot.session import get_session
 from earshot.sources.scratch import Scratch, materialize
 
-MIN_LANGUAGE_SCORE = 0.25
+# Unseen documents of a learned language score above 0.6, other languages in the same alphabet up to
+# about 0.5, and known letters alone 0.25. A word or two have too few n-grams for so strict a limit.
+MIN_LANGUAGE_SCORE = 0.6
+MIN_SHORT_TEXT_SCORE = 1 / 3
+SHORT_TEXT_LETTERS = 10
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -38,14 +42,17 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` has.
 
-    If no row has a language to learn from, every text with a letter stays.
+    Texts of at most ``SHORT_TEXT_LETTERS`` letters are judged more leniently. If no row has a
+    language to learn from, every text with a letter stays.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), "text")
     identified = identify_languages(rows, model, keep=["row"])
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    longer = F.col("row.text").rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{SHORT_TEXT_LETTERS + 1}}}")
+    limit = F.when(longer, MIN_LANGUAGE_SCORE).otherwise(MIN_SHORT_TEXT_SCORE)
+    return identified.where(F.col("score") >= limit).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

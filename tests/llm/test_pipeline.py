@@ -1,6 +1,7 @@
 """The documents in these tests are made up."""
 
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 import corpus_pipeline
 from earshot.llm.queries import BYTE_BPE_RANKS
 from earshot.llm.vocabularies import vocabulary_path
-from tests.helpers import rows, values
+from tests.helpers import rows, table, values
 from tests.llm.brute_force import library_encoding
 
 
@@ -67,6 +68,30 @@ def test_language_identification_keeps_realistic_documents(spark, sample_dir):
     assert kept.count() >= 0.995 * docs.count()
 
 
+def test_other_languages_and_gibberish_in_a_known_alphabet_go(spark, sample_dir):
+    random = Random(0)
+    # Finnish, Swahili, Polish and Italian sentences, and gibberish, all made up for the test.
+    unknown = [
+        "Eilen illalla kävelimme järven rannalla ja katselimme, kuinka aurinko laski.",
+        "Watoto walikwenda sokoni asubuhi kununua matunda na mboga.",
+        "Wczoraj wieczorem poszliśmy nad jezioro i patrzyliśmy, jak słońce zachodzi.",
+        "Ieri sera abbiamo camminato lungo il lago e guardato il sole che tramontava.",
+        "hyvää huomenta",
+        "asdf jkl qwer uiop zxcv bnm sdfg hjkl wert",
+        "qzxj",
+        " ".join("".join(random.choices(ascii_lowercase, k=6)) for _ in range(50)),
+    ]
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text", "lang")
+    unseen = values(docs.where("doc_id % 4 = 0"), "text")
+    known = unseen + [text.split()[0] for text in unseen]
+    unlabelled = [(None, text, None) for text in unknown + known]
+    mixed = docs.where("doc_id % 4 != 0").union(
+        table("doc_id long, text string, lang string", *unlabelled)
+    )
+    kept = corpus_pipeline.keep_known_languages(spark, mixed, sample_dir)
+    assert set(values(kept.where("lang IS NULL"), "text")) == set(known)
+
+
 @pytest.mark.parametrize(
     "name, kept",
     [
