@@ -5,8 +5,8 @@ is toxic. Here each labelled sentence with an identity term is paired with copie
 is swapped, and any difference between their scores is penalised (Garg et al., "Counterfactual
 Fairness in Text Classification through Robustness", 2019).
 
-The model is a logistic regression over words and word stems. Its weights are never negative, so
-that harmless text around an insult cannot hide it.
+The model is a logistic regression over words and word stems. Its weights are never negative, and
+repetition is judged within sliding windows, so that harmless text around an insult cannot hide it.
 """
 
 import re
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.arrays import offsets_of, ranges
+from earshot.llm.arrays import equal_runs, offsets_of, ranges
 from earshot.llm.batches import MB, annotate, letter_words, map_batches, text_of, transposed
 from earshot.llm.corpus import by_id, hashed_sample
 from earshot.sources.scratch import Scratch
@@ -43,7 +43,8 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = range(3, 9)
-_DENSE_WORDS = 500
+# Somewhere in a long text a stem recurs by chance. The narrow window tells that from an outburst.
+_DENSE_WORDS = (500, 100)
 # A run-on text without full stops counts as sentences of 64 words.
 _SENTENCE = re.compile(r"(?:[^\s.!?]+[^\S\n]*){1,64}")
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -61,29 +62,47 @@ def _forms(words: pa.Array) -> pa.Array:
     return pa.concat_arrays(forms)
 
 
+def _tally(forms: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """By text, each form with a row of counts: all uses, then the most in each size of window.
+
+    Each use of a form has the place of its word among all words; ``offsets`` cuts them into texts.
+    """
+    uses = np.sort(forms.astype(np.int64) << 32 | places)
+    form, place = uses >> 32, uses & 0xFFFFFFFF
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[place]
+    starts, totals = equal_runs(form, text)
+    counts, words_left = [totals], offsets[text + 1] - place
+    for width in _DENSE_WORDS:
+        ends = np.searchsorted(uses, uses + np.minimum(width, words_left))
+        counts.append(np.maximum.reduceat(ends - np.arange(len(uses)), starts))
+    by_text = np.argsort(text[starts], kind="stable")
+    return [column[by_text] for column in (text[starts], form[starts], np.column_stack(counts))]
+
+
 def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple:
     """The terms, then text number, term number and count for each term of each text, by text.
 
-    Every word and stem is a term. One that recurs densely in a text is also a second term, which
-    ends in ``+``. With ``known``, only those terms count.
+    Every word and stem is a term. One that recurs within a window anywhere in a text is a further
+    term for each size of window, which ends in ``+`` or ``++`` and counts the uses in the fullest
+    window. With ``known``, only those terms count.
     """
     words = letter_words(texts)
     all_forms = _forms(words.vocabulary)
     forms = (all_forms if known is None else pc.utf8_rtrim(known, "+")).unique().drop_null()
     by_word = pc.index_in(all_forms, value_set=forms).fill_null(-1).to_numpy()
     by_word = by_word.reshape(len(_STEM_LENGTHS) + 1, -1).T
-    used, offsets = words.expand(by_word[by_word >= 0], offsets_of((by_word >= 0).sum(axis=1)))
-    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    cells, counts = np.unique(owners << 32 | used, return_counts=True)
-    text, form = cells >> 32, cells & 0xFFFFFFFF
-
-    times = 1 + ((counts > 1) & (counts * _DENSE_WORDS > np.diff(words.offsets)[text]))
-    terms = pa.concat_arrays([forms, pc.binary_join_element_wise(forms, "+", "")])
-    term = np.repeat(form, times) + len(forms) * ranges(0, times)
+    per_word = (by_word >= 0).sum(axis=1)
+    used, _ = words.expand(by_word[by_word >= 0], offsets_of(per_word))
+    places = np.repeat(np.arange(len(words.codes)), per_word[words.codes])
+    text, form, counts = _tally(used, places, words.offsets)
+
+    levels = np.arange(counts.shape[1])
+    cell, level = np.nonzero(counts > np.minimum(levels, 1))
+    terms = pa.concat_arrays([pc.binary_join_element_wise(forms, "+" * no, "") for no in levels])
+    term = form[cell] + len(forms) * level
     if known is not None:
         terms, term = known, pc.index_in(terms, value_set=known).fill_null(-1).to_numpy()[term]
-    columns = (np.repeat(text, times), term, np.repeat(counts, times))
-    return terms, *[column[term >= 0] for column in columns]
+    return terms, *[column[term >= 0] for column in (text[cell], term, counts[cell, level])]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -46,6 +46,26 @@ def test_the_penalty_removes_false_positives_on_group_mentions(biased):
     assert fair.scores(abusive).min() > 0.8
 
 
+def test_a_recurring_stem_counts_wherever_it_stands_in_a_long_text(spark):
+    random = Random(0)
+
+    def talk(words: int, slurs: int = 0) -> str:
+        said = random.choices(PLACES, k=words) + random.choices(["grolka", "grolko"], k=slurs)
+        return " ".join(random.sample(said, len(said)))
+
+    slurs = [3, 1, 1, 0, 2, 1, 1, 0] * 50
+    labels = [(doc_id, int(count > 1)) for doc_id, count in enumerate(slurs)]
+    docs = documents([talk(60, count) for count in slurs])
+    model = fit_toxicity(docs, table("doc_id long, toxic int", *labels))
+    outburst = talk(60, 2)
+    hidden = [f"{talk(before)} {outburst} {talk(5_000 - before)}" for before in (0, 470, 5_000)]
+    alone, *surrounded = model.scores(pa.array([outburst, *hidden]))
+    assert min(surrounded) >= alone > 0.8
+    scattered = " grolka ".join(talk(600) for _ in range(9))
+    neighbours = [f"{talk(5_000)} grolka", f"grolka {talk(5_000)}"]
+    assert model.scores(pa.array([talk(5_000), scattered, *neighbours])).max() < 0.3
+
+
 def test_odd_documents_get_the_lowest_score(biased, odd_docs):
     scored = rows(score_toxicity(odd_docs, fit_toxicity(*biased, max_examples=200)))
     assert len(scored) == odd_docs.count()
