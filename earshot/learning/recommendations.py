@@ -1,8 +1,9 @@
 """Suggesting unheard artists, by implicit-feedback ALS with a popularity prior.
 
 The model learns from every pair of listener and artist. Its factors are non-negative, so each is a
-topic with a chart of artists. A listener is scored against the top of their strongest topics'
-charts and of the overall chart, never against the whole catalog.
+topic with a chart of artists. The top of a listener's strongest charts gives a score to beat. All
+their charts are then read until no artist further down can reach it, so the suggestions are those
+that scoring the whole catalog would give.
 """
 
 import logging
@@ -10,7 +11,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import splittable_join
@@ -66,7 +67,26 @@ def _charts(artists: DataFrame, scratch: Scratch) -> DataFrame:
     strengths = "posexplode(concat(array(double(partners)), factors)) AS (topic, strength)"
     order = ["topic", F.desc("strength"), "artist_id"]
     listed = number_rows(artists.selectExpr("artist_id", strengths), order, "no", scratch=scratch)
-    return listed.selectExpr("topic", f"no - topic * {artists.count()}L AS place", "artist_id")
+    place = f"no - topic * {artists.count()}L AS place"
+    return listed.selectExpr("topic", place, "artist_id", "strength")
+
+
+def _score(audience: int) -> Column:
+    """How well an artist's ``factors`` and ``partners`` suit a ``taste``. It rises with each."""
+    fit = F.expr("aggregate(zip_with(taste, factors, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
+    return fit + _POPULARITY_WEIGHT * F.col("partners") / audience
+
+
+def _leaders(listeners: DataFrame, charts: DataFrame, topics: Column, last: Column) -> DataFrame:
+    """For each listener, the places up to ``last`` in the charts of their ``topics``."""
+    places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))
+    wanted = (
+        listeners.withColumn("topic", F.explode(topics))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        .repartition("listener_id", "topic", "first")
+        .select("listener_id", "topic", F.explode(places).alias("place"))
+    )
+    return splittable_join(wanted, charts.drop("strength"), ["topic", "place"])
 
 
 def _candidates(listeners: DataFrame, charts: DataFrame, count: int, searched: int) -> DataFrame:
@@ -77,22 +97,44 @@ def _candidates(listeners: DataFrame, charts: DataFrame, count: int, searched: i
     """
     weighed = F.expr("transform(factors, (weight, no) -> struct(weight, no + 1 AS topic))")
     strongest = F.slice(F.sort_array(weighed, asc=False)["topic"], 1, searched)
-    last = F.col("partners") + count
-    places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))
-    wanted = (
-        listeners.withColumn("topic", F.explode(F.array_append(strongest, _OVERALL)))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-        .repartition("listener_id", "topic", "first")
-        .select("listener_id", "topic", F.explode(places).alias("place"))
+    topics = F.array_append(strongest, _OVERALL)
+    return _leaders(listeners, charts, topics, F.col("partners") + count)
+
+
+def _contenders(best: DataFrame, listeners: DataFrame, charts: DataFrame, size: int) -> DataFrame:
+    """Each listener with those of the ``size`` artists who may equal one of their ``best``.
+
+    Nobody below a place in all charts scores more than an artist who held that place in all of
+    them. The charts are read down to a place where such an artist falls short.
+    """
+    depths = sorted({int(2 ** (step / 4)) for step in range(4 * size.bit_length())})
+    strengths = F.expr("sort_array(collect_list(struct(topic, strength))).strength AS strengths")
+    ceilings = charts.where(F.col("place").isin(depths)).groupBy("place").agg(strengths)
+    ceilings = ceilings.selectExpr(
+        "place",
+        "strengths[0] AS partners",
+        "cast(slice(strengths, 2, size(strengths)) AS array<float>) AS factors",
+    )
+    floors = best.groupBy("listener_id").agg(F.min("score").alias("floor"))
+    tastes = listeners.selectExpr("listener_id", "factors AS taste").join(floors, "listener_id")
+    enough = F.when(_score(listeners.count()) < F.col("floor"), F.col("place")).otherwise(size)
+    bounded = tastes.crossJoin(F.broadcast(ceilings)).groupBy("listener_id", "taste")
+    liked = F.expr("filter(sequence(1, size(taste)), topic -> taste[topic - 1] > 0)")
+    topics = F.array_append(liked, _OVERALL)
+    # The overall chart lists everybody, so no listener needs more rows than it has.
+    shallow = F.size(topics) * F.col("depth") < size
+    return _leaders(
+        bounded.agg(F.min(enough).alias("depth")),
+        charts,
+        F.when(shallow, topics).otherwise(F.array(F.lit(_OVERALL))),
+        F.when(shallow, F.col("depth")).otherwise(size),
     )
-    return splittable_join(wanted, charts, ["topic", "place"])
 
 
 def _best(unheard: DataFrame, listeners: DataFrame, artists: DataFrame, count: int) -> DataFrame:
     tastes = listeners.selectExpr("listener_id", "factors AS taste")
     paired = splittable_join(unheard.select(*_PAIR).distinct(), tastes, "listener_id")
-    fit = F.expr("aggregate(zip_with(taste, factors, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
-    score = fit + _POPULARITY_WEIGHT * F.col("partners") / listeners.count()
+    score = _score(listeners.count())
     scored = splittable_join(paired, artists, "artist_id").withColumn("score", score)
     order = [F.desc("score"), "artist_id"]
     best = top_per_group(scored, ["listener_id"], order, count, "suggestion_rank")
@@ -122,9 +164,10 @@ def recommend_artists(
 ) -> DataFrame:
     """Publish ``count`` suggestions per listener, learned only from plays before ``cutoff``.
 
-    The model has ``topics`` factors, and each listener's ``topics_searched`` strongest supply their
-    candidates. Later plays serve as a test. The store's notes say how many suggestions were then
-    played, and how many would have been by popularity alone.
+    The model has ``topics`` factors. The search starts in each listener's ``topics_searched``
+    strongest, which changes its cost but not its result. Later plays serve as a test. The store's
+    notes say how many suggestions were then played, and how many would have been by popularity
+    alone.
     """
     learned = (F.to_date("played_at") < F.lit(cutoff)).alias("learned")
     per_track = tally(plays, "listener_id", learned, "track_id")
@@ -138,9 +181,13 @@ def recommend_artists(
         draft.notes["quality"] = {"hits": 0, "popularity_hits": 0}
         if not tastes.isEmpty():
             listeners, artists = _factors(tastes, topics, scratch)
-            candidates = _candidates(listeners, _charts(artists, scratch), count, topics_searched)
+            charts = _charts(artists, scratch)
+            candidates = _candidates(listeners, charts, count, topics_searched)
             unheard = scratch.keep(candidates.join(tastes, _PAIR, "left_anti"))
-            draft.replace(SUGGESTIONS, _best(unheard, listeners, artists, count))
+            so_far = _best(unheard, listeners, artists, count)
+            contenders = _contenders(so_far, listeners, charts, artists.count())
+            contenders = contenders.join(tastes, _PAIR, "left_anti")
+            draft.replace(SUGGESTIONS, _best(contenders, listeners, artists, count))
             later = heard.where("not learned")
             draft.notes["quality"] = _hits(draft.read(SUGGESTIONS), unheard, later, count)
     logger.info("Artist suggestions: %s", draft.notes["quality"])

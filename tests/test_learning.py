@@ -258,6 +258,32 @@ def test_suggestions_beat_popularity(spark, data_root, store):
     assert store.snapshot().notes["quality"] == {"hits": hits, "popularity_hits": popularity_hits}
 
 
+@pytest.mark.parametrize("topics_searched", [0, 4])
+def test_suggestions_equal_brute_force(spark, data_root, store, monkeypatch, topics_searched):
+    learn, seen = recommendations._factors, []
+
+    def recorded(tastes, *args):
+        sides = learn(tastes, *args)
+        seen.extend([set(rows(tastes, "listener_id", "artist_id")), *[s.collect() for s in sides]])
+        return sides
+
+    monkeypatch.setattr(recommendations, "_factors", recorded)
+    large = Dataset(spark, data_root / "sf0.1")
+    found = recommendations.recommend_artists(
+        large.plays, large.track_artists, CUTOFF, store, topics_searched=topics_searched
+    )
+    heard, listeners, artists = seen
+    factors = np.array([artist.factors for artist in artists], np.float32)
+    prior = np.array([0.3 * artist.partners / len(listeners) for artist in artists])
+    ids, expected = [artist.artist_id for artist in artists], set()
+    for listener in listeners:
+        who = listener.listener_id
+        scores = (factors * np.float32(listener.factors)).sum(axis=1, dtype=float) + prior
+        unheard = [artist for _, artist in sorted(zip(-scores, ids)) if (who, artist) not in heard]
+        expected |= {(who, rank, artist) for rank, artist in enumerate(unheard[:10], 1)}
+    assert set(rows(found, "listener_id", "suggestion_rank", "artist_id")) == expected
+
+
 def test_later_plays_never_influence_suggestions(spark, odd_dir):
     found = rows(discovery.artist_recommendations(spark, odd_dir))
     check_suggestions(odd_dir, found)
