@@ -65,18 +65,22 @@ def _item_windows(batch: pa.RecordBatch, window: int, min_literals: int) -> Iter
             ]
 
 
-def _index(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
-    """The benchmark's windows. Items that share one, with slots that repeat alike, list it once.
-
-    A template behind thousands of items thus matches a document once, not thousands of times.
-    """
-    windows = map_batches(
+def _members(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
+    """Every window of every item. Items that share one have the same ``key``."""
+    return map_batches(
         benchmark.select(F.col("item_id").cast("long"), text_of()),
         lambda items: _columns(_item_windows(items, window, min_literals), 6),
         "key long, shape long, item_id long, item_place int, width int, item_slots array<long>",
         limit=MB,
     )
-    return first_per_key(windows, ["key", "shape"], ["item_id", "item_place"]).drop("shape")
+
+
+def _index(members: DataFrame) -> DataFrame:
+    """The benchmark's windows. Items that share one, with slots that repeat alike, list it once.
+
+    A template behind thousands of items thus matches a document once, not thousands of times.
+    """
+    return first_per_key(members, ["key", "shape"], ["item_id", "item_place"]).drop("shape")
 
 
 @dataclass(frozen=True)
@@ -144,6 +148,29 @@ def _alignments(matches: DataFrame) -> DataFrame:
     )
 
 
+def _member_alignments(windows: DataFrame, index: DataFrame, members: DataFrame) -> DataFrame:
+    """Align documents with every item behind their matches, each by its own slots.
+
+    Documents with the same matches are aligned once, so a passage in many documents and many items
+    multiplies only the result's rows.
+    """
+    matched = splittable_join(windows, index.select("key").distinct(), "key")
+    listed = matched.groupBy("doc_id").agg(
+        F.min("place").alias("origin"),
+        F.expr("sort_array(collect_list(struct(place, key, slots))) AS hits"),
+    )
+    relative = F.expr("transform(hits, h -> struct(h.place - origin AS place, h.key, h.slots))")
+    digest = F.sha2(F.to_json("hits"), 256)
+    found = materialize(listed.withColumn("hits", relative).withColumn("digest", digest))
+    distinct = first_per_key(found, ["digest"], ["doc_id"])
+    hits = distinct.selectExpr("digest AS doc_id", "inline(hits)")
+    aligned = _alignments(splittable_join(hits, members, "key"))
+    copies = found.select("doc_id", "origin", "digest")
+    placed = splittable_join(copies, aligned.withColumnRenamed("doc_id", "digest"), "digest")
+    moved = {edge: F.col(edge) + F.col("origin") for edge in ("start", "end")}
+    return placed.withColumns(moved).drop("digest", "origin")
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -151,6 +178,7 @@ def find_leaks(
     *,
     min_literals: int = 5,
     min_consistency: float = 0.85,
+    every_item: bool = False,
 ) -> DataFrame:
     """The passages of documents that repeat ``window`` tokens of an item, or all of a shorter one.
 
@@ -158,14 +186,18 @@ def find_leaks(
     exclusive ``end`` in tokens, whether the passage is ``reparameterised``, and its slots'
     ``consistency``: distinct values on the side with fewer, per distinct pair of values. Below
     ``min_consistency`` a passage counts only if it holds a whole window unchanged. A passage that
-    several items share goes by the first of them.
+    several items share goes by the first of them. With ``every_item`` it is judged against each
+    of them and has a row for each, as is needed to name or count the leaked items.
 
     A window needs ``min_literals`` tokens that are no placeholders, so null, empty and shorter
     items match nothing. Ids are treated as in :func:`earshot.llm.corpus.by_id`.
     """
     if not 1 <= min_literals <= window:
         raise ValueError("min_literals must lie between 1 and the window's length.")
-    index = materialize(_index(benchmark, window, min_literals))
+    members = _members(benchmark, window, min_literals)
+    if every_item:
+        members = materialize(members)
+    index = materialize(_index(members))
     sieve = broadcast_model(docs.sparkSession, _sieve(index))
     windows = map_batches(
         by_id(docs),
@@ -173,7 +205,10 @@ def find_leaks(
         "key long, doc_id long, place int, slots array<long>",
         limit=_TEXT_PER_BATCH,
     )
-    aligned = _alignments(splittable_join(windows, index, "key"))
+    if every_item:
+        aligned = _member_alignments(windows, index, members)
+    else:
+        aligned = _alignments(splittable_join(windows, index, "key"))
     consistent = F.col("consistency") >= min_consistency
     return aligned.where(consistent | F.col("verbatim")).drop("verbatim")
 
@@ -182,7 +217,8 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per ``doc_id``: whether it is ``contaminated``, and what :func:`find_leaks` found in it.
 
     ``n_items`` counts the items, ``longest_match`` is in tokens, and ``reparameterised`` tells
-    whether any slot was changed. Clean, null and empty texts have false and zeros.
+    whether any slot was changed. Clean, null and empty texts have false and zeros. Items that share
+    a passage are all counted if the leaks were found with ``every_item``.
     """
     found = leaks.groupBy("doc_id").agg(
         F.size(F.collect_set("item_id")).alias("n_items"),

@@ -94,7 +94,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, verbatim or with other values."""
     docs = read_table(spark, data_dir, "documents")
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    leaks = decontamination.find_leaks(docs, benchmark, every_item=True)
     return decontamination.contamination_report(docs, leaks)
 
 

@@ -1,6 +1,7 @@
 """The questions in these tests are made up."""
 
 from earshot.llm.decontamination import contamination_report, find_leaks
+from earshot.llm.queries import benchmark_leaks
 from tests.helpers import rows, table
 from tests.llm.brute_force import LONG_TEXT, documents
 
@@ -61,6 +62,22 @@ def test_a_template_behind_many_items_matches_a_document_once(spark):
     assert rows(find_leaks(documents([question("Chen", "Dilara")]), benchmark), "item_id") == [(0,)]
 
 
+def test_all_items_behind_a_template_are_counted(spark, tmp_path):
+    benchmark = items(*[question(n=n) for n in range(100, 400)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents([question("Chen", "Dilara"), "clean"]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(benchmark_leaks(spark, str(tmp_path)), "doc_id", "n_items") == [(0, 300), (1, 0)]
+
+
+def test_items_that_share_passages_are_each_found_as_if_alone(spark):
+    passage = "read the following story with care and then answer the question below it"
+    benchmark = items(question(), f"{passage} {question(n=7)}", f"first of all {passage}")
+    docs = documents([question(n=7), f"and so {question(n=7)}", passage, f"{passage} {question()}"])
+    alone = [rows(find_leaks(docs, benchmark.where(f"item_id = {no}"))) for no in range(3)]
+    assert all(alone)
+    assert sorted(rows(find_leaks(docs, benchmark, every_item=True))) == sorted(sum(alone, []))
+
+
 def test_an_item_at_the_end_of_a_very_long_text(spark):
     assert flagged([f"{LONG_TEXT} {question()}"], items(question())) == [(True, False)]
 
@@ -73,6 +90,11 @@ def test_odd_documents_and_empty_tables(odd_docs):
     assert flagged([None], items(question())) == [(False, False)]
 
 
+def test_naming_every_item_copes_with_odd_documents_and_empty_tables(odd_docs):
+    for docs, benchmark in ((odd_docs, items(question())), (odd_docs.limit(0), items())):
+        assert rows(find_leaks(docs, benchmark, every_item=True)) == []
+
+
 def test_a_verbatim_passage_is_not_hidden_by_inconsistent_slots_beside_it(spark):
     story = "{} owes {} money, so {} pays {} and then {} thanks {} warmly"
     ending = "before asking how much interest the loan would have earned in a savings account"
