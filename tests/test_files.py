@@ -14,6 +14,7 @@ from earshot.plans.enrichment import adopt_caches
 from earshot.sources import enriched_files
 from earshot.sources.cache_files import read_cache_files
 from earshot.sources.exports import read_export_files, unpack_exports
+from earshot.sources.files import file_paths
 from earshot.sources.scratch import Scratch
 from tests.helpers import record, rows, table, values
 
@@ -219,3 +220,13 @@ def test_a_damaged_cache_file_is_an_error(spark, tmp_path):
     (tmp_path / "cache.json").write_text('{"t1": {"tempo": 1}, "t2": {"te')
     with pytest.raises(Exception, match="not a JSON object"):
         read_cache_files(spark, *[str(tmp_path / "cache.json")] * 3).features.collect()
+
+
+def test_many_small_files_are_listed_and_read_by_few_even_tasks(spark, tmp_path):
+    for file_id in range(3_000):
+        (tmp_path / f"1_{file_id}_a.json").write_text("[{}]" if file_id else "")
+    cores = spark.sparkContext.defaultParallelism
+    files = read_export_files(spark, str(tmp_path))
+    assert files.rdd.getNumPartitions() <= 2 * max(8, cores)
+    assert file_paths(spark, [str(tmp_path)]).rdd.getNumPartitions() == cores
+    assert values(files, "file_id") == list(range(3_000))
