@@ -98,8 +98,13 @@ def flow_rank(
     if there is none, it jumps to any artist. Scores sum to 1.
     """
     scratch = Scratch(plays.sparkSession)
+    # Artists are shuffled with every play and in every step, so they travel as small numbers.
+    artists = track_artists.select("artist_id").dropna().distinct()
+    artists = number_rows(artists, ["artist_id"], "artist_no", scratch=scratch)
+    credits = splittable_join(track_artists, artists, "artist_id", "left")
+    credits = credits.selectExpr("track_id", "artist_no AS artist_id")
     with Scratch(plays.sparkSession) as ordered_plays:
-        moves = scratch.keep(artist_moves(plays, track_artists, ordered_plays))
+        moves = scratch.keep(artist_moves(plays, credits, ordered_plays))
     leaving = moves.groupBy("source").agg(F.sum("moves").alias("moves_out"))
     arriving = moves.groupBy("artist_id").agg(F.sum("moves").alias("moves_in"))
     share = (damping * F.col("moves") / F.greatest("moves_out", F.lit(1))).alias("share")
@@ -111,5 +116,7 @@ def flow_rank(
     return (
         arriving.join(leaving.withColumnRenamed("source", "artist_id"), "artist_id")
         .join(weights, "artist_id")
+        .withColumnRenamed("artist_id", "artist_no")
+        .join(artists, "artist_no")
         .select("artist_id", "moves_in", "moves_out", score)
     )

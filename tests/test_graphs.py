@@ -132,3 +132,18 @@ def test_flow_rank_with_a_dead_end_a_loner_and_a_closed_loop(spark):
     credits = table("track_id string, artist_id string", *[(t, t) for t in "abcdefg"])
     in_order = [(who, timedelta(), t) for who, tracks in routes.items() for t in tracks]
     assert_same_flow(rows(flow.flow_rank(heard, credits)), flow_by_algebra(in_order))
+
+
+def test_the_walk_shuffles_numbers_instead_of_artist_ids(spark, monkeypatch):
+    step, kinds = flow._step, set()
+
+    def watched(weights, routes):
+        kinds.update(kind for _, kind in weights.dtypes + routes.dtypes)
+        return step(weights, routes)
+
+    monkeypatch.setattr(flow, "_step", watched)
+    artists = {"a": "ann", "b": "bob", "c": None, "d": "unplayed"}
+    credits = table("track_id string, artist_id string", *artists.items())
+    ranks = flow.flow_rank(plays(*map(record, "abac")), credits)
+    assert rows(ranks) == [("ann", 1, 1, 0.5), ("bob", 1, 1, 0.5)]
+    assert kinds == {"bigint", "double"}
