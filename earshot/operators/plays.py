@@ -19,6 +19,9 @@ MEASURES = {
     "skips": f"count_if(reason_end = '{SKIP_REASON}')",
 }
 
+_LOWER_BITS = 31
+_LOWER_MASK = (1 << _LOWER_BITS) - 1
+
 
 def music_records(history: DataFrame) -> DataFrame:
     """The records that name a track, with its id. Podcasts and audiobooks have no track URI."""
@@ -58,16 +61,23 @@ def track_list(history: DataFrame) -> DataFrame:
     """:func:`unique_tracks`, plus ``played``: whether any record of the track is a valid play.
 
     Choosing a whole first record means sorting. So records are first collapsed in a hash table,
-    to one row for each way in which a file describes a track.
+    to one row for each way in which a track is described. For that, the lower bits of file and
+    position are packed into one number, and their upper bits join the key.
     """
+    upper = [F.shiftright(name, _LOWER_BITS).alias(name) for name in INPUT_ORDER]
+    file, position = (F.coalesce(name, F.lit(0)).bitwiseAND(_LOWER_MASK) for name in INPUT_ORDER)
+    packed = F.shiftleft(file.cast("bigint"), _LOWER_BITS) + position
+    lower = F.shiftright("packed", _LOWER_BITS), F.col("packed").bitwiseAND(_LOWER_MASK)
+    unpacked = {name: F.shiftleft(name, _LOWER_BITS) + low for name, low in zip(INPUT_ORDER, lower)}
     described = ("track_uri", "track_name", "artist_name", "album_name")
     first = F.min(F.struct(*INPUT_ORDER, *described)).alias("first")
     played = F.bool_or("played").alias("played")
     return (
         music_records(history)
         .withColumn("played", F.isnotnull(parse_instant("ts")))
-        .groupBy("track_id", *described, "file_id")
-        .agg(F.min("file_pos").alias("file_pos"), played)
+        .groupBy("track_id", *described, *upper)
+        .agg(F.min(packed).alias("packed"), played)
+        .withColumns(unpacked)
         .groupBy("track_id")
         .agg(first, played)
         .selectExpr("track_id", *[f"first.{name}" for name in (*described, *INPUT_ORDER)], "played")

@@ -70,7 +70,7 @@ def extend_star(draft: Draft, staged: DataFrame, vocabulary: Vocabulary) -> None
             draft.spark,
             [
                 lambda: heaviest_keys(versions, "track_id", "plays"),
-                lambda: _add_genres(draft, versions, vocabulary, scratch),
+                lambda: _add_genres(draft, versions, tracks, vocabulary, scratch),
                 lambda: _add_days(draft, versions),
                 lambda: insert("dim_artist", dimensions.dim_artist(versions), "artist_id"),
                 lambda: insert("dim_album", dimensions.dim_album(versions), "album_id"),
@@ -101,6 +101,9 @@ def _table(draft: Draft, name: str) -> DataFrame:
 
 
 def _first_played(versions: DataFrame) -> DataFrame:
+    """One description per track. Normally there is no other, and the wide rows need no shuffle."""
+    if versions.groupBy("track_id").count().where("count > 1").isEmpty():
+        return versions
     return first_per_key(versions, ["track_id"], ["first_play"])
 
 
@@ -111,7 +114,9 @@ def _add_days(draft: Draft, versions: DataFrame) -> None:
     insert_if_absent(draft, "dim_date", dimensions.dim_date(span, "full_date"), "date_key")
 
 
-def _chosen_genres(draft: Draft, versions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _chosen_genres(
+    draft: Draft, versions: DataFrame, tracks: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
     """The genres of the staged tracks and their artists. An artist keeps one that is stored."""
     bridge, names = _table(draft, "bridge_artist_genre"), _table(draft, "dim_genre")
     artists = (
@@ -119,14 +124,16 @@ def _chosen_genres(draft: Draft, versions: DataFrame, vocabulary: Vocabulary) ->
         .join(splittable_join(bridge, names, "genre_id"), "artist_id", "full")
         .selectExpr("artist_id", "coalesce(genre_name, genre) AS genre")
     )
-    tracks = _first_played(versions.select("track_id", "first_play", "artist_id", "track_tags"))
+    tracks = tracks.select("track_id", "first_play", "artist_id", "track_tags")
     new_tracks = dimensions.absent_rows(tracks, _table(draft, "bridge_track_genre"), "track_id")
     return chosen_genres(new_tracks, artists, vocabulary)
 
 
-def _add_genres(draft: Draft, versions: DataFrame, words: Vocabulary, scratch: Scratch) -> None:
+def _add_genres(
+    draft: Draft, versions: DataFrame, tracks: DataFrame, words: Vocabulary, scratch: Scratch
+) -> None:
     """Extend the genre dimension and both bridges."""
-    genres = scratch.keep(_chosen_genres(draft, versions, words))
+    genres = scratch.keep(_chosen_genres(draft, versions, tracks, words))
     known = draft.read("dim_genre") if draft.saves("dim_genre") else None
     new_names = dimensions.dim_genre(genres, known, scratch)
     names = _table(draft, "dim_genre").union(new_names)

@@ -120,7 +120,7 @@ class Draft(Snapshot):
         rows, options = (in_slot_order(rows), SMALL_PAGES) if SLOT in rows.columns else (rows, {})
         observed, observation = measured(rows, rows_written=F.count("*"), **figures)
         writer = observed.write.options(**options).partitionBy(*partition_by)
-        writer.mode("append").parquet(self._root / save)
+        writer.mode("append").parquet(self._root / save, compression="zstd")
         seen = observation.get
         sizes = self._sizes(name)[: len(kept)]
         if seen["rows_written"]:

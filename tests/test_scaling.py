@@ -1,6 +1,7 @@
 """The building blocks must stay balanced under skew, and the plans free of costly shapes."""
 
 import re
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.operators.joins import hot_keys, salted_join, splittable_join
 from earshot.operators.ordering import first_per_key, number_rows
-from earshot.operators.plays import music_plays
+from earshot.operators.plays import music_plays, unique_tracks
 from earshot.operators.staging import conform, number_plays, profile_history
 from earshot.queries import listening
 from earshot.queries.listing import all_queries
@@ -150,3 +151,22 @@ def test_plays_are_numbered_across_blocks_and_files(at_scale, spark):
     history = conform(records.repartition(5), schemas.HISTORY)
     numbered = number_plays(music_plays(history), profile_history(history), 10, Scratch(spark))
     assert numbered.where("staging_id = file_pos / 3 + 10").count() == ROWS // 3
+
+
+def test_a_track_in_many_files_is_shuffled_once_per_task(at_scale, spark):
+    records = spark.range(0, ROWS, 1, 4).selectExpr(
+        "id AS file_id", f"{ROWS} - id AS file_pos", "string(id % 2) AS track_uri"
+    )
+    tracks = unique_tracks(conform(records, schemas.HISTORY))
+    assert sorted((t.file_id, t.file_pos) for t in tracks.collect()) == [(0, ROWS), (1, ROWS - 1)]
+    plan = spark._jvm.PythonSQLUtils.explainString(tracks._jdf.queryExecution(), "formatted")
+    assert max(map(float, re.findall(r"rowCount=([0-9.E+]+)", plan))) == 8
+
+
+def test_first_records_are_found_among_ids_of_any_size_and_sign(spark):
+    edges = [-(2**63), -(2**31) - 1, -1, 0, 2**31 - 1, 2**31, 2**63 - 1]
+    pairs = list(pairwise(product(edges, edges)))
+    records = [(*place, str(no)) for no, pair in enumerate(pairs) for place in pair]
+    history = table("file_id bigint, file_pos bigint, track_uri string", *records)
+    tracks = unique_tracks(conform(history, schemas.HISTORY))
+    assert rows(tracks, "file_id", "file_pos") == [first for first, _ in pairs]

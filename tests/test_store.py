@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +139,8 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         Scratch(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_tables_are_stored_with_zstandard(store):
+    (file,) = store.save("numbers", numbers(1).coalesce(1)).inputFiles()
+    assert pq.read_metadata(urlsplit(file).path).row_group(0).column(0).compression == "ZSTD"
