@@ -1,9 +1,9 @@
 """Suggesting unheard artists, by implicit-feedback ALS with a popularity prior.
 
 The model learns from every pair of listener and artist. Its factors are non-negative, so each is a
-topic with a chart of artists. The top of a listener's strongest charts gives a score to beat. All
-their charts are then read until no artist further down can reach it, so the suggestions are those
-that scoring the whole catalog would give.
+topic with a chart of artists, cut into pages. The first pages of a listener's strongest charts give
+a score to beat. Every other page on which an artist could reach it is then scored too, so the
+suggestions are those that scoring the whole catalog would give.
 """
 
 import logging
@@ -14,6 +14,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.text import or_empty
+from earshot.learning.chart_pages import ROUNDING, SCORED, best_on_page
 from earshot.operators.joins import splittable_join
 from earshot.operators.ordering import number_rows, top_per_group
 from earshot.operators.plays import tally
@@ -33,6 +35,8 @@ SUGGESTION = {
 
 _PAIR = ["listener_id", "artist_id"]
 _PLACES_PER_ROW = 10_000
+_ARTISTS_PER_PAGE = 2048
+_VISITS_PER_GROUP = 8192
 _REGULARISATION = 0.2
 _POPULARITY_WEIGHT = 0.3
 # The chart by audience. The learned topics follow it.
@@ -62,88 +66,142 @@ def _factors(tastes: DataFrame, topics: int, scratch: Scratch) -> list[DataFrame
     return concurrently(spark, [partial(scratch.keep, side) for side in learned])
 
 
-def _charts(artists: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every artist's ``place`` from 1 in the overall chart and in that of each ``topic``."""
-    strengths = "posexplode(concat(array(double(partners)), factors)) AS (topic, strength)"
-    order = ["topic", F.desc("strength"), "artist_id"]
-    listed = number_rows(artists.selectExpr("artist_id", strengths), order, "no", scratch=scratch)
-    place = f"no - topic * {artists.count()}L AS place"
-    return listed.selectExpr("topic", place, "artist_id", "strength")
+def _length(vector: str) -> Column:
+    return F.expr(f"sqrt(aggregate({vector}, 0D, (sum, x) -> sum + double(x) * x))")
 
 
-def _score(audience: int) -> Column:
-    """How well an artist's ``factors`` and ``partners`` suit a ``taste``. It rises with each."""
-    fit = F.expr("aggregate(zip_with(taste, factors, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
-    return fit + _POPULARITY_WEIGHT * F.col("partners") / audience
+def _charts(overall: DataFrame, audience: int, scratch: Scratch) -> DataFrame:
+    """Every artist on one ``page``, given their ``place`` in the overall chart.
 
-
-def _leaders(listeners: DataFrame, charts: DataFrame, topics: Column, last: Column) -> DataFrame:
-    """For each listener, the places up to ``last`` in the charts of their ``topics``."""
-    places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))
-    wanted = (
-        listeners.withColumn("topic", F.explode(topics))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-        .repartition("listener_id", "topic", "first")
-        .select("listener_id", "topic", F.explode(places).alias("place"))
+    The most popular fill that chart's page. The others go to the chart of their strongest topic,
+    longest factors first. A page is named by its ``topic`` and its ``no`` from 0.
+    """
+    strongest = F.array_position("factors", F.array_max("factors")).cast("int")
+    filed = overall.select(
+        "artist_id",
+        "factors",
+        _length("factors").alias("length"),
+        (_POPULARITY_WEIGHT * F.col("partners") / audience).alias("prior"),
+        F.when(F.col("place") > _ARTISTS_PER_PAGE, strongest).otherwise(_OVERALL).alias("topic"),
     )
-    return splittable_join(wanted, charts.drop("strength"), ["topic", "place"])
+    listed = number_rows(filed, ["topic", F.desc("length"), "artist_id"], "no", scratch=scratch)
+    firsts = listed.groupBy("topic").agg(F.min("no").alias("first"))
+    page = F.expr(f"struct(topic, (no - first) DIV {_ARTISTS_PER_PAGE} AS no) AS page")
+    paged = listed.join(F.broadcast(firsts), "topic")
+    return scratch.keep(paged.select(page, "artist_id", "factors", "length", "prior"))
 
 
-def _candidates(listeners: DataFrame, charts: DataFrame, count: int, searched: int) -> DataFrame:
-    """The leading places of the charts that each listener is searched in.
-
-    Someone who knows n artists finds ``count`` unheard ones within the first n + count places, so
-    the rows looked at stay in proportion to the input.
-    """
-    weighed = F.expr("transform(factors, (weight, no) -> struct(weight, no + 1 AS topic))")
-    strongest = F.slice(F.sort_array(weighed, asc=False)["topic"], 1, searched)
-    topics = F.array_append(strongest, _OVERALL)
-    return _leaders(listeners, charts, topics, F.col("partners") + count)
+def _first_visits(listeners: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each listener with the first page of the charts that they are ``searched`` in."""
+    pages = F.broadcast(charts.select("page").where("page.no = 0").distinct())
+    visits = listeners.join(pages, F.expr("array_contains(searched, page.topic)"))
+    return visits.withColumn("floor", F.lit(0.0))
 
 
-def _contenders(best: DataFrame, listeners: DataFrame, charts: DataFrame, size: int) -> DataFrame:
-    """Each listener with those of the ``size`` artists who may equal one of their ``best``.
+def _further_visits(
+    listeners: DataFrame, charts: DataFrame, best: DataFrame, count: int, topics: int
+) -> DataFrame:
+    """Each listener with the other pages on which an artist may equal one of their ``best``.
 
-    Nobody below a place in all charts scores more than an artist who held that place in all of
-    them. The charts are read down to a place where such an artist falls short.
+    Nobody on a page fits better than its highest factors would, nor than its longest could.
     """
-    depths = sorted({int(2 ** (step / 4)) for step in range(4 * size.bit_length())})
-    strengths = F.expr("sort_array(collect_list(struct(topic, strength))).strength AS strengths")
-    ceilings = charts.where(F.col("place").isin(depths)).groupBy("place").agg(strengths)
-    ceilings = ceilings.selectExpr(
-        "place",
-        "strengths[0] AS partners",
-        "cast(slice(strengths, 2, size(strengths)) AS array<float>) AS factors",
+    highest = [F.max(F.col("factors")[no]).cast("double") for no in range(topics)]
+    ceilings = charts.groupBy("page").agg(
+        F.array(*highest).alias("highest"),
+        F.max("length").alias("longest"),
+        F.max("prior").alias("prior"),
+    )
+    floors = best.where(F.col("suggestion_rank") == count).selectExpr("listener_id", "score")
+    floor = F.coalesce("score", F.lit(0.0))
+    fit = sum(F.col("taste")[no] * F.col("highest")[no] for no in range(topics))
+    ceiling = F.least(fit, F.col("length") * F.col("longest")) + F.col("prior")
+    return (
+        listeners.join(floors, "listener_id", "left")
+        .withColumn("floor", floor)
+        .repartition(shuffle_partitions(charts.sparkSession), F.hash("listener_id"))
+        .crossJoin(F.broadcast(ceilings))
+        .where("page.no > 0 OR NOT array_contains(searched, page.topic)")
+        .where(ceiling >= F.col("floor") * (1 - ROUNDING))
+    )
+
+
+def _scored(
+    visits: DataFrame, charts: DataFrame, known: DataFrame, count: int, scratch: Scratch
+) -> DataFrame:
+    """The ``count`` best unheard artists of each visit. A much visited page goes to many groups."""
+    visits = scratch.keep(visits.select("listener_id", "page", "taste", "floor"))
+    groups = F.ceil(F.count("*") / _VISITS_PER_GROUP).alias("groups")
+    demand = F.broadcast(visits.groupBy("page").agg(groups))
+    dealt = (
+        visits.join(known.hint("merge"), ["listener_id", "page"], "left")
+        .join(demand, "page")
+        .select(
+            F.expr("struct(page, pmod(xxhash64(listener_id), groups) AS copy) AS group"),
+            *("listener_id", "taste", "floor", or_empty("known").alias("known")),
+        )
     )
-    floors = best.groupBy("listener_id").agg(F.min("score").alias("floor"))
-    tastes = listeners.selectExpr("listener_id", "factors AS taste").join(floors, "listener_id")
-    enough = F.when(_score(listeners.count()) < F.col("floor"), F.col("place")).otherwise(size)
-    bounded = tastes.crossJoin(F.broadcast(ceilings)).groupBy("listener_id", "taste")
-    liked = F.expr("filter(sequence(1, size(taste)), topic -> taste[topic - 1] > 0)")
-    topics = F.array_append(liked, _OVERALL)
-    # The overall chart lists everybody, so no listener needs more rows than it has.
-    shallow = F.size(topics) * F.col("depth") < size
-    return _leaders(
-        bounded.agg(F.min(enough).alias("depth")),
-        charts,
-        F.when(shallow, topics).otherwise(F.array(F.lit(_OVERALL))),
-        F.when(shallow, F.col("depth")).otherwise(size),
+    copies = (
+        charts.join(demand, "page")
+        .withColumn("copy", F.explode(F.expr("sequence(0L, groups - 1)")))
+        .selectExpr("struct(page, copy) AS group", "artist_id", "factors", "prior")
     )
+    together = dealt.groupBy("group").cogroup(copies.groupBy("group"))
+    return together.applyInArrow(lambda group, page: best_on_page(group, page, count), SCORED)
 
 
-def _best(unheard: DataFrame, listeners: DataFrame, artists: DataFrame, count: int) -> DataFrame:
-    tastes = listeners.selectExpr("listener_id", "factors AS taste")
-    paired = splittable_join(unheard.select(*_PAIR).distinct(), tastes, "listener_id")
-    score = _score(listeners.count())
-    scored = splittable_join(paired, artists, "artist_id").withColumn("score", score)
+def _best(scored: DataFrame, count: int) -> DataFrame:
     order = [F.desc("score"), "artist_id"]
     best = top_per_group(scored, ["listener_id"], order, count, "suggestion_rank")
     return best.select(*SUGGESTION)
 
 
-def _hits(suggestions: DataFrame, unheard: DataFrame, later: DataFrame, count: int) -> dict:
-    overall = unheard.where(F.col("topic") == _OVERALL)
-    popular = top_per_group(overall, ["listener_id"], ["place"], count, "rank").select(*_PAIR)
+def _suggestions(
+    listeners: DataFrame,
+    charts: DataFrame,
+    tastes: DataFrame,
+    scratch: Scratch,
+    *,
+    count: int,
+    topics: int,
+    searched: int,
+) -> DataFrame:
+    """Rows are made per listener and page. Pairs with single artists exist only inside tasks."""
+    weighed = F.expr("transform(factors, (weight, no) -> struct(weight, no + 1 AS topic))")
+    strongest = F.slice(F.sort_array(weighed, asc=False)["topic"], 1, searched)
+    listeners = listeners.select(
+        "listener_id",
+        F.col("factors").alias("taste"),
+        _length("factors").alias("length"),
+        F.array_append(strongest, _OVERALL).alias("searched"),
+    )
+    heard = splittable_join(tastes, charts.select("artist_id", "page"), "artist_id")
+    known = heard.groupBy("listener_id", "page").agg(F.collect_list("artist_id").alias("known"))
+    score = partial(_scored, charts=charts, known=scratch.keep(known), count=count, scratch=scratch)
+    so_far = scratch.keep(_best(score(_first_visits(listeners, charts)), count))
+    others = score(_further_visits(listeners, charts, so_far, count, topics))
+    return _best(so_far.drop("suggestion_rank").unionByName(others), count)
+
+
+def _popular(listeners: DataFrame, overall: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
+    """Each listener's ``count`` unheard artists with the largest audience.
+
+    Someone who knows n artists finds them within the first n + count places, so the rows looked at
+    stay in proportion to the input.
+    """
+    last = F.col("partners") + count
+    places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))
+    wanted = (
+        listeners.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        .repartition(shuffle_partitions(listeners.sparkSession), "listener_id", "first")
+        .select("listener_id", F.explode(places).alias("place"))
+    )
+    # Spark takes exploded rows to be as few as those they came from, and would broadcast them.
+    leaders = splittable_join(wanted, overall.select("place", "artist_id").hint("merge"), "place")
+    unheard = leaders.join(tastes.hint("merge"), _PAIR, "left_anti")
+    return top_per_group(unheard, ["listener_id"], ["place"], count, "rank").select(*_PAIR)
+
+
+def _hits(suggestions: DataFrame, popular: DataFrame, later: DataFrame) -> dict:
     tried = suggestions.unionByName(popular, allowMissingColumns=True)
     hits = tried.join(later, _PAIR, "left_semi").agg(
         F.count("suggestion_rank").alias("hits"),
@@ -181,14 +239,13 @@ def recommend_artists(
         draft.notes["quality"] = {"hits": 0, "popularity_hits": 0}
         if not tastes.isEmpty():
             listeners, artists = _factors(tastes, topics, scratch)
-            charts = _charts(artists, scratch)
-            candidates = _candidates(listeners, charts, count, topics_searched)
-            unheard = scratch.keep(candidates.join(tastes, _PAIR, "left_anti"))
-            so_far = _best(unheard, listeners, artists, count)
-            contenders = _contenders(so_far, listeners, charts, artists.count())
-            contenders = contenders.join(tastes, _PAIR, "left_anti")
-            draft.replace(SUGGESTIONS, _best(contenders, listeners, artists, count))
+            by_audience = [F.desc("partners"), "artist_id"]
+            overall = number_rows(artists, by_audience, "place", scratch=scratch)
+            charts = _charts(overall, listeners.count(), scratch)
+            search = {"count": count, "topics": topics, "searched": topics_searched}
+            draft.replace(SUGGESTIONS, _suggestions(listeners, charts, tastes, scratch, **search))
+            popular = _popular(listeners, overall, tastes, count)
             later = heard.where("not learned")
-            draft.notes["quality"] = _hits(draft.read(SUGGESTIONS), unheard, later, count)
+            draft.notes["quality"] = _hits(draft.read(SUGGESTIONS), popular, later)
     logger.info("Artist suggestions: %s", draft.notes["quality"])
     return draft.read(SUGGESTIONS)

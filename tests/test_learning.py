@@ -17,7 +17,7 @@ from earshot.learning.similar_tracks import similar_tracks
 from earshot.queries import discovery
 from earshot.queries.stated import with_used_results
 from earshot.schemas import RATIO_FEATURES
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import Scratch, materialize
 from earshot.sources.store import TableStore
 from tests.helpers import plays, record, rows, run_sql, table, values
 
@@ -284,6 +284,43 @@ def test_suggestions_equal_brute_force(spark, data_root, store, monkeypatch, top
     assert set(rows(found, "listener_id", "suggestion_rank", "artist_id")) == expected
 
 
+def test_a_catalog_of_many_pages_is_searched_exactly_but_not_wholly(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_ARTISTS_PER_PAGE", 16)
+    monkeypatch.setattr(recommendations, "_VISITS_PER_GROUP", 7)
+    score, visited = recommendations._scored, []
+
+    def counted(visits, **others):
+        visited.append(visits.count())
+        return score(visits, **others)
+
+    monkeypatch.setattr(recommendations, "_scored", counted)
+    # Whole numbers make many ties. One listener has no taste, and one knows all but three artists.
+    pick = np.random.default_rng(0)
+    factors, tastes = np.floor(pick.pareto(1.5, (400, 3))), np.floor(3 * pick.random((30, 3)))
+    tastes[0], ids = 0, [f"{no:03d}" for no in range(400)]
+    heard = {(who, a) for who in range(30) for a in (ids[3:] if who == 1 else ids[who::7])}
+    overall = table(
+        "artist_id string, place int, partners int, factors array<float>",
+        *[(ids[no], no + 1, 30, own.tolist()) for no, own in enumerate(factors)],
+    )
+    scratch = Scratch(spark)
+    found = recommendations._suggestions(
+        table("listener_id bigint, factors array<float>", *enumerate(tastes.tolist())),
+        recommendations._charts(overall, 30, scratch),
+        table("listener_id bigint, artist_id string", *heard),
+        scratch,
+        count=10,
+        topics=3,
+        searched=1,
+    )
+    expected = []
+    for who, taste in enumerate(tastes):
+        unheard = [a for _, a in sorted(zip(-(factors @ taste), ids)) if (who, a) not in heard]
+        expected += [(who, rank, artist) for rank, artist in enumerate(unheard[:10], 1)]
+    assert rows(found, "listener_id", "suggestion_rank", "artist_id") == expected
+    assert sum(visited) < 30 * 400 / 16 / 2
+
+
 def test_later_plays_never_influence_suggestions(spark, odd_dir):
     found = rows(discovery.artist_recommendations(spark, odd_dir))
     check_suggestions(odd_dir, found)
