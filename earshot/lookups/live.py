@@ -38,6 +38,7 @@ class LiveService:
         self._log_schema = lookup.reply_schema
         self._logs: list[Scratch] = []
         self.policy = policy or lookup.policy
+        self._requests_per_call = 1
 
     def instalments(self, keys: int) -> int:
         return math.ceil(keys / self.policy.keys_per_save)
@@ -45,7 +46,9 @@ class LiveService:
     def ask(self, requests: DataFrame) -> DataFrame:
         """The replies, stored before they are returned so that no later action calls again."""
         schema = StructType.fromDDL(ddl(self._log_schema))
-        work = partial(_log_replies, self._call, self.policy, to_arrow_schema(schema))
+        work = partial(
+            _log_replies, self._call, self.policy, self._requests_per_call, to_arrow_schema(schema)
+        )
         self._logs.append(scratch := Scratch(requests.sparkSession))
         return scratch.keep(requests.repartition(self.policy.workers).mapInArrow(work, schema))
 
@@ -66,10 +69,17 @@ class Caller:
 
     def attempts(self, request: dict) -> Iterator[dict]:
         """The reply to each attempt, up to the first that is final."""
+        return (reply for _, reply in self.joint_attempts([request]))
+
+    def joint_attempts(self, requests: list[dict]) -> Iterator[tuple[dict, dict]]:
+        """The same, each with its request, for requests that share one call and its retries."""
         for attempt in range(1, self._policy.max_attempts + 1):
-            reply = self._paced_call(request)
-            yield reply
-            if not self._worth_retrying(reply):
+            self.wait_for_turn()
+            self._next_call = self._clock.monotonic() + self._interval
+            answered = [(request, self._reply(request)) for request in requests]
+            yield from answered
+            requests = [request for request, reply in answered if self._worth_retrying(reply)]
+            if not requests:
                 return
             after_wait = self._clock.monotonic() + self._policy.wait_after(attempt)
             self._next_call = max(self._next_call, after_wait)
@@ -78,9 +88,7 @@ class Caller:
         """Sleep until the next call is allowed."""
         self._clock.sleep(max(0.0, self._next_call - self._clock.monotonic()))
 
-    def _paced_call(self, request: dict) -> dict:
-        self.wait_for_turn()
-        self._next_call = self._clock.monotonic() + self._interval
+    def _reply(self, request: dict) -> dict:
         try:
             return self._call(request)
         except Exception as error:
@@ -97,15 +105,16 @@ class Caller:
 
 
 def _log_replies(
-    call: Call, policy: Policy, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+    call: Call, policy: Policy, per_call: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     caller = Caller(call, policy)
     reply_ids = count(TaskContext.get().partitionId() * _REPLIES_PER_WORKER)
     for batch in batches:
+        requests = batch.to_pylist()
         log = [
             {**reply, **request, "reply_id": next(reply_ids)}
-            for request in batch.to_pylist()
-            for reply in caller.attempts(request)
+            for first in range(0, len(requests), per_call)
+            for request, reply in caller.joint_attempts(requests[first : first + per_call])
         ]
         yield pa.RecordBatch.from_pylist(log, schema)
     # The next instalment's worker calls at once, so this one sits out its last pause.

@@ -30,10 +30,12 @@ class RehearsedService(LiveService):
     """A live service whose calls are answered from a reply log, in the order of ``reply_id``.
 
     Tracks that shared a logged batch need not share one now, so each gets a request of its own.
+    A batch of those counts as one call against the rate limit, as it does at the real service.
     """
 
     def __init__(self, lookup: Lookup, log: DataFrame, policy: Policy | None = None):
         super().__init__(lookup, _next_reply, policy)
+        self._requests_per_call = self.policy.batch_size
         self._log = log.select(*lookup.reply_schema)
         self._subject = F.expr(_SUBJECTS[lookup.name]).alias("subject")
 

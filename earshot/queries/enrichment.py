@@ -170,18 +170,20 @@ def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_service_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the live lookups on the folder's reply logs, with a stop and a restart.
 
-    All cores call within one shared rate limit and retry with growing waits, on a clock that runs
-    a thousand times faster than the services' policies. Gives the columns of
+    Each service's workers call within one shared rate limit and retry with growing waits, on a
+    clock that runs a thousand times faster than the services' policies. Gives the columns of
     :func:`resume_enrichment` and the ``attempts`` that each key took.
     """
     data = Dataset(spark, data_dir)
+    # A waiting worker holds its core. With all cores each, the services would have to take turns.
+    workers = max(1, spark.sparkContext.defaultParallelism // len(LOOKUPS))
 
     def rehearsed(lookup: Lookup) -> Service:
         hurried = replace(
             lookup.policy,
-            workers=spark.sparkContext.defaultParallelism,
+            workers=workers,
             calls_per_second=lookup.policy.calls_per_second * REHEARSAL_SPEED,
-            first_wait=lookup.policy.first_wait / REHEARSAL_SPEED / lookup.policy.batch_size,
+            first_wait=lookup.policy.first_wait / REHEARSAL_SPEED,
             keys_per_save=lookup.policy.keys_per_save * REHEARSAL_SPEED,
         )
         return RehearsedService(lookup, data.reply_log(lookup.name), hurried)

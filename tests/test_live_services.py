@@ -14,8 +14,9 @@ from earshot.lookups.kinds import CATALOG, FEATURES
 from earshot.lookups.live import Caller, LiveService
 from earshot.lookups.passes import run_pass
 from earshot.lookups.policies import CATALOG_POLICY, FEATURE_POLICY, TAG_POLICY
+from earshot.lookups.rehearsal import RehearsedService
 from earshot.lookups.settings import read_services
-from tests.helpers import rows
+from tests.helpers import rows, table
 
 
 class Clock:
@@ -152,6 +153,26 @@ def test_the_pace_holds_from_one_instalment_to_the_next(spark):
     assert second - first >= 2
 
 
+def test_requests_that_share_a_call_share_its_turn_and_its_waits():
+    clock, statuses = Clock(), {"a": [200], "b": [429, 200], "c": [429, 503, 200]}
+
+    def call(request):
+        return {"http_status": statuses[request["id"]].pop(0), "at": clock.now}
+
+    answered = Caller(call, FEATURE_POLICY, clock).joint_attempts([{"id": key} for key in "abc"])
+    times = [(request["id"], reply["at"]) for request, reply in answered]
+    assert times == [("a", 0), ("b", 0), ("c", 0), ("b", 3), ("c", 3), ("c", 12)]
+
+
+def test_a_rehearsed_batch_is_one_call_against_the_rate_limit(spark):
+    ids = [f"t{no}" for no in range(FEATURE_POLICY.batch_size)]
+    log = table(FEATURES.reply_schema, {"reply_id": 1, "requested_ids": ids, "http_status": 200})
+    service = RehearsedService(FEATURES, log, replace(FEATURE_POLICY, calls_per_second=1))
+    began = time.monotonic()
+    assert rows(service.ask(log.select("requested_ids")), "http_status") == [(200,)] * len(ids)
+    assert time.monotonic() - began < len(ids)
+
+
 def test_released_reply_logs_are_removed(spark):
     service = LiveService(
         CATALOG, lambda _: {"http_status": 404}, replace(CATALOG_POLICY, workers=1)
