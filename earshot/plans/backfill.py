@@ -45,9 +45,18 @@ def _corrected_plays(before: Snapshot, after: Snapshot, hot_tracks: list) -> Dat
 
 def _descriptions(versions: DataFrame, enriched: DataFrame) -> DataFrame:
     """What staging should say of each track: the enriched row, or else what it says now."""
+    described = conform(enriched, STAGED_TRACK)
     others = versions.join(enriched, "track_id", "left_anti")
+    if others.isEmpty():
+        return described
     unchanged = first_per_key(others, ["track_id"], ["first_play"]).select(*STAGED_TRACK)
-    return conform(enriched, STAGED_TRACK).unionByName(unchanged)
+    return described.unionByName(unchanged)
+
+
+def _any_outdated(versions: DataFrame, wanted: DataFrame) -> bool:
+    """Whether a staged description is not a wanted one. Only their digests are shuffled."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*STAGED_TRACK)), 256)).alias("digest")
+    return not versions.select(digest).join(wanted.select(digest), "digest", "left_anti").isEmpty()
 
 
 def backfill_warehouse(
@@ -73,9 +82,9 @@ def backfill_warehouse(
         enriched = scratch.keep(enricher.enrich(tracks))
         require_unique(enriched, "track_id")
         versions = scratch.keep(track_versions(staged))
-        wanted = scratch.keep(_descriptions(versions, enriched))
+        wanted = _descriptions(versions, enriched)
         hot_tracks = heaviest_keys(versions, "track_id", "plays")
-        if not versions.select(*STAGED_TRACK).subtract(wanted).isEmpty():
+        if _any_outdated(versions, wanted):
             with warehouse.change() as draft:
                 draft.replace(STAGING, stage_plays(staged, wanted, hot_tracks).drop("matched"))
                 if ENRICHED_TRACKS in draft.table_names:
