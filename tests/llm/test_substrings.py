@@ -30,6 +30,21 @@ def test_a_large_group_of_near_copies_is_cut_exactly(spark):
     assert_like_brute_force({n: " ".join(words) for n, words in enumerate(edited)}, 50)
 
 
+def test_copies_of_an_open_run_are_not_compared_window_by_window(spark, monkeypatch):
+    compare, compared = substrings._late_windows, set()
+
+    def watched(runs, window):
+        compared.update(rows(runs, "doc_id"))
+        return compare(runs, window)
+
+    monkeypatch.setattr(substrings, "_late_windows", watched)
+    # Made-up texts: the first differs from all its copies in one word, which leaves windows open.
+    words = [f"w{no}" for no in range(200)]
+    first = " ".join([*words[:110], "edit", *words[111:]])
+    assert_like_brute_force({0: first} | dict.fromkeys(range(1, 100), " ".join(words)), 50)
+    assert len(compared) < 10
+
+
 def test_spans_and_white_space_of_what_is_left(spark):
     texts = {9: "x\ta b c d\ny  a b", 2: "a b c d", 5: "k l m k l m"}
     cleaned = rows(remove_repeated_passages(documents(texts), window=3))
