@@ -30,7 +30,9 @@ def table(schema: schemas.Schema | str, *records: dict | tuple) -> DataFrame:
     if isinstance(schema, str):
         schema = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
         records = [dict(zip(schema, record)) for record in records]
-    return SparkSession.active().createDataFrame(arrow_table(schema, records), schemas.ddl(schema))
+    # The active session may be one that an earlier test made with settings of its own.
+    spark = SparkSession.builder.getOrCreate()
+    return spark.createDataFrame(arrow_table(schema, records), schemas.ddl(schema))
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
