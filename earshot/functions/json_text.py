@@ -1,6 +1,7 @@
 """Strict parsing of JSON text."""
 
 from collections.abc import Iterable
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ def without_prefixes(text: Column | str, names: Iterable[str]) -> Column:
     """JSON text in which every member whose name ends in one of ``names`` goes by that name.
 
     Only the end of a member's name is touched, which needs no parsing: the prefixed member stays
-    behind as null, and its value passes to a new member that follows it.
+    behind as null, and its value passes to a new member that follows it. The pattern starts with
+    the ending that the names share, as a search for fixed text skips most characters.
     """
-    return F.regexp_replace(text, rf'({"|".join(names)})"\s*:', '$1":null,"$1":')
+    names = list(names)
+    ending = commonprefix([name[::-1] for name in names])[::-1]
+    member = rf'{ending}"(?<=({"|".join(names)})")\s*:'
+    return F.regexp_replace(text, member, f'{ending}":null,"$1":')

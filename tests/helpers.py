@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -144,3 +145,20 @@ def scans(spark: SparkSession, column: str) -> Iterator[list[int]]:
                     m for m in as_list(node.metrics()) if m.name() == "number of output rows"
                 ]
                 found.append(int(figures.get(rows_out.accumulatorId(), "0").replace(",", "")))
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """Fills a list with the bytes that each stage within the block wrote to a shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    found = []
+    context.addJobTag(tag)
+    try:
+        yield found
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        found.append(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes())

@@ -230,3 +230,24 @@ def test_many_small_files_are_listed_and_read_by_few_even_tasks(spark, tmp_path)
     assert files.rdd.getNumPartitions() <= 2 * max(8, cores)
     assert file_paths(spark, [str(tmp_path)]).rdd.getNumPartitions() == cores
     assert values(files, "file_id") == list(range(3_000))
+
+
+def test_the_largest_files_do_not_land_in_one_task(spark, tmp_path):
+    for file_id in range(400):
+        padding = " " * (2_000_000 if file_id < 16 else 0)
+        (tmp_path / f"1_{file_id}_a.json").write_text(f"[{padding}]")
+    settings = spark.conf.getAll
+    files = read_export_files(spark, str(tmp_path))
+    large = files.where("length(file_text) > 2").selectExpr("spark_partition_id() AS task")
+    assert len(set(values(large, "task"))) >= min(spark.sparkContext.defaultParallelism // 2, 8)
+    assert files._jdf.sparkSession().equals(spark._jsparkSession)
+    assert spark.conf.getAll == settings
+
+
+def test_files_are_read_with_the_callers_settings(spark, tmp_path):
+    (tmp_path / "1_2_a.json").write_text("[]")
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.exports.link./landing", tmp_path.as_uri())
+    session.conf.set("fs.viewfs.impl.disable.cache", "true")
+    files = read_export_files(session, "viewfs://exports/landing")
+    assert rows(files, "file_id", "file_text") == [(2, "[]")]

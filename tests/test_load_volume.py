@@ -1,7 +1,10 @@
 """Loads must not shuffle whole track descriptions where the ids settle the matter."""
 
-from earshot.plans import warehouse
-from tests.helpers import final_plan, rows, table
+import pytest
+
+from earshot.plans import staging, warehouse
+from earshot.sources.scratch import Scratch
+from tests.helpers import final_plan, rows, shuffled_bytes, table
 
 VERSIONS = "track_id string, first_play bigint, track_name string"
 
@@ -15,3 +18,21 @@ def test_tracks_with_one_description_reach_the_dimension_without_a_shuffle(spark
 def test_of_several_descriptions_the_first_played_wins(spark):
     versions = table(VERSIONS, ("a", 2, "Later"), ("a", 1, None), ("b", 3, "B"))
     assert rows(warehouse._first_played(versions)) == [("a", 1, None), ("b", 3, "B")]
+
+
+@pytest.mark.parametrize("most_ids, texts_move", [(1_000, False), (50, False), (5, True)])
+def test_loaded_files_are_skipped_without_shuffling_their_texts(
+    at_scale, spark, store, monkeypatch, most_ids, texts_move
+):
+    monkeypatch.setattr(staging, "_MAX_BROADCAST_IDS", most_ids, raising=False)
+    # Made-up unreadable files of 64,000 characters that hardly compress.
+    noise = "concat_ws('', transform(sequence(1, 1000), n -> sha2(string(n * 100 + id), 256)))"
+    files = spark.range(20).selectExpr(
+        "id AS file_id", "id AS listener_id", "'f' AS file_name", f"{noise} AS file_text"
+    )
+    store.save(staging.LOADED_FILES, spark.range(10, 110).toDF("file_id"))
+    with shuffled_bytes(spark) as sizes:
+        exports = staging.unpack_new_files(files, store.snapshot(), Scratch(spark), None)
+    assert (sum(sizes) > 64_000) == texts_move
+    expected = list(enumerate(["unreadable"] * 10 + ["skipped"] * 10))
+    assert rows(exports.accounts, "file_id", "status") == expected
