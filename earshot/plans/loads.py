@@ -38,7 +38,7 @@ def rebuild_from_exports(
         start_afresh(draft, exports)
         draft.replace(EXPORTED_TRACKS, unique_tracks(exports.history))
         draft.replace(ENRICHED_TRACKS, enricher.enrich(draft.read(EXPORTED_TRACKS)))
-        append_staging(draft, exports, draft.read(ENRICHED_TRACKS))
+        append_staging(draft, exports, draft.read(ENRICHED_TRACKS), stored=True)
         extend_star(draft, draft.read(STAGING), vocabulary)
 
 
@@ -76,13 +76,12 @@ def append_exports(
     with Scratch(draft.spark) as scratch:
         exports = unpack_new_files(files, draft, scratch, members)
         tracks = scratch.keep(unique_tracks(exports.history))
-        enriched = enricher.enrich(tracks)
+        enriched = scratch.keep(enricher.enrich(tracks))
         if EXPORTED_TRACKS in draft.table_names or not draft.saves(STAGING):
             insert_if_absent(draft, EXPORTED_TRACKS, tracks, "track_id")
         if ENRICHED_TRACKS in draft.table_names:
-            enriched = scratch.keep(enriched)
             insert_if_absent(draft, ENRICHED_TRACKS, enriched, "track_id")
-        append_staging(draft, exports, enriched)
+        append_staging(draft, exports, enriched, stored=True)
     extend_star(draft, draft.added(STAGING), vocabulary)
     added = {name: draft.added(name) for name in STAR_SCHEMA}
     compact_tables(draft)

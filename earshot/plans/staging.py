@@ -114,17 +114,20 @@ def account_for_files(draft: Draft, exports: Exports) -> dict[str, int]:
     return counts
 
 
-def append_staging(draft: Draft, source: DataFrame | Exports, enriched: DataFrame) -> StagingReport:
+def append_staging(
+    draft: Draft, source: DataFrame | Exports, enriched: DataFrame, *, stored: bool = False
+) -> StagingReport:
     """Stage the plays of a history or of unpacked files, numbered on from those already staged.
 
-    The records are read twice: to profile them, and to stage them.
+    The records are read twice: to profile them, and to stage them. The ``enriched`` tracks are read
+    several times, so they are copied to a working table unless they are ``stored`` already.
     """
     from_files = isinstance(source, Exports)
     history = conform(source.history if from_files else source, schemas.HISTORY)
     plays = music_plays(history).drop("track_name")
 
     def checked_tracks() -> DataFrame:
-        tracks = scratch.keep(enriched)
+        tracks = enriched if stored else scratch.keep(enriched)
         require_unique(tracks, "track_id")
         return tracks
 

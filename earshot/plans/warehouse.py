@@ -115,11 +115,11 @@ def _add_days(draft: Draft, versions: DataFrame) -> None:
 
 
 def _chosen_genres(
-    draft: Draft, versions: DataFrame, tracks: DataFrame, vocabulary: Vocabulary
+    draft: Draft, versions: DataFrame, tracks: DataFrame, vocabulary: Vocabulary, scratch: Scratch
 ) -> DataFrame:
     """The genres of the staged tracks and their artists. An artist keeps one that is stored."""
     bridge, names = _table(draft, "bridge_artist_genre"), _table(draft, "dim_genre")
-    artists = (
+    artists = scratch.keep(
         artist_primary_genre(versions, vocabulary)
         .join(splittable_join(bridge, names, "genre_id"), "artist_id", "full")
         .selectExpr("artist_id", "coalesce(genre_name, genre) AS genre")
@@ -133,7 +133,7 @@ def _add_genres(
     draft: Draft, versions: DataFrame, tracks: DataFrame, words: Vocabulary, scratch: Scratch
 ) -> None:
     """Extend the genre dimension and both bridges."""
-    genres = scratch.keep(_chosen_genres(draft, versions, tracks, words))
+    genres = scratch.keep(_chosen_genres(draft, versions, tracks, words, scratch))
     known = draft.read("dim_genre") if draft.saves("dim_genre") else None
     new_names = dimensions.dim_genre(genres, known, scratch)
     names = _table(draft, "dim_genre").union(new_names)

@@ -24,6 +24,7 @@ from earshot.plans.backfill import backfill_warehouse
 from earshot.plans.enrichment import Enricher
 from earshot.queries.warehouse import warehouse_constraints
 from earshot.sources.database import Database
+from earshot.sources.scratch import Scratch
 from earshot.sources.store import TableStore
 from tests.helpers import history, plays, record, rows, scans, table, values
 
@@ -234,6 +235,25 @@ def test_a_build_reads_the_history_three_times_and_staging_twice(spark, odd_dir,
         assert times == sorted(times)
 
 
+def test_a_rebuild_stores_enriched_tracks_once(enricher, first_build, store, monkeypatch):
+    kept, keep = [], Scratch.keep
+
+    def noting_columns(scratch, frame):
+        kept.append(frame.columns)
+        return keep(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "keep", noting_columns)
+    loads.rebuild_from_exports(table(schemas.EXPORT_FILES, *FIRST_FILES), enricher, store)
+    assert kept and list(schemas.ENRICHED_TRACK) not in kept
+    assert contents(store) == contents(first_build)
+
+
+def test_a_build_judges_artist_tags_once(spark, built):
+    with scans(spark, "artist_id#[0-9]+,artist_tags") as judged:
+        warehouse.build_warehouse(built)
+    assert len(judged) == 1
+
+
 def test_a_backfill_corrects_all_tables_once_and_can_be_stopped(
     spark, built, enricher, tmp_path, monkeypatch
 ):
