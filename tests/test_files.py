@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from earshot import schemas
 from earshot.lookups.cache import open_caches
+from earshot.operators.staging import conform
 from earshot.plans.enrichment import adopt_caches
 from earshot.sources import enriched_files
 from earshot.sources.cache_files import read_cache_files
@@ -129,6 +130,14 @@ def test_what_csv_cannot_hold(spark, tmp_path):
     ]
 
 
+def test_the_csv_of_one_large_task_is_read_back_by_several(spark, tmp_path):
+    ids = spark.range(0, 120_000, 1, 1).selectExpr("string(id) AS track_id")
+    enriched_files.write_enriched_csv(conform(ids, schemas.ENRICHED_TRACK), str(tmp_path / "csv"))
+    back = enriched_files.read_enriched_csv(spark, str(tmp_path / "csv"))
+    assert len(back.inputFiles()) == 3
+    assert back.select("track_id").distinct().count() == 120_000
+
+
 def test_no_tracks_write_no_csv(spark, tmp_path):
     assert not enriched_files.write_enriched_csv(
         table(schemas.ENRICHED_TRACK), str(tmp_path / "csv")
