@@ -73,7 +73,7 @@ def append_exports(
     """
     if draft.row_count(STAGING) != draft.row_count(FACT):
         raise ValueError("Staging and the fact table disagree. Build the warehouse first.")
-    with Scratch(draft.spark) as scratch:
+    with Scratch(draft.spark, compact=True) as scratch:
         exports = unpack_new_files(files, draft, scratch, members)
         tracks = scratch.keep(unique_tracks(exports.history))
         enriched = scratch.keep(enricher.enrich(tracks))

@@ -1,7 +1,14 @@
 """Loads must not shuffle whole track descriptions where the ids settle the matter."""
 
+from itertools import product
+
 import pytest
 
+from earshot import schemas
+from earshot.operators.dimensions import fact_plays
+from earshot.operators.joins import salted_join
+from earshot.operators.packing import pack_details, unpack_details
+from earshot.operators.staging import conform, stage_plays
 from earshot.plans import staging, warehouse
 from earshot.sources.scratch import Scratch
 from tests.helpers import final_plan, rows, shuffled_bytes, table
@@ -36,3 +43,37 @@ def test_loaded_files_are_skipped_without_shuffling_their_texts(
     assert (sum(sizes) > 64_000) == texts_move
     expected = list(enumerate(["unreadable"] * 10 + ["skipped"] * 10))
     assert rows(exports.accounts, "file_id", "status") == expected
+
+
+def test_packing_keeps_every_flag_and_reason(spark):
+    flags, reasons = [True, False, None], [None, "", "n", " 12 ", "é🎵\0", "long" * 300]
+    plays = table(
+        "shuffled boolean, skipped boolean, offline boolean, "
+        "reason_start string, reason_end string",
+        *product(flags, flags, flags, reasons, reasons),
+    )
+    restored = unpack_details(pack_details(plays).repartition(2))
+    assert restored.dtypes == plays.dtypes
+    assert rows(restored) == rows(plays)
+
+
+@pytest.mark.parametrize("step", [stage_plays, fact_plays])
+def test_plays_are_shuffled_in_fewer_bytes_than_their_columns_take(at_scale, spark, step):
+    flag = "element_at(array(true, false, null), pmod(hash(id, '{0}'), 3) + 1) AS {0}"
+    reason = "elt(pmod(hash(id, '{0}'), 3) + 1, 'fwdbtn', 'trackdone', 'clickrow') AS {0}"
+    made = spark.range(0, 100_000, 1, 1).selectExpr(
+        "id AS staging_id",
+        "'t' AS track_id",
+        *map(flag.format, ["shuffled", "skipped", "offline"]),
+        *map(reason.format, ["reason_start", "reason_end"]),
+    )
+    plays = conform(made, schemas.STAGING)
+    tracks = table("track_id string, genre_id int", ("t", 1))
+    plain = salted_join(made, tracks, "track_id", spread_by=["staging_id"], hot=["t"])
+
+    def shuffled(result) -> int:
+        with shuffled_bytes(spark) as sizes:
+            result.write.format("noop").mode("append").save()
+        return sum(sizes)
+
+    assert shuffled(step(plays, tracks, ["t"])) < 0.9 * shuffled(plain)
