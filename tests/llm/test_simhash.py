@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 from random import Random
@@ -40,6 +41,27 @@ def test_fingerprints_follow_their_definition(text):
     assert simhash(text.encode(), 4) % 2**64 == fingerprint(text)
 
 
+@pytest.mark.parametrize("count", [1, 3, 4, 5, 9])
+def test_very_long_words_and_gaps_leave_every_shingle_whole(count):
+    words = [f"{no}É" + "Ab" * 40_000 for no in range(count)]
+    for gap in ("\x0b", " \n" * 70_000):
+        text = gap.join(words)
+        assert simhash(text.encode(), 4) % 2**64 == fingerprint(text)
+
+
+def test_a_longer_text_takes_no_more_memory_to_fingerprint():
+    def peak(text: bytes) -> int:
+        tracemalloc.start()
+        try:
+            simhash(text, 4)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    text = prose(Random(4), 70_000).encode()
+    assert peak(text * 4) < 1.2 * peak(text)
+
+
 @pytest.mark.parametrize("tile_size", [8, 2_048])
 def test_groups_equal_brute_force_however_buckets_are_cut(spark, tile_size):
     random, texts = Random(3), []
